@@ -1,0 +1,66 @@
+"""A stream's memory of the records that it has seen, looked up by their time of arrival.
+
+State behind a watermark forgets old records and then drops whatever is read too late. This memory is
+a table instead: nothing is dropped, and a batch opens only the earlier batches whose arrival times
+overlap its own, which for a topic read in order are the last one or two.
+"""
+
+from datetime import timedelta
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airledger.functions.instants import micros
+from airledger.schemas import DELIVERY
+from airledger.sources.scratch import cached
+from airledger.sources.tables import Table
+
+
+class Span(NamedTuple):
+    """A stretch of arrival times in epoch microseconds, both ends included."""
+
+    first: int
+    last: int = 2**62
+
+    def widened(self, margin: timedelta) -> "Span":
+        return Span(self.first - micros(margin), self.last + micros(margin))
+
+    def overlaps(self, other: "Span") -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+    def holds(self, column: str = "created_at") -> Column:
+        return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in self))
+
+
+class Arrivals(NamedTuple):
+    rows: DataFrame
+    span: Span
+
+
+class ArrivalLog:
+    """A table with one row per delivered record. Its commits are named by batch and by span of arrival."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: str, identity: tuple[str, ...] = DELIVERY):
+        schema = f"kafka_partition int, kafka_offset bigint, created_at timestamp, {fields}"
+        self.table = Table(spark, path, schema).create()
+        self._identity = list(identity)
+
+    def earlier(self, span: Span, token: str) -> DataFrame:
+        """The rows within a span that batches other than `token` logged."""
+        commits = []
+        for commit in self.table.commits():
+            batch, first, last = commit.token.split("_")
+            if batch != token and span.overlaps(Span(int(first), int(last))):
+                commits.append(commit)
+        return self.table.read_commits(commits).where(span.holds())
+
+    def admit(self, rows: DataFrame, token: str) -> Arrivals | None:
+        """Log and return a batch's first deliveries, or None if it is empty. A repeated batch gets the same."""
+        with cached(rows.selectExpr(*self.table.schema.names)) as batch:
+            first, last = batch.selectExpr("unix_micros(min(created_at))", "unix_micros(max(created_at))").first()
+            if first is None:
+                return None
+            span, name = Span(first, last), f"{token}_{first}_{last}"
+            self.table.append(batch.distinct().join(self.earlier(span, token), self._identity, "left_anti"), name)
+        return Arrivals(self.table.written(name), span)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.operators.skew import PROBE_FRACTION, probe
+from airledger.operators.skew import busiest_buckets
 from airledger.session import shuffle_partitions
 from airledger.sources.scratch import checkpointed
 
@@ -34,14 +34,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.min)
 
 
-def busiest_buckets(rows: DataFrame, key: str, bucket: Column) -> dict[object, float]:
-    """The largest keys, one per shuffle partition, each with the estimated rows of its fullest bucket."""
-    sizes = probe(rows).groupBy(key, bucket).count()
-    keys = sizes.groupBy(key).agg(F.sum("count").alias("size"), F.max("count").alias("fullest"))
-    largest = keys.orderBy(F.desc("size"), key).limit(shuffle_partitions(rows.sparkSession))
-    return {row[key]: row.fullest / PROBE_FRACTION for row in largest.collect()}
-
-
 def range_sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in the given order, into slices of about equal size, even through a group of copies.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airledger.functions.instants import DAY, HOUR, MINUTE, floor_div, instant, micros, micros_between, period_number
 from airledger.functions.severity import UNHEALTHY_ABOVE, aqi_severity
 from airledger.operators import ordering
-from airledger.operators.ordering import busiest_buckets, runs, sliced, with_adjacent
+from airledger.operators.ordering import runs, sliced, with_adjacent
+from airledger.operators.skew import busiest_buckets
 
 TIME_ORDER = ("event_timestamp", "id")
 

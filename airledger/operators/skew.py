@@ -11,7 +11,7 @@ from airledger.session import shuffle_partitions
 PROBE_FRACTION = 0.01
 
 
-def probe(rows: DataFrame) -> DataFrame:
+def _probe(rows: DataFrame) -> DataFrame:
     """A repeatable sample of the rows, for estimating the sizes of groups."""
     return rows.sample(PROBE_FRACTION, seed=1)
 
@@ -22,12 +22,20 @@ def busy_keys(rows: DataFrame, key: str) -> dict[object, int]:
     There are at most twice as many of them as there are shuffle partitions.
     """
     parts = 2 * shuffle_partitions(rows.sparkSession)
-    keyed = probe(rows.select(key)).where(F.isnotnull(key))
+    keyed = _probe(rows.select(key)).where(F.isnotnull(key))
     sizes = dict(keyed.rollup(key).count().orderBy(F.desc("count")).limit(parts + 1).collect())
     total = sizes.pop(None, 0)
     return {value: math.ceil(size * parts / total) for value, size in sizes.items() if size * parts > total}
 
 
+def busiest_buckets(rows: DataFrame, key: str, bucket: Column) -> dict[object, float]:
+    """The largest keys, one per shuffle partition, each with the estimated rows of its fullest bucket."""
+    sizes = _probe(rows).groupBy(key, bucket).count()
+    keys = sizes.groupBy(key).agg(F.sum("count").alias("size"), F.max("count").alias("fullest"))
+    largest = keys.orderBy(F.desc("size"), key).limit(shuffle_partitions(rows.sparkSession))
+    return {row[key]: row.fullest / PROBE_FRACTION for row in largest.collect()}
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

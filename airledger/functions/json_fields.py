@@ -1,79 +1,162 @@
 """Tolerant reading of schemaless JSON: a bad field becomes null and never spoils the others.
 
-Declare text and timestamp fields as `string` and number fields as `variant`, which keeps both the
-digits as written and whether they were quoted. The readers take the path of such a field.
+A number field may be a JSON number or a quoted plain decimal, and an integer field rounds halves away
+from zero; any other value in it is unreadable. A text field gives a value that is no string as its
+JSON text.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NumericType, StructType
 
 from airledger.session import apply_required_settings
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parser ignores whatever follows the first value. Texts are therefore parsed inside a wrapper
+# that closes with this marker, which the parser reaches only if nothing is left over.
+_END_MARKER = "end_of_wrapped_text"
 
-# Both apply to a value's JSON text. A number is bare, or a quoted plain decimal that a double can hold.
-_NUMBER = r'^-?\d.*|(?<=^")-?\d{1,308}(\.\d+)?(?="$)'
-_FOUR_BASE64_CHARACTERS = r'^"[A-Za-z0-9+/]{2}([A-Za-z0-9+/][A-Za-z0-9+/=]|==)"$'
+# With more digits before the point, a number would not fit a double.
+_PLAIN_DECIMAL = r"^-?\d{1,308}(\.\d+)?\z"
+_UNQUOTED_NUMBER = r"^-?\d"
+_FOUR_BASE64_CHARACTERS = r"^(?!\d{4})[A-Za-z0-9+/]{2}([A-Za-z0-9+/][A-Za-z0-9+/=]|==)\z"
 
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONED_TIME = _DATE_AND_TIME + r"(Z|[+-]\d\d:\d\d)\z"
 _ZONELESS_TIME = _DATE_AND_TIME + r"\z"
 
 
-def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are costly to compute.
+def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
+    """Add `document`: the column `text` read as `layout`, or null unless it is one whole JSON object.
 
-    Catalyst copies a projected expression into each filter that it pushes down. It cannot push
-    through a generator, so emitting the columns as a one-row array has them computed once per row.
+    Nearly all texts fit the declared types and are done after one typed parse. The rest are parsed
+    again into `misfit`, which holds their number fields as variants, and are converted from there one
+    field at a time. Fields that the layout itself declares as `variant` are left to `read_number` and
+    `read_hundredths`.
+
+    Take the fields out with `evaluated_once` before filtering on them.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    apply_required_settings(rows.sparkSession)
+    declared = StructType.fromDDL(layout)
+    typed = "get(_typed.found, 0)"
+    # The typed parse turns a number that is too large for a double into infinity without complaint.
+    are_finite = (f"abs({path}) IS DISTINCT FROM double('inf')" for path in _double_fields(typed, declared))
+    fits = " AND ".join(["_typed.flaw IS NULL", f"_typed.{_END_MARKER}", "size(_typed.found) = 1", *are_finite])
+    misfit = F.when(F.expr(fits), None).when(_is_one_object(text), _parsed(F.col(text), _with_variants(declared)))
+    # Inside a lambda the rare conversion stays out of the generated code, which would grow too long for the JIT.
+    converted = f"transform(array(misfit), untyped -> {_converted('untyped', declared)})[0]"
+    return (
+        rows.withColumn("_typed", _typed_parse(text, layout))
+        .withColumn("misfit", misfit)
+        .selectExpr("* EXCEPT (_typed)", f"if({fits}, {typed}, {converted}) AS document")
+    )
 
 
-def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
-    """Add `document`: the column `text` parsed to `layout`, or null unless it is one whole JSON value.
+def with_object(rows: DataFrame, text: str) -> DataFrame:
+    """Add `document`: the column `text` as a variant, or null unless it is one whole JSON object."""
+    apply_required_settings(rows.sparkSession)
+    values = evaluated_once(rows, _values=F.try_parse_json(_before_marker(text)))
+    is_whole = F.try_variant_get("_values", "$[1]", "string") == _END_MARKER
+    document = F.when(is_whole & _opens_object(text), F.try_variant_get("_values", "$[0]", "variant"))
+    return values.withColumn("document", document).drop("_values")
+
+
+def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    head of a two-element array makes trailing junk an error.
+    Catalyst copies a projected expression into each filter that it pushes down. It cannot push
+    through a generator, so emitting the columns as a one-row array has them computed once per row.
     """
-    apply_required_settings(rows.sparkSession)
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
-    parsed = evaluated_once(rows, _parsed=F.from_json(wrapped, f"array<{layout}>", _STRICT_JSON))
-    is_whole = F.expr("size(_parsed) = 2 AND string(get(_parsed, 1)) IS NULL")
-    return parsed.withColumn("document", F.when(is_whole, F.get("_parsed", 0))).drop("_parsed")
+    names = ", ".join(columns)
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def has_value(path: str) -> Column:
-    """Whether a number field is neither missing nor JSON null, be it readable or not."""
+    """Whether a variant field is neither missing nor JSON null, be it readable or not."""
     return F.expr(f"{path} IS NOT NULL AND NOT is_variant_null({path})")
 
 
 def read_number(path: str, data_type: str = "double") -> Column:
-    """A JSON number or a quoted decimal. Casts to a decimal type take halves away from zero."""
-    return F.expr(f"try_cast(regexp_substr(to_json({path}), r'{_NUMBER}') AS {data_type})")
-
-
-def read_integer(path: str, data_type: str = "int") -> Column:
-    """The nearest integer to a number field, or null if it does not fit the type."""
-    return read_number(path, "decimal(38,0)").try_cast(data_type)
+    """A variant field as a number. A decimal type rounds the digits as written, halves away from zero."""
+    return F.expr(_number(path, data_type))
 
 
-def decode_decimal(encoded: Column, scale: int) -> Column:
-    """A decimal that travels as base64 of up to eight big-endian two's-complement bytes, as a double."""
-    digits = F.hex(F.unbase64(encoded))
-    left_aligned = F.conv(F.rpad(digits, 16, "0"), 16, -10).cast("bigint")
-    return F.call_function("shiftright", left_aligned, 64 - 4 * F.length(digits)) / 10**scale
+def read_hundredths(path: str) -> Column:
+    """A variant field as a number, which change capture may also send as four base64 characters of hundredths."""
+    is_encoded = F.expr(f"string({path}) RLIKE r'{_FOUR_BASE64_CHARACTERS}' AND schema_of_variant({path}) = 'STRING'")
+    return F.when(is_encoded, decode_decimal(f"string({path})", scale=2)).otherwise(read_number(path))
 
 
-def read_hundredths(path: str) -> Column:
-    """A number field that change capture may also send as four base64 characters of hundredths."""
-    is_encoded = F.to_json(path).rlike(_FOUR_BASE64_CHARACTERS)
-    return F.coalesce(read_number(path), F.when(is_encoded, decode_decimal(F.col(path).cast("string"), 2)))
+def decode_decimal(encoded: str, scale: int) -> Column:
+    """A decimal that travels as base64 text of up to eight big-endian two's-complement bytes, as a double."""
+    digits = f"hex(unbase64({encoded}))"
+    left_aligned = f"bigint(conv(rpad({digits}, 16, '0'), 16, -10))"
+    return F.expr(f"shiftright({left_aligned}, 64 - 4 * length({digits})) / {10**scale}")
 
 
 def read_timestamp(path: str) -> Column:
-    """ISO 8601 text with whole or fractional seconds; without a zone it is UTC."""
+    """A text field in ISO 8601 with whole or fractional seconds; without a zone it is UTC."""
     return F.expr(
         f"try_cast(CASE WHEN {path} RLIKE r'{_ZONED_TIME}' THEN {path} "
         f"WHEN {path} RLIKE r'{_ZONELESS_TIME}' THEN {path} || 'Z' END AS timestamp)"
     )
+
+
+def _parsed(text: Column, layout: str, **options: str) -> Column:
+    return F.from_json(text, layout, _STANDARD_JSON | options)
+
+
+def _typed_parse(text: str, layout: str) -> Column:
+    """A struct of the values `found` in the text, the end marker, and a `flaw` if any field failed."""
+    wrapped = F.expr(f"""'{{"found":[' || {text} || '],"{_END_MARKER}":true}}'""")
+    wrapper = f"found array<{layout}>, {_END_MARKER} boolean, flaw string"
+    return _parsed(wrapped, wrapper, columnNameOfCorruptRecord="flaw")
+
+
+def _before_marker(text: str) -> Column:
+    """The text as the head of a JSON array that ends with the marker."""
+    return F.expr(f"""'[' || {text} || ',"{_END_MARKER}"]'""")
+
+
+def _opens_object(text: str) -> Column:
+    return F.col(text).rlike(r"^\s*\{")
+
+
+def _is_one_object(text: str) -> Column:
+    return _opens_object(text) & (F.get(_parsed(_before_marker(text), "array<string>"), 1) == _END_MARKER)
+
+
+def _double_fields(path: str, data_type: DataType) -> Iterator[str]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _double_fields(f"{path}.{field.name}", field.dataType)
+    elif isinstance(data_type, DoubleType):
+        yield path
+
+
+def _with_variants(data_type: DataType) -> str:
+    """A type with its numbers as variants, which keep the digits as written and whether they were quoted."""
+    if isinstance(data_type, StructType):
+        fields = (f"{field.name}: {_with_variants(field.dataType)}" for field in data_type)
+        return f"struct<{', '.join(fields)}>"
+    return "variant" if isinstance(data_type, NumericType) else data_type.simpleString()
+
+
+def _converted(path: str, data_type: DataType) -> str:
+    """SQL that takes a value of the type `_with_variants(data_type)` to `data_type`."""
+    if isinstance(data_type, StructType):
+        fields = (f"{_converted(f'{path}.{field.name}', field.dataType)} AS {field.name}" for field in data_type)
+        return f"if({path} IS NULL, NULL, struct({', '.join(fields)}))"
+    if isinstance(data_type, DoubleType):
+        return _number(path, "double")
+    if isinstance(data_type, NumericType):
+        return f"try_cast({_number(path, 'decimal(38,0)')} AS {data_type.simpleString()})"
+    return path
+
+
+def _number(path: str, data_type: str) -> str:
+    # The second test is the dearer one, and only numbers with an exponent need it.
+    is_number = f"string({path}) RLIKE r'{_PLAIN_DECIMAL}' OR to_json({path}) RLIKE r'{_UNQUOTED_NUMBER}'"
+    return f"if({is_number}, try_cast(string({path}) AS {data_type}), NULL)"

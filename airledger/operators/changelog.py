@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import HOUR, epoch_micros, floor_div, instant_of_millis, period_start
-from airledger.functions.json_fields import evaluated_once, read_integer, with_document
-from airledger.operators.envelopes import DELETE, INSERT, SNAPSHOT, UPDATE, is_delete, with_image
+from airledger.functions.json_fields import with_document
+from airledger.operators.envelopes import DELETE, INSERT, SNAPSHOT, UPDATE, is_delete, with_reading_id
 from airledger.operators.messages import broken_constraint
 from airledger.operators.ordering import SLICE, last_per_key, numbered, sliced, with_adjacent
 from airledger.schemas import DELIVERY, LOG_ORDER, READING_FIELDS, TEMPERATURE_TYPE
@@ -149,13 +149,6 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def with_reading_id(records: DataFrame) -> DataFrame:
-    """Add each record's `op_type` and the `event_id` of its image, without reading any other field."""
-    ids_only = "struct<before: struct<id: variant>, after: struct<id: variant>, op: string>"
-    identified = evaluated_once(with_image(records, ids_only), event_id=read_integer("image.id", "bigint"))
-    return identified.selectExpr(*records.columns, "event_id", "document.op AS op_type")
-
-
 def compacted(records: DataFrame, cutoff: datetime) -> DataFrame:
     """Each record once, less those from before the cutoff that a later change of their reading supersedes."""
     log = checkpointed(with_reading_id(records))
@@ -167,9 +160,9 @@ def compacted(records: DataFrame, cutoff: datetime) -> DataFrame:
 
 def hourly_throughput(records: DataFrame) -> DataFrame:
     """Volume, mix of operations and transport lag per partition and hour; redeliveries count only as such."""
-    parsed = with_document(records, "record_content", "struct<op: string, ts_ms: variant>")
+    parsed = with_document(records, "record_content", "struct<op: string, ts_ms: bigint>")
     # A wild connector clock can put the difference of two bigints outside their range.
-    lag = F.col("create_time_ms").cast("decimal(20,0)") - read_integer("document.ts_ms", "bigint")
+    lag = F.col("create_time_ms").cast("decimal(20,0)") - F.col("document.ts_ms")
     hour = period_start(instant_of_millis("create_time_ms"), HOUR)
     kinds = {"snapshots": SNAPSHOT, "inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
     op = F.col("op")

@@ -5,23 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.json_fields import (
-    evaluated_once,
-    read_hundredths,
-    read_integer,
-    read_number,
-    read_timestamp,
-    with_document,
-)
+from airledger.functions.json_fields import evaluated_once, read_hundredths, read_timestamp, with_document
 from airledger.schemas import DELIVERY, READING_FIELDS, READINGS_TOPIC
 
 SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
 
 _ROW = (
-    "struct<id: variant, device_id: string, latitude: variant, longitude: variant, aqi: variant, "
+    "struct<id: bigint, device_id: string, latitude: double, longitude: double, aqi: int, "
     "temperature: variant, timestamp: string>"
 )
-ENVELOPE = f"struct<before: {_ROW}, after: {_ROW}, op: string, ts_ms: variant>"
+ENVELOPE = f"struct<before: {_ROW}, after: {_ROW}, op: string, ts_ms: bigint>"
 METADATA = "struct<topic: string, partition: int, offset: bigint, CreateTime: bigint>"
 
 
@@ -67,11 +60,11 @@ def not_yet_landed(records: DataFrame, landing: DataFrame) -> DataFrame:
 def image_fields(image: str) -> dict[str, Column]:
     """The typed fields of a parsed row image; the timestamp stays text."""
     return {
-        "event_id": read_integer(f"{image}.id", "bigint"),
+        "event_id": F.col(f"{image}.id"),
         "device_id": F.col(f"{image}.device_id"),
-        "latitude": read_number(f"{image}.latitude"),
-        "longitude": read_number(f"{image}.longitude"),
-        "aqi": read_integer(f"{image}.aqi"),
+        "latitude": F.col(f"{image}.latitude"),
+        "longitude": F.col(f"{image}.longitude"),
+        "aqi": F.col(f"{image}.aqi"),
         "temperature": read_hundredths(f"{image}.temperature"),
         "event_timestamp_raw": F.col(f"{image}.timestamp"),
     }
@@ -92,9 +85,9 @@ def bronze(records: DataFrame, by_op: bool = False) -> DataFrame:
     if by_op:
         fields = image_fields("image")
     else:
-        before = image_fields("document.before")
-        fields = {name: F.coalesce(value, before[name]) for name, value in image_fields("document.after").items()}
-    fields |= {"op_type": F.col("document.op"), "cdc_timestamp_ms": read_integer("document.ts_ms", "bigint")}
+        before, after = image_fields("document.before"), image_fields("document.after")
+        fields = {name: F.coalesce(after[name], before[name]) for name in after}
+    fields |= {"op_type": F.col("document.op"), "cdc_timestamp_ms": F.col("document.ts_ms")}
     return evaluated_once(with_image(records), **fields).selectExpr(
         *fields, *DELIVERY, "create_time_ms AS kafka_ingest_timestamp_ms"
     )
@@ -102,9 +95,18 @@ def bronze(records: DataFrame, by_op: bool = False) -> DataFrame:
 
 def changes(records: DataFrame) -> DataFrame:
     """The change log: every record whose image names a reading, with that image typed. Redeliveries stay."""
-    fields = image_fields("image") | {"event_timestamp": read_timestamp("image.timestamp")}
+    identified = with_image(records).withColumns(
+        image_fields("image") | {"event_timestamp": read_timestamp("image.timestamp")}
+    )
     return (
-        evaluated_once(with_image(records), **fields)
+        evaluated_once(identified, event_id=F.col("event_id"), op_type=F.col("document.op"))
         .where(F.isnotnull("event_id"))
-        .selectExpr("event_id", *READING_FIELDS, "document.op AS op_type", *DELIVERY, "create_time_ms")
+        .select("event_id", *READING_FIELDS, "op_type", *DELIVERY, "create_time_ms")
     )
+
+
+def with_reading_id(records: DataFrame) -> DataFrame:
+    """Add each record's `op_type` and the `event_id` of its image, without reading any other field."""
+    ids_only = "struct<before: struct<id: bigint>, after: struct<id: bigint>, op: string>"
+    identified = evaluated_once(with_image(records, ids_only), event_id=F.col("image.id"), op_type=F.col("document.op"))
+    return identified.select(*records.columns, "event_id", "op_type")

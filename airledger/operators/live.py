@@ -115,11 +115,13 @@ def sent_readings(readings: DataFrame) -> DataFrame:
 def captured_inserts(change_messages: DataFrame) -> DataFrame:
     """The insert records among the messages of the readings' change topic."""
     layout = "struct<op: string, after: struct<device_id: string, timestamp: string>>"
-    inserts = with_document(change_messages, "message_value", layout).where(F.col("document.op") == INSERT)
-    read = evaluated_once(
-        inserts, device_id=F.col("document.after.device_id"), event_timestamp=read_timestamp("document.after.timestamp")
+    changes = evaluated_once(
+        with_document(change_messages, "message_value", layout),
+        device_id=F.col("document.after.device_id"),
+        event_timestamp=read_timestamp("document.after.timestamp"),
+        is_insert=F.col("document.op") == INSERT,
     )
-    return read.select(*SIGHTING, F.lit(True).alias("is_insert")).dropna()
+    return changes.where("is_insert").select(*SIGHTING, "is_insert").dropna()
 
 
 def capture_latencies(sightings: DataFrame, max_wait: timedelta) -> DataFrame:

@@ -6,19 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import DAY, MINUTE, micros, micros_between, utc_date
-from airledger.functions.json_fields import (
-    evaluated_once,
-    has_value,
-    read_integer,
-    read_number,
-    read_timestamp,
-    with_document,
-)
+from airledger.functions.json_fields import evaluated_once, has_value, read_number, read_timestamp, with_document
 from airledger.operators.ordering import first_per_key
 from airledger.schemas import DELIVERY, MAX_DEVICE_ID_LENGTH, READING_FIELDS, TEMPERATURE_TYPE
 
 MESSAGE = (
-    "struct<device_id: string, latitude: variant, longitude: variant, aqi: variant, "
+    "struct<device_id: string, latitude: double, longitude: double, aqi: int, "
     "temperature: variant, timestamp: string>"
 )
 
@@ -40,35 +33,28 @@ def validated(messages: DataFrame) -> DataFrame:
 
     `device_time` is the message's own timestamp; `event_timestamp` falls back to its arrival.
     """
-    fields = evaluated_once(
-        with_document(messages, "message_value", MESSAGE),
-        device_id=F.col("document.device_id"),
-        latitude=read_number("document.latitude"),
-        longitude=read_number("document.longitude"),
-        aqi=read_integer("document.aqi"),
-        temperature=read_number("document.temperature", TEMPERATURE_TYPE),
-        device_time=read_timestamp("document.timestamp"),
+    fields = with_document(messages, "message_value", MESSAGE).select(
+        "*",
+        *(f"document.{name}" for name in ("device_id", "latitude", "longitude", "aqi")),
+        read_number("document.temperature", TEMPERATURE_TYPE).alias("temperature"),
+        read_timestamp("document.timestamp").alias("device_time"),
     )
-
-    def was_lost(name: str) -> Column:
-        return F.isnull(name) & has_value(f"document.{name}")
-
-    unreadable = (
-        was_lost("latitude")
-        | was_lost("longitude")
-        | was_lost("aqi")
-        | (was_lost("temperature") & read_number("document.temperature").isNull())
-        | F.expr("device_time IS NULL AND document.timestamp IS NOT NULL")
+    has_temperature = has_value("document.temperature")
+    has_unreadable_field = (
+        (F.isnull("latitude") & has_value("misfit.latitude"))
+        | (F.isnull("longitude") & has_value("misfit.longitude"))
+        | (F.isnull("aqi") & has_value("misfit.aqi"))
+        | (F.isnull("temperature") & has_temperature & read_number("document.temperature").isNull())
+        | (F.isnull("device_time") & F.isnotnull("document.timestamp"))
     )
     reason = (
         F.when(F.isnull("message_value"), "no_value")
         .when(F.isnull("document"), "malformed")
-        .when(unreadable, "unreadable_field")
-        .otherwise(broken_constraint(has_value("document.temperature")))
+        .when(has_unreadable_field, "unreadable_field")
+        .otherwise(broken_constraint(has_temperature))
     )
-    return fields.withColumns(
-        {"event_timestamp": F.coalesce("device_time", "created_at"), "reason": reason}
-    ).drop("document")
+    judged = evaluated_once(fields, event_timestamp=F.coalesce("device_time", "created_at"), reason=reason)
+    return judged.drop("document", "misfit")
 
 
 def accepted(messages: DataFrame) -> DataFrame:

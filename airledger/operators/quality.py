@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import instant_of_millis
-from airledger.functions.json_fields import with_document
+from airledger.functions.json_fields import with_object
 from airledger.functions.severity import AQI_SEVERITIES
 from airledger.operators.skew import salted_join
 
@@ -124,7 +124,7 @@ def schema_drift(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPE
     )
     created = instant_of_millis("create_time_ms")
     return (
-        with_document(records, "record_content", "variant")
+        with_object(records, "record_content")
         .select("create_time_ms", F.inline(F.array_distinct(fields)))
         .where(F.isnotnull("json_type"))
         .groupBy("path", "json_type")

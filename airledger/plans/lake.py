@@ -35,9 +35,7 @@ SILVER = f"{_TAGGED_READING}, cdc_processed_at timestamp, kafka_ingest_at timest
 GOLD = (
     "device_id string, event_date date, total_readings bigint, avg_aqi double, max_aqi int, min_aqi int, "
     "avg_temperature double, max_temperature double, min_temperature double, center_latitude double, "
-    "center_longitude double, last_aggregated_at timestamp, "
-) + ", ".join(
-    f"{field}_count bigint, {field}_sum {medallion.EXACT_SUM}, {field}_scaled_sum double" for field in medallion.MEANS
+    f"center_longitude double, last_aggregated_at timestamp, {medallion.RUNNING_TOTALS}"
 )
 TEST_REPORT = "layer string, column_name string, rule string, failures bigint, status string"
 

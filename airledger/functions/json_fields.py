@@ -63,14 +63,14 @@ def with_object(rows: DataFrame, text: str) -> DataFrame:
     return values.withColumn("document", document).drop("_values")
 
 
-def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are costly to compute.
+def evaluated_once(rows: DataFrame, *existing: str, **added: Column) -> DataFrame:
+    """Shield costly columns, `existing` or `added` here, from being computed more than once per row.
 
     Catalyst copies a projected expression into each filter that it pushes down. It cannot push
-    through a generator, so emitting the columns as a one-row array has them computed once per row.
+    through a generator, so the columns are emitted as a one-row array.
     """
-    names = ", ".join(columns)
-    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+    names = ", ".join([*existing, *added])
+    return rows.withColumns(added).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def has_value(path: str) -> Column:

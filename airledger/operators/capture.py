@@ -1,19 +1,21 @@
 """Change capture from dumps of the operational table: row changes, and their records for the topic."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import instant
+from airledger.functions.json_fields import read_timestamp
 from airledger.operators.changelog import differing_fields
 from airledger.operators.envelopes import DELETE, INSERT, UPDATE
 from airledger.operators.ordering import SLICE, numbered
-from airledger.schemas import READING_FIELDS, READINGS_TOPIC, SENSOR_READINGS
+from airledger.operators.skew import broadcast_if_few
+from airledger.schemas import DELIVERY, READING, READING_FIELDS, READINGS_TOPIC, SENSOR_READINGS
 from airledger.session import shuffle_partitions
 
-ROW_CHANGES = f"id bigint, op string, before struct<{SENSOR_READINGS}>, after struct<{SENSOR_READINGS}>"
-
+_SLICES_PER_TASK = 32
 _ENVELOPE_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -67,13 +69,12 @@ def change_records(changes: DataFrame, published: DataFrame, captured_at: dateti
     A reading always goes to the same partition, and offsets go on from the partition's last one
     without gaps, so later captures come later in log order.
     """
+    # The order of different readings is free, so each partition is numbered in slices that all tasks share.
+    slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(changes.sparkSession) / partitions)
     placed = changes.withColumns(
-        {
-            "kafka_partition": F.pmod(F.hash("id"), F.lit(partitions)),
-            SLICE: F.pmod(F.xxhash64("id"), F.lit(shuffle_partitions(changes.sparkSession))),
-        }
+        {"kafka_partition": F.pmod(F.hash("id"), F.lit(partitions)), SLICE: F.pmod(F.xxhash64("id"), F.lit(slices))}
     )
-    ends = (
+    ends = broadcast_if_few(
         published.where(F.col("topic") == READINGS_TOPIC)
         .groupBy("kafka_partition")
         .agg(F.max("kafka_offset").alias("last_offset"))
@@ -85,8 +86,7 @@ def change_records(changes: DataFrame, published: DataFrame, captured_at: dateti
         "op",
         F.unix_millis(captured).alias("ts_ms"),
     )
-    # `ends` has one row per partition of the topic.
-    in_place = numbered(placed, ["kafka_partition"], ["id"], "place").join(F.broadcast(ends), "kafka_partition", "left")
+    in_place = numbered(placed, ["kafka_partition"], ["id"], "place").join(ends, "kafka_partition", "left")
     return in_place.select(
         (F.coalesce("last_offset", F.lit(-1)) + F.col("place")).alias("kafka_offset"),
         "kafka_partition",
@@ -95,3 +95,18 @@ def change_records(changes: DataFrame, published: DataFrame, captured_at: dateti
         F.to_json(envelope, _ENVELOPE_FORMAT).alias("message_value"),
         captured.alias("created_at"),
     )
+
+
+def published_rows(records: DataFrame) -> DataFrame:
+    """Read records of `change_records` back: each with its key, its place on the topic and the row after it."""
+    row = READING.replace("event_timestamp timestamp", "timestamp string")
+    envelope = F.from_json("message_value", f"op string, ts_ms bigint, after struct<{row}>")
+    return records.withColumn("envelope", envelope).select(
+        F.from_json("message_key", "id bigint")["id"].alias("id"),
+        "topic",
+        *DELIVERY,
+        "envelope.op",
+        "envelope.ts_ms",
+        *(f"envelope.after.{name}" for name in READING_FIELDS if name != "event_timestamp"),
+        read_timestamp("envelope.after.timestamp").alias("event_timestamp"),
+    )

@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from airledger.functions.instants import HOUR, epoch_micros, floor_div, instant_of_millis, period_start
 from airledger.functions.json_fields import with_document
-from airledger.operators.envelopes import DELETE, INSERT, SNAPSHOT, UPDATE, is_delete, with_reading_id
+from airledger.operators.envelopes import (
+    DELETE,
+    INSERT,
+    SNAPSHOT,
+    UPDATE,
+    is_delete,
+    landed_records,
+    not_yet_landed,
+    with_reading_id,
+)
 from airledger.operators.messages import broken_constraint
 from airledger.operators.ordering import SLICE, last_per_key, numbered, sliced, with_adjacent
+from airledger.operators.skew import broadcast_if_few
 from airledger.schemas import DELIVERY, LOG_ORDER, READING_FIELDS, TEMPERATURE_TYPE
 from airledger.sources.scratch import checkpointed
 
@@ -42,6 +52,11 @@ def current_state(changes: DataFrame) -> DataFrame:
     return last_changes(changes.drop("create_time_ms")).where(~is_delete())
 
 
+def created_before(moment: datetime) -> Column:
+    """Whether a record or a change reached its topic before the moment."""
+    return F.col("create_time_ms") <= (epoch_micros(moment) - 1) // 1000
+
+
 def as_upserts(changes: DataFrame) -> DataFrame:
     """Changes as rows of a keyed table. A delete leaves a marker, so that older changes cannot revive it."""
     fields = (F.when(~is_delete(), F.col(name)).alias(name) for name in READING_FIELDS)
@@ -85,7 +100,8 @@ def _with_previous(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 def field_changes(changes: DataFrame) -> DataFrame:
     """The fields that each change altered, found by comparing it with the reading's previous change."""
-    images = changes.select(*DELIVERY, "event_id", "create_time_ms", F.struct("op_type", *READING_FIELDS).alias("image"))
+    image = F.struct("op_type", *READING_FIELDS).alias("image")
+    images = changes.select(*DELIVERY, "event_id", "create_time_ms", image)
     labels = (*READING_FIELDS[:-1], "timestamp")
     return (
         _with_previous(images, "event_id", "image")
@@ -149,11 +165,34 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def landing_lag(records: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per partition: how far the landing table has got, and which records of the topic still wait for it.
+
+    Waiting records below the last landed offset were `skipped`; landing them again fills a hole.
+    """
+    created = instant_of_millis("create_time_ms")
+    landed = broadcast_if_few(
+        landed_records(landing)
+        .groupBy("kafka_partition")
+        .agg(F.max("kafka_offset").alias("last_landed_offset"), F.max(created).alias("last_landed_at"))
+    )
+    waiting = not_yet_landed(records.select(*DELIVERY, "create_time_ms").distinct(), landing)
+    return (
+        waiting.join(landed, "kafka_partition", "left")
+        .unionByName(landed, allowMissingColumns=True)
+        .groupBy(*landed.columns)
+        .agg(
+            F.count("kafka_offset").alias("waiting"),
+            F.count_if(F.col("kafka_offset") < F.col("last_landed_offset")).alias("skipped"),
+            F.min(created).alias("waiting_since"),
+        )
+    )
+
+
 def compacted(records: DataFrame, cutoff: datetime) -> DataFrame:
     """Each record once, less those from before the cutoff that a later change of their reading supersedes."""
     log = checkpointed(with_reading_id(records))
-    is_old = F.col("create_time_ms") < -(-epoch_micros(cutoff) // 1000)
-    has_id = F.isnotnull("event_id")
+    is_old, has_id = created_before(cutoff), F.isnotnull("event_id")
     still_deciding = last_changes(log.where(has_id)).where(is_old)
     return log.where(~is_old | ~has_id).distinct().unionByName(still_deciding)
 

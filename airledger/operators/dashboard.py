@@ -102,7 +102,8 @@ def aqi_by_minute(window: DataFrame) -> DataFrame:
 
 def event_log(window: DataFrame, length: int = EVENT_LOG_LENGTH) -> DataFrame:
     """The newest readings, numbered from 1."""
-    newest = window.select(F.struct(*_RECENCY, "device_id", "aqi_severity").alias("row")).orderBy(F.desc("row")).limit(length)
+    rows = window.select(F.struct(*_RECENCY, "device_id", "aqi_severity").alias("row"))
+    newest = rows.orderBy(F.desc("row")).limit(length)
     in_order = newest.agg(F.sort_array(F.collect_list("row"), asc=False).alias("rows"))
     return in_order.select(F.posexplode("rows").alias("index", "row")).selectExpr(
         "index + 1 AS log_position",

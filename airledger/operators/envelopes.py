@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.json_fields import evaluated_once, read_hundredths, read_timestamp, with_document
+from airledger.operators.skew import broadcast_if_few
 from airledger.schemas import DELIVERY, READING_FIELDS, READINGS_TOPIC
 
 SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
@@ -52,9 +53,20 @@ def landing_rows(records: DataFrame) -> DataFrame:
     return records.select(F.to_json(metadata).alias("record_metadata"), "record_content")
 
 
+def landed_places(landing: DataFrame) -> DataFrame:
+    """The partition and offset of each row of a landing table. Its content is not read."""
+    return evaluated_once(landed_records(landing), *DELIVERY).select(*DELIVERY)
+
+
 def not_yet_landed(records: DataFrame, landing: DataFrame) -> DataFrame:
-    """The records whose partition and offset a landing table lacks."""
-    return records.join(landed_records(landing).select(*DELIVERY).distinct(), list(DELIVERY), "left_anti")
+    """The records whose partition and offset a landing table lacks.
+
+    What was landed below a partition's least offset among the records is left out before the shuffle,
+    so the join grows with the records and not with the table's history.
+    """
+    starts = broadcast_if_few(records.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("least_offset")))
+    overlap = landed_places(landing).join(starts, "kafka_partition").where("kafka_offset >= least_offset")
+    return records.join(overlap.select(*DELIVERY).distinct(), list(DELIVERY), "left_anti")
 
 
 def image_fields(image: str) -> dict[str, Column]:
@@ -95,11 +107,9 @@ def bronze(records: DataFrame, by_op: bool = False) -> DataFrame:
 
 def changes(records: DataFrame) -> DataFrame:
     """The change log: every record whose image names a reading, with that image typed. Redeliveries stay."""
-    identified = with_image(records).withColumns(
-        image_fields("image") | {"event_timestamp": read_timestamp("image.timestamp")}
-    )
+    fields = image_fields("image") | {"event_timestamp": read_timestamp("image.timestamp")}
     return (
-        evaluated_once(identified, event_id=F.col("event_id"), op_type=F.col("document.op"))
+        evaluated_once(with_image(records), **fields, op_type=F.col("document.op"))
         .where(F.isnotnull("event_id"))
         .select("event_id", *READING_FIELDS, "op_type", *DELIVERY, "create_time_ms")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger.functions.instants import utc_date
 from airledger.functions.severity import TOP_OF_SCALE, aqi_level
 from airledger.operators.series import timed
-from airledger.operators.sites import listings
+from airledger.operators.sites import first_site
 from airledger.operators.skew import with_group_totals
 from airledger.sources.scratch import checkpointed
 
@@ -55,45 +55,56 @@ def _excess(count: str, usual_share: float) -> Column:
     return F.greatest((F.col(count) - expected) / F.sqrt(expected * (1 - usual_share) + 0.5), F.lit(0.0))
 
 
-def fault_scores(readings: DataFrame, templates: DataFrame) -> DataFrame:
-    """One row per device and date, with five fault signals, the greatest of them and its name."""
+def _with_shifts(days: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add how far each measure lies from the device's median day, and the middle such shifts at its site."""
     of_device = Window.partitionBy("device_id")
-    sites = listings(templates, "template_name").groupBy("device_id").agg(F.min("template_name").alias("template_name"))
-    site = F.struct("template_name", F.when(F.isnull("template_name"), F.col("device_id")), "event_date")
-    days = checkpointed(
-        _device_days(readings)
-        .join(sites, "device_id", "left")
-        .withColumns({f"{name}_shift": F.col(name) - F.median(name).over(of_device) for name in _LEAST_SCATTER})
-        .withColumn("site_day", F.to_json(site))
-    )
-    site_shifts = {f"site_{name}_shift": F.percentile_approx(f"{name}_shift", [0.499, 0.501]) for name in _LEAST_SCATTER}
-    compared = with_group_totals(days, "site_day", site_devices=F.count("*"), **site_shifts)
-    signals = {}
-    for (name, least_scatter), label in zip(_LEAST_SCATTER.items(), ("aqi_shift", "temperature_shift")):
-        # Of two middle values the smaller shift counts, so one faulty device cannot speak for a pair.
-        low, high = (F.col(f"site_{name}_shift")[index] for index in range(2))
-        site_shift = F.when(F.col("site_devices") == 1, 0.0).when(F.abs(low) < F.abs(high), low).otherwise(high)
-        compared = compared.withColumn(f"{name}_residual", F.abs(F.col(f"{name}_shift") - site_shift))
-        # Without site mates the weather stays in the residual, so it is held against the plain scatter.
-        usual_residual = F.when(F.col("site_devices") > 1, F.median(f"{name}_residual").over(of_device)).otherwise(
-            F.median(F.abs(f"{name}_shift")).over(of_device)
-        )
-        scatter = F.hypot(usual_residual * _MAD_TO_SIGMA, F.lit(least_scatter))
-        has_history = F.count(name).over(of_device) >= _MIN_DAYS
-        signals[label] = F.coalesce(F.when(has_history, F.col(f"{name}_residual") / scatter), F.lit(0.0))
-    signals |= {
-        "stuck_values": _excess("stuck", 0.02),
-        "missing_values": _excess("missing", 0.08),
-        "impossible_values": _excess("impossible", 0.005),
+    shifts = {f"{name}_shift": F.col(name) - F.median(name).over(of_device) for name in _LEAST_SCATTER}
+    # An unlisted device is a site of its own.
+    site_day = F.struct("template_name", F.when(F.isnull("template_name"), F.col("device_id")), "event_date")
+    at_sites = days.join(first_site(templates), "device_id", "left").withColumn("site_day", F.to_json(site_day))
+    middles = {f"site_{shift}": F.percentile_approx(shift, [0.499, 0.501]) for shift in shifts}
+    shifted = checkpointed(at_sites.withColumns(shifts))
+    return with_group_totals(shifted, "site_day", site_mates=F.count("*") - 1, **middles)
+
+
+def _residual(name: str) -> Column:
+    """The part of a measure's shift that its site does not share."""
+    # Of two middle values the smaller shift counts, so one faulty device cannot speak for a pair.
+    low, high = (F.col(f"site_{name}_shift")[index] for index in range(2))
+    shared = F.when(F.col("site_mates") == 0, 0.0).when(F.abs(low) < F.abs(high), low).otherwise(high)
+    return F.abs(F.col(f"{name}_shift") - shared)
+
+
+def _surprise(name: str) -> Column:
+    """A day's residual as a multiple of the device's usual one, or 0 without enough history."""
+    of_device, residual = Window.partitionBy("device_id"), F.col(f"{name}_residual")
+    scatter = F.hypot(F.median(residual).over(of_device) * _MAD_TO_SIGMA, F.lit(_LEAST_SCATTER[name]))
+    has_history = F.count(residual).over(of_device) >= _MIN_DAYS
+    return F.coalesce(F.when(has_history, residual / scatter), F.lit(0.0))
+
+
+def fault_scores(readings: DataFrame, templates: DataFrame) -> DataFrame:
+    """One row per device and date, with five fault signals, the greatest of them and, if it is suspect, its name."""
+    signals = {
+        "aqi_shift": _surprise("level"),
+        "temperature_shift": _surprise("temperature"),
+        "stuck_values": _excess("stuck", usual_share=0.02),
+        "missing_values": _excess("missing", usual_share=0.08),
+        "impossible_values": _excess("impossible", usual_share=0.005),
     }
     strongest = F.greatest(*(F.struct(F.col(label).alias("score"), F.lit(label).alias("label")) for label in signals))
-    return compared.withColumns(signals).select(
-        "device_id",
-        "event_date",
-        "template_name",
-        "readings",
-        (F.col("site_devices") - 1).alias("site_mates"),
-        *signals,
-        strongest["score"].alias("fault_score"),
-        F.when(strongest["score"] >= SUSPECT_FROM, strongest["label"]).alias("likely_fault"),
+    return (
+        _with_shifts(_device_days(readings), templates)
+        .withColumns({f"{name}_residual": _residual(name) for name in _LEAST_SCATTER})
+        .withColumns(signals)
+        .select(
+            "device_id",
+            "event_date",
+            "template_name",
+            "readings",
+            "site_mates",
+            *signals,
+            strongest["score"].alias("fault_score"),
+            F.when(strongest["score"] >= SUSPECT_FROM, strongest["label"]).alias("likely_fault"),
+        )
     )

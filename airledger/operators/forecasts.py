@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import DAY, HOUR, instant, micros, utc_date
@@ -32,8 +32,8 @@ def _fitted_score(estimator, examples: DataFrame, fallback: Column) -> Column:
 
     Examples that are too few, or that all have the same label, teach nothing; then it is `fallback`.
     """
-    size, is_varied = examples.selectExpr("count(*) - 3 * max(size(features))", "min(label) < max(label)").first()
-    if not is_varied or size < 0:
+    (can_teach,) = examples.selectExpr("count(*) >= 3 * max(size(features)) AND min(label) < max(label)").first()
+    if not can_teach:
         return fallback
     model = estimator.fit(examples.select(array_to_vector(F.col("features")).alias("features"), "label"))
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
@@ -88,43 +88,59 @@ def unhealthy_risk(readings: DataFrame, test_from: date) -> DataFrame:
     examples = days.where(~is_test).withColumn("label", F.col("was_unhealthy").cast("double"))
     peak_over_limit = F.col("features")[1] - math.log1p(UNHEALTHY_ABOVE)
     log_odds = _fitted_score(LogisticRegression(regParam=_RIDGE, tol=1e-4), examples, fallback=peak_over_limit)
-    return days.where(is_test).select("device_id", "event_date", "was_unhealthy", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+    risk = 1 / (1 + F.exp(-log_odds))
+    return days.where(is_test).select("device_id", "event_date", "was_unhealthy", risk.alias("risk"))
 
 
-def _with_reading_features(readings: DataFrame, usual_levels: DataFrame) -> DataFrame:
-    """Describe each reading by its device's readings just before and after it, never by its own index."""
+def _with_surroundings(readings: DataFrame) -> DataFrame:
+    """Add what the device's readings just before and after each one say about its level, leaving out its own.
+
+    `middle` is their median and `near` their weighted mean. A reading weighs more the closer it is
+    in time and the less it strays from the median; `evidence` is the sum of the weights.
+    """
     offsets = [offset for offset in range(-_ADJACENT_READINGS, _ADJACENT_READINGS + 1) if offset]
     sample = F.when(F.isnotnull("aqi"), F.struct(aqi_level(F.col("aqi")).alias("level"), "event_timestamp"))
+
+    def samples_around(in_order: WindowSpec) -> dict[str, Column]:
+        samples = F.array(*(F.lag("sample", offset).over(in_order) for offset in offsets))
+        return {"around": F.sort_array(F.array_compact(samples))}
+
     surrounded = with_adjacent(
         by_device(readings).withColumn("sample", sample),
         ["device_id"],
         TIME_ORDER,
-        lambda in_order: {"around": F.array_compact(F.array(*(F.lag("sample", offset).over(in_order) for offset in offsets)))},
+        samples_around,
         before=_ADJACENT_READINGS,
         after=_ADJACENT_READINGS,
     )
+    middle = "(get(around, (size(around) - 1) div 2).level + get(around, size(around) div 2).level) / 2"
     hours_apart = f"abs(unix_micros(other.event_timestamp) - unix_micros(event_timestamp)) / {micros(HOUR)}"
-    # Each neighbour is weighted by closeness in time, and less so if it is far off the others' median.
     weight = f"1 / (pow(0.25 + {hours_apart}, 2) * (1 + pow(3 * (other.level - middle), 2)))"
-    turn = f"2 * pi() * unix_micros(event_timestamp) / {micros(DAY)}"
     return (
-        surrounded.withColumn("around", F.sort_array("around"))
-        .selectExpr("*", "(get(around, (size(around) - 1) div 2).level + get(around, size(around) div 2).level) / 2 AS middle")
-        .selectExpr(
-            *readings.columns,
-            "middle",
-            f"aggregate(around, 0D, (sum, other) -> sum + {weight}) AS evidence",
-            f"aggregate(around, 0D, (sum, other) -> sum + {weight} * other.level) AS weighted",
-        )
-        .transform(lambda rows: salted_join(rows, usual_levels, "device_id", F.col("id"), "left", busy_in=readings))
-        .selectExpr("*", f"coalesce(usual_level, middle, {_PRIOR_LEVEL}D) AS usual", "evidence / (1 + evidence) AS trust")
-        .selectExpr("*", "nvl(try_divide(weighted, evidence), usual) AS near", "nvl(middle, usual) AS typical")
-        .selectExpr(
-            *readings.columns,
-            "array(near, typical, usual, trust * (near - usual), trust * (typical - usual), "
-            f"(1 - trust) * sin({turn}), (1 - trust) * cos({turn})) AS features",
-        )
+        surrounded.withColumn("middle", F.expr(middle))
+        .withColumn("evidence", F.expr(f"aggregate(around, 0D, (sum, other) -> sum + {weight})"))
+        .withColumn("weighted", F.expr(f"aggregate(around, 0D, (sum, other) -> sum + {weight} * other.level)"))
+        .select(*readings.columns, "middle", "evidence", F.try_divide("weighted", "evidence").alias("near"))
+    )
+
+
+def _with_reading_features(readings: DataFrame, usual_levels: DataFrame) -> DataFrame:
+    """Describe each reading by its surroundings and, where these say little, by its device and time of day."""
+    joined = salted_join(_with_surroundings(readings), usual_levels, "device_id", F.col("id"), "left", busy_in=readings)
+    usual = F.coalesce("usual_level", "middle", F.lit(_PRIOR_LEVEL))
+    near, middle = F.coalesce("near", usual), F.coalesce("middle", usual)
+    trust = F.col("evidence") / (1 + F.col("evidence"))
+    time_of_day = 2 * math.pi * F.unix_micros("event_timestamp") / micros(DAY)
+    features = F.array(
+        near,
+        middle,
+        usual,
+        trust * (near - usual),
+        trust * (middle - usual),
+        (1 - trust) * F.sin(time_of_day),
+        (1 - trust) * F.cos(time_of_day),
     )
+    return joined.select(*readings.columns, features.alias("features"))
 
 
 def estimated_aqi(readings: DataFrame, test_from: datetime) -> DataFrame:

@@ -1,149 +1,119 @@
 """Where each device really stands: the geometric median of its position fixes.
 
-All devices descend at once. A pass joins the fixes with a few trial points per device and adds up
-distance, slope and curvature, which tasks do in part before the shuffle; the best trial is the next
-estimate. A device drops out as soon as its slope proves that no point is noticeably better.
+Spark deals each device's fixes into blocks of bounded size. A device that fits one block is solved by
+the task that holds it. A busier one starts from the medians of one of its blocks and descends over all
+of them: each pass measures a few trial points against every block, and Spark adds up the results.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions import descent
 from airledger.functions.geo import AXES, EARTH_RADIUS_M, is_usable, latitude_of, longitude_of, unit_vector
 from airledger.operators.ordering import first_per_key
 from airledger.operators.skew import salted_join
+from airledger.session import shuffle_partitions
 from airledger.sources.scratch import checkpointed
 
-# The mean distance may exceed the least possible by this share plus this many meters.
-RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE_M = 0.0009, 0.09
-MAX_BROADCAST_DESCENTS = 20_000
+FIXES_PER_BLOCK = 4096
 
-# Newton steps as (damping, stretch). Strong damping is safe, and weak damping crosses the flat valley
-# between two places at which a device has stood.
-_NEWTON_TRIALS = ((0.25, 1), (0.03, 1), (0.001, 1), (0.00001, 0.25), (0.00001, 1), (0.00001, 4))
-_DESCENT = ("device_id", "region")
+# A trial point of one search for a device's median, with the least mean distance found so far.
+_SEARCH = ["device_id", "fixes", "blocks", "search"]
+_TRIAL = (
+    "device_id string, fixes bigint, blocks bigint, search int, "
+    "x double, y double, z double, best double, is_over boolean"
+)
+_SUMS = [f"sum_{name}" for name in descent.SUM_COLUMNS]
 
 
-def _tolerance_m(mean_distance: str) -> str:
-    return f"({RELATIVE_TOLERANCE}D * {mean_distance} + {ABSOLUTE_TOLERANCE_M}D)"
-
+def home_positions(readings: DataFrame) -> DataFrame:
+    """For each device, the point with the least mean great-circle distance to its usable positions."""
+    blocks = checkpointed(_in_blocks(readings.where(is_usable())))
+    trials = checkpointed(_medians_of_first_blocks(blocks))
+    ended = [trials.where("is_over")]
+    while not (open_trials := trials.where("NOT is_over")).isEmpty():
+        trials = checkpointed(_advanced(_measured(open_trials, blocks)))
+        ended.append(trials.where("is_over"))
+    return (
+        first_per_key(reduce(DataFrame.union, ended), ["device_id"], ["best"])
+        .withColumn("home", F.struct(*AXES))
+        .select(
+            "device_id",
+            "fixes",
+            latitude_of("home").alias("home_latitude"),
+            longitude_of("home").alias("home_longitude"),
+            (F.col("best") * EARTH_RADIUS_M).alias("mean_distance_m"),
+        )
+    )
 
-def _first_trials(fixes: DataFrame) -> DataFrame:
-    """The median coordinates of a device's fixes in each of 26 regions of the globe.
 
-    Distance on a sphere is not convex, so a scattered device descends from all of its regions. A
-    region with three quarters of the fixes is enough on its own.
-    """
-    region = F.expr("int(rint(fix.x) * 9 + rint(fix.y) * 3 + rint(fix.z)) AS region")
-    medians = F.struct(*(F.percentile_approx(f"fix.{axis}", 0.5, 1000).alias(axis) for axis in AXES))
-    of_device = Window.partitionBy("device_id")
-    largest, total = F.max("size").over(of_device), F.sum("size").over(of_device)
+def _in_blocks(fixes: DataFrame) -> DataFrame:
+    """One row per device and block, with the x, y and z of about FIXES_PER_BLOCK fixes at most in one array."""
+    lot = F.hash("id").cast("bigint")
+    devices = fixes.groupBy("device_id").agg(F.count("*").alias("fixes"), F.min(lot).alias("least_lot"))
+    # Counting from the device's least lot makes sure that it has a block 0.
+    block = F.pmod(lot - F.col("least_lot"), "blocks")
     return (
-        fixes.groupBy("device_id", region)
-        .agg(F.count("*").alias("size"), medians.alias("toward"))
-        .withColumn("is_needed", (F.col("size") == largest) | (4 * largest < 3 * total))
-        .where("is_needed")
-        .selectExpr(*_DESCENT, "0 AS trial", "toward", "double(NULL) AS earlier_m", "0 AS stalls")
+        salted_join(fixes, devices, "device_id", F.col("id"))
+        .withColumn("blocks", F.ceil(F.col("fixes") / FIXES_PER_BLOCK))
+        .withColumns({"block": block, "fix": unit_vector()})
+        .groupBy("device_id", "fixes", "blocks", "block")
+        .agg(F.expr("flatten(collect_list(array(fix.*))) AS coordinates"))
     )
 
 
-def _next_trials(estimates: DataFrame) -> DataFrame:
-    """Trials around each estimate: a Weiszfeld step, which always descends, Newton steps and the nearest fix."""
-    steps = [("pull_east / weight", "pull_north / weight")]
-    for damping, stretch in _NEWTON_TRIALS:
-        east, north = f"(bend_east + {damping}D * weight)", f"(bend_north + {damping}D * weight)"
-        scale = f"{stretch}D / ({east} * {north} - twist * twist)"
-        to_east = f"({north} * pull_east + twist * pull_north) * {scale}"
-        to_north = f"({east} * pull_north + twist * pull_east) * {scale}"
-        steps.append((to_east, to_north))
-    unopposed = "if(slope > 0, slope / hypot(pull_east, pull_north), 0)"
-    moves = ", ".join(f"struct({east} * {unopposed}, {north} * {unopposed})" for east, north in steps)
-    moved = ", ".join(f"home.{axis} + move.col1 * east.{axis} + move.col2 * north.{axis} AS {axis}" for axis in AXES)
-    return _with_compass(estimates).selectExpr("*", f"posexplode(array({moves}, NULL)) AS (trial, move)").selectExpr(
-        *_DESCENT, "trial", f"nvl2(move, struct({moved}), nearest) AS toward", "mean_distance_m AS earlier_m", "stalls"
-    )
+def _medians_of_first_blocks(blocks: DataFrame) -> DataFrame:
+    """The result for each device of one block, and the points from which the others start."""
 
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(
+                (row.device_id, row.fixes, row.blocks, search, *point, distance, row.blocks == 1)
+                for row in batch.itertuples()
+                for search, (point, distance) in enumerate(descent.medians(row.coordinates.reshape(-1, 3)))
+            )
 
-def _with_compass(points: DataFrame) -> DataFrame:
-    """Add each point's unit vector, `home`, and the unit vectors that lead east and north from it."""
-    up, around = "radians(latitude)", "radians(longitude)"
-    return points.select(
-        "*",
-        unit_vector().alias("home"),
-        F.expr(f"struct(-sin({around}) AS x, cos({around}) AS y, 0D AS z) AS east"),
-        F.expr(f"struct(-sin({up}) * cos({around}) AS x, -sin({up}) * sin({around}) AS y, cos({up}) AS z) AS north"),
-    )
+    starts = blocks.where(F.col("block") == 0).mapInPandas(solve, _TRIAL)
+    return starts.withColumn("best", F.when(F.col("is_over"), F.col("best")).otherwise(np.inf))
 
 
-def _best_trials(meetings: DataFrame) -> DataFrame:
-    """Reduce the pairs of a fix and a trial to each descent's best trial, and judge whether it `is_settled`.
-
-    Fixes within a small part of the tolerance count as lying at the trial, where they resist a pull in
-    any direction. The best point lies within twice the mean distance, so the slope that is left bounds
-    what could still be gained.
-    """
-
-    def along(vector: str) -> str:
-        return " + ".join(f"fix.{axis} * {vector}.{axis}" for axis in AXES)
-
-    trial = [*_DESCENT, "trial", "earlier_m", "stalls", "latitude", "longitude"]
-    is_apart = f"angle * {EARTH_RADIUS_M}D > {_tolerance_m('nvl(earlier_m, 0)')} / 4"
-    sums = (
-        meetings.selectExpr(*trial, "fix", f"{along('east')} AS e", f"{along('north')} AS n", f"{along('home')} AS up")
-        .selectExpr("*", "greatest(sqrt(e * e + n * n), 1e-30) AS aside")
-        .selectExpr(*trial, "fix", "e / aside AS e", "n / aside AS n", "atan2(aside, up) AS angle")
-        .selectExpr("*", f"if({is_apart}, 1D, 0D) AS apart", f"if({is_apart}, 1 / angle, 0D) AS closeness")
-        .groupBy(*trial)
-        .agg(
-            F.count("*").alias("fixes"),
-            F.expr(f"avg(angle) * {EARTH_RADIUS_M}D AS mean_distance_m"),
-            F.expr(f"avg(angle * (1 - apart)) * {EARTH_RADIUS_M}D AS ignored_m"),
-            F.expr("avg(e * apart) AS pull_east"),
-            F.expr("avg(n * apart) AS pull_north"),
-            F.expr("greatest(hypot(avg(e * apart), avg(n * apart)) - avg(1 - apart), 0) AS slope"),
-            F.expr("greatest(avg(closeness), 1e-30) AS weight"),
-            F.expr("avg(closeness * n * n) AS bend_east"),
-            F.expr("avg(closeness * e * e) AS bend_north"),
-            F.expr("avg(closeness * e * n) AS twist"),
-            F.struct(*(F.max_by(f"fix.{axis}", "closeness").alias(axis) for axis in AXES)).alias("nearest"),
-        )
-    )
-    is_proven = F.expr(f"2 * (ignored_m + slope * mean_distance_m) <= {_tolerance_m('mean_distance_m')}")
+def _measured(trials: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each trial with its sums over all blocks of its device."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            measured = []
+            for row in batch.itertuples():
+                points = row.points.reshape(-1, 3)
+                sums = descent.measure(row.coordinates.reshape(-1, 3), points, row.best)
+                search = (row.device_id, row.fixes, row.blocks, row.search)
+                measured += [(*search, *point, row.best, False, *of_point) for point, of_point in zip(points, sums)]
+            yield pd.DataFrame(measured)
+
+    searches = trials.groupBy(*_SEARCH, "best").agg(F.expr("flatten(collect_set(array(x, y, z))) AS points"))
+    visits = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # These few rows stand for much work, so their number of tasks is fixed rather than chosen by size.
+    key, tasks = ["device_id", "block"], shuffle_partitions(trials.sparkSession)
     return (
-        first_per_key(sums.drop("trial"), _DESCENT, ["mean_distance_m"])
-        .withColumn("stalls", F.expr("if(mean_distance_m >= earlier_m, stalls + 1, 0)"))
-        .withColumn("is_settled", is_proven | (F.col("stalls") > 1))
+        visits.repartition(tasks, *key)
+        .join(blocks.where(F.col("blocks") > 1).select(*key, "coordinates").repartition(tasks, *key), key)
+        .mapInPandas(measure, ", ".join([_TRIAL, *(f"{name} double" for name in _SUMS)]))
+        .groupBy(*trials.columns)
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
 
 
-def home_positions(readings: DataFrame) -> DataFrame:
-    """For each device, the point with the least mean great-circle distance to its usable positions."""
-    fixes = readings.where(is_usable()).select("device_id", unit_vector().alias("fix"))
-    trials = checkpointed(_first_trials(fixes))
-    open_descents, fixes_at_hand = trials.count(), None
-    settled = []
-    while True:
-        points = _with_compass(trials.withColumns({"latitude": latitude_of("toward"), "longitude": longitude_of("toward")}))
-        if open_descents <= MAX_BROADCAST_DESCENTS:
-            meetings = fixes.join(F.broadcast(points), "device_id")
-        else:
-            meetings = salted_join(fixes, points, "device_id", F.spark_partition_id())
-        estimates = checkpointed(_best_trials(meetings))
-        settled.append(estimates.where("is_settled"))
-        open_descents, open_fixes, all_fixes = estimates.selectExpr(
-            "count_if(NOT is_settled)", "sum(if(is_settled, 0, fixes))", "sum(fixes)"
-        ).first()
-        if not open_descents:
-            break
-        unsettled = estimates.where("NOT is_settled")
-        trials = _next_trials(unsettled)
-        fixes_at_hand = fixes_at_hand or all_fixes
-        if open_descents <= MAX_BROADCAST_DESCENTS and 10 * open_fixes < fixes_at_hand:
-            # The last few devices should not cost a scan of all readings per pass.
-            fixes = checkpointed(fixes.join(F.broadcast(unsettled.select("device_id")), "device_id", "left_semi"))
-            fixes_at_hand = open_fixes
-    homes = reduce(DataFrame.unionByName, settled).selectExpr(
-        "device_id", "fixes", "latitude AS home_latitude", "longitude AS home_longitude", "mean_distance_m"
-    )
-    return first_per_key(homes, ["device_id"], ["mean_distance_m"])
+def _advanced(measured: DataFrame) -> DataFrame:
+    """The next trials of each search, or its result."""
+
+    def advance(search: tuple, trials: pd.DataFrame) -> pd.DataFrame:
+        points, sums = trials[list(AXES)].to_numpy(), trials[_SUMS].to_numpy()
+        points, best, is_over = descent.advance(points, sums, trials["best"].iloc[0])
+        return pd.DataFrame((*search, *point, best, is_over) for point in points)
+
+    return measured.groupBy(*_SEARCH).applyInPandas(advance, _TRIAL)

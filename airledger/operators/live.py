@@ -45,8 +45,11 @@ def window_totals(readings: DataFrame, length: timedelta, step: timedelta) -> Da
     )
     window = F.window("pane", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
     return panes.select("*", window).selectExpr(
-        "device_id", "window.start AS window_start", "window.end AS window_end", "readings", "aqi_sum", "max_aqi"
-    ).withColumn("avg_aqi", F.col("aqi_sum") / F.col("readings"))
+        "* EXCEPT (pane, window)",
+        "window.start AS window_start",
+        "window.end AS window_end",
+        "aqi_sum / readings AS avg_aqi",
+    )
 
 
 def merged_windows(totals: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ def alert_signals(
 ) -> DataFrame:
     """The readings that call for a state. Those between the limits call for none, which prevents flapping."""
     state = F.when(F.col("aqi") > raise_above, RAISED).when(F.col("aqi") <= clear_up_to, CLEARED)
-    return readings.select(*DELIVERY, "device_id", "created_at", "aqi", state.alias("alert_state")).where(state.isNotNull())
+    signals = readings.where(state.isNotNull())
+    return signals.select(*DELIVERY, "device_id", "created_at", "aqi", state.alias("alert_state"))
 
 
 def alert_changes(signals: DataFrame) -> DataFrame:
@@ -134,12 +138,12 @@ def capture_latencies(sightings: DataFrame, max_wait: timedelta) -> DataFrame:
     periods = F.when(F.col("is_insert"), F.array(period - 1, period)).otherwise(F.array(period))
     from_then_on = Window.partitionBy("device_id", "event_timestamp", "period").orderBy(F.desc("created_at"))
     next_insert = F.min(F.when(F.col("is_insert"), F.col("created_at"))).over(from_then_on)
-    wait = F.col("wait")
+    latency = F.when(F.col("wait") <= micros(max_wait), floor_div(F.col("wait"), 1000))
     return (
         sightings.withColumn("period", F.explode(periods))
         .withColumn("wait", micros_between("created_at", next_insert))
         .where(~F.col("is_insert"))
-        .select(*DELIVERY, "device_id", "event_timestamp", F.when(wait <= micros(max_wait), floor_div(wait, 1000)).alias("latency_ms"))
+        .select(*DELIVERY, "device_id", "event_timestamp", latency.alias("latency_ms"))
     )
 
 

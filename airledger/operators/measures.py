@@ -14,10 +14,19 @@ RECORD_TAGS = {"measure_name": "telemetry", "measure_value_type": "MULTI", "time
 # The most records that the store takes in one request.
 BATCH_SIZE = 100
 
-_POINT = ("device_id", "event_timestamp", *MEASURE_TYPES)
 _DECIMAL_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
+def points(readings: DataFrame) -> DataFrame:
+    """The readings that have a time, reduced to what goes into a record."""
+    return readings.where(F.isnotnull("event_timestamp")).select("device_id", "event_timestamp", *MEASURE_TYPES)
+
+
+def stored_time() -> Column:
+    """A reading's time as the store keeps it: in whole milliseconds."""
+    return F.timestamp_millis(F.unix_millis("event_timestamp"))
+
+
 def with_record(readings: DataFrame) -> DataFrame:
     """Add the columns of each reading's record. Values travel as text, and null measures are left out."""
     measures = ", ".join(
@@ -36,15 +45,14 @@ def with_record(readings: DataFrame) -> DataFrame:
 
 def in_parallel_batches(readings: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Records in batches of at most `size`, each in ascending time. Every task cuts its own rows: no shuffle."""
-    in_time_order = readings.select(*_POINT).sortWithinPartitions("event_timestamp")
+    in_time_order = points(readings).sortWithinPartitions("event_timestamp")
     counted = in_time_order.withColumn("_place", F.monotonically_increasing_id())
     return with_record(counted.withColumn("batch_no", floor_div(F.col("_place"), size)).drop("_place"))
 
 
 def in_consecutive_batches(readings: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Records in full batches, numbered from 0, that follow one another in time across all devices."""
-    timed = readings.where(F.isnotnull("event_timestamp")).select(*_POINT)
-    counted = ranked(timed, ["event_timestamp"], "_place")
+    counted = ranked(points(readings), ["event_timestamp"], "_place")
     return with_record(counted.withColumn("batch_no", floor_div(F.col("_place") - 1, size)).drop("_place"))
 
 
@@ -100,8 +108,7 @@ def hourly_rollup(records: DataFrame) -> DataFrame:
 
 def sync_gaps(silver: DataFrame, records: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """Per hour of [since, until): the points, a device and a millisecond each, that were missed or resent."""
-    whole_millisecond = F.timestamp_millis(F.unix_millis("event_timestamp"))
-    due = silver.select("device_id", whole_millisecond.alias("time"), F.lit(False).alias("sent"))
+    due = silver.select("device_id", stored_time().alias("time"), F.lit(False).alias("sent"))
     sent = _located(records).select("device_id", "time", F.lit(True).alias("sent"))
     points = (
         due.unionByName(sent)

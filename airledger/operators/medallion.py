@@ -91,7 +91,7 @@ def reading_totals(readings: DataFrame) -> DataFrame:
     for field in MEANS:
         value = f"nvl(double({field}), 0)"
         millionths = f"try_cast(rint({value} * 1e6) AS bigint)"
-        rest = f"try_cast({value} AS decimal(31,18)) - {millionths} * 0.000001"
+        rest = f"try_cast({value} AS decimal(31,18)) - CAST({millionths} * 0.000001 AS decimal(31,18))"
         totals += [
             f"bigint({field} IS NOT NULL) AS {field}_count",
             f"{millionths} AS {field}_millionths",
@@ -102,10 +102,12 @@ def reading_totals(readings: DataFrame) -> DataFrame:
 
 
 def _mean(field: str, decimals: int) -> Column:
-    exact_sum = f"{field}_millionths * 0.000001 + try_cast({field}_fine AS decimal(26,0)) * 1e-18BD"
-    exact = f"round(try_divide({exact_sum}, {field}_count), {decimals})"
+    """Rounded with halves away from zero. Spark's decimal division would round twice, so this divides integers."""
+    total = f"({field}_millionths * {10**12}BD + try_cast({field}_fine AS decimal(30,0)))"
+    unit = f"(nullif({field}_count, 0) * {10 ** (18 - decimals)}BD)"
+    exact = f"if({total} < 0, -1, 1) * ((2 * abs({total}) + {unit}) div (2 * {unit})) / {10**decimals}"
     rough = f"round(try_divide({field}_scaled, {field}_count) / {_DOWNSCALE}D, {decimals})"
-    return F.expr(f"coalesce(double({exact}), {rough})")
+    return F.expr(f"coalesce({exact}, {rough})")
 
 
 def daily_statistics(totals: DataFrame, aggregated_at: datetime | None = None) -> DataFrame:

@@ -33,12 +33,14 @@ def validated(messages: DataFrame) -> DataFrame:
 
     `device_time` is the message's own timestamp; `event_timestamp` falls back to its arrival.
     """
-    fields = with_document(messages, "message_value", MESSAGE).select(
-        "*",
-        *(f"document.{name}" for name in ("device_id", "latitude", "longitude", "aqi")),
-        read_number("document.temperature", TEMPERATURE_TYPE).alias("temperature"),
-        read_timestamp("document.timestamp").alias("device_time"),
-    )
+    fields = {
+        "device_id": F.col("document.device_id"),
+        "latitude": F.col("document.latitude"),
+        "longitude": F.col("document.longitude"),
+        "aqi": F.col("document.aqi"),
+        "temperature": read_number("document.temperature", TEMPERATURE_TYPE),
+        "device_time": read_timestamp("document.timestamp"),
+    }
     has_temperature = has_value("document.temperature")
     has_unreadable_field = (
         (F.isnull("latitude") & has_value("misfit.latitude"))
@@ -53,8 +55,10 @@ def validated(messages: DataFrame) -> DataFrame:
         .when(has_unreadable_field, "unreadable_field")
         .otherwise(broken_constraint(has_temperature))
     )
-    judged = evaluated_once(fields, event_timestamp=F.coalesce("device_time", "created_at"), reason=reason)
-    return judged.drop("document", "misfit")
+    read = with_document(messages, "message_value", MESSAGE).withColumns(fields)
+    return evaluated_once(read, *fields, reason=reason).select(
+        *messages.columns, *fields, F.coalesce("device_time", "created_at").alias("event_timestamp"), "reason"
+    )
 
 
 def accepted(messages: DataFrame) -> DataFrame:
@@ -69,6 +73,16 @@ def refused(messages: DataFrame) -> DataFrame:
     return bad.select(*DELIVERY, "created_at", "reason", "message_value")
 
 
+def salvaged(quarantine: DataFrame) -> DataFrame:
+    """The readings in refused messages whose faults lie in optional fields only, with those fields left out.
+
+    `reason` says why the message had been refused. An unreadable timestamp gives way to the arrival.
+    """
+    readings = validated(quarantine.drop("reason"))
+    keeps_constraints = broken_constraint(has_temperature=F.lit(False)).isNull()
+    return readings.where(keeps_constraints).select(*DELIVERY, *READING_FIELDS, "reason")
+
+
 def missing_from_table(messages: DataFrame, readings: DataFrame) -> DataFrame:
     """The first good message of each device and device time for which the table has no row."""
     point = ["device_id", "event_timestamp"]

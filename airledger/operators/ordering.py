@@ -6,6 +6,7 @@ within each slice, then mend the borders from a few rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,15 +35,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.min)
 
 
+def place_in_task() -> Column:
+    """A row's number within its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    distinguished = rows.withColumn("_copy", F.monotonically_increasing_id())
+    return distinguished.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_copy").drop("_copy")
+
+
 def range_sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in the given order, into slices of about equal size, even through a group of copies.
 
     Spark draws the borders from a sample, so the result is checkpointed: every reader, and every
     retry after a lost executor, sees the same slices.
     """
-    distinguished = rows.withColumn("_copy", F.monotonically_increasing_id())
-    ranged = distinguished.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_copy")
-    return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id().cast("bigint")).drop("_copy"))
+    return checkpointed(_in_ranges(rows, order).withColumn(SLICE, F.spark_partition_id().cast("bigint")))
 
 
 def sliced(rows: DataFrame, key: str, order: Sequence[str], bucket: Column) -> DataFrame:
@@ -88,8 +97,7 @@ def numbered(
     """Number each key's rows from 1 in the given order. Rows where `counts` is false take no number."""
     scope = [*keys, SLICE]
     step = (F.lit(True) if counts is None else counts).cast("bigint")
-    # Without keys this window sees one row per slice, so as many as there are shuffle partitions.
-    earlier = Window.partitionBy(*keys or [F.isnull(SLICE)]).orderBy(SLICE)
+    earlier = Window.partitionBy(*keys).orderBy(SLICE)
     sizes = rows.where(F.isnotnull(SLICE)).groupBy(*scope).agg(F.sum(step).alias("_size"))
     starts = sizes.select(*scope, (F.sum("_size").over(earlier) - F.col("_size")).alias("_start"))
     so_far = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -102,8 +110,17 @@ def numbered(
 
 
 def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in the given order."""
-    return numbered(range_sliced(rows, order), [], order, name).drop(SLICE)
+    """Number all rows from 1, without gaps, in the given order, with one shuffle.
+
+    Each task sorts and numbers one range. The driver only adds up the sizes of the ranges, of which
+    there are as many as shuffle partitions.
+    """
+    in_order = _in_ranges(rows, order).sortWithinPartitions(*order)
+    placed = checkpointed(in_order.withColumns({SLICE: F.spark_partition_id(), name: place_in_task()}))
+    sizes = dict(placed.groupBy(SLICE).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[{SLICE}]")
+    return placed.withColumn(name, first_of_slice + F.col(name)).drop(SLICE)
 
 
 def runs(

@@ -7,6 +7,7 @@ of the whole part go, and those within reach of the whole part are thinned witho
 result. So no device is ever paired with a whole crowd, and the answers stay exact.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -30,14 +31,18 @@ def _cube(position: str, side: float) -> list[Column]:
     return [F.floor(F.col(f"{position}.{axis}") / side) for axis in AXES]
 
 
+def _tile(side: float, cube: list[Column | str]) -> Column:
+    """A tile's name, which differs from that of any tile of another size."""
+    return F.concat_ws("/", "plane", F.lit(round(math.log2(side))), *cube)
+
+
 def _in_reachable_tiles(candidates: DataFrame, reach: float, side: float) -> DataFrame:
     """Each candidate once for every tile, of at most eight, that it can reach."""
     for axis in AXES:
         value = F.col(f"other.{axis}")
         indexes = F.sequence(F.floor((value - reach) / side), F.floor((value + reach) / side))
         candidates = candidates.withColumn(axis, F.explode(indexes))
-    tile = F.concat_ws("/", "plane", *AXES)
-    return candidates.withColumns({"tile": tile, "reaches_all": F.lit(False)}).drop("plane", *AXES)
+    return candidates.withColumns({"tile": _tile(side, list(AXES)), "reaches_all": F.lit(False)}).drop("plane", *AXES)
 
 
 def _in_parts(candidates: DataFrame, points: DataFrame, reach: float) -> DataFrame:
@@ -55,6 +60,19 @@ def _in_parts(candidates: DataFrame, points: DataFrame, reach: float) -> DataFra
     )
 
 
+def _crowded_tiles(candidates: DataFrame) -> DataFrame:
+    """The tiles that have too many candidates, unless dividing them cannot tell any more of them apart."""
+    sizes = candidates.groupBy("tile").agg(F.count("*").alias("size"), F.bool_and("reaches_all").alias("is_plain"))
+    crowded = sizes.where((F.col("size") > MAX_DIRECT_CANDIDATES) & ~F.col("is_plain"))
+    return checkpointed(crowded.select("tile", F.lit(True).alias("is_crowded")))
+
+
+def _split_by_crowding(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the crowded tiles, and those inside them."""
+    marked = checkpointed(salted_join(rows, crowded, "tile", F.struct(*rows.columns), "left"))
+    return marked.where(F.isnull("is_crowded")).drop("is_crowded"), marked.where("is_crowded").drop("is_crowded")
+
+
 def _close_pairs(
     points: DataFrame, candidates: DataFrame, radius_m: float, thin: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -63,26 +81,25 @@ def _close_pairs(
         raise ValueError("the radius must be positive")
     reach = chord_of(radius_m)
     side = 2 * reach
-    points = points.withColumn("tile", F.concat_ws("/", "plane", *_cube("position", side)))
+    is_close = squared_chord("position", "other") <= reach**2
+    points = points.withColumn("tile", _tile(side, _cube("position", side)))
     candidates = _in_reachable_tiles(candidates, reach, side)
-    settled = []
-    while True:
-        sizes = candidates.groupBy("tile").agg(F.count("*").alias("size"), F.bool_and("reaches_all").alias("is_plain"))
-        crowded = checkpointed(sizes.where((F.col("size") > MAX_DIRECT_CANDIDATES) & ~F.col("is_plain")).select("tile"))
-        if crowded.isEmpty():
-            settled.append(points.join(candidates, "tile"))
-            return reduce(DataFrame.unionByName, settled).where(squared_chord("position", "other") <= reach**2)
-        marks = crowded.withColumn("is_crowded", F.lit(True))
-        points, candidates = (
-            checkpointed(salted_join(rows, marks, "tile", F.struct(*rows.columns), "left")) for rows in (points, candidates)
-        )
-        few_points, few_candidates = (rows.where(F.isnull("is_crowded")).drop("is_crowded") for rows in (points, candidates))
-        settled.append(few_points.join(few_candidates, "tile"))
+    settled_points, settled_candidates = [], []
+    while not (crowded := _crowded_tiles(candidates)).isEmpty():
+        few_points, points = _split_by_crowding(points, crowded)
+        few_candidates, candidates = _split_by_crowding(candidates, crowded)
+        settled_points.append(few_points)
+        settled_candidates.append(few_candidates)
         side /= _PARTS_PER_SIDE
-        part = F.concat_ws("/", "plane", *_cube("position", side))
-        points = points.where("is_crowded").withColumns({"parent": F.col("tile"), "tile": part})
-        handed_down = _in_parts(candidates.where("is_crowded").drop("is_crowded"), points, reach)
-        points, candidates = points.drop("parent", "is_crowded"), checkpointed(thin(checkpointed(handed_down)))
+        divided = points.withColumns({"parent": F.col("tile"), "tile": _tile(side, _cube("position", side))})
+        candidates = checkpointed(thin(checkpointed(_in_parts(candidates, divided, reach))))
+        points = divided.drop("parent")
+    if not settled_points:
+        return points.join(candidates, "tile").where(is_close)
+    points = reduce(DataFrame.unionByName, settled_points, points)
+    candidates = reduce(DataFrame.unionByName, settled_candidates, candidates)
+    # A tile whose candidates were thinned may still hold a crowd of points.
+    return salted_join(points, candidates, "tile", F.struct(*points.columns)).where(is_close)
 
 
 def _keep_the_middle(candidates: DataFrame) -> DataFrame:
@@ -127,7 +144,8 @@ def neighbour_comparison(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS
 
     def other_value(index: Column) -> Column:
         # The values include the device's own; those from it upward move down by one place.
-        return F.when(F.get("values", index) < F.col("avg_aqi"), F.get("values", index)).otherwise(F.get("values", index + 1))
+        value, next_value = F.get("values", index), F.get("values", index + 1)
+        return F.when(value < F.col("avg_aqi"), value).otherwise(next_value)
 
     others = F.size("values") - 1
     median = (other_value(F.shiftright(others - 1, 1)) + other_value(F.shiftright(others, 1))) / 2

@@ -101,20 +101,35 @@ def failing_rows(rows: DataFrame, test: DataTest) -> DataFrame:
     return failing.select(*test.name_columns(), *rows.columns)
 
 
-def schema_drift(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
-    """Every path and JSON type in the envelopes and their two images, judged against what is expected."""
+def _fields_at(path: str, prefix: str) -> Column:
+    """The names in an object of the variant `document`, each with its JSON type, which is null for a JSON null."""
     json_type = (
         "CASE left(to_json(field.value), 1) WHEN '\"' THEN 'string' WHEN '{' THEN 'object' "
         "WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN NULL "
         "ELSE 'number' END"
     )
+    entries = f"map_entries(try_variant_get(document, '{path}', 'map<string, variant>'))"
+    described = f"transform({entries}, field -> struct('{prefix}' || field.key AS path, {json_type} AS json_type))"
+    return F.expr(f"coalesce({described}, array())")
+
 
-    def fields_at(path: str, prefix: str) -> Column:
-        entries = f"map_entries(try_variant_get(document, '{path}', 'map<string, variant>'))"
-        described = f"transform({entries}, field -> struct('{prefix}' || field.key AS path, {json_type} AS json_type))"
-        return F.expr(f"coalesce({described}, array())")
+def schema_drift(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
+    """Every path and JSON type in the envelopes and their two images, judged against what is expected.
 
-    fields = F.concat(fields_at("$", ""), fields_at("$.before", "before."), fields_at("$.after", "after."))
+    Envelopes of the same shape are counted together first, so only one of each shape is taken apart.
+    """
+    created = instant_of_millis("create_time_ms")
+    shapes = (
+        with_object(records, "record_content")
+        .groupBy(F.schema_of_variant("document"))
+        .agg(
+            F.any_value("document").alias("document"),
+            F.count("*").alias("records"),
+            F.min(created).alias("first_seen"),
+            F.max(created).alias("last_seen"),
+        )
+    )
+    fields = F.concat(_fields_at("$", ""), _fields_at("$.before", "before."), _fields_at("$.after", "after."))
     types_by_path = F.create_map(*(F.lit(item) for entry in expected.items() for item in entry))
     expected_type = F.try_element_at(types_by_path, F.col("path"))
     status = (
@@ -122,12 +137,14 @@ def schema_drift(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPE
         .when(expected_type == F.col("json_type"), "expected")
         .otherwise("type_changed")
     )
-    created = instant_of_millis("create_time_ms")
     return (
-        with_object(records, "record_content")
-        .select("create_time_ms", F.inline(F.array_distinct(fields)))
+        shapes.select("records", "first_seen", "last_seen", F.inline(F.array_distinct(fields)))
         .where(F.isnotnull("json_type"))
         .groupBy("path", "json_type")
-        .agg(F.count("*").alias("records"), F.min(created).alias("first_seen"), F.max(created).alias("last_seen"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("status", status)
     )

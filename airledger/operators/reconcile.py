@@ -28,7 +28,8 @@ def daily_totals(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Rows, devices and the sum of the air-quality index per date on both sides, and whether they agree."""
 
     def tagged(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.lit(side).alias("side"), utc_date("event_timestamp").alias("event_date"), "device_id", "aqi")
+        day = utc_date("event_timestamp").alias("event_date")
+        return rows.select(F.lit(side).alias("side"), day, "device_id", "aqi")
 
     sides = ("source", "replica")
     per_device = (

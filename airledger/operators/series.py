@@ -1,4 +1,4 @@
-"""Each device's readings as a time series: gaps, episodes, rolling figures, resampling and spikes."""
+"""Each device's readings as a time series: gaps, episodes, resampling, spikes and trends."""
 
 from datetime import datetime, timedelta
 
@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.instants import DAY, HOUR, MINUTE, floor_div, instant, micros, micros_between, period_number
 from airledger.functions.severity import UNHEALTHY_ABOVE, aqi_severity
-from airledger.operators import ordering
 from airledger.operators.ordering import runs, sliced, with_adjacent
-from airledger.operators.skew import busiest_buckets
 
 TIME_ORDER = ("event_timestamp", "id")
 
@@ -117,61 +115,6 @@ def time_in_severity(readings: DataFrame, max_hold: timedelta = 15 * MINUTE) ->
     )
 
 
-def rolling_aqi(readings: DataFrame, hours: int = 24) -> DataFrame:
-    """Count, mean and maximum of the device's air quality over the `hours` up to each reading, ends included.
-
-    Spark's sliding frame re-aggregates the whole window for every row. Here time is cut into blocks,
-    and a window is the tail of an old block, some whole blocks and the head of the current one. Heads
-    and tails are running aggregates within one block, so the work is linear and spreads over blocks.
-    """
-    rows = timed(readings, "aqi")
-    fullest_hours = busiest_buckets(rows, "device_id", period_number("event_timestamp", HOUR))
-    width = HOUR if max(fullest_hours.values(), default=0) <= ordering.MAX_SLICE_ROWS else MINUTE
-    span = hours * HOUR
-    combine = {"n": F.sum, "total": F.sum, "peak": F.max}
-
-    instants = rows.groupBy("device_id", F.unix_micros("event_timestamp").alias("time")).agg(
-        F.count("aqi").alias("n"), F.sum("aqi").alias("total"), F.max("aqi").alias("peak")
-    )
-    # Every instant appears twice: where it enters the window, and as its echo where it is about to leave.
-    echo = F.col("is_echo")
-    points = (
-        instants.withColumn("is_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("time", F.col("time") + F.when(echo, micros(span)).otherwise(0))
-        .withColumn("block", floor_div(F.col("time"), micros(width)))
-    )
-    in_block = Window.partitionBy("device_id", "block").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = points.select(
-        "device_id",
-        "time",
-        "block",
-        echo,
-        *(add(F.when(~echo, F.col(name))).over(in_block.orderBy("time")).alias(f"head_{name}") for name, add in combine.items()),
-        *(add(F.when(echo, F.col(name))).over(in_block.orderBy(F.desc("time"))).alias(f"tail_{name}") for name, add in combine.items()),
-    ).where(~echo)
-
-    between = Window.partitionBy("device_id").orderBy("block").rangeBetween(1 - span // width, Window.currentRow)
-    blocks = rows.groupBy("device_id", period_number("event_timestamp", width).alias("block")).agg(
-        F.count("aqi").alias("n"), F.sum("aqi").alias("total"), F.max("aqi").alias("peak")
-    )
-    between = between.rangeBetween(1 - span // width, -1)
-    middles = blocks.select(
-        "device_id", "block", *(add(name).over(between).alias(f"middle_{name}") for name, add in combine.items())
-    )
-
-    def added(name: str) -> Column:
-        return F.expr(f"coalesce(tail_{name}, 0) + coalesce(middle_{name}, 0) + coalesce(head_{name}, 0)")
-
-    windows = ends.join(middles, ["device_id", "block"]).select(
-        "device_id",
-        F.timestamp_micros("time").alias("event_timestamp"),
-        added("n").alias("window_readings"),
-        F.try_divide(added("total"), added("n")).alias(f"avg_aqi_{hours}h"),
-        F.greatest("tail_peak", "middle_peak", "head_peak").alias(f"max_aqi_{hours}h"),
-    )
-    return rows.join(windows, ["device_id", "event_timestamp"]).select("id", *windows.columns)
-
-
 def hourly_filled(readings: DataFrame, max_empty_hours: int = 6) -> DataFrame:
     """Each device's hourly mean air quality, with gaps of up to `max_empty_hours` bridged by a straight line."""
     observed = (

@@ -24,6 +24,11 @@ def listings(templates: DataFrame, *columns: Column | str) -> DataFrame:
     return listed.where(F.isnotnull("device_id")).distinct()
 
 
+def first_site(templates: DataFrame) -> DataFrame:
+    """Each listed device with the least `template_name` among the templates that list it."""
+    return listings(templates, "template_name").groupBy("device_id").agg(F.min("template_name").alias("template_name"))
+
+
 def _counted(listed: DataFrame) -> DataFrame:
     """Add the number of `listings` that each row's device has."""
     return listed.join(listed.groupBy("device_id").agg(F.count("*").alias("listings")), "device_id")
@@ -117,7 +122,6 @@ def silent_devices(
     readings: DataFrame, templates: DataFrame, as_of: datetime, silence: timedelta = DAY
 ) -> DataFrame:
     """The listed devices that had not reported for more than `silence` at `as_of`, or ever."""
-    expected = listings(templates, "template_name").groupBy("device_id").agg(F.min("template_name").alias("template_name"))
     seen = (
         readings.where(F.col("event_timestamp") <= instant(as_of))
         .groupBy("device_id")
@@ -125,7 +129,8 @@ def silent_devices(
     )
     status = F.when(F.isnull("last_seen"), "never_seen").when(F.col("last_seen") < instant(as_of - silence), "silent")
     return (
-        expected.join(seen, "device_id", "left")
+        first_site(templates)
+        .join(seen, "device_id", "left")
         .select("device_id", "template_name", status.alias("status"), "last_seen")
         .where(F.isnotnull("status"))
     )

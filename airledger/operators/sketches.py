@@ -19,15 +19,16 @@ def active_devices(readings: DataFrame, days: int = 7) -> DataFrame:
 
     A union of theta sketches depends only on the set of devices, not on row order or partitioning.
     """
+    sketch = F.theta_sketch_agg(F.xxhash64("device_id"), THETA_LOG_ENTRIES)
     daily = (
         readings.where(F.isnotnull("event_timestamp"))
         .groupBy(utc_date("event_timestamp").alias("seen_on"))
-        .agg(F.count("*").alias("readings"), F.theta_sketch_agg(F.xxhash64("device_id"), THETA_LOG_ENTRIES).alias("sketch"))
+        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
     )
     is_same_day = F.col("age") == 0
 
-    def devices_in(sketch: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(sketch, THETA_LOG_ENTRIES))
+    def devices_in(sketches: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketches, THETA_LOG_ENTRIES))
 
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -61,7 +62,11 @@ def delay_percentiles(silver: DataFrame, percents: tuple[int, ...] = (50, 95, 99
         silver.where((F.col("op_type") == INSERT) & delay.isNotNull())
         .select(utc_date("kafka_ingest_at").alias("ingest_date"), delay.alias("delay_ms"))
         .groupBy("ingest_date")
-        .agg(F.count("*").alias("readings"), *_percentiles("delay_ms", percents), F.max("delay_ms").alias("max_delay_ms"))
+        .agg(
+            F.count("*").alias("readings"),
+            *_percentiles("delay_ms", percents),
+            F.max("delay_ms").alias("max_delay_ms"),
+        )
     )
 
 
@@ -75,6 +80,6 @@ def chatty_senders(messages: DataFrame, share: float = 0.01, error: float = 0.00
         messages.where(F.isnotnull("message_key"))
         .groupBy("kafka_partition")
         .agg(F.count("*").alias("partition_messages"), top_keys.alias("top_keys"))
-        .select("kafka_partition", F.inline("top_keys").alias("message_key", "estimated_messages"), "partition_messages")
+        .selectExpr("kafka_partition", "inline(top_keys) AS (message_key, estimated_messages)", "partition_messages")
         .where(F.col("estimated_messages") >= threshold * F.col("partition_messages"))
     )

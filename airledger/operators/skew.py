@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.session import shuffle_partitions
+from airledger.sources.scratch import checkpointed
 
 # The probe only steers how work is divided; results never depend on what it draws.
 PROBE_FRACTION = 0.01
+MAX_BROADCAST_ROWS = 100_000
 
 
 def _probe(rows: DataFrame) -> DataFrame:
@@ -59,6 +61,12 @@ def salted_join(
     return scattered.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow rows, computed once and counted. Beyond MAX_BROADCAST_ROWS they are left to a shuffle join."""
+    stored = checkpointed(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this keeps a busy group out of a single task.
 

@@ -45,8 +45,9 @@ def publish_differences(
 def publish_inserts(readings: Table, topic: Table, partitions: int = TOPIC_PARTITIONS) -> None:
     """Publish as inserts the rows that were appended to the operational table since the last call."""
     prefix = "inserts-"
-    done = max((int(commit.token.removeprefix(prefix)) for commit in topic.commits() if commit.token.startswith(prefix)), default=0)
-    commits = [commit for commit in readings.commits() if commit.number > done]
+    tokens = [commit.token for commit in topic.commits() if commit.token.startswith(prefix)]
+    last_published = int(tokens[-1].removeprefix(prefix)) if tokens else 0
+    commits = [commit for commit in readings.commits() if commit.number > last_published]
     if commits:
         inserts = capture.new_rows(readings.read_commits(commits), INSERT)
         _publish(inserts, topic, datetime.now(UTC), partitions, f"{prefix}{commits[-1].number}")

@@ -1,25 +1,18 @@
-"""The medallion layers as stored tables, and the jobs that rebuild them or bring them up to date.
+"""The medallion layers as stored tables.
 
 Each commit to bronze, silver and gold carries as its token the number of the last landing commit that
-it covers. A layer that has fallen behind, for whatever reason, therefore knows what it lacks.
+it covers, its position. A layer that has fallen behind, for whatever reason, therefore knows what it lacks.
 """
 
-from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.functions.instants import as_utc, utc_date
-from airledger.operators import changelog, envelopes, medallion, quality
-from airledger.operators.quality import DECLARED_TESTS, DataTest
-from airledger.plans.parallel import in_parallel
+from airledger.functions.instants import as_utc
+from airledger.operators import envelopes, medallion
 from airledger.sources.inputs import spread
-from airledger.sources.scratch import new_folder
-from airledger.sources.tables import REPLACE, Table, TableError, replace_table
+from airledger.sources.tables import Table, TableError
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -28,10 +21,10 @@ BRONZE = (
     "event_timestamp_raw string, op_type string, cdc_timestamp_ms bigint, kafka_partition int, "
     "kafka_offset bigint, kafka_ingest_timestamp_ms bigint"
 )
-_TAGGED_READING = (
+TAGGED_READING = (
     f"event_id bigint, {schemas.IMAGE}, event_date date, aqi_severity string, temp_severity string, op_type string"
 )
-SILVER = f"{_TAGGED_READING}, cdc_processed_at timestamp, kafka_ingest_at timestamp, processed_at timestamp"
+SILVER = f"{TAGGED_READING}, cdc_processed_at timestamp, kafka_ingest_at timestamp, processed_at timestamp"
 GOLD = (
     "device_id string, event_date date, total_readings bigint, avg_aqi double, max_aqi int, min_aqi int, "
     "avg_temperature double, max_temperature double, min_temperature double, center_latitude double, "
@@ -89,13 +82,13 @@ class Lake:
     def bronze_rows(self) -> tuple[DataFrame, int]:
         """The bronze relation, and the number of the last landing commit that it covers."""
         if self.bronze:
-            return self.bronze.read(), _position(self.bronze)
-        head = _head(self.landed)
-        return _parsed(self.landing(head)), head
+            return self.bronze.read(), position_of(self.bronze)
+        head = self.landed.last_commit_number()
+        return as_bronze(self.landing(head)), head
 
     def silver_since(self, moment: datetime) -> DataFrame:
         """The silver rows of the moment's date and later ones; older folders are not listed."""
-        return self.silver.read(day for day in self.silver.dates() if day and day >= as_utc(moment).date())
+        return self.silver.read_dates(day for day in self.silver.dates() if day and day >= as_utc(moment).date())
 
     def layers(self) -> dict[str, DataFrame]:
         return dict(zip(LAYERS, (self.bronze_rows()[0], self.silver.read(), self.gold.read())))
@@ -106,149 +99,12 @@ class Lake:
             rows.createOrReplaceTempView(name)
 
 
-def _parsed(landing: DataFrame) -> DataFrame:
+def as_bronze(landing: DataFrame) -> DataFrame:
+    """The bronze rows of a scan of landing rows."""
     return envelopes.bronze(envelopes.landed_records(spread(landing)))
 
 
-def _head(landed: Table) -> int:
-    return max((commit.number for commit in landed.commits()), default=0)
-
-
-def _position(layer: Table) -> int | None:
+def position_of(layer: Table) -> int | None:
+    """The number of the last landing commit that a layer covers, or None if it was never built."""
     commits = layer.commits()
     return int(commits[-1].token) if commits else None
-
-
-def publish_bronze(lake: Lake) -> DataFrame:
-    """Parse the whole landing relation into bronze."""
-    if lake.bronze:
-        head = _head(lake.landed)
-        lake.bronze.replace(_parsed(lake.landing(head)), str(head))
-    return lake.bronze_rows()[0]
-
-
-def rebuild_silver(lake: Lake, run_at: datetime | None = None) -> None:
-    """Replace silver with the model over all of bronze."""
-    bronze, position = lake.bronze_rows()
-    lake.silver.replace(medallion.silver(bronze, run_at), str(position))
-
-
-def rebuild_gold(lake: Lake, run_at: datetime | None = None) -> None:
-    """Replace gold with the model over all of silver."""
-    lake.gold.replace(medallion.gold(lake.silver.read(), run_at), str(_position(lake.silver)))
-
-
-def rebuild(lake: Lake, run_at: datetime | None = None) -> None:
-    """Build each layer from the one before it. A layer that fails leaves the later ones as they were."""
-    if lake.bronze:
-        publish_bronze(lake)
-    rebuild_silver(lake, run_at)
-    rebuild_gold(lake, run_at)
-
-
-def run_tests(lake: Lake, tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
-    """Test the stored layers and store the report. Failures are reported, not raised."""
-    return lake.test_report.replace(quality.failure_report(lake.layers(), tests)).read()
-
-
-def build(lake: Lake, tests: Sequence[DataTest] = DECLARED_TESTS, run_at: datetime | None = None) -> DataFrame:
-    """Rebuild and test all layers, and summarise each: its size, its devices and its failed tests."""
-    rebuild(lake, run_at)
-    outcomes = run_tests(lake, tests).groupBy("layer").agg(
-        F.count("*").alias("tests"), F.count_if(F.col("failures") > 0).alias("failed_tests")
-    )
-    sizes = (
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(order).alias("build_order"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("device_id").alias("devices"),
-        )
-        for order, (layer, rows) in enumerate(lake.layers().items(), start=1)
-    )
-    counts = {name: F.coalesce(name, F.lit(0)).cast("int") for name in ("tests", "failed_tests")}
-    return reduce(DataFrame.union, sizes).join(outcomes, "layer", "left").withColumns(counts)
-
-
-def add_to_gold(gold: Table, readings: DataFrame, dates: set, token: str) -> None:
-    """Count silver rows of the given dates into a gold table. No other date is read or written."""
-    gold.create().replace_dates(medallion.gold_with(gold.read(dates), readings), token)
-
-
-def catch_up(lake: Lake) -> None:
-    """Carry what was landed since the last run through bronze, silver and gold.
-
-    The work follows the new records and the gold rows of their dates. A layer that does not exist
-    yet, or whose source was replaced in the meantime, is rebuilt instead.
-    """
-
-    def news(source: Table, layer: Table) -> list | None:
-        position = _position(layer)
-        if position is None:
-            return None
-        covered = (lambda commit: commit.number) if source is lake.landed else (lambda commit: int(commit.token))
-        commits = [commit for commit in source.live_commits() if covered(commit) > position]
-        return None if any(commit.mode == REPLACE for commit in commits) else commits
-
-    if lake.bronze:
-        commits = news(lake.landed, lake.bronze)
-        if commits is None:
-            publish_bronze(lake)
-        elif commits:
-            lake.bronze.append(_parsed(lake.landed.read_commits(commits)), str(commits[-1].number))
-
-    commits = news(lake.bronze or lake.landed, lake.silver)
-    if commits is None:
-        rebuild_silver(lake)
-    elif commits and lake.bronze:
-        lake.silver.append(medallion.silver(lake.bronze.read_commits(commits)), commits[-1].token)
-    elif commits:
-        lake.silver.append(medallion.silver(_parsed(lake.landed.read_commits(commits))), str(commits[-1].number))
-
-    commits = news(lake.silver, lake.gold)
-    if commits is None:
-        rebuild_gold(lake)
-    elif commits:
-        add_to_gold(lake.gold, lake.silver.read_commits(commits), lake.silver.dates(commits), commits[-1].token)
-
-
-def apply_increments(lake: Lake, change_messages: DataFrame) -> None:
-    """Land the change records that the lake lacks, one date of arrival at a time, and catch up after each.
-
-    What is landed is never new again, so running this twice, or after a stop, changes nothing.
-    """
-    catch_up(lake)
-    new = envelopes.not_yet_landed(envelopes.topic_records(change_messages), lake.landing())
-    dated = new.withColumn("arrival_date", utc_date(F.timestamp_millis("create_time_ms")))
-    increments = Table(lake.spark, new_folder(lake.spark, "increments"), dated.schema.toDDL(), by_date="arrival_date")
-    for day in sorted(increments.replace(dated).dates()):
-        lake.landed.append(envelopes.landing_rows(increments.read([day])), f"{day}-{uuid4().hex}")
-        catch_up(lake)
-
-
-def rebuild_from_current_state(lake: Lake, run_at: datetime | None = None) -> DataFrame:
-    """Build silver and gold tables of their own that count each live reading once, and return that gold."""
-
-    def require_one_row_per_reading(rows: DataFrame) -> None:
-        tests = [DataTest("silver", "event_id", rule) for rule in (quality.UNIQUE, quality.NOT_NULL)]
-        failed = quality.failure_report({"silver": rows}, tests).where("failures > 0").collect()
-        if failed:
-            raise TableError(f"event_id does not identify the live readings: {failed}")
-
-    state = changelog.current_state(envelopes.changes(envelopes.landed_records(spread(lake.landing()))))
-    silver = Table(lake.spark, f"{lake.clean}/silver_current", _TAGGED_READING)
-    silver.replace(medallion.with_date_and_severity(state.where(medallion.is_complete())), check=require_one_row_per_reading)
-    gold = Table(lake.spark, f"{lake.analytics}/gold_current", GOLD)
-    return gold.replace(medallion.gold(silver.read(), run_at)).read()
-
-
-def store_failing_rows(
-    layers: Mapping[str, DataFrame], path: str, tests: Sequence[DataTest] = DECLARED_TESTS
-) -> dict[str, DataFrame]:
-    """Store the whole rows that fail each test, in one table per layer under `path`, and return them."""
-
-    def store(layer: str) -> DataFrame:
-        failing = (quality.failing_rows(layers[layer], test) for test in tests if test.layer == layer)
-        return replace_table(reduce(DataFrame.union, failing), f"{path}/{layer}")
-
-    return in_parallel({test.layer: partial(store, test.layer) for test in tests})

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from airledger.plans import capture
-from airledger.plans.lake import Lake, catch_up, run_tests
+from airledger.plans.lake import Lake
+from airledger.plans.layers import catch_up, run_tests
 from airledger.schemas import READINGS_TOPIC
 from airledger.sources.topics import FileSource, Source
 from airledger.streaming import ingestion, landing
@@ -15,6 +16,8 @@ def telemetry_to_gold(spark: SparkSession, messages: Source, root: str) -> Lake:
     Every stage keeps its own progress under `root`. Running the job again, also after a stop, takes
     each stage from where it was and works only on what is new.
     """
+    if messages.batching.interval:
+        raise ValueError("the stages run one after another, so the source must not have an interval")
     readings = ingestion.operational_table(spark, f"{root}/operational/sensor_readings").create()
     quarantine = f"{root}/operational/quarantine"
     ingestion.start_ingest(spark, messages, readings.path, quarantine, f"{root}/restart/ingest").awaitTermination()

@@ -14,6 +14,7 @@ from airledger.operators import measures
 from airledger.operators.dashboard import recent
 from airledger.operators.ordering import last_per_key
 from airledger.sources.files import Journal
+from airledger.sources.scratch import checkpointed
 from airledger.sources.tables import KeyedTable, Table
 
 LOOKBACK = 5 * MINUTE
@@ -21,6 +22,8 @@ LOOKBACK = 5 * MINUTE
 
 @dataclass(frozen=True)
 class SyncReport:
+    """How many records a run sent."""
+
     records: int
 
     def __str__(self) -> str:
@@ -34,7 +37,7 @@ def record_store(spark: SparkSession, path: str) -> Table:
 
 def sync_recent(silver: DataFrame, store: Table, as_of: datetime, lookback: timedelta = LOOKBACK) -> SyncReport:
     """Send the readings of the `lookback` before `as_of`, once per `as_of`. A failed write fails the run."""
-    window = recent(silver, as_of, lookback)
+    window = checkpointed(measures.points(recent(silver, as_of, lookback)))
     if window.isEmpty():
         return SyncReport(0)
     token = f"recent-{epoch_micros(as_of - lookback)}-{epoch_micros(as_of)}"
@@ -71,31 +74,31 @@ class IncrementalSync:
     _PRECEDENCE = ("kafka_ingest_at", "event_id", "aqi", "temperature", "latitude", "longitude")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = KeyedTable(
-            spark,
-            f"{path}/records",
-            f"{schemas.MEASURE_RECORDS}, device_id string, run_no int, precedence struct<kafka_ingest_at timestamp, "
-            "event_id bigint, aqi int, temperature double, latitude double, longitude double>",
-            lambda rows: last_per_key(rows, ["device_id", "record_time"], ["precedence"]),
-        ).create()
+        schema = f"{schemas.MEASURE_RECORDS}, {schemas.IMAGE}, kafka_ingest_at timestamp, event_id bigint, run_no int"
+        self.store = KeyedTable(spark, f"{path}/records", schema, self._winning_records).create()
         self.marks = Journal(spark, f"{path}/marks")
 
+    def _winning_records(self, rows: DataFrame) -> DataFrame:
+        """Only plain readings are shuffled; the bulky record is built for the winners afterwards."""
+        point = ["device_id", "event_timestamp"]
+        winners = last_per_key(rows.select(*point, *self._PRECEDENCE, "run_no"), point, self._PRECEDENCE)
+        return measures.with_record(winners)
+
     def run(self, silver: DataFrame, until: datetime) -> SyncReport:
         """Upsert the readings that arrived after the stored mark and by `until`, then advance the mark to it."""
         until = as_utc(until)
-        last = self.marks.last()
-        is_due = F.isnotnull("event_timestamp") & (F.col("kafka_ingest_at") <= instant(until))
-        if last:
-            mark = datetime.fromisoformat(last["mark"])
+        due = silver.where(F.isnotnull("event_timestamp") & (F.col("kafka_ingest_at") <= instant(until)))
+        run_no = 1
+        if last_run := self.marks.last():
+            mark = datetime.fromisoformat(last_run["mark"])
             if until <= mark:
                 return SyncReport(0)
-            is_due &= F.col("kafka_ingest_at") > instant(mark)
-        run_no = last["run_no"] + 1 if last else 1
-        due, records = silver.where(is_due), 0
-        if not due.isEmpty():
-            token = f"run-{run_no}-{epoch_micros(until)}"
-            stamps = {"run_no": F.lit(run_no), "precedence": F.struct(*self._PRECEDENCE)}
-            self.store.upsert(measures.with_record(due).withColumns(stamps), token)
-            records = self.store.written(token).where(F.col("run_no") == run_no).count()
+            due, run_no = due.where(F.col("kafka_ingest_at") > instant(mark)), last_run["run_no"] + 1
+        records = 0 if due.isEmpty() else self._send(due, run_no, f"run-{run_no}-{epoch_micros(until)}")
         self.marks.add({"run_no": run_no, "mark": until.isoformat(), "records": records})
         return SyncReport(records)
+
+    def _send(self, readings: DataFrame, run_no: int, token: str) -> int:
+        points = readings.withColumns({"event_timestamp": measures.stored_time(), "run_no": F.lit(run_no)})
+        self.store.upsert(measures.with_record(points), token)
+        return self.store.written(token).where(F.col("run_no") == run_no).count()

@@ -4,14 +4,13 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.functions.json_fields import read_timestamp
+from airledger.operators.capture import published_rows
 from airledger.operators.envelopes import landed_records
 from airledger.plans import capture
 from airledger.queries import common, timeline
-from airledger.schemas import DELIVERY, READING_FIELDS, READINGS_TOPIC
+from airledger.schemas import READING_FIELDS, READINGS_TOPIC
 from airledger.sources.inputs import read_input
 from airledger.sources.scratch import new_folder
 from airledger.sources.tables import Table
@@ -20,26 +19,19 @@ from airledger.streaming import landing
 ROUTES = {READINGS_TOPIC: "raw_readings", "cdc.public.service_visits": "raw_visits"}
 
 
-def capture_initial_snapshot(spark: SparkSession, data_dir: str, captured_at: datetime = timeline.DUMP_TAKEN) -> DataFrame:
+def capture_initial_snapshot(
+    spark: SparkSession, data_dir: str, captured_at: datetime = timeline.DUMP_TAKEN
+) -> DataFrame:
     """Publish every row of the operational table as a snapshot record, and read the records back."""
     topic = capture.change_topic(spark, new_folder(spark, "topic"))
-    records = capture.publish_snapshot(common.readings(spark, data_dir), topic, captured_at)
-    row = schemas.READING.replace("event_timestamp timestamp", "timestamp string")
-    return records.withColumn("envelope", F.from_json("message_value", f"op string, ts_ms bigint, after struct<{row}>")).select(
-        F.from_json("message_key", "id bigint")["id"].alias("id"),
-        "topic",
-        *DELIVERY,
-        "envelope.op",
-        "envelope.ts_ms",
-        *(f"envelope.after.{name}" for name in READING_FIELDS[:-1]),
-        read_timestamp("envelope.after.timestamp").alias("event_timestamp"),
-    )
+    return published_rows(capture.publish_snapshot(common.readings(spark, data_dir), topic, captured_at))
 
 
 def capture_table_changes(spark: SparkSession, data_dir: str, captured_at: datetime = timeline.DUMP_TAKEN) -> DataFrame:
     """Publish the inserts, updates and deletes between the two dumps, and return them with both rows."""
     old, new = read_input(spark, data_dir, "sensor_readings_prior"), common.readings(spark, data_dir)
-    changes = capture.publish_differences(old, new, capture.change_topic(spark, new_folder(spark, "topic")), captured_at)
+    topic = capture.change_topic(spark, new_folder(spark, "topic"))
+    changes = capture.publish_differences(old, new, topic, captured_at)
     fields = (f"{image}.{name} AS {image}_{name}" for image in ("before", "after") for name in READING_FIELDS)
     return changes.selectExpr("id", "op", *fields)
 
@@ -59,4 +51,4 @@ def land_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topics(spark: SparkSession, data_dir: str, routes: Mapping[str, str] = ROUTES) -> DataFrame:
     """Stream several change topics into their own landing tables, and account for each topic."""
-    return landing.routing_account(read_input(spark, data_dir, "change_messages"), _landed(spark, data_dir, routes), routes)
+    return landing.routing_account(common.change_messages(spark, data_dir), _landed(spark, data_dir, routes), routes)

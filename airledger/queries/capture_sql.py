@@ -11,7 +11,8 @@ SELECT id, 'cdc.public.sensor_readings' AS topic, 'r' AS op, {millis(at("2026-01
 FROM sensor_readings"""
 
 CAPTURE_TABLE_CHANGES = f"""
-SELECT coalesce(old.id, new.id) AS id, CASE WHEN old.id IS NULL THEN 'c' WHEN new.id IS NULL THEN 'd' ELSE 'u' END AS op,
+SELECT coalesce(old.id, new.id) AS id,
+    CASE WHEN old.id IS NULL THEN 'c' WHEN new.id IS NULL THEN 'd' ELSE 'u' END AS op,
     {", ".join(f"old.{name} AS before_{name}" for name in READING_FIELDS)},
     {", ".join(f"new.{name} AS after_{name}" for name in READING_FIELDS)}
 FROM sensor_readings_prior AS old FULL JOIN sensor_readings AS new ON old.id = new.id

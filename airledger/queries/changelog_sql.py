@@ -5,6 +5,7 @@ from airledger.queries.common_sql import (
     CHANGES,
     LANDED_RECORDS,
     READING,
+    TOPIC_RECORDS,
     at,
     bronze_by_op_of,
     day,
@@ -30,6 +31,8 @@ QUALIFY event_id IS NULL OR create_time_ms >= {millis(at("2025-12-30 00:00"))} O
 
 CURRENT_STATE = state_of(LANDED_RECORDS)
 
+READINGS_AS_OF = state_of(f"SELECT * FROM ({LANDED_RECORDS}) WHERE create_time_ms < {millis(at('2025-12-30 00:00'))}")
+
 READING_HISTORY = f"""
 SELECT event_id, (row_number() OVER log)::INTEGER AS version, {READING}, created_at AS valid_from, valid_to, is_current
 FROM (SELECT *, lead(created_at) OVER log AS valid_to, lead(kafka_offset) OVER log IS NULL AS is_current
@@ -46,7 +49,8 @@ SELECT * FROM sensor_readings_prior WHERE id NOT IN (SELECT event_id FROM taken)
 UNION ALL SELECT event_id, {READING} FROM ({last_changes_of("FROM taken")}) WHERE op_type IS DISTINCT FROM 'd'"""
 
 _ALTERED = ", ".join(
-    f"if({name} IS DISTINCT FROM lag({name}) OVER log, '{name.removeprefix('event_')}', NULL)" for name in READING_FIELDS
+    f"if({name} IS DISTINCT FROM lag({name}) OVER log, '{name.removeprefix('event_')}', NULL)"
+    for name in READING_FIELDS
 )
 FIELD_CHANGE_AUDIT = f"""
 SELECT kafka_partition, kafka_offset, event_id, created_at AS changed_at, concat_ws(',', {_ALTERED}) AS changed_fields,
@@ -73,6 +77,17 @@ FROM (SELECT *, {instant("create_time_ms")} AS created_at FROM ({LANDED_RECORDS}
 WINDOW log AS (PARTITION BY kafka_partition ORDER BY kafka_offset)
 QUALIFY missing_records > 0"""
 
+LANDING_LAG = f"""
+WITH landed AS (
+    SELECT kafka_partition, max(kafka_offset) AS last_landed_offset,
+        max({instant("create_time_ms")}) AS last_landed_at
+    FROM ({LANDED_RECORDS}) GROUP BY ALL),
+waiting AS (FROM ({TOPIC_RECORDS}) ANTI JOIN ({LANDED_RECORDS}) USING (kafka_partition, kafka_offset))
+SELECT kafka_partition, last_landed_offset, last_landed_at, count(DISTINCT kafka_offset) AS waiting,
+    count(DISTINCT kafka_offset) FILTER (kafka_offset < last_landed_offset) AS skipped,
+    min({instant("create_time_ms")}) AS waiting_since
+FROM landed FULL JOIN waiting USING (kafka_partition) GROUP BY ALL"""
+
 CHANGE_THROUGHPUT_HOURLY = f"""
 SELECT kafka_partition, {period(instant("kafka_ingest_timestamp_ms"), 3600)} AS hour_start,
     sum(copies)::BIGINT AS deliveries, count(*) AS records,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import envelopes, medallion
+from airledger.plans import layers
 from airledger.plans.lake import Lake
 from airledger.sources.inputs import input_path, read_input, spread
 from airledger.sources.scratch import new_folder
@@ -12,22 +13,32 @@ GOLD_COLUMNS = (*medallion.DEVICE_DAY, *medallion.STATISTICS)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest dump of the operational table."""
     return read_input(spark, data_dir, "sensor_readings")
 
 
 def templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept site documents."""
     return read_input(spark, data_dir, "device_templates")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device topic."""
     return read_input(spark, data_dir, "telemetry_messages")
 
 
+def change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topics."""
+    return read_input(spark, data_dir, "change_messages")
+
+
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw landing table."""
     return read_input(spark, data_dir, "change_landing")
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed records, with their transport metadata in columns."""
     return envelopes.landed_records(spread(landing(spark, data_dir)))
 
 
@@ -42,5 +53,20 @@ def new_lake(spark: SparkSession, data_dir: str, store_bronze: bool = False) ->
     return Lake.under(spark, new_folder(spark, "lake"), history=history, store_bronze=store_bronze)
 
 
+def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
+    """New layers in which silver is built and stored."""
+    lake = new_lake(spark, data_dir)
+    layers.rebuild_silver(lake)
+    return lake
+
+
+def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
+    """New layers in which silver and gold are built and stored."""
+    lake = lake_with_silver(spark, data_dir)
+    layers.rebuild_gold(lake)
+    return lake
+
+
 def stream_of(data_dir: str, name: str) -> FileSource:
+    """An input table as the source of a stream."""
     return FileSource(input_path(data_dir, name))

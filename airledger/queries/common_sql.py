@@ -15,6 +15,7 @@ def _double(document: str, path: str) -> str:
 
 
 def integer(document: str, path: str, kind: str) -> str:
+    """A JSON field as the nearest integer of the given type."""
     return f"TRY_CAST(round(TRY_CAST({_number_text(document, path)} AS DECIMAL(38, 18))) AS {kind})"
 
 
@@ -28,6 +29,7 @@ def _temperature(document: str, path: str) -> str:
 
 
 def timestamp(text: str) -> str:
+    """Timestamp text as an instant, or null if it is unreadable."""
     local = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
     return f"""TRY_CAST(CASE WHEN {text} LIKE '0000%' THEN NULL
         WHEN regexp_full_match({text}, '{local}') THEN {text} || 'Z'
@@ -35,38 +37,48 @@ def timestamp(text: str) -> str:
 
 
 def at(moment: str) -> str:
+    """A literal for a UTC time given to the minute."""
     return f"TIMESTAMPTZ '{moment}:00+00'"
 
 
 def instant(millis: str) -> str:
+    """Epoch milliseconds as an instant, or null outside the years 1 to 9999."""
     return f"CASE WHEN {millis} BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamptz({millis} * 1000) END"
 
 
 def period(moment: str, seconds: float) -> str:
+    """The start of the period of so many seconds that holds an instant."""
     width = round(seconds * 1_000_000)
     return f"make_timestamptz(epoch_us({moment}) - (epoch_us({moment}) % {width} + {width}) % {width})"
 
 
 def millis(moment: str) -> str:
+    """An instant in whole epoch milliseconds, rounded down."""
     return f"(epoch_us({period(moment, 0.001)}) // 1000)"
 
 
 def day(moment: str) -> str:
+    """An instant's date in UTC."""
     return f"make_timestamp(epoch_us({moment}))::DATE"
 
 
 def usable(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """Whether a position is on the globe and is a fix."""
     return f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND NOT ({latitude} = 0 AND {longitude} = 0))"
 
 
 def haversine(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
+    """The great-circle distance between two positions in meters."""
     share = f"""(sin(radians({latitude} - {other_latitude}) / 2) ** 2 + cos(radians({latitude}))
         * cos(radians({other_latitude})) * sin(radians({longitude} - {other_longitude}) / 2) ** 2)"""
     return f"(2 * 6371000 * asin(sqrt(if({share} > 1, 1, {share}))))"
 
 
 def as_object(text: str) -> str:
-    return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END"
+    """Text as JSON if it is one whole object, or else null. DuckDB alone would let NaN and trailing commas pass."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    is_standard = rf"json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]')"
+    return f"CASE WHEN {is_standard} THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END"
 
 
 def _image_fields(document: str, prefix: str) -> dict[str, str]:
@@ -91,15 +103,18 @@ def _unpacked(records: str, fields: dict[str, str]) -> str:
 
 
 def bronze_of(records: str) -> str:
+    """Bronze, with each field falling back from the row after to the row before."""
     before, after = _image_fields("doc", "$.before"), _image_fields("doc", "$.after")
     return _unpacked(records, {name: f"coalesce({after[name]}, {before[name]})" for name in after})
 
 
 def bronze_by_op_of(records: str) -> str:
+    """Bronze, with all fields from the change's image."""
     return _unpacked(records, _image_fields("image", "$"))
 
 
 def changes_of(records: str) -> str:
+    """The distinct typed changes whose image has an id."""
     return f"""
     SELECT DISTINCT event_id, device_id, latitude, longitude, aqi, temperature,
         {timestamp("event_timestamp_raw")} AS event_timestamp, op_type, kafka_partition, kafka_offset,
@@ -108,12 +123,15 @@ def changes_of(records: str) -> str:
 
 
 def last_changes_of(changes: str) -> str:
+    """Each reading's last change in log order."""
     return f"""SELECT * FROM ({changes})
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY kafka_offset DESC, kafka_partition DESC) = 1"""
 
 
 def state_of(records: str) -> str:
-    return f"SELECT * EXCLUDE created_at FROM ({last_changes_of(changes_of(records))}) WHERE op_type IS DISTINCT FROM 'd'"
+    """The current rows of the readings that are not deleted."""
+    last_changes = last_changes_of(changes_of(records))
+    return f"SELECT * EXCLUDE created_at FROM ({last_changes}) WHERE op_type IS DISTINCT FROM 'd'"
 
 
 AQI_SEVERITY = f"""CASE WHEN aqi IS NULL THEN '{WITHOUT_AQI}'
@@ -122,6 +140,7 @@ AQI_SEVERITY = f"""CASE WHEN aqi IS NULL THEN '{WITHOUT_AQI}'
 
 
 def silver_of(records: str) -> str:
+    """Silver, without the time of the run."""
     return f"""
     SELECT event_id, device_id, latitude, longitude, aqi, temperature, event_timestamp,
         {day("event_timestamp")} AS event_date, {AQI_SEVERITY} AS aqi_severity,
@@ -140,6 +159,7 @@ def _exact_mean(column: str, decimals: int) -> str:
 
 
 def gold_of(silver: str) -> str:
+    """Gold, without the time of the run."""
     return f"""
     SELECT device_id, event_date, count(event_id) AS total_readings,
         {_exact_mean("aqi", 1)} AS avg_aqi, max(aqi) AS max_aqi, min(aqi) AS min_aqi,
@@ -188,6 +208,7 @@ FROM (
     FROM (SELECT *, {as_object("message_value")} AS doc FROM telemetry_messages))"""
 
 ACCEPTED_MESSAGES = f"""
-SELECT kafka_partition, kafka_offset, created_at, {READING}, device_time FROM ({JUDGED_MESSAGES}) WHERE reason IS NULL"""
+SELECT kafka_partition, kafka_offset, created_at, {READING}, device_time
+FROM ({JUDGED_MESSAGES}) WHERE reason IS NULL"""
 
 ACCEPTED_ONCE = f"SELECT DISTINCT * FROM ({ACCEPTED_MESSAGES})"

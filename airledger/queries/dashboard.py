@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import dashboard
-from airledger.plans import lake as jobs
 from airledger.plans.dashboard import refresh
 from airledger.queries import common
 from airledger.queries.timeline import LANDED_UNTIL
@@ -14,23 +13,18 @@ from airledger.sources.scratch import checkpointed, new_folder
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """Build the layers, store every panel, and return the key figures of the last 24 hours."""
-    lake = common.new_lake(spark, data_dir)
-    jobs.rebuild(lake)
-    return refresh(lake, as_of, new_folder(spark, "panels"))["key_figures"]
+    return refresh(common.lake_with_gold(spark, data_dir), as_of, new_folder(spark, "panels"))["key_figures"]
 
 
 def recent_events(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """The stored silver readings of the last 24 hours, newest first."""
-    lake = common.new_lake(spark, data_dir)
-    jobs.rebuild_silver(lake)
+    lake = common.lake_with_silver(spark, data_dir)
     return dashboard.newest_first(dashboard.recent(lake.silver_since(as_of - dashboard.PANEL_WINDOW), as_of))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table, numbered in display order."""
-    lake = common.new_lake(spark, data_dir)
-    jobs.rebuild(lake)
-    return dashboard.daily_summary(lake.gold.read())
+    return dashboard.daily_summary(common.lake_with_gold(spark, data_dir).gold.read())
 
 
 def latest_reading_per_device(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:

@@ -32,7 +32,8 @@ _LAST_KNOWN = ", ".join(
     f"any_value({name} {_newest_first('latitude', 'longitude')}) AS {name}"
     for name in ("latitude", "longitude", "aqi", "temperature")
 )
-DEVICE_MAP_POINTS = f"SELECT device_id, {_LAST_KNOWN}, max(event_timestamp) AS last_seen FROM ({_LAST_DAY}) GROUP BY ALL"
+DEVICE_MAP_POINTS = f"""
+SELECT device_id, {_LAST_KNOWN}, max(event_timestamp) AS last_seen FROM ({_LAST_DAY}) GROUP BY ALL"""
 
 DEVICE_RANKING = f"""
 SELECT device_id, max(aqi) AS max_aqi, count(*) AS event_count,

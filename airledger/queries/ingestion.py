@@ -1,10 +1,10 @@
-"""The device topic: ingestion, quarantine, backup and what never reached the table."""
+"""The device topic: ingestion, quarantine, backup, and what the table lacks or holds twice."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators import messages
+from airledger.operators import cleanup, messages
 from airledger.plans import backups
 from airledger.queries import common, timeline
 from airledger.schemas import DELIVERY, READING_FIELDS
@@ -37,6 +37,11 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.quarantine_table(spark, new_folder(spark, "quarantine")).replace(refused).read()
 
 
+def salvage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the quarantine, and stage the readings that are sound once their faulty optional fields are left out."""
+    return replace_table(messages.salvaged(quarantine_messages(spark, data_dir)), new_folder(spark, "salvaged"))
+
+
 def backup_telemetry_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device topic into hourly folders of text lines, and read them back."""
     return read_backup(spark, _backed_up(spark, data_dir)).select(*HOUR_FOLDERS, "line")
@@ -52,7 +57,10 @@ def telemetry_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backup_restore_range(
-    spark: SparkSession, data_dir: str, since: datetime = timeline.RESTORE_SINCE, until: datetime = timeline.RESTORE_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = timeline.RESTORE_SINCE,
+    until: datetime = timeline.RESTORE_UNTIL,
 ) -> DataFrame:
     """Back up the device topic, then restore the readings of a range of hours from the files."""
     return backups.restore(spark, _backed_up(spark, data_dir), since, until, new_folder(spark, "restored"))
@@ -72,3 +80,13 @@ def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per device and day the readings that arrive late or carry a future time."""
     return messages.arrival_delays(spread(common.messages(spark, data_dir)))
+
+
+def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the readings that redeliveries and resends put into the operational table more than once."""
+    return cleanup.duplicate_readings(common.readings(spark, data_dir))
+
+
+def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map upper-cased and padded device ids to their usual spelling, so that a device is not counted as several."""
+    return cleanup.id_variants(common.readings(spark, data_dir))

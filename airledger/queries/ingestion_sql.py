@@ -6,7 +6,12 @@ from airledger.queries.common_sql import ACCEPTED_MESSAGES, ACCEPTED_ONCE, JUDGE
 INGESTED_READINGS = f"SELECT kafka_partition, kafka_offset, {READING} FROM ({ACCEPTED_MESSAGES})"
 
 QUARANTINE_MESSAGES = f"""
-SELECT kafka_partition, kafka_offset, created_at, reason, message_value FROM ({JUDGED_MESSAGES}) WHERE reason IS NOT NULL"""
+SELECT kafka_partition, kafka_offset, created_at, reason, message_value
+FROM ({JUDGED_MESSAGES}) WHERE reason IS NOT NULL"""
+
+SALVAGE_QUARANTINE = f"""
+SELECT kafka_partition, kafka_offset, {READING}, reason FROM ({JUDGED_MESSAGES})
+WHERE reason IS NOT NULL AND length(device_id) <= 50 AND latitude IS NOT NULL AND longitude IS NOT NULL"""
 
 _LINE = "translate(message_value, chr(13) || chr(10), '  ')"
 
@@ -45,3 +50,14 @@ SELECT device_id, {day("created_at")} AS arrival_date, count(*) AS messages, cou
     count(*) FILTER (delay < -60e6) AS ahead, count(*) FILTER (delay BETWEEN -60e6 AND 300e6) AS on_time,
     count(*) FILTER (delay > 300e6 AND delay <= 86400e6) AS late, count(*) FILTER (delay > 86400e6) AS very_late
 FROM (SELECT *, epoch_us(created_at) - epoch_us(device_time) AS delay FROM ({ACCEPTED_ONCE})) GROUP BY ALL"""
+
+DUPLICATE_READINGS = f"""
+SELECT {READING}, min(id) AS first_id, count(*) - 1 AS surplus_rows
+FROM sensor_readings WHERE event_timestamp IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+DEVICE_ID_VARIANTS = """
+SELECT device_id, count(*) AS readings, first(device_id) OVER by_use AS usual_id,
+    first(count(*)) OVER by_use AS usual_readings
+FROM sensor_readings GROUP BY device_id
+WINDOW by_use AS (PARTITION BY lower(trim(device_id, ' ')) ORDER BY count(*) DESC, device_id)
+QUALIFY device_id <> usual_id"""

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import envelopes, medallion, quality
-from airledger.plans import lake as jobs
-from airledger.plans import migration
+from airledger.plans import layers, migration
+from airledger.plans.lake import Lake
 from airledger.queries import common
 from airledger.queries.common import GOLD_COLUMNS
-from airledger.sources.inputs import read_input
 from airledger.sources.scratch import new_folder
 from airledger.streaming.layers import ClosedDays, start_medallion
 
 
 def bronze_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish bronze: each landed envelope as a typed row, falling back to the old row field by field."""
-    return jobs.publish_bronze(common.new_lake(spark, data_dir, store_bronze=True))
+    lake = common.new_lake(spark, data_dir, store_bronze=True)
+    layers.publish_bronze(lake)
+    return lake.bronze.read()
 
 
 def bronze_changes_by_op(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,45 +28,42 @@ def bronze_changes_by_op(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver: complete readings with parsed times and severity bands."""
-    lake = common.new_lake(spark, data_dir)
-    jobs.rebuild_silver(lake)
-    return lake.silver.read()
+    return common.lake_with_silver(spark, data_dir).silver.read()
 
 
 def gold_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and then gold: air quality, temperature and position per device and day."""
-    lake = common.new_lake(spark, data_dir)
-    jobs.rebuild(lake)
-    return lake.gold.read().select(*GOLD_COLUMNS, "last_aggregated_at")
+    return common.lake_with_gold(spark, data_dir).gold.read().select(*GOLD_COLUMNS, "last_aggregated_at")
 
 
 def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and test all three layers, and summarise each."""
-    return jobs.build(common.new_lake(spark, data_dir, store_bronze=True))
+    return layers.build(common.new_lake(spark, data_dir, store_bronze=True))
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers from the landing table, then add the change topic's new records day by day."""
     lake = common.new_lake(spark, data_dir)
-    jobs.apply_increments(lake, read_input(spark, data_dir, "change_messages"))
+    layers.apply_increments(lake, common.change_messages(spark, data_dir))
     return lake.gold.read().select(*GOLD_COLUMNS)
 
 
 def gold_from_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics that count each live reading once, after its corrections."""
-    return jobs.rebuild_from_current_state(common.new_lake(spark, data_dir)).select(*GOLD_COLUMNS)
+    return layers.rebuild_from_current_state(common.new_lake(spark, data_dir)).select(*GOLD_COLUMNS)
 
 
 def telemetry_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the device topic through the operational table, change capture and all layers to gold."""
-    lake = migration.telemetry_to_gold(spark, common.stream_of(data_dir, "telemetry_messages"), new_folder(spark, "migration"))
+    topic = common.stream_of(data_dir, "telemetry_messages")
+    lake = migration.telemetry_to_gold(spark, topic, new_folder(spark, "migration"))
     return lake.gold.read().select(*GOLD_COLUMNS)
 
 
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change topic into empty layers, and return gold."""
     folder = new_folder(spark, "lake")
-    lake = jobs.Lake.under(spark, folder)
+    lake = Lake.under(spark, folder)
     start_medallion(common.stream_of(data_dir, "change_messages"), lake, f"{folder}/restart").awaitTermination()
     return lake.gold.read().select(*GOLD_COLUMNS)
 
@@ -92,7 +90,7 @@ def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows behind the failed data tests, and count them per test, reading and device."""
-    stored = jobs.store_failing_rows(_layers_from_bronze(spark, data_dir), new_folder(spark, "failures"))
+    stored = layers.store_failing_rows(_layers_from_bronze(spark, data_dir), new_folder(spark, "failures"))
     failing = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), stored.values())
     return failing.groupBy(*quality.TEST_NAME, "event_id", "device_id").agg(F.count("*").alias("failing_rows"))
 

@@ -1,5 +1,6 @@
 """The queries on the medallion layers as DuckDB SQL."""
 
+from airledger.functions.severity import AQI_SEVERITIES
 from airledger.queries.common_sql import (
     ACCEPTED_MESSAGES,
     ALL_RECORDS,
@@ -28,7 +29,8 @@ STREAM_MEDALLION = gold_of(silver_of(TOPIC_RECORDS))
 GOLD_FROM_CURRENT_STATE = gold_of(f"""
 SELECT *, {day("event_timestamp")} AS event_date FROM ({state_of(LANDED_RECORDS)})
 WHERE COLUMNS('device_id|latitude|longitude') IS NOT NULL""")
-TELEMETRY_TO_GOLD = gold_of(f"SELECT *, 1 AS event_id, {day('event_timestamp')} AS event_date FROM ({ACCEPTED_MESSAGES})")
+TELEMETRY_TO_GOLD = gold_of(f"""
+SELECT *, 1 AS event_id, {day("event_timestamp")} AS event_date FROM ({ACCEPTED_MESSAGES})""")
 
 STREAM_GOLD_CLOSED_DAYS = gold_of(f"""
 SELECT *, epoch_us(event_date + INTERVAL 26 HOUR) AS deadline FROM ({SILVER})
@@ -39,24 +41,21 @@ _LAYERS = f"""
 WITH bronze AS MATERIALIZED ({BRONZE_CHANGES}), silver AS MATERIALIZED ({SILVER}),
 gold AS MATERIALIZED (SELECT *, NULL::BIGINT AS event_id FROM ({gold_of("FROM silver")}))"""
 
+_REQUIRED_COLUMNS = {
+    "bronze": ("event_id", "device_id"),
+    "silver": ("event_id", "device_id", "event_timestamp"),
+    "gold": ("device_id", "event_date", "total_readings"),
+}
+_REPEATED_IDS = "SELECT event_id FROM silver GROUP BY event_id HAVING count(*) > 1"
 # Each test with the condition for a failing row, and what it counts among those rows.
 _TESTS = [
-    (layer, column, "not_null", f"{column} IS NULL", "*")
-    for layer, columns in {
-        "bronze": ("event_id", "device_id"),
-        "silver": ("event_id", "device_id", "event_timestamp"),
-        "gold": ("device_id", "event_date", "total_readings"),
-    }.items()
-    for column in columns
-] + [
-    ("silver", "event_id", "unique", "event_id IN (SELECT event_id FROM silver GROUP BY 1 HAVING count(*) > 1)", "DISTINCT event_id"),
-    (
-        "silver",
-        "aqi_severity",
-        "accepted_values",
-        "aqi_severity NOT IN ('Good', 'Moderate', 'Unhealthy for Sensitive Groups', 'Unhealthy', 'Hazardous', 'Unknown')",
-        "DISTINCT aqi_severity",
+    *(
+        (layer, column, "not_null", f"{column} IS NULL", "*")
+        for layer, columns in _REQUIRED_COLUMNS.items()
+        for column in columns
     ),
+    ("silver", "event_id", "unique", f"event_id IN ({_REPEATED_IDS})", "DISTINCT event_id"),
+    ("silver", "aqi_severity", "accepted_values", f"aqi_severity NOT IN {AQI_SEVERITIES}", "DISTINCT aqi_severity"),
 ]
 _FAILURE_COUNTS = " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, '{column}' AS column_name, '{rule}' AS rule, count({counted}) AS failures
@@ -73,7 +72,8 @@ DATA_TEST_FAILURES = _LAYERS + " UNION ALL ".join(
 )
 
 MEDALLION_BUILD = f"""{_LAYERS}
-SELECT layer, build_order, row_count, devices, count(*)::INTEGER AS tests, count_if(failures > 0)::INTEGER AS failed_tests
+SELECT layer, build_order, row_count, devices, count(*)::INTEGER AS tests,
+    count_if(failures > 0)::INTEGER AS failed_tests
 FROM (
     SELECT 'bronze' AS layer, 1 AS build_order, count(*) AS row_count, count(DISTINCT device_id) AS devices FROM bronze
     UNION ALL SELECT 'silver', 2, count(*), count(DISTINCT device_id) FROM silver
@@ -100,5 +100,6 @@ seen AS (
         END AS expected
     FROM fields WHERE kind <> 'NULL' GROUP BY ALL)
 SELECT * EXCLUDE expected,
-    CASE WHEN expected IS NULL THEN 'new_field' WHEN expected = json_type THEN 'expected' ELSE 'type_changed' END AS status
+    CASE WHEN expected IS NULL THEN 'new_field' WHEN expected = json_type THEN 'expected'
+        ELSE 'type_changed' END AS status
 FROM seen"""

@@ -20,7 +20,8 @@ def _worked_off(monitor: monitors.Monitor, data_dir: str) -> DataFrame:
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device topic's readings without redeliveries and resends."""
-    return _worked_off(monitors.DistinctReadings(spark, new_folder(spark, "distinct")), data_dir).select(*READING_FIELDS)
+    monitor = monitors.DistinctReadings(spark, new_folder(spark, "distinct"))
+    return _worked_off(monitor, data_dir).select(*READING_FIELDS)
 
 
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,9 @@ def stream_geofence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _worked_off(monitor, data_dir).drop("created_at")
 
 
-def stream_capture_latency(spark: SparkSession, data_dir: str, since: datetime = timeline.CHANGE_TOPIC_BEGINS) -> DataFrame:
+def stream_capture_latency(
+    spark: SparkSession, data_dir: str, since: datetime = timeline.CHANGE_TOPIC_BEGINS
+) -> DataFrame:
     """How long each device message took to appear on the change topic; null if not within ten minutes."""
     job = monitors.CaptureLatency(spark, new_folder(spark, "latency"), since)
     topics = common.stream_of(data_dir, "telemetry_messages"), common.stream_of(data_dir, "change_messages")

@@ -1,6 +1,16 @@
 """The final tables of the live monitors as DuckDB SQL over whole topics."""
 
-from airledger.queries.common_sql import ACCEPTED_ONCE, READING, TOPIC_RECORDS, as_object, at, changes_of, last_changes_of, period, timestamp
+from airledger.queries.common_sql import (
+    ACCEPTED_ONCE,
+    READING,
+    TOPIC_RECORDS,
+    as_object,
+    at,
+    changes_of,
+    last_changes_of,
+    period,
+    timestamp,
+)
 from airledger.queries.places_sql import FENCES, OVERSHOOT
 from airledger.schemas import READING_FIELDS
 

@@ -4,9 +4,11 @@ from airledger.queries.common_sql import at, day, haversine, usable
 
 _LISTINGS = "SELECT * FROM (SELECT unnest(devices) AS device_id, * FROM device_templates) WHERE device_id IS NOT NULL"
 _LOCATED = f"""
-SELECT *, {day("event_timestamp")} AS event_date FROM sensor_readings WHERE event_timestamp IS NOT NULL AND {usable()}"""
+SELECT *, {day("event_timestamp")} AS event_date
+FROM sensor_readings WHERE event_timestamp IS NOT NULL AND {usable()}"""
 _IN_CELLS = f"""
-SELECT *, floor(latitude * 256)::INTEGER AS cell_row, floor(if(longitude = 180, -180, longitude) * 256)::INTEGER AS cell_col
+SELECT *, floor(latitude * 256)::INTEGER AS cell_row,
+    floor(if(longitude = 180, -180, longitude) * 256)::INTEGER AS cell_col
 FROM ({_LOCATED})"""
 _CENTER = ("site_location.center_latitude", "site_location.center_longitude")
 _ARE_NEAR = f"{haversine('one.latitude', 'one.longitude', 'other.latitude', 'other.longitude')} <= 500"
@@ -35,7 +37,8 @@ SELECT id, 'unlisted_device' AS violation, device_id FROM sensor_readings ANTI J
 UNION ALL
 SELECT id, violation, device_id
 FROM (SELECT id, device_id, bool_and(NOT {usable()}) AS bad_position, {_always_out_of_range("aqi")} AS aqi_range,
-        {_always_out_of_range("temperature")} AS temperature_range, bool_and(({OVERSHOOT} > 0) IS TRUE) AS outside_radius
+        {_always_out_of_range("temperature")} AS temperature_range,
+        bool_and(({OVERSHOOT} > 0) IS TRUE) AS outside_radius
     FROM sensor_readings JOIN ({_LISTINGS}) USING (device_id) GROUP BY id, device_id)
 UNPIVOT (applies FOR violation IN (bad_position, aqi_range, temperature_range, outside_radius))
 WHERE applies"""
@@ -74,7 +77,8 @@ SELECT event_date, cell_row, cell_col, root.cell_row AS hotspot_row, root.cell_c
 FROM hot JOIN ({_least_reachable("hot", "links")}) USING (node)"""
 
 SPHERICAL_DAILY_CENTER = f"""
-SELECT device_id, event_date, readings, if(size >= 1e-9, degrees(atan2(z, sqrt(x * x + y * y))), NULL) AS center_latitude,
+SELECT device_id, event_date, readings,
+    if(size >= 1e-9, degrees(atan2(z, sqrt(x * x + y * y))), NULL) AS center_latitude,
     if(size >= 1e-9, if(degrees(atan2(y, x)) = -180, 180, degrees(atan2(y, x))), NULL) AS center_longitude
 FROM (SELECT device_id, event_date, count(*) AS readings, avg(cos(radians(latitude)) * cos(radians(longitude))) AS x,
         avg(cos(radians(latitude)) * sin(radians(longitude))) AS y, avg(sin(radians(latitude))) AS z,

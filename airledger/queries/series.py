@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators import baselines, series
+from airledger.operators import baselines, rolling, series
 from airledger.queries import common, timeline
 
 
@@ -25,7 +25,7 @@ def time_in_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_aqi_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its device's mean and worst air quality of the 24 hours up to it."""
-    return series.rolling_aqi(common.readings(spark, data_dir))
+    return rolling.rolling_aqi(common.readings(spark, data_dir))
 
 
 def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,8 @@ def clipped_aqi_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.clipped_baselines(common.readings(spark, data_dir))
 
 
-def device_aqi_trend(spark: SparkSession, data_dir: str, since: datetime = timeline.TABLE_STARTED, until: datetime = timeline.DUMP_TAKEN) -> DataFrame:
+def device_aqi_trend(
+    spark: SparkSession, data_dir: str, since: datetime = timeline.TABLE_STARTED, until: datetime = timeline.DUMP_TAKEN
+) -> DataFrame:
     """A straight line through each device's air quality, which shows drift and worsening places."""
     return series.linear_trend(common.readings(spark, data_dir), since, until)

@@ -8,31 +8,30 @@ from pyspark.sql import functions as F
 
 from airledger.operators import measures
 from airledger.plans import sync
-from airledger.plans.lake import Lake, rebuild_silver
 from airledger.queries import common, timeline
 from airledger.sources.inputs import read_input
-from airledger.sources.scratch import new_folder
-
-
-def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = common.new_lake(spark, data_dir)
-    rebuild_silver(lake)
-    return lake
+from airledger.sources.scratch import checkpointed, new_folder
 
 
 def timeseries_sync(spark: SparkSession, data_dir: str, as_of: datetime = timeline.LANDED_UNTIL) -> DataFrame:
     """Send the last five minutes of silver to a new store, and return each measure that it received."""
     store = sync.record_store(spark, new_folder(spark, "store"))
-    sync.sync_recent(_lake_with_silver(spark, data_dir).silver_since(as_of - sync.LOOKBACK), store, as_of)
-    entries = store.read().select(measures.record_device(), "measure_name", "record_time", "time_unit", F.inline("measure_values"))
-    return entries.selectExpr(
-        "* EXCEPT (name, type, value)", "name AS measure", "type AS measure_type", "double(value) AS measure_value"
+    sync.sync_recent(common.silver(spark, data_dir), store, as_of)
+    entries = store.read().withColumn("entry", F.explode("measure_values"))
+    return entries.select(
+        measures.record_device(),
+        "measure_name",
+        "record_time",
+        "time_unit",
+        F.col("entry.name").alias("measure"),
+        F.col("entry.type").alias("measure_type"),
+        F.col("entry.value").cast("double").alias("measure_value"),
     )
 
 
 def sync_incremental(spark: SparkSession, data_dir: str, marks: Sequence[datetime] = timeline.SYNC_MARKS) -> DataFrame:
     """Sync silver to a new store up to each mark in turn, and return the store's points."""
-    silver = _lake_with_silver(spark, data_dir).silver.read()
+    silver = common.lake_with_silver(spark, data_dir).silver.read()
     job = sync.IncrementalSync(spark, new_folder(spark, "store"))
     for mark in marks:
         job.run(silver, mark)
@@ -42,15 +41,20 @@ def sync_incremental(spark: SparkSession, data_dir: str, marks: Sequence[datetim
 
 def sync_backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all of silver to a new store in time-ordered batches, and return their manifest."""
-    store = sync.record_store(spark, new_folder(spark, "store"))
-    return sync.backfill(_lake_with_silver(spark, data_dir).silver.read(), store)
+    # Sorting reads its input twice, and the envelopes should be parsed once.
+    points = checkpointed(measures.points(common.silver(spark, data_dir)))
+    return sync.backfill(points, sync.record_store(spark, new_folder(spark, "store")))
 
 
 def sync_gap_audit(
-    spark: SparkSession, data_dir: str, since: datetime = timeline.SYNC_RAN_SINCE, until: datetime = timeline.SYNC_RAN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = timeline.SYNC_RAN_SINCE,
+    until: datetime = timeline.SYNC_RAN_UNTIL,
 ) -> DataFrame:
     """Count per hour the points that earlier sync runs missed, invented or sent more than once."""
-    return measures.sync_gaps(common.silver(spark, data_dir), read_input(spark, data_dir, "measure_records"), since, until)
+    sent = read_input(spark, data_dir, "measure_records")
+    return measures.sync_gaps(common.silver(spark, data_dir), sent, since, until)
 
 
 def measure_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

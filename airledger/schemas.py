@@ -17,14 +17,13 @@ READING = (
     f"temperature {TEMPERATURE_TYPE}, event_timestamp timestamp"
 )
 # The same fields as they come out of a change envelope.
-IMAGE = (
-    "device_id string, latitude double, longitude double, aqi int, "
-    "temperature double, event_timestamp timestamp"
-)
+IMAGE = "device_id string, latitude double, longitude double, aqi int, temperature double, event_timestamp timestamp"
+# Where a record lies on its topic, and when it got there.
+PLACE = "kafka_partition int, kafka_offset bigint"
+ARRIVAL = f"{PLACE}, created_at timestamp"
 
 TELEMETRY_MESSAGES = (
-    "kafka_offset bigint, kafka_partition int, message_key string, message_value string, "
-    "created_at timestamp"
+    "kafka_offset bigint, kafka_partition int, message_key string, message_value string, created_at timestamp"
 )
 CHANGE_MESSAGES = (
     "kafka_offset bigint, kafka_partition int, topic string, message_key string, "

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import HOUR, instant, period_number, utc_date
+from airledger.sources.files import Folder
+from airledger.sources.inputs import no_rows
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
 LINES_PER_FILE = 1000
@@ -32,7 +34,11 @@ def read_backup(
     drop a byte-order mark from a message that happens to come first in its file.
     """
     layout = ", ".join(f"{name} string" for name in ("text", *HOUR_FOLDERS))
+    has_hours = any(name.startswith("year=") for name in Folder(spark, path).names())
     files = spark.read.schema(layout).text(str(path), wholetext=True)
+    if not has_hours:
+        # Without folders to take them from, the text reader would look for all five columns in the files.
+        files = no_rows(spark, files.schema)
     files = files.withColumns({name: F.col(name).cast("int") for name in HOUR_FOLDERS})
     files = files.withColumn("backup_hour", F.expr("make_timestamp_ltz(year, month, day, hour, 0, 0, 'UTC')"))
     if since:

@@ -1,6 +1,8 @@
 """The input tables of a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger import schemas
 
@@ -15,6 +17,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A relation that Catalyst knows to be empty, so that unions and joins with it cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has so few splits that at least half of the cores would stay idle."""
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism

@@ -11,18 +11,19 @@ lists the folders that retention may drop. A table has one writer at a time.
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airledger.session import apply_required_settings
 from airledger.sources.files import Folder
+from airledger.sources.inputs import no_rows
+from airledger.sources.scratch import new_folder
 
 APPEND, REPLACE, REPLACE_DATES = "append", "replace", "dates"
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], None]
@@ -33,6 +34,8 @@ class TableError(RuntimeError):
 
 
 class Commit(NamedTuple):
+    """One write to a table, as the name of its folder describes it."""
+
     number: int
     mode: str
     token: str
@@ -42,7 +45,7 @@ class Commit(NamedTuple):
         return f"commit={self.number:010d}.{self.mode}.{self.token}"
 
     @classmethod
-    def of_folder(cls, name: str) -> "Commit":
+    def of_folder(cls, name: str) -> Self:
         number, mode, token = name.removeprefix("commit=").split(".", 2)
         return cls(int(number), mode, token)
 
@@ -58,22 +61,25 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._folder.exists(_SCHEMA_FILE)
+        return self._folder.exists(_LAYOUT_FILE)
 
-    def create(self) -> "Table":
+    def create(self) -> Self:
         """Create the table empty, unless it is there already."""
         if not self.exists():
-            self._folder.write_json(_SCHEMA_FILE, self.schema.simpleString())
+            self._folder.write_json(_LAYOUT_FILE, self._layout())
         return self.require()
 
-    def require(self) -> "Table":
-        """Fail unless the table exists with the declared schema."""
+    def require(self) -> Self:
+        """Fail unless the table exists as it is declared."""
         if not self.exists():
             raise TableError(f"there is no table at {self.path}")
-        self._expect_schema(self._folder.read_json(_SCHEMA_FILE))
+        found = self._folder.read_json(_LAYOUT_FILE)
+        if found != self._layout():
+            raise TableError(f"{self.path} should be {self._layout()}, but is {found}")
         return self
 
     def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
         return [Commit.of_folder(name) for name in self._folder.names() if name.startswith("commit=")]
 
     def live_commits(self) -> list[Commit]:
@@ -81,7 +87,12 @@ class Table:
         commits = self.commits()
         return commits[max((i for i, commit in enumerate(commits) if commit.mode == REPLACE), default=0) :]
 
+    def last_commit_number(self) -> int:
+        """Commits count from 1, so this is 0 for a table that was never written."""
+        return max((commit.number for commit in self.commits()), default=0)
+
     def has(self, token: str) -> bool:
+        """Whether a unit of work was written already."""
         return any(commit.token == token for commit in self.commits())
 
     def dates(self, commits: Iterable[Commit] | None = None) -> set[date | None]:
@@ -95,13 +106,14 @@ class Table:
         older = (commit.folder for commit in self.commits()[:-1])
         return [f"{self.path}/{folder}" for folder in older if folder not in in_use]
 
-    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
-        """The table's rows as of now. Given dates, the other folders are not even listed."""
-        folders = self.require()._live_folders()
-        if dates is not None:
-            wanted = set(dates)
-            folders = [folder for folder in folders if _date_of(folder) in wanted]
-        return self._scan(folders)
+    def read(self) -> DataFrame:
+        """The table's rows as of now."""
+        return self._scan(self.require()._live_folders())
+
+    def read_dates(self, dates: Iterable[date | None]) -> DataFrame:
+        """The rows of some dates. The files of the other dates are not even listed."""
+        wanted = set(dates)
+        return self._scan([folder for folder in self.require()._live_folders() if _date_of(folder) in wanted])
 
     def read_commits(self, commits: Iterable[Commit]) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -116,7 +128,7 @@ class Table:
         if not self.has(token):
             self._commit(rows, APPEND, token)
 
-    def replace(self, rows: DataFrame, token: str = "all", check: Check | None = None) -> "Table":
+    def replace(self, rows: DataFrame, token: str = "all", check: Check | None = None) -> Self:
         """Make the rows the whole table. `check` sees them as written and may raise to veto the switch."""
         self._commit(rows, REPLACE, token, check)
         return self
@@ -126,9 +138,8 @@ class Table:
         if not self.has(token):
             self._commit(rows, REPLACE_DATES, token, check)
 
-    def _expect_schema(self, found: str) -> None:
-        if found != self.schema.simpleString():
-            raise TableError(f"{self.path} needs the schema {self.schema.simpleString()}, not {found}")
+    def _layout(self) -> dict:
+        return {"schema": self.schema.simpleString(), "by_date": self.by_date}
 
     def _date_folders(self, commit: Commit) -> list[str]:
         return [name for name in self._folder.names(commit.folder) if name.startswith(f"{self.by_date}=")]
@@ -146,14 +157,15 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*self.schema.names)
 
     def _commit(self, rows: DataFrame, mode: str, token: str, check: Check | None = None) -> None:
         rows = rows.selectExpr(*self.schema.names)
-        self.create()._expect_schema(rows.schema.simpleString())
+        if rows.schema.simpleString() != self.schema.simpleString():
+            raise TableError(f"{self.path} takes {self.schema.simpleString()}, not {rows.schema.simpleString()}")
+        self.create()
         apply_required_settings(rows.sparkSession)
         staging = f"_staging/{uuid4().hex}"
         if self.by_date:
@@ -164,8 +176,7 @@ class Table:
         writer.parquet(f"{self.path}/{staging}")
         if check:
             check(self.spark.read.schema(self.schema).parquet(f"{self.path}/{staging}"))
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        self._folder.rename(staging, Commit(number, mode, token).folder)
+        self._folder.rename(staging, Commit(self.last_commit_number() + 1, mode, token).folder)
 
 
 class KeyedTable(Table):
@@ -177,32 +188,42 @@ class KeyedTable(Table):
 
     MAX_OPEN_UPSERTS = 256
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        by_date: str | None = None,
-    ):
-        super().__init__(spark, path, schema, by_date)
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema)
         self._merge = merge
 
-    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
-        is_folded = len(self.live_commits()) <= 1
-        stored = super().read(dates)
-        return stored if is_folded else self._merge(stored).selectExpr(*self.schema.names)
+    def _layout(self) -> dict:
+        return super()._layout() | {"keyed": True}
+
+    def read(self) -> DataFrame:
+        """One row per key, as of now."""
+        commits = self.require().live_commits()
+        stored = self.read_commits(commits)
+        return stored if len(commits) <= 1 else self._merge(stored).selectExpr(*self.schema.names)
 
     def upsert(self, rows: DataFrame, token: str) -> None:
         """Merge rows into the table, once per token."""
         if self.has(token):
             return
-        rows = rows.selectExpr(*self.schema.names)
-        sizes = [self._folder.size(commit.folder) for commit in self.live_commits()]
+        rows, commits = rows.selectExpr(*self.schema.names), self.live_commits()
+        sizes = [self._folder.size(commit.folder) for commit in commits]
         if sizes and len(sizes) <= self.MAX_OPEN_UPSERTS and sum(sizes[1:]) < sizes[0]:
             self.append(self._merge(rows), token)
         else:
-            self.replace(self._merge(rows.unionByName(self._scan(self._live_folders()))), token)
+            self.replace(self._merge(rows.unionByName(self.read_commits(commits))), token)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the table at `path`, whatever its schema. A keyed table is read through the job that keeps it."""
+    layout = Folder(spark, path).read_json(_LAYOUT_FILE)
+    return Table(spark, path, layout["schema"], layout["by_date"]).read()
+
+
+def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a table, or of plain Parquet files."""
+    is_table = Folder(spark, path).exists(_LAYOUT_FILE)
+    rows = read_table(spark, path) if is_table else spark.read.schema(schema).parquet(str(path))
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -210,11 +231,17 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema.toDDL()).replace(rows).read()
 
 
-def _date_of(folder: str) -> date | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_DATE else date.fromisoformat(value)
+def staged_by_date(rows: DataFrame, day: Column) -> Table:
+    """Store rows in the shared working folder, so that a job can take them one date at a time."""
+    spark, dated = rows.sparkSession, rows.withColumn("batch_date", day)
+    return Table(spark, new_folder(spark, "batches"), dated.schema.toDDL(), by_date="batch_date").replace(dated)
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     """The dates that occur in a column. The calendar bounds their number, however many rows there are."""
     return {row[0] for row in rows.select(column).distinct().collect()}
+
+
+def _date_of(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_DATE else date.fromisoformat(value)

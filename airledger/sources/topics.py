@@ -84,6 +84,14 @@ class KafkaSource:
 Source = FileSource | KafkaSource
 
 
+def source_at(location: str, batching: Batching = Batching()) -> Source:
+    """The Kafka topics of `kafka://host:port,host:port/topic,topic`, or else the files at a path."""
+    if not location.startswith("kafka://"):
+        return FileSource(location, batching)
+    servers, _, topics = location.removeprefix("kafka://").partition("/")
+    return KafkaSource(servers, tuple(topics.split(",")), batching)
+
+
 def from_kafka(records: DataFrame, schema: str) -> DataFrame:
     """The Kafka connector's columns in one of the two message layouts."""
     return records.select(

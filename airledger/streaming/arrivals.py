@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import micros
-from airledger.schemas import DELIVERY
+from airledger.schemas import ARRIVAL, DELIVERY
 from airledger.sources.scratch import cached
 from airledger.sources.tables import Table
 
@@ -34,6 +34,8 @@ class Span(NamedTuple):
 
 
 class Arrivals(NamedTuple):
+    """The records that a batch delivered for the first time, and the arrival times of the whole batch."""
+
     rows: DataFrame
     span: Span
 
@@ -42,8 +44,7 @@ class ArrivalLog:
     """A table with one row per delivered record. Its commits are named by batch and by span of arrival."""
 
     def __init__(self, spark: SparkSession, path: str, fields: str, identity: tuple[str, ...] = DELIVERY):
-        schema = f"kafka_partition int, kafka_offset bigint, created_at timestamp, {fields}"
-        self.table = Table(spark, path, schema).create()
+        self.table = Table(spark, path, f"{ARRIVAL}, {fields}").create()
         self._identity = list(identity)
 
     def earlier(self, span: Span, token: str) -> DataFrame:

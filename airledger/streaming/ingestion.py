@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger import schemas
 from airledger.functions.instants import HOUR, period_start
 from airledger.operators.messages import validated
+from airledger.operators.ordering import place_in_task
 from airledger.schemas import DELIVERY, READING_FIELDS
 from airledger.sources.backup import HOUR_FOLDERS, LINES_PER_FILE, backup_lines, read_backup
 from airledger.sources.inputs import spread
@@ -17,18 +18,17 @@ from airledger.sources.tables import Table
 from airledger.sources.topics import Source
 from airledger.streaming.batches import start_batches
 
-_ARRIVAL = "kafka_partition int, kafka_offset bigint, created_at timestamp"
 _MAX_TASKS = 2**20
 
 
 def operational_table(spark: SparkSession, path: str) -> Table:
     """The table of accepted readings; each row also says which message it came from."""
-    return Table(spark, path, f"{schemas.SENSOR_READINGS}, {_ARRIVAL}")
+    return Table(spark, path, f"{schemas.SENSOR_READINGS}, {schemas.ARRIVAL}")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     """The table of refused messages."""
-    return Table(spark, path, f"{_ARRIVAL}, reason string, message_value string")
+    return Table(spark, path, f"{schemas.ARRIVAL}, reason string, message_value string")
 
 
 def _last_id(readings: Table) -> int:
@@ -42,8 +42,7 @@ def _last_id(readings: Table) -> int:
 
 def _with_ids(rows: DataFrame, last_id: int) -> DataFrame:
     """Give rows unique ids above `last_id` without a shuffle, by interleaving the tasks' row numbers."""
-    place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return rows.withColumn("id", last_id + 1 + place_in_task * _MAX_TASKS + F.spark_partition_id())
+    return rows.withColumn("id", last_id + 1 + place_in_task() * _MAX_TASKS + F.spark_partition_id())
 
 
 def start_ingest(spark: SparkSession, source: Source, target: str, quarantine: str, restart: str) -> StreamingQuery:

@@ -15,7 +15,9 @@ from airledger.sources.topics import Source
 from airledger.streaming.batches import start_batches
 
 
-def start_landing(spark: SparkSession, source: Source, raw: str, routes: Mapping[str, str], restart: str) -> StreamingQuery:
+def start_landing(
+    spark: SparkSession, source: Source, raw: str, routes: Mapping[str, str], restart: str
+) -> StreamingQuery:
     """Append each record, unparsed and with its metadata, to the table under `raw` that `routes` gives its topic.
 
     Records of other topics, and those without a value, are skipped. Topics may share a table.

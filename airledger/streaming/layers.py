@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger import schemas
 from airledger.functions.instants import DAY, HOUR, epoch_micros, micros, micros_between, period_start
 from airledger.operators import changelog, envelopes, medallion
-from airledger.plans.lake import GOLD, SILVER, Lake, add_to_gold, catch_up
+from airledger.plans.lake import GOLD, SILVER, Lake, as_bronze
+from airledger.plans.layers import add_to_gold, catch_up
 from airledger.sources.files import Journal
 from airledger.sources.inputs import spread
 from airledger.sources.scratch import cached
@@ -33,11 +34,13 @@ class CurrentState:
     """The last change of every reading, kept current from the change topic. Deleted readings stay as markers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"event_id bigint, is_deleted boolean, {schemas.IMAGE}, kafka_partition int, kafka_offset bigint"
+        schema = f"event_id bigint, is_deleted boolean, {schemas.IMAGE}, {schemas.PLACE}"
         self.table = KeyedTable(spark, path, schema, changelog.last_changes).create()
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
-        return start_batches(source.stream(self.table.spark, schemas.CHANGE_MESSAGES), self.apply, restart, source.batching)
+        """Follow the change topic."""
+        changes = source.stream(self.table.spark, schemas.CHANGE_MESSAGES)
+        return start_batches(changes, self.apply, restart, source.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
         self.table.upsert(changelog.as_upserts(envelopes.changes(envelopes.topic_records(spread(batch)))), token)
@@ -59,32 +62,31 @@ class ClosedDays:
         self._open_for = micros(DAY + grace)
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
+        """Follow the landing table."""
         return start_batches(source.stream(self.table.spark, schemas.LANDING), self.apply, restart, source.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        silver = medallion.silver(envelopes.bronze(envelopes.landed_records(spread(batch))))
+        silver = medallion.silver(as_bronze(batch)).dropna(subset=["event_date", "kafka_ingest_at"])
         is_late = micros_between(period_start("event_timestamp", DAY), "kafka_ingest_at") >= self._open_for
-        with cached(silver.dropna(subset=["event_date", "kafka_ingest_at"])) as readings:
+        with cached(silver) as readings:
             latest, touched = readings.agg(
                 F.unix_micros(F.max("kafka_ingest_at")), F.collect_set(F.when(~is_late, F.col("event_date")))
             ).first()
-            if latest is None:
-                return
-            now = self._advance_clock(latest)
-            self.late.append(readings.where(is_late).hint("rebalance"), token)
-
-            def timely(days: set[date]) -> DataFrame:
-                return readings.where(~is_late & F.col("event_date").isin(*days))
-
-            still_open = {day for day in touched if not self._is_closed(day, now)}
-            if still_open:
-                add_to_gold(self._open_days, timely(still_open), still_open, token)
-            published = self.table.dates()
-            closing = {day for day in self._open_days.dates() - published if self._is_closed(day, now)}
-            due = closing | (set(touched) - still_open)
-            if due:
-                so_far = self._open_days.read(closing).union(self.table.read(due & published))
-                self.table.replace_dates(medallion.gold_with(so_far, timely(due)), token)
+            if latest is not None:
+                now = self._advance_clock(latest)
+                self.late.append(readings.where(is_late).hint("rebalance"), token)
+                self._count_in(readings.where(~is_late), set(touched), now, token)
+
+    def _count_in(self, timely: DataFrame, touched: set[date], now: int, token: str) -> None:
+        """Add readings to the totals of the open days, and publish the days that have closed by `now`."""
+        still_open = {day for day in touched if not self._is_closed(day, now)}
+        if still_open:
+            add_to_gold(self._open_days, timely.where(F.col("event_date").isin(still_open)), still_open, token)
+        published = self.table.dates()
+        closing = {day for day in self._open_days.dates() - published if self._is_closed(day, now)}
+        if due := closing | (touched - still_open):
+            so_far = self._open_days.read_dates(closing).union(self.table.read_dates(due & published))
+            self.table.replace_dates(medallion.gold_with(so_far, timely.where(F.col("event_date").isin(due))), token)
 
     def _advance_clock(self, latest: int) -> int:
         note = self._clock.last()

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from airledger.sources.topics import Source
 from airledger.streaming.arrivals import ArrivalLog, Span
 from airledger.streaming.batches import start_batches
 
-_ARRIVAL = "kafka_partition int, kafka_offset bigint, created_at timestamp"
-
 
 class Monitor(ABC):
     """A job that applies the accepted readings of each micro-batch to its tables."""
@@ -30,8 +29,13 @@ class Monitor(ABC):
     table: Table
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
-        stream = source.stream(self.table.spark, schemas.TELEMETRY_MESSAGES)
-        return start_batches(stream, lambda batch, token: self.apply(accepted(spread(batch)), token), restart, source.batching)
+        """Follow the device topic."""
+
+        def apply_accepted(batch: DataFrame, token: str) -> None:
+            self.apply(accepted(spread(batch)), token)
+
+        messages = source.stream(self.table.spark, schemas.TELEMETRY_MESSAGES)
+        return start_batches(messages, apply_accepted, restart, source.batching)
 
     @abstractmethod
     def apply(self, readings: DataFrame, token: str) -> None:
@@ -46,7 +50,7 @@ class DistinctReadings(Monitor):
 
     def apply(self, readings: DataFrame, token: str) -> None:
         with cached(readings.select(*READING_FIELDS, utc_date("event_timestamp").alias("event_date"))) as batch:
-            known = self.table.read(distinct_dates(batch, "event_date"))
+            known = self.table.read_dates(distinct_dates(batch, "event_date"))
             is_same = [batch[name].eqNullSafe(known[name]) for name in READING_FIELDS]
             self.table.append(batch.distinct().join(known, is_same, "left_anti"), token)
 
@@ -55,7 +59,7 @@ class DeviceStatus(Monitor):
     """Each device's newest reading and its first and last contact. Redeliveries cannot change either."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{schemas.READING}, first_heard_at timestamp, last_heard_at timestamp, {_ARRIVAL}"
+        schema = f"{schemas.READING}, first_heard_at timestamp, last_heard_at timestamp, {schemas.ARRIVAL}"
         self.table = KeyedTable(spark, path, schema, live.merged_statuses).create()
 
     def apply(self, readings: DataFrame, token: str) -> None:
@@ -93,7 +97,8 @@ class DeviceSessions(Monitor):
 
     def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = 15 * MINUTE):
         schema = "device_id string, started_at timestamp, ended_at timestamp, messages bigint, max_aqi int"
-        self.table = KeyedTable(spark, f"{path}/sessions", schema, lambda rows: live.merged_sessions(rows, max_gap)).create()
+        merge = partial(live.merged_sessions, max_gap=max_gap)
+        self.table = KeyedTable(spark, f"{path}/sessions", schema, merge).create()
         self._seen = ArrivalLog(spark, f"{path}/seen", "device_id string, aqi int")
         self._max_gap = max_gap
 
@@ -127,7 +132,7 @@ class SeverityAlerts(Monitor):
     _SIGNAL = "device_id string, aqi int, alert_state string"
 
     def __init__(self, spark: SparkSession, path: str):
-        signal = f"{_ARRIVAL}, {self._SIGNAL}"
+        signal = f"{schemas.ARRIVAL}, {self._SIGNAL}"
         self.table = KeyedTable(spark, f"{path}/alerts", f"{signal}, standing bigint", self._net).create()
         self._signals = ArrivalLog(spark, f"{path}/signals", self._SIGNAL)
         self._last_signals = KeyedTable(
@@ -142,9 +147,11 @@ class SeverityAlerts(Monitor):
 
     def _raised_before(self, replayed: Span, issued: DataFrame) -> DataFrame:
         """A stand-in signal, just before the span, for each device whose alert was raised by then."""
-        first_issued = first_per_key(issued, ["device_id"], live.ARRIVAL_ORDER).selectExpr("device_id", "alert_state AS next")
+        first_issued = first_per_key(issued, ["device_id"], live.ARRIVAL_ORDER)
+        next_states = first_issued.select("device_id", F.col("alert_state").alias("next"))
+        # Alerts alternate, so the first one in the span tells the state before it. Without one, nothing changed since.
         was_raised = F.coalesce(F.col("next") == live.CLEARED, F.col("alert_state") == live.RAISED)
-        raised = self._last_signals.read().join(first_issued, "device_id", "left").where(was_raised)
+        raised = self._last_signals.read().join(next_states, "device_id", "left").where(was_raised)
         just_before = F.timestamp_micros(F.lit(replayed.first - 1))
         return raised.drop("next").withColumns({"created_at": just_before, "alert_state": F.lit(live.RAISED)})
 
@@ -154,7 +161,8 @@ class SeverityAlerts(Monitor):
             return
         replayed = Span(new.span.first)
         issued = self.table.read().where(replayed.holds())
-        signals = new.rows.unionByName(self._signals.earlier(replayed, token)).unionByName(self._raised_before(replayed, issued))
+        signals = new.rows.unionByName(self._signals.earlier(replayed, token))
+        signals = signals.unionByName(self._raised_before(replayed, issued))
         due = live.alert_changes(signals).where(replayed.holds()).withColumn("standing", F.lit(1))
         self.table.upsert(due.unionByName(issued.withColumn("standing", F.lit(-1))), token)
         self._last_signals.upsert(new.rows, token)
@@ -168,7 +176,7 @@ class CaptureLatency:
 
     def __init__(self, spark: SparkSession, path: str, since: datetime, max_wait: timedelta = 10 * MINUTE):
         reading = "device_id string, event_timestamp timestamp"
-        schema = f"kafka_partition int, kafka_offset bigint, {reading}, latency_ms bigint"
+        schema = f"{schemas.PLACE}, {reading}, latency_ms bigint"
         self.table = KeyedTable(spark, f"{path}/latencies", schema, live.merged_latencies).create()
         self._seen = ArrivalLog(spark, f"{path}/seen", f"{reading}, is_insert boolean", ("is_insert", *DELIVERY))
         self._since, self._max_wait = since, max_wait
@@ -178,7 +186,8 @@ class CaptureLatency:
         spark = self.table.spark
         of_readings = changes.stream(spark, schemas.CHANGE_MESSAGES).where(F.col("topic") == schemas.READINGS_TOPIC)
         both = messages.stream(spark, schemas.TELEMETRY_MESSAGES).unionByName(of_readings, allowMissingColumns=True)
-        return start_batches(both.where(F.col("created_at") >= instant(self._since)), self.apply, restart, messages.batching)
+        watched = both.where(F.col("created_at") >= instant(self._since))
+        return start_batches(watched, self.apply, restart, messages.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
         records = spread(batch)

@@ -13,6 +13,14 @@ from airledger.queries.catalog import QUERIES
 from airledger.schemas import INPUT_TABLES
 from airledger.sources.inputs import input_path
 
+# Spark and the SQL reach these figures by different trigonometry or different sums.
+_LOOSER = {"device_daily_travel", "stream_geofence_alerts", "spherical_daily_center", "device_aqi_trend"}
+
+
+def tolerance_of(name: str) -> float:
+    """By how much a query's floats may differ from those of its SQL."""
+    return 1e-7 if name in _LOOSER else 1e-12
+
 
 def sql_of(name: str) -> str | None:
     """The SQL beside a query, if there is any that states its whole result."""
@@ -33,21 +41,24 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, with timestamps in UTC."""
+
+    def values(column: pa.ChunkedArray) -> list:
+        return (column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column).to_pylist()
+
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    )
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*map(values, table.columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)], [value is None for value in row]
+    """Floats come last, so that their small differences cannot pair the wrong rows."""
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
 
 def _is_same(value, other, tolerance: float) -> bool:
     if isinstance(value, float) and isinstance(other, float):
-        return math.isclose(value, other, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(value) and math.isnan(other))
+        are_nan = math.isnan(value) and math.isnan(other)
+        return are_nan or math.isclose(value, other, rel_tol=tolerance, abs_tol=tolerance)
     return value == other
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from airledger.operators import baselines, homes, ordering, proximity, skew
+from airledger.operators import baselines, components, homes, ordering, proximity, skew
 from airledger.session import build_session
 from tests import odd_tables
 from tests.building import write_tables
@@ -13,6 +13,7 @@ from tests.building import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,6 +30,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough rows to judge the accuracy of a model."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """Small tables full of awkward rows, each in three files of random content."""
@@ -44,7 +51,9 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def crowded(monkeypatch):
     """Shrink the size limits, so that small tables take the ways that are meant for crowded groups."""
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 3)
     monkeypatch.setattr(proximity, "MAX_DIRECT_CANDIDATES", 12)
+    monkeypatch.setattr(components, "FIRST_TILE_WIDTH", 2)
     monkeypatch.setattr(baselines, "MAX_HISTOGRAM_LENGTH", 8)
-    monkeypatch.setattr(homes, "MAX_BROADCAST_DESCENTS", 2)
+    monkeypatch.setattr(homes, "FIXES_PER_BLOCK", 32)

@@ -33,8 +33,10 @@ BORDERS = [
     *timeline.SYNC_MARKS,
 ]
 WRONG_CLOCKS = [utc("1970-01-01 00:00:07"), utc("1969-12-31 23:59:59.9995"), utc("1500-03-01"), utc("2200-01-01")]
-NOT_OBJECTS = [None, "", " ", "null", "[]", "17", '"text"', "﻿{}", '[{"aqi": 1}]', "{'aqi': 1}", "{}{}", "{} x", "a\r\nb"]
-ODD_NUMBERS = [None, "", "n/a", "1e2", " 5", "+5", "5.", ".5", "7\n", "٣", True, [1], {"raw": 1}, "-2.5", "007", 0.5, 1e-05]
+NOT_JSON = [None, "", " ", "\ufeff{}", "{'aqi': 1}", "{}{}", "{} x", "{}]", "{},{}", '{"aqi": NaN}', "a\r\nb"]
+NOT_OBJECTS = [*NOT_JSON, "null", "[]", "17", '"text"', '[{"aqi": 1}]']
+NOT_NUMBERS = ["", "n/a", "1e2", " 5", "+5", "5.", ".5", "7\n", "٣", "NaN", True, [1], {"raw": 1}]
+ODD_NUMBERS = [*NOT_NUMBERS, None, "-2.5", "007", 0.5, 1e-05, 20.1234565]
 ODD_TEMPERATURES = [1.005, "-1.005", 999.994, 999.995, "B9A=", "/gw=", "AJxA", "gA==", "1234", "true", "B9A", "B=A="]
 ODD_TIMES = [
     None,
@@ -82,7 +84,8 @@ class _Tables:
 
     def fields(self, reading: tuple) -> dict:
         zone = timezone(timedelta(minutes=self.pick([0, 0, 330, -480])))
-        text = reading[-1].astimezone(zone).isoformat(self.pick("TT ")).replace("+00:00", self.pick(["Z", "", "+00:00"]))
+        text = reading[-1].astimezone(zone).isoformat(self.pick("TT "))
+        text = text.replace("+00:00", self.pick(["Z", "", "+00:00"]))
         fields = dict(zip(("device_id", "latitude", "longitude", "aqi", "temperature"), reading), timestamp=text)
         flaws = [
             {self.pick(["latitude", "longitude", "aqi", "temperature"]): self.pick(ODD_NUMBERS)},
@@ -128,11 +131,11 @@ class _Tables:
         start = utc("2025-12-22 22:00")
         times = [start + timedelta(minutes=25 * (step // 2)) for step in range(60)]
         values = [None if step in (8, 19) else 180 + (step > 40) for step in range(60)]
-        return [(5000 - n, BUSY_DEVICE, *TOWNS[0], aqi, Decimal(7), time) for n, (time, aqi) in enumerate(zip(times, values))]
+        return [(5000 - step, BUSY_DEVICE, *TOWNS[0], values[step], Decimal(7), times[step]) for step in range(60)]
 
     def template(self) -> tuple:
         def limits(low: float, high: float) -> tuple | None:
-            return self.pick([None, (low, high, "float"), (low, high, "float"), (None, high, None), (low, None, "float")])
+            return self.pick([None, *[(low, high, "float")] * 2, (None, high, None), (low, None, "float")])
 
         center = self.pick([*TOWNS, *TOWNS, (0.0, 0.0), (None, 3.0)])
         return (
@@ -158,7 +161,8 @@ def all_tables(seed: int) -> dict[str, list[tuple]]:
     messages, landing, changes = [], [], []
     for offset, partition in make.places(800):
         sent = make.pick(readings)
-        messages.append((offset, partition, make.pick([sent[0], sent[0], None]), make.text(make.fields(sent)), make.arrival(sent)))
+        key = make.pick([sent[0], sent[0], None])
+        messages.append((offset, partition, key, make.text(make.fields(sent)), make.arrival(sent)))
     for offset, partition in make.places(800):
         sent = make.pick(readings)
         landing.append(landed(offset, make.change(sent), make.arrival(sent), partition))
@@ -166,8 +170,8 @@ def all_tables(seed: int) -> dict[str, list[tuple]]:
     for topic, count in {READINGS_TOPIC: 700, "cdc.public.service_visits": 40, READINGS_TOPIC.upper(): 16}.items():
         for offset, partition in make.places(count):
             sent = make.pick(recent)
-            captured_at = sent[-1] + timedelta(minutes=make.pick([0, 3, 10, 15]), microseconds=make.pick([0, 0, 1, 1999]))
-            changes.append((offset, partition, topic, None, make.change(sent), captured_at))
+            latency = timedelta(minutes=make.pick([0, 3, 10, 15]), microseconds=make.pick([0, 0, 1, 1999]))
+            changes.append((offset, partition, topic, None, make.change(sent), sent[-1] + latency))
     dump = [make.table_row(id) for id in range(1, 900)] + make.stuck_rows()
     prior = [make.table_row(row[0]) if make.chance(0.3) else row for row in dump[::2]] + [make.table_row(2**40)]
     return {

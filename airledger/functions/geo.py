@@ -35,15 +35,16 @@ def longitude_of(vector: str) -> Column:
     return F.expr(f"coalesce(nullif(degrees(atan2({vector}.y, {vector}.x)), -180), 180)")
 
 
-def squared_chord(one: str, other: str) -> Column:
+def squared_chord(one: Column, other: Column) -> Column:
     """The squared straight-line distance between two unit vectors."""
-    return F.expr(" + ".join(f"pow({one}.{axis} - {other}.{axis}, 2)" for axis in AXES))
+    x, y, z = (F.pow(one[axis] - other[axis], 2) for axis in AXES)
+    return x + y + z
 
 
 def distance_m(one: str, other: str) -> Column:
     """The great-circle distance between two unit vectors, precise for near and for opposite points."""
-    squared_sum = F.expr(" + ".join(f"pow({one}.{axis} + {other}.{axis}, 2)" for axis in AXES))
-    return F.atan2(F.sqrt(squared_chord(one, other)), F.sqrt(squared_sum)) * (2 * EARTH_RADIUS_M)
+    apart, together = (" + ".join(f"pow({one}.{axis} {sign} {other}.{axis}, 2)" for axis in AXES) for sign in "-+")
+    return F.expr(f"atan2(sqrt({apart}), sqrt({together}))") * (2 * EARTH_RADIUS_M)
 
 
 def chord_of(meters: float) -> float:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.skew import salted_join
-from airledger.sources.scratch import checkpointed
+from airledger.sources.scratch import checkpointed, stored
 
 # The longest histogram that is handed to a task. A working sensor has a few hundred distinct values.
 MAX_HISTOGRAM_LENGTH = 10_000
@@ -80,4 +80,4 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3) -> DataFrame:
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, finished)
         narrowed = salted_join(histograms.select(*counts.columns), unfinished, "device_id", F.col("aqi"))
-        histograms = checkpointed(narrowed.where("aqi BETWEEN low_aqi AND high_aqi").select(*histograms.columns))
+        histograms = stored(narrowed.where("aqi BETWEEN low_aqi AND high_aqi").select(*histograms.columns))

@@ -92,18 +92,23 @@ def unhealthy_risk(readings: DataFrame, test_from: date) -> DataFrame:
     return days.where(is_test).select("device_id", "event_date", "was_unhealthy", risk.alias("risk"))
 
 
-def _with_surroundings(readings: DataFrame) -> DataFrame:
+def _with_surroundings(readings: DataFrame, test_from: datetime) -> DataFrame:
     """Add what the device's readings just before and after each one say about its level, leaving out its own.
 
     `middle` is their median and `near` their weighted mean. A reading weighs more the closer it is
-    in time and the less it strays from the median; `evidence` is the sum of the weights.
+    in time and the less it strays from the median; `evidence` is the sum of the weights. Readings
+    before `test_from` do not see those after it, which keeps the test out of what is learned.
     """
     offsets = [offset for offset in range(-_ADJACENT_READINGS, _ADJACENT_READINGS + 1) if offset]
     sample = F.when(F.isnotnull("aqi"), F.struct(aqi_level(F.col("aqi")).alias("level"), "event_timestamp"))
 
+    def is_visible(other: Column) -> Column:
+        is_tested = F.col("event_timestamp") >= instant(test_from)
+        return other.isNotNull() & (is_tested | (other["event_timestamp"] < instant(test_from)))
+
     def samples_around(in_order: WindowSpec) -> dict[str, Column]:
         samples = F.array(*(F.lag("sample", offset).over(in_order) for offset in offsets))
-        return {"around": F.sort_array(F.array_compact(samples))}
+        return {"around": F.sort_array(F.filter(samples, is_visible))}
 
     surrounded = with_adjacent(
         by_device(readings).withColumn("sample", sample),
@@ -124,9 +129,10 @@ def _with_surroundings(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_reading_features(readings: DataFrame, usual_levels: DataFrame) -> DataFrame:
+def _with_reading_features(readings: DataFrame, usual_levels: DataFrame, test_from: datetime) -> DataFrame:
     """Describe each reading by its surroundings and, where these say little, by its device and time of day."""
-    joined = salted_join(_with_surroundings(readings), usual_levels, "device_id", F.col("id"), "left", busy_in=readings)
+    surrounded = _with_surroundings(readings, test_from)
+    joined = salted_join(surrounded, usual_levels, "device_id", F.col("id"), "left", busy_in=readings)
     usual = F.coalesce("usual_level", "middle", F.lit(_PRIOR_LEVEL))
     near, middle = F.coalesce("near", usual), F.coalesce("middle", usual)
     trust = F.col("evidence") / (1 + F.col("evidence"))
@@ -148,7 +154,7 @@ def estimated_aqi(readings: DataFrame, test_from: datetime) -> DataFrame:
     rows = timed(readings, "aqi")
     is_example = F.isnotnull("aqi") & (F.col("event_timestamp") < instant(test_from))
     usual_levels = rows.where(is_example).groupBy("device_id").agg(F.avg(aqi_level(F.col("aqi"))).alias("usual_level"))
-    described = checkpointed(_with_reading_features(rows, usual_levels))
+    described = checkpointed(_with_reading_features(rows, usual_levels, test_from))
     examples = described.where(is_example).withColumn("label", aqi_level(F.col("aqi")))
     level = _fitted_score(LinearRegression(regParam=_RIDGE), examples, fallback=F.col("features")[0])
     return described.where(~is_example).select("id", "device_id", "aqi", _aqi_at(level).alias("estimated_aqi"))

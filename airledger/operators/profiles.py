@@ -25,5 +25,6 @@ def exposure_clusters(readings: DataFrame, clusters: int = 4, min_readings: int
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=200, tol=1e-3, seed=1)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=200, tol=1e-3, seed=1, solver="row")
     return k_means.fit(points).transform(points).drop("features")

@@ -1,14 +1,14 @@
 """Devices within a radius of one another: neighbour comparisons and the sites that they form.
 
 Points meet in tiles, cubes of a grid around the unit sphere, each with the candidates that can reach
-it. Where a tile has few candidates, its points are compared with them directly. A crowded tile is
+it. Where a tile has few candidates, each of its points checks them as one array. A crowded tile is
 divided, and each part keeps only what can still affect its points' answers: candidates out of reach
 of the whole part go, and those within reach of the whole part are thinned without changing any
-result. So no device is ever paired with a whole crowd, and the answers stay exact.
+result. So pairs never become rows, no device meets a whole crowd, and the answers stay exact.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,10 @@ from airledger.operators.maps import located
 from airledger.operators.ordering import first_per_key, last_per_key, numbered, range_sliced
 from airledger.operators.series import TIME_ORDER
 from airledger.operators.skew import salted_join, with_group_totals
-from airledger.sources.scratch import checkpointed
+from airledger.sources.scratch import checkpointed, stored
 
 NEIGHBOUR_RADIUS_M = 500.0
-MAX_DIRECT_CANDIDATES = 256
+MAX_DIRECT_CANDIDATES = 4096
 _PARTS_PER_SIDE = 4
 
 
@@ -64,42 +64,53 @@ def _crowded_tiles(candidates: DataFrame) -> DataFrame:
     """The tiles that have too many candidates, unless dividing them cannot tell any more of them apart."""
     sizes = candidates.groupBy("tile").agg(F.count("*").alias("size"), F.bool_and("reaches_all").alias("is_plain"))
     crowded = sizes.where((F.col("size") > MAX_DIRECT_CANDIDATES) & ~F.col("is_plain"))
-    return checkpointed(crowded.select("tile", F.lit(True).alias("is_crowded")))
+    return crowded.select("tile", F.lit(True).alias("is_crowded"))
 
 
 def _split_by_crowding(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows outside the crowded tiles, and those inside them."""
-    marked = checkpointed(salted_join(rows, crowded, "tile", F.struct(*rows.columns), "left"))
+    marked = stored(salted_join(rows, crowded, "tile", F.struct(*rows.columns), "left"))
     return marked.where(F.isnull("is_crowded")).drop("is_crowded"), marked.where("is_crowded").drop("is_crowded")
 
 
-def _close_pairs(
-    points: DataFrame, candidates: DataFrame, radius_m: float, thin: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Join each point (`plane`, `position`) with the thinned candidates (`plane`, `other`) within the radius."""
-    if radius_m <= 0:
-        raise ValueError("the radius must be positive")
-    reach = chord_of(radius_m)
+def _in_uncrowded_tiles(
+    points: DataFrame, candidates: DataFrame, reach: float, thin: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Points and their candidates, each with its `tile`, for one size of tile after the other."""
     side = 2 * reach
-    is_close = squared_chord("position", "other") <= reach**2
     points = points.withColumn("tile", _tile(side, _cube("position", side)))
     candidates = _in_reachable_tiles(candidates, reach, side)
-    settled_points, settled_candidates = [], []
     while not (crowded := _crowded_tiles(candidates)).isEmpty():
         few_points, points = _split_by_crowding(points, crowded)
         few_candidates, candidates = _split_by_crowding(candidates, crowded)
-        settled_points.append(few_points)
-        settled_candidates.append(few_candidates)
+        yield few_points, few_candidates
         side /= _PARTS_PER_SIDE
         divided = points.withColumns({"parent": F.col("tile"), "tile": _tile(side, _cube("position", side))})
         candidates = checkpointed(thin(checkpointed(_in_parts(candidates, divided, reach))))
         points = divided.drop("parent")
-    if not settled_points:
-        return points.join(candidates, "tile").where(is_close)
-    points = reduce(DataFrame.unionByName, settled_points, points)
-    candidates = reduce(DataFrame.unionByName, settled_candidates, candidates)
+    yield points, candidates
+
+
+def _with_close_values(
+    points: DataFrame, candidates: DataFrame, radius_m: float, thin: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to each point the sorted `values` of the candidates within the radius that are left after thinning.
+
+    A point has a `position`, and a candidate an `other` position, a `value` and a count of candidates
+    `left_out` by thinning, which is passed on. Only those of the same `plane` meet.
+    """
+    if radius_m <= 0:
+        raise ValueError("the radius must be positive")
+    reach = chord_of(radius_m)
+    levels = list(_in_uncrowded_tiles(points, candidates, reach, thin))
+    points, candidates = (reduce(DataFrame.unionByName, rows) for rows in zip(*levels))
+    tiles = candidates.groupBy("tile").agg(
+        F.expr("sort_array(collect_list(struct(value, other.*))) AS candidates"), F.max("left_out").alias("left_out")
+    )
     # A tile whose candidates were thinned may still hold a crowd of points.
-    return salted_join(points, candidates, "tile", F.struct(*points.columns)).where(is_close)
+    met = salted_join(points, tiles, "tile", F.struct(*points.columns)) if levels[1:] else points.join(tiles, "tile")
+    close = F.filter("candidates", lambda other: squared_chord(F.col("position"), other) <= reach**2)
+    return met.select(*points.columns, "left_out", close["value"].alias("values"))
 
 
 def _keep_the_middle(candidates: DataFrame) -> DataFrame:
@@ -133,14 +144,8 @@ def neighbour_comparison(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS
         .withColumns({"position": unit_vector("last.latitude", "last.longitude"), "plane": F.unix_date("event_date")})
         .drop("last")
     )
-    candidates = device_days.selectExpr(
-        "plane", "position AS other", "device_id AS other_id", "avg_aqi AS value", "0L AS left_out"
-    )
-    surroundings = (
-        _close_pairs(device_days, candidates, radius_m, _keep_the_middle)
-        .groupBy("tile", "device_id", "event_date", "avg_aqi")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"), F.max("left_out").alias("left_out"))
-    )
+    candidates = device_days.selectExpr("plane", "position AS other", "avg_aqi AS value", "0L AS left_out")
+    surroundings = _with_close_values(device_days, candidates, radius_m, _keep_the_middle)
 
     def other_value(index: Column) -> Column:
         # The values include the device's own; those from it upward move down by one place.
@@ -160,7 +165,7 @@ def neighbour_comparison(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS
 
 def _keep_one_witness(candidates: DataFrame) -> DataFrame:
     """Where a candidate reaches all points of a tile, the rest of its cluster adds no link."""
-    keyed = candidates.withColumn("link", F.concat_ws(">", "tile", "other_node"))
+    keyed = candidates.withColumn("link", F.concat_ws(">", "tile", "value"))
     witnesses = first_per_key(keyed.where("reaches_all"), ["link"], ["other"])
     marks = witnesses.select("link", F.lit(True).alias("is_proven"))
     open_links = salted_join(keyed, marks, "link", F.col("other"), "left").where(F.isnull("is_proven"))
@@ -177,11 +182,12 @@ def discovered_sites(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M)
         .withColumn("node", F.concat_ws("/", *_cube("position", side)))
     )
     spots = devices.select(F.lit("").alias("plane"), "position", "node").distinct()
-    candidates = spots.selectExpr("plane", "position AS other", "node AS other_node")
+    candidates = spots.selectExpr("plane", "position AS other", "node AS value", "0L AS left_out")
     links = (
-        _close_pairs(spots, candidates, radius_m, _keep_one_witness)
-        .where(F.col("node") < F.col("other_node"))
-        .select("node", F.col("other_node").alias("other"), "plane", F.array(*_cube("position", side)).alias("place"))
+        _with_close_values(spots, candidates, radius_m, _keep_one_witness)
+        .withColumn("other", F.explode(F.array_distinct("values")))
+        .where(F.col("node") < F.col("other"))
+        .select("node", "other", "plane", F.array(*_cube("position", side)).alias("place"))
         .distinct()
     )
     return with_group_totals(

@@ -23,14 +23,12 @@ def _always_out_of_range(metric: str) -> str:
     return f"bool_and(({metric}::DOUBLE < {limits}.min_value OR {metric}::DOUBLE > {limits}.max_value) IS TRUE)"
 
 
-def _least_reachable(nodes: str, links: str) -> str:
-    """For each `node`, the least node that a chain of links leads to; every node links to itself."""
-    return f"""
-    WITH RECURSIVE reached AS (
-        SELECT node, node AS target FROM {nodes}
-        UNION SELECT reached.node, link.other FROM reached JOIN {links} AS link ON link.node = reached.target)
-    SELECT node, min(target) AS root FROM reached GROUP BY node"""
-
+# For each node, the least node that a chain of `links` leads to. Every node links to itself.
+_ROOTS = """
+WITH RECURSIVE reached AS (
+    SELECT node AS root, node FROM links GROUP BY node HAVING node = min(other)
+    UNION SELECT root, other FROM reached JOIN links USING (node))
+SELECT node, min(root) AS root FROM reached GROUP BY node"""
 
 TEMPLATE_CONFORMANCE = f"""
 SELECT id, 'unlisted_device' AS violation, device_id FROM sensor_readings ANTI JOIN ({_LISTINGS}) USING (device_id)
@@ -74,7 +72,7 @@ links AS (
     WHERE abs(one.cell_row - other.cell_row) <= 1 AND abs(one.cell_col - other.cell_col) IN (0, 1, 360 * 256 - 1))
 SELECT event_date, cell_row, cell_col, root.cell_row AS hotspot_row, root.cell_col AS hotspot_col,
     count(*) OVER (PARTITION BY root) AS hotspot_cells, max(max_aqi) OVER (PARTITION BY root) AS hotspot_max_aqi
-FROM hot JOIN ({_least_reachable("hot", "links")}) USING (node)"""
+FROM hot JOIN ({_ROOTS}) USING (node)"""
 
 SPHERICAL_DAILY_CENTER = f"""
 SELECT device_id, event_date, readings,
@@ -113,4 +111,4 @@ WITH devices AS (
     QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY event_timestamp DESC, id DESC) = 1),
 links AS (SELECT one.node, other.node AS other FROM devices AS one JOIN devices AS other ON {_ARE_NEAR})
 SELECT node AS device_id, latitude, longitude, root AS site_id, count(*) OVER (PARTITION BY root) AS site_devices
-FROM devices JOIN ({_least_reachable("devices", "links")}) USING (node)"""
+FROM devices JOIN ({_ROOTS}) USING (node)"""

@@ -38,6 +38,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, for rows that go round a loop of joins.
+
+    A checkpoint inherits the size estimate of its plan, which such a loop multiplies with itself until
+    planning stalls. Files have a real size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes read them. Lost parts are recomputed."""

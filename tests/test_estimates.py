@@ -54,7 +54,8 @@ def assert_percentiles(groups: pd.DataFrame, columns: dict[str, float]) -> None:
 
 def test_aqi_percentiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
     sql = "SELECT device_id, list(aqi) AS all_values FROM sensor_readings WHERE aqi NOTNULL GROUP BY ROLLUP (1)"
-    groups = beside(estimates.approx_aqi_percentiles(spark, data_dir), run_sql(sql, data_dir).to_pandas(), ["device_id"])
+    exact = run_sql(sql, data_dir).to_pandas()
+    groups = beside(estimates.approx_aqi_percentiles(spark, data_dir), exact, ["device_id"])
     assert_percentiles(groups, {"p50_aqi": 0.5, "p90_aqi": 0.9, "p99_aqi": 0.99})
 
 
@@ -102,7 +103,6 @@ def test_forecast_beats_the_overall_mean_and_yesterday(spark, fleet_dir):
     assert np.allclose(both["actual_aqi"], both["mean"])
     guesses = both["predicted_aqi"], days[~is_test]["mean"].mean(), both["mean_before"]
     error, error_of_mean, error_of_yesterday = ((both["mean"] - guess).abs().mean() for guess in guesses)
-    print(len(both), error, error_of_mean, error_of_yesterday)
     assert error <= 0.9 * error_of_mean and error <= 1.1 * error_of_yesterday
 
 
@@ -113,7 +113,6 @@ def test_risk_ranks_unhealthy_days_above_the_others(spark, fleet_dir):
     assert both["was_unhealthy"].equals(both["is_unhealthy"]) and both["risk"].between(0, 1).all()
     unhealthy, others = both["is_unhealthy"].sum(), (~both["is_unhealthy"]).sum()
     area_under_curve = (both["risk"].rank()[both["is_unhealthy"]].mean() - (unhealthy + 1) / 2) / others
-    print(unhealthy, others, area_under_curve)
     assert area_under_curve >= 0.7
 
 
@@ -123,7 +122,6 @@ def test_estimated_aqi_beats_the_device_mean(spark, fleet_dir):
     both = beside(estimates.estimate_missing_aqi(spark, fleet_dir), readings[~is_known][["id"]], ["id"])
     known = readings[is_known]
     baseline = both["device_id"].map(known.groupby("device_id")["aqi"].mean()).fillna(known["aqi"].mean())
-    print(len(both), (both["estimated_aqi"] - both["aqi"]).abs().mean(), (baseline - both["aqi"]).abs().mean())
     assert (both["estimated_aqi"] - both["aqi"]).abs().mean() <= 0.8 * (baseline - both["aqi"]).abs().mean()
 
 
@@ -158,7 +156,6 @@ def test_clusters_are_tight_and_devices_lie_nearest_their_own(spark, fleet_dir):
     squared = ((shares.to_numpy()[:, None] - centers.to_numpy()) ** 2).sum(axis=2)
     assert np.allclose(shares.sum(axis=1), 1) and list(centers.index) == [0, 1, 2, 3]
     assert (squared.argmin(axis=1) == devices["cluster_no"]).mean() >= 0.95
-    print(len(devices), (squared.argmin(axis=1) == devices["cluster_no"]).mean(), squared.min(axis=1).sum() / ((shares - shares.mean()) ** 2).to_numpy().sum())
     assert squared[devices.index, devices["cluster_no"]].sum() <= ((shares - shares.mean()) ** 2).to_numpy().sum() / 2
 
 

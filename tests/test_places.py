@@ -36,13 +36,10 @@ def crowd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowd"), {"sensor_readings": rows})
 
 
+@pytest.mark.parametrize("limit", [proximity.MAX_DIRECT_CANDIDATES, 256], ids=["whole tiles", "divided tiles"])
 @pytest.mark.parametrize("name", ["neighbour_aqi_comparison", "discover_sites"])
-def test_crowds_give_the_answers_of_all_pairs(spark, crowd_dir, name):
-    assert_same_rows(QUERIES[name](spark, crowd_dir), run_sql(sql_of(name), crowd_dir))
-
-
-@pytest.mark.parametrize("name", ["neighbour_aqi_comparison", "discover_sites", "pollution_hotspots"])
-def test_smaller_tiles_give_the_same_answers(spark, crowd_dir, crowded, name):
+def test_crowds_give_the_answers_of_all_pairs(spark, crowd_dir, monkeypatch, name, limit):
+    monkeypatch.setattr(proximity, "MAX_DIRECT_CANDIDATES", limit)
     assert_same_rows(QUERIES[name](spark, crowd_dir), run_sql(sql_of(name), crowd_dir))
 
 

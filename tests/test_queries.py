@@ -15,7 +15,10 @@ CROWD_AWARE = [
     "clipped_aqi_baseline",
     "data_test_failures",
     "device_daily_travel",
+    "discover_sites",
     "landing_lag",
+    "neighbour_aqi_comparison",
+    "pollution_hotspots",
     "reading_history",
     "rolling_aqi_24h",
     "stream_severity_alerts",

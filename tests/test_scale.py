@@ -53,7 +53,7 @@ def test_a_salted_join_is_a_plain_join_without_its_busy_task(skewed, plain_shuff
     lookup = skewed.where("id < 600").selectExpr("key", "id % 2 AS tag").distinct()
     joined = skew.salted_join(skewed, lookup, "key", F.col("id"), "left")
     assert_same_rows(joined, skewed.join(lookup, "key", "left"))
-    assert largest_group(joined, F.spark_partition_id()) < 2 * ROWS / 3
+    assert largest_group(joined, F.spark_partition_id()) < ROWS / 2
 
 
 def test_only_rows_that_were_counted_few_are_broadcast(skewed, monkeypatch, plain_shuffles, plan_of):

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from airledger import commands
 from airledger.plans.lake import Lake
+from airledger.queries.catalog import public_functions
 from airledger.session import build_session
 from airledger.sources.topics import Batching, Source, source_at
 
@@ -42,10 +43,9 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airledger", description="Air-quality telemetry on Spark. Times are UTC by default.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, command in vars(commands).items():
-        if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_"):
-            purpose = inspect.getdoc(command)
-            _add_options(choices.add_parser(name.replace("_", "-"), help=purpose, description=purpose), command)
+    for name, command in public_functions(commands).items():
+        purpose = inspect.getdoc(command)
+        _add_options(choices.add_parser(name.replace("_", "-"), help=purpose, description=purpose), command)
     return parser
 
 

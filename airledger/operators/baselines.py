@@ -1,4 +1,9 @@
-"""Each device's usual air quality, found by discarding outliers until none is left."""
+"""Each device's usual air quality, found by discarding outliers until none is left.
+
+Spark reduces the readings to one histogram per device, which a task clips to the end. A device with
+too many distinct values for that is clipped once from its moments, and Spark reduces what is left of
+it again. All arithmetic is in whole numbers, so that a value exactly at the limit stays.
+"""
 
 import math
 from collections.abc import Iterator
@@ -15,7 +20,28 @@ from airledger.sources.scratch import checkpointed, stored
 # The longest histogram that is handed to a task. A working sensor has a few hundred distinct values.
 MAX_HISTOGRAM_LENGTH = 10_000
 
-_CLIPPED = "device_id string, readings bigint, kept bigint, baseline_aqi double, low_aqi int, high_aqi int, rounds int"
+# Until a device `is_final`, only its limits and its number of rounds are up to date.
+_CLIPPED = (
+    "device_id string, readings bigint, kept bigint, baseline_aqi double, low_aqi int, high_aqi int, "
+    "rounds int, is_final boolean"
+)
+
+
+def clipped_baselines(readings: DataFrame, deviations: float = 3) -> DataFrame:
+    """Discard each device's values beyond so many standard deviations of the mean, until all that are left stay."""
+    if deviations < 1:
+        raise ValueError("a limit below one standard deviation could discard every value")
+    counts = readings.where(F.isnotnull("aqi")).groupBy("device_id", "aqi").count()
+    histograms = checkpointed(counts.selectExpr("*", "bigint(NULL) AS readings", "0 AS rounds"))
+    finished = []
+    while True:
+        clipped = checkpointed(_clipped(_summaries(histograms), Fraction(deviations)))
+        finished.append(clipped.where("is_final").drop("is_final"))
+        unfinished = clipped.where("NOT is_final")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        narrowed = salted_join(histograms.select(*counts.columns), unfinished, "device_id", F.col("aqi"))
+        histograms = stored(narrowed.where("aqi BETWEEN low_aqi AND high_aqi").select(*histograms.columns))
 
 
 def _summaries(histograms: DataFrame) -> DataFrame:
@@ -39,45 +65,31 @@ def _summaries(histograms: DataFrame) -> DataFrame:
     return moments.join(entries, "device_id", "left")
 
 
-def clipped_baselines(readings: DataFrame, deviations: float = 3) -> DataFrame:
-    """Discard each device's values beyond so many standard deviations of the mean, until all that are left stay.
+def _clipped(summaries: DataFrame, deviations: Fraction) -> DataFrame:
+    """Each device, clipped as far as its summary allows."""
 
-    Spark reduces the readings to one histogram per device, which a task clips to the end in whole
-    numbers, so that a value exactly at the limit stays. A device with too many distinct values for
-    that is clipped once from its moments, and Spark reduces what is left of it again.
-    """
-    squared_limit = Fraction(deviations) ** 2
+    def limits_of(kept: int, total: int, squares: int) -> tuple[int, int]:
+        reach = math.isqrt(int(deviations**2 * (kept * squares - total**2)))
+        return math.ceil(Fraction(total - reach, kept)), math.floor(Fraction(total + reach, kept))
 
     def clip(device) -> tuple:
         kept, total, squares = int(device.kept), int(device.total), int(device.squares)
         low, high, rounds = device.low, device.high, device.rounds
-        entries = None if device.entries is None else device.entries.reshape(-1, 2).tolist()
+        histogram = None if device.entries is None else dict(device.entries.reshape(-1, 2).tolist())
         while True:
-            reach = math.isqrt(int(squared_limit * (kept * squares - total**2)))
-            limits = max(low, -((reach - total) // kept)), min(high, (total + reach) // kept)
-            if limits == (low, high):
-                return device.device_id, device.readings, kept, total / kept, low, high, rounds
-            rounds += 1
-            if entries is None:
-                return device.device_id, device.readings, 0, None, *limits, rounds
-            entries = [(value, count) for value, count in entries if limits[0] <= value <= limits[1]]
-            kept, total, squares = (sum(count * value**power for value, count in entries) for power in range(3))
-            low, high = min(entries)[0], max(entries)[0]
+            least, greatest = limits_of(kept, total, squares)
+            is_final = least <= low and high <= greatest
+            if not is_final:
+                low, high, rounds = least, greatest, rounds + 1
+            if is_final or histogram is None:
+                span = max(low, device.low), min(high, device.high)
+                return device.device_id, device.readings, kept, total / kept, *span, rounds, is_final
+            histogram = {value: count for value, count in histogram.items() if low <= value <= high}
+            kept, total, squares = (sum(n * value**power for value, n in histogram.items()) for power in range(3))
+            low, high = min(histogram), max(histogram)
 
     def clip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for devices in batches:
             yield pd.DataFrame(map(clip, devices.itertuples()))
 
-    if deviations < 1:
-        raise ValueError("a limit below one standard deviation could discard every value")
-    counts = readings.where(F.isnotnull("aqi")).groupBy("device_id", "aqi").count()
-    histograms = checkpointed(counts.selectExpr("*", "bigint(NULL) AS readings", "0 AS rounds"))
-    finished = []
-    while True:
-        clipped = checkpointed(_summaries(histograms).mapInPandas(clip_batches, _CLIPPED))
-        finished.append(clipped.where(F.col("kept") > 0))
-        unfinished = clipped.where(F.col("kept") == 0)
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        narrowed = salted_join(histograms.select(*counts.columns), unfinished, "device_id", F.col("aqi"))
-        histograms = stored(narrowed.where("aqi BETWEEN low_aqi AND high_aqi").select(*histograms.columns))
+    return summaries.mapInPandas(clip_batches, _CLIPPED)

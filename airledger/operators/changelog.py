@@ -24,7 +24,7 @@ from airledger.schemas import DELIVERY, LOG_ORDER, READING_FIELDS, TEMPERATURE_T
 from airledger.sources.scratch import checkpointed
 
 # A slice this many offsets wide holds at most as many distinct records of each topic partition.
-OFFSETS_PER_SLICE = 2**16
+OFFSETS_PER_SLICE = 2**14
 
 
 def _offset_slice() -> Column:

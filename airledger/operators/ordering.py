@@ -16,7 +16,7 @@ from airledger.session import shuffle_partitions
 from airledger.sources.scratch import checkpointed
 
 SLICE = "_slice"
-MAX_SLICE_ROWS = 5_000_000
+MAX_SLICE_ROWS = 200_000
 
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
@@ -41,8 +41,9 @@ def place_in_task() -> Column:
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    distinguished = rows.withColumn("_copy", F.monotonically_increasing_id())
-    return distinguished.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_copy").drop("_copy")
+    # Ties are split by the task that holds them. Unlike a row counter, that is the same on a retry.
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin").drop("_origin")
 
 
 def range_sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -61,8 +62,11 @@ def sliced(rows: DataFrame, key: str, order: Sequence[str], bucket: Column) -> D
     unless a single bucket is too full, as with a stopped clock; then the cuts go by row count.
     """
     fullest = busiest_buckets(rows, key, bucket)
+    if not fullest:
+        # A constant lets Catalyst remove all work on borders.
+        return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
     is_large = F.col(key).isin(*fullest)
-    if max(fullest.values(), default=0) <= MAX_SLICE_ROWS:
+    if max(fullest.values()) <= MAX_SLICE_ROWS:
         return rows.withColumn(SLICE, F.when(is_large, bucket))
     large = range_sliced(rows.where(is_large), [key, *order])
     return large.unionByName(rows.where(~is_large), allowMissingColumns=True)
@@ -112,7 +116,7 @@ def numbered(
 def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in the given order, with one shuffle.
 
-    Each task sorts and numbers one range. The driver only adds up the sizes of the ranges, of which
+    Each task sorts and numbers one range. Only the sizes of the ranges are collected, of which
     there are as many as shuffle partitions.
     """
     in_order = _in_ranges(rows, order).sortWithinPartitions(*order)

@@ -1,6 +1,7 @@
 """Finding the few keys that hold a large share of the rows, and joining on them evenly."""
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +11,28 @@ from airledger.sources.scratch import checkpointed
 
 # The probe only steers how work is divided; results never depend on what it draws.
 PROBE_FRACTION = 0.01
+# A smaller key is not worth splitting, whatever its share.
+MIN_BUSY_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
 
-def _probe(rows: DataFrame) -> DataFrame:
-    """A repeatable sample of the rows, for estimating the sizes of groups."""
-    return rows.sample(PROBE_FRACTION, seed=1)
-
-
 def busy_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The keys that would fill more than half of a shuffle task, each with the parts to cut it into.
 
     There are at most twice as many of them as there are shuffle partitions.
     """
     parts = 2 * shuffle_partitions(rows.sparkSession)
-    keyed = _probe(rows.select(key)).where(F.isnotnull(key))
-    sizes = dict(keyed.rollup(key).count().orderBy(F.desc("count")).limit(parts + 1).collect())
-    total = sizes.pop(None, 0)
-    return {value: math.ceil(size * parts / total) for value, size in sizes.items() if size * parts > total}
+    keys_and_total = _probe(rows.select(key)).where(F.isnotnull(key)).rollup(key).agg(_estimated_rows())
+    sizes = dict(_largest(keys_and_total, parts + 1).collect())
+    part_size = sizes.pop(None, 0) / parts
+    return {value: math.ceil(size / part_size) for value, size in sizes.items() if size > part_size}
 
 
 def busiest_buckets(rows: DataFrame, key: str, bucket: Column) -> dict[object, float]:
-    """The largest keys, one per shuffle partition, each with the estimated rows of its fullest bucket."""
-    sizes = _probe(rows).groupBy(key, bucket).count()
-    keys = sizes.groupBy(key).agg(F.sum("count").alias("size"), F.max("count").alias("fullest"))
-    largest = keys.orderBy(F.desc("size"), key).limit(shuffle_partitions(rows.sparkSession))
-    return {row[key]: row.fullest / PROBE_FRACTION for row in largest.collect()}
+    """The largest keys, at most one per shuffle partition, each with the estimated rows of its fullest bucket."""
+    buckets = _probe(rows).groupBy(key, bucket).agg(_estimated_rows())
+    keys = buckets.groupBy(key).agg(F.sum("size").alias("size"), F.max("size").alias("fullest"))
+    return {row[key]: row.fullest for row in _largest(keys, shuffle_partitions(rows.sparkSession)).collect()}
 
 
 def salted_join(
@@ -54,8 +51,7 @@ def salted_join(
     busy = busy_keys(rows if busy_in is None else busy_in, key)
     if not busy:
         return rows.join(lookup, key, how)
-    parts_by_key = F.create_map(*(F.lit(item) for entry in busy.items() for item in entry))
-    parts = F.coalesce(F.try_element_at(parts_by_key, F.col(key)), F.lit(1))
+    parts = _parts_of(key, busy)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(identity), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return scattered.join(copied, [key, "_salt"], how).drop("_salt")
@@ -63,8 +59,8 @@ def salted_join(
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Narrow rows, computed once and counted. Beyond MAX_BROADCAST_ROWS they are left to a shuffle join."""
-    stored = checkpointed(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    counted = checkpointed(rows)
+    return F.broadcast(counted) if counted.count() <= MAX_BROADCAST_ROWS else counted
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
@@ -74,3 +70,24 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """
     groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
     return salted_join(rows, groups, key, F.struct(*rows.columns))
+
+
+def _probe(rows: DataFrame) -> DataFrame:
+    """A repeatable sample of the rows, for estimating the sizes of groups."""
+    return rows.sample(PROBE_FRACTION, seed=1)
+
+
+def _estimated_rows() -> Column:
+    return (F.count("*") / PROBE_FRACTION).alias("size")
+
+
+def _largest(groups: DataFrame, count: int) -> DataFrame:
+    return groups.where(F.col("size") >= MIN_BUSY_ROWS).orderBy(F.desc("size")).limit(count)
+
+
+def _parts_of(key: str, busy: dict[object, int]) -> Column:
+    """The parts of each row's key. Rounding up to powers of two leaves a few set lookups, however many keys."""
+    keys_by_parts = defaultdict(list)
+    for value, parts in busy.items():
+        keys_by_parts[2 ** math.ceil(math.log2(parts))].append(value)
+    return F.coalesce(*(F.when(F.col(key).isin(keys), parts) for parts, keys in keys_by_parts.items()), F.lit(1))

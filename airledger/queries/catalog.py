@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +10,16 @@ from airledger.queries import capture, changelog, dashboard, estimates, ingestio
 
 MODULES = (ingestion, capture, layers, changelog, dashboard, sync, series, places, estimates, live)
 
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others, in their order."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    name: query for module in MODULES for name, query in public_functions(module).items()
 }

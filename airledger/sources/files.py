@@ -31,17 +31,18 @@ class Folder:
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
     def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not taken yet."""
         if self.exists(new) or not self._files.rename(self._resolve(old), self._resolve(new)):
             raise OSError(f"cannot publish {self.path}/{new}; is another job writing there?")
 
-    def read_json(self, name: str):
+    def read_json(self, name: str) -> dict:
         stream = self._files.open(self._resolve(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_json(self, name: str, value) -> None:
+    def write_json(self, name: str, value: dict) -> None:
         """Write a new small file that appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._resolve(draft))
@@ -62,10 +63,12 @@ class Journal:
         return [name for name in self._folder.names() if name.endswith(".json")]
 
     def last(self) -> dict | None:
+        """The note that counts, or None before the first."""
         notes = self._notes()
         return self._folder.read_json(notes[-1]) if notes else None
 
     def add(self, note: dict) -> None:
+        """Supersede the last note."""
         notes = self._notes()
         number = int(notes[-1].removesuffix(".json")) + 1 if notes else 1
         self._folder.write_json(f"{number:010d}.json", note)

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from airledger.operators import baselines, components, homes, ordering, proximity, skew
 from airledger.session import build_session
 from tests import odd_tables
 from tests.building import write_tables
@@ -45,15 +44,3 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.all_tables(seed=7), []))
-
-
-@pytest.fixture
-def crowded(monkeypatch):
-    """Shrink the size limits, so that small tables take the ways that are meant for crowded groups."""
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 3)
-    monkeypatch.setattr(proximity, "MAX_DIRECT_CANDIDATES", 12)
-    monkeypatch.setattr(components, "FIRST_TILE_WIDTH", 2)
-    monkeypatch.setattr(baselines, "MAX_HISTOGRAM_LENGTH", 8)
-    monkeypatch.setattr(homes, "FIXES_PER_BLOCK", 32)

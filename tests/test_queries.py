@@ -1,7 +1,6 @@
 """Every query against its statement in SQL, on sample tables, on awkward ones and on empty ones."""
 
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -9,41 +8,17 @@ import pytest
 from airledger.queries import capture_sql, ingestion_sql, layers_sql
 from airledger.queries.catalog import QUERIES
 from tests.comparing import assert_same_rows, rows_of, run_sql, sql_of, tolerance_of
+from tests.running import side_by_side
 
-CROWD_AWARE = [
-    "aqi_spikes",
-    "clipped_aqi_baseline",
-    "data_test_failures",
-    "device_daily_travel",
-    "discover_sites",
-    "landing_lag",
-    "neighbour_aqi_comparison",
-    "pollution_hotspots",
-    "reading_history",
-    "rolling_aqi_24h",
-    "stream_severity_alerts",
-    "stuck_sensor_runs",
-    "template_conformance",
-    "time_in_severity",
-    "unhealthy_air_episodes",
-]
-
-
-@pytest.fixture(scope="class", params=["odd_dir", "sample_dir", "empty_dir"])
+
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="class")
+@pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected queries run side by side, since one small query leaves most cores idle."""
-    selected = (item.callspec.params["name"] for item in request.session.items if item.cls is request.cls)
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {
-            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
-            for name in dict.fromkeys(selected)
-        }
-        pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
 
 
 @pytest.fixture
@@ -51,72 +26,70 @@ def result(results, name) -> pa.Table:
     return results[name].result()
 
 
-class TestResults:
-    @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-    def test_query_equals_its_sql(self, result, data_dir, name):
-        assert_same_rows(result, run_sql(sql_of(name), data_dir), tolerance_of(name))
-
-    @pytest.mark.parametrize(
-        ("name", "stamp", "sql"),
-        [
-            ("silver_events", "processed_at", layers_sql.SILVER_READINGS),
-            ("gold_daily_aggregates", "last_aggregated_at", layers_sql.DAILY_STATISTICS),
-        ],
-        ids=["silver", "gold"],
-    )
-    def test_stamped_layer_equals_its_sql_and_has_one_stamp(self, result, data_dir, stamp, sql):
-        assert_same_rows(result.drop_columns(stamp), run_sql(sql, data_dir))
-        assert len(result[stamp].unique()) <= 1 and not result[stamp].null_count
-
-    @pytest.mark.parametrize("name", ["ingest_telemetry"])
-    def test_ingested_readings_equal_their_sql_and_have_unique_ids(self, result, data_dir):
-        assert_same_rows(result.drop_columns("id"), run_sql(ingestion_sql.INGESTED_READINGS, data_dir))
-        assert len({id for id in result["id"].to_pylist() if id > 0}) == result.num_rows
-
-    @pytest.mark.parametrize("name", ["capture_initial_snapshot"])
-    def test_snapshot_equals_the_table_and_fills_each_partition_from_zero(self, result, data_dir):
-        place = ["kafka_partition", "kafka_offset"]
-        assert_same_rows(result.drop_columns(place), run_sql(capture_sql.SNAPSHOT_RECORDS, data_dir))
-        offsets = defaultdict(list)
-        for partition, offset in sorted(rows_of(result.select(place))):
-            offsets[partition].append(offset)
-        assert all(found == list(range(len(found))) for found in offsets.values())
-
-    @pytest.mark.parametrize("name", ["landing_peek"])
-    def test_peek_shows_ten_rows_of_the_table(self, result, data_dir):
-        table, shown = Counter(rows_of(run_sql("FROM change_landing", data_dir))), Counter(rows_of(result))
-        assert shown <= table and shown.total() == min(10, table.total())
-
-    @pytest.mark.parametrize(
-        ("name", "column", "descending"),
-        [("recent_events", "event_timestamp", True), ("daily_summary", "display_order", False)],
-    )
-    def test_served_rows_come_in_display_order(self, result, column, descending):
-        values = result[column].to_pylist()
-        assert values == sorted(values, reverse=descending)
-
-    @pytest.mark.parametrize(
-        ("name", "estimate"),
-        [
-            ("approx_active_devices", "active_devices_7d"),
-            ("approx_aqi_percentiles", "p99_aqi"),
-            ("approx_delay_percentiles", "p99_delay_ms"),
-            ("approx_chatty_devices", "estimated_messages"),
-            ("robust_device_position", "mean_distance_m"),
-            ("forecast_daily_aqi", "predicted_aqi"),
-            ("unhealthy_day_risk", "risk"),
-            ("estimate_missing_aqi", "estimated_aqi"),
-            ("device_profile_clusters", "cluster_no"),
-            ("sensor_fault_scores", "fault_score"),
-        ],
-    )
-    def test_estimates_are_finite_and_need_only_some_input(self, result, data_dir, empty_dir, estimate):
-        assert all(abs(value) < float("inf") for value in result[estimate].to_pylist())
-        assert (result.num_rows == 0) == (data_dir == empty_dir)
-
-
-@pytest.mark.parametrize("name", CROWD_AWARE)
-def test_splitting_crowded_groups_changes_no_result(spark, odd_dir, crowded, name):
-    expected = run_sql(sql_of(name), odd_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected, tolerance_of(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_equals_its_sql(result, data_dir, name):
+    assert_same_rows(result, run_sql(sql_of(name), data_dir), tolerance_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "stamp", "sql"),
+    [
+        ("silver_events", "processed_at", layers_sql.SILVER_READINGS),
+        ("gold_daily_aggregates", "last_aggregated_at", layers_sql.DAILY_STATISTICS),
+    ],
+    ids=["silver", "gold"],
+)
+def test_stamped_layer_equals_its_sql_and_has_one_stamp(result, data_dir, stamp, sql):
+    assert_same_rows(result.drop_columns(stamp), run_sql(sql, data_dir))
+    assert len(result[stamp].unique()) <= 1 and not result[stamp].null_count
+
+
+@pytest.mark.parametrize("name", ["ingest_telemetry"])
+def test_ingested_readings_equal_their_sql_and_have_unique_ids(result, data_dir):
+    assert_same_rows(result.drop_columns("id"), run_sql(ingestion_sql.INGESTED_READINGS, data_dir))
+    assert len({id for id in result["id"].to_pylist() if id > 0}) == result.num_rows
+
+
+@pytest.mark.parametrize("name", ["capture_initial_snapshot"])
+def test_snapshot_equals_the_table_and_fills_each_partition_from_zero(result, data_dir):
+    place = ["kafka_partition", "kafka_offset"]
+    assert_same_rows(result.drop_columns(place), run_sql(capture_sql.SNAPSHOT_RECORDS, data_dir))
+    offsets = defaultdict(list)
+    for partition, offset in sorted(rows_of(result.select(place))):
+        offsets[partition].append(offset)
+    assert all(found == list(range(len(found))) for found in offsets.values())
+
+
+@pytest.mark.parametrize("name", ["landing_peek"])
+def test_peek_shows_ten_rows_of_the_table(result, data_dir):
+    table, shown = Counter(rows_of(run_sql("FROM change_landing", data_dir))), Counter(rows_of(result))
+    assert shown <= table and shown.total() == min(10, table.total())
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [("recent_events", "event_timestamp", True), ("daily_summary", "display_order", False)],
+)
+def test_served_rows_come_in_display_order(result, column, descending):
+    values = result[column].to_pylist()
+    assert values == sorted(values, reverse=descending)
+
+
+@pytest.mark.parametrize(
+    ("name", "estimate"),
+    [
+        ("approx_active_devices", "active_devices_7d"),
+        ("approx_aqi_percentiles", "p99_aqi"),
+        ("approx_delay_percentiles", "p99_delay_ms"),
+        ("approx_chatty_devices", "estimated_messages"),
+        ("robust_device_position", "mean_distance_m"),
+        ("forecast_daily_aqi", "predicted_aqi"),
+        ("unhealthy_day_risk", "risk"),
+        ("estimate_missing_aqi", "estimated_aqi"),
+        ("device_profile_clusters", "cluster_no"),
+        ("sensor_fault_scores", "fault_score"),
+    ],
+)
+def test_estimates_are_finite_and_need_only_some_input(result, data_dir, empty_dir, estimate):
+    assert all(abs(value) < float("inf") for value in result[estimate].to_pylist())
+    assert (result.num_rows == 0) == (data_dir == empty_dir)

@@ -21,7 +21,8 @@ ROWS = 60_000
 @pytest.fixture
 def skewed(spark):
     """One key holds a third of the rows."""
-    return spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 'busy', string(id % 1000)) AS key", "hash(id) AS value")
+    ids = spark.range(ROWS, numPartitions=8)
+    return ids.selectExpr("id", "if(id % 3 = 0, 'busy', string(id % 1000)) AS key", "hash(id) AS value")
 
 
 @pytest.fixture

@@ -29,6 +29,11 @@ def epoch_micros(moment: datetime) -> int:
     return micros(as_utc(moment) - EPOCH)
 
 
+def epoch_day(moment: datetime) -> int:
+    """The number of a time parameter's UTC date, counted from the epoch."""
+    return (as_utc(moment) - EPOCH).days
+
+
 def instant(moment: datetime) -> Column:
     """A time parameter as a timestamp literal."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))

@@ -10,6 +10,7 @@ from airledger.functions.json_fields import evaluated_once, read_timestamp, with
 from airledger.functions.severity import ACCEPTABLE_UP_TO, UNHEALTHY_ABOVE
 from airledger.operators.envelopes import INSERT
 from airledger.operators.ordering import SLICE, sliced, with_adjacent
+from airledger.operators.skew import salted_join
 from airledger.schemas import DELIVERY, READING_FIELDS
 
 RAISED, CLEARED = "raised", "cleared"
@@ -132,19 +133,24 @@ def capture_latencies(sightings: DataFrame, max_wait: timedelta) -> DataFrame:
     """For each message, the time to the next insert of the same device and timestamp, if within `max_wait`.
 
     That insert lies in the message's period of `max_wait` or in the next one, so inserts are shown to
-    both, and a running minimum finds it without pairing every message with every insert.
+    both, and a running minimum finds it without pairing every message with every insert. Resends that
+    arrive at the same instant share one row in that search.
     """
-    period = period_number("created_at", max_wait)
-    periods = F.when(F.col("is_insert"), F.array(period - 1, period)).otherwise(F.array(period))
+    is_insert, period = F.col("is_insert"), period_number("created_at", max_wait)
+    moment = F.concat_ws("/", F.unix_micros("created_at"), F.unix_micros("event_timestamp"), "device_id")
     from_then_on = Window.partitionBy("device_id", "event_timestamp", "period").orderBy(F.desc("created_at"))
-    next_insert = F.min(F.when(F.col("is_insert"), F.col("created_at"))).over(from_then_on)
-    latency = F.when(F.col("wait") <= micros(max_wait), floor_div(F.col("wait"), 1000))
-    return (
-        sightings.withColumn("period", F.explode(periods))
+    next_insert = F.min(F.when(is_insert, F.col("created_at"))).over(from_then_on)
+    latencies = (
+        sightings.drop(*DELIVERY)
+        .distinct()
+        .withColumn("period", F.explode(F.when(is_insert, F.array(period - 1, period)).otherwise(F.array(period))))
         .withColumn("wait", micros_between("created_at", next_insert))
-        .where(~F.col("is_insert"))
-        .select(*DELIVERY, "device_id", "event_timestamp", latency.alias("latency_ms"))
+        .where(~is_insert & (F.col("wait") <= micros(max_wait)))
+        .select(moment.alias("moment"), floor_div(F.col("wait"), 1000).alias("latency_ms"))
     )
+    messages = sightings.where(~is_insert).withColumn("moment", moment)
+    matched = salted_join(messages, latencies, "moment", F.struct(*DELIVERY), "left")
+    return matched.select(*DELIVERY, "device_id", "event_timestamp", "latency_ms")
 
 
 def merged_latencies(outcomes: DataFrame) -> DataFrame:

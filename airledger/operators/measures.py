@@ -30,14 +30,14 @@ def stored_time() -> Column:
 def with_record(readings: DataFrame) -> DataFrame:
     """Add the columns of each reading's record. Values travel as text, and null measures are left out."""
     measures = ", ".join(
-        f"if({name} IS NULL, NULL, struct('{name}' AS name, string({name}) AS value, '{kind}' AS type))"
+        f"if({name} IS NULL, array(), array(struct('{name}' AS name, string({name}) AS value, '{kind}' AS type)))"
         for name, kind in MEASURE_TYPES.items()
     )
     return readings.withColumns(
         {
             "record_time": F.unix_millis("event_timestamp").cast("string"),
             "dimensions": F.expr("array(struct('device_id' AS name, device_id AS value))"),
-            "measure_values": F.expr(f"array_compact(array({measures}))"),
+            "measure_values": F.expr(f"concat({measures})"),
         }
         | {name: F.lit(tag) for name, tag in RECORD_TAGS.items()}
     )
@@ -66,18 +66,9 @@ def batch_manifest(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_value(entries: str, name: str) -> Column:
-    return F.expr(f"get(filter({entries}, entry -> entry.name = '{name}'), 0).value")
-
-
 def record_device() -> Column:
     """The device that a record belongs to."""
-    return _first_value("dimensions", "device_id").alias("device_id")
-
-
-def record_measures() -> list[Column]:
-    """A record's measures as typed columns, null where it has none."""
-    return [_first_value("measure_values", name).try_cast(kind).alias(name) for name, kind in MEASURE_TYPES.items()]
+    return F.expr("get(filter(dimensions, entry -> entry.name = 'device_id'), 0).value AS device_id")
 
 
 def _located(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Declared data tests on the layers, and drift in the shape of landed envelopes."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,6 +31,7 @@ class DataTest:
             raise ValueError(f"unknown rule {self.rule!r} for {self.layer}.{self.column_name}")
 
     def name_columns(self) -> list[Column]:
+        """The test's layer, column and rule as literals."""
         return [F.lit(getattr(self, name)).alias(name) for name in TEST_NAME]
 
 
@@ -61,13 +63,19 @@ EXPECTED_TYPES = {"before": "object", "after": "object", "op": "string", "ts_ms"
 }
 
 
+def _fails_by_itself(test: DataTest) -> Column:
+    """Whether a row breaks a `not_null` or `accepted_values` test, for which no other row matters."""
+    value = F.col(test.column_name)
+    return value.isNull() if test.rule == NOT_NULL else value.isNotNull() & ~value.isin(*test.values)
+
+
 def _offending_values(rows: DataFrame, test: DataTest) -> DataFrame:
     """The distinct non-null values that break a `unique` or `accepted_values` test."""
     value = F.col(test.column_name)
     values = rows.select(value).where(value.isNotNull())
     if test.rule == UNIQUE:
         return values.groupBy(value).agg(F.count("*").alias("_copies")).where("_copies > 1").select(value)
-    return values.where(~value.isin(*test.values)).distinct()
+    return values.where(_fails_by_itself(test)).distinct()
 
 
 def failure_report(layers: Mapping[str, DataFrame], tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
@@ -89,16 +97,20 @@ def failure_report(layers: Mapping[str, DataFrame], tests: Sequence[DataTest] =
     return reduce(DataFrame.unionByName, counts).withColumn("status", status)
 
 
-def failing_rows(rows: DataFrame, test: DataTest) -> DataFrame:
-    """The whole rows that fail a test, led by the test's name."""
-    value = F.col(test.column_name)
-    if test.rule == NOT_NULL:
-        failing = rows.where(value.isNull())
-    elif test.rule == ACCEPTED_VALUES:
-        failing = rows.where(value.isNotNull() & ~value.isin(*test.values))
-    else:
-        failing = salted_join(rows, _offending_values(rows, test), test.column_name, F.spark_partition_id())
-    return failing.select(*test.name_columns(), *rows.columns)
+def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """A layer's whole rows, once per test that they fail, led by its name. All but `unique` share one scan."""
+    found = [
+        salted_join(rows, _offending_values(rows, test), test.column_name, F.spark_partition_id()).select(
+            *test.name_columns(), *rows.columns
+        )
+        for test in tests
+        if test.rule == UNIQUE
+    ]
+    if row_tests := [test for test in tests if test.rule != UNIQUE]:
+        failed = F.array(*(F.when(_fails_by_itself(test), F.struct(*test.name_columns())) for test in row_tests))
+        failing = rows.where(reduce(operator.or_, map(_fails_by_itself, row_tests)))
+        found.append(failing.select(F.inline(F.array_compact(failed)), *rows.columns))
+    return reduce(DataFrame.union, found)
 
 
 def _fields_at(path: str, prefix: str) -> Column:

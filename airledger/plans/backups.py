@@ -46,7 +46,7 @@ def compact(spark: SparkSession, backup: str, archive_path: str) -> DataFrame:
             raise TableError(f"the line counts of {archive_path} differ from those of {backup}; is it still growing?")
 
     if due:
-        archive.replace_dates(lines.where(F.col("archive_date").isin(*due)), uuid4().hex, require_all_lines)
+        archive.replace_days(lines.where(F.col("archive_date").isin(*due)), uuid4().hex, require_all_lines)
     return archive.read()
 
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schemas
-from airledger.functions.instants import as_utc
+from airledger.functions.instants import epoch_day
 from airledger.operators import envelopes, medallion
 from airledger.sources.inputs import spread
 from airledger.sources.tables import Table, TableError
@@ -88,7 +88,7 @@ class Lake:
 
     def silver_since(self, moment: datetime) -> DataFrame:
         """The silver rows of the moment's date and later ones; older folders are not listed."""
-        return self.silver.read_dates(day for day in self.silver.dates() if day and day >= as_utc(moment).date())
+        return self.silver.read_days(day for day in self.silver.days() - {None} if day >= epoch_day(moment))
 
     def layers(self) -> dict[str, DataFrame]:
         return dict(zip(LAYERS, (self.bronze_rows()[0], self.silver.read(), self.gold.read())))

@@ -1,7 +1,7 @@
 """The jobs that rebuild the medallion layers, bring them up to date and test them."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,7 +16,7 @@ from airledger.plans.lake import GOLD, TAGGED_READING, Lake, as_bronze, position
 from airledger.plans.parallel import in_parallel
 from airledger.plans.replication import change_log
 from airledger.sources.inputs import spread
-from airledger.sources.tables import REPLACE, Commit, Table, TableError, replace_table, staged_by_date
+from airledger.sources.tables import REPLACE, Commit, Day, Table, TableError, replace_table, staged_by_date
 
 
 def publish_bronze(lake: Lake) -> None:
@@ -112,12 +112,12 @@ def _catch_up_gold(lake: Lake) -> None:
         rebuild_gold(lake)
     elif backlog.commits:
         new = lake.silver.read_commits(backlog.commits)
-        add_to_gold(lake.gold, new, lake.silver.dates(backlog.commits), backlog.position)
+        add_to_gold(lake.gold, new, lake.silver.days(backlog.commits), backlog.position)
 
 
-def add_to_gold(gold: Table, readings: DataFrame, dates: set[date | None], token: str) -> None:
-    """Count silver rows of the given dates into a gold table. No other date is read or written."""
-    gold.create().replace_dates(medallion.gold_with(gold.read_dates(dates), readings), token)
+def add_to_gold(gold: Table, readings: DataFrame, days: set[Day], token: str) -> None:
+    """Count silver rows of the given days into a gold table. No other day is read or written."""
+    gold.create().replace_days(medallion.gold_with(gold.read_days(days), readings), token)
 
 
 def catch_up(lake: Lake) -> None:
@@ -143,8 +143,8 @@ def apply_increments(lake: Lake, change_messages: DataFrame) -> None:
         return staged_by_date(new, utc_date(F.timestamp_millis("create_time_ms")))
 
     increments = in_parallel({"layers": partial(catch_up, lake), "increments": stage_increments})["increments"]
-    for day in sorted(increments.dates()):
-        lake.landed.append(envelopes.landing_rows(increments.read_dates([day])), f"{day}-{uuid4().hex}")
+    for day in sorted(increments.days()):
+        lake.landed.append(envelopes.landing_rows(increments.read_days([day])), f"{day}-{uuid4().hex}")
         catch_up(lake)
 
 
@@ -170,7 +170,7 @@ def store_failing_rows(
     """Store the whole rows that fail each test, in one table per layer under `path`, and return them."""
 
     def store(layer: str) -> DataFrame:
-        failing = (quality.failing_rows(layers[layer], test) for test in tests if test.layer == layer)
-        return replace_table(reduce(DataFrame.union, failing), f"{path}/{layer}")
+        failing = quality.failing_rows(layers[layer], [test for test in tests if test.layer == layer])
+        return replace_table(failing, f"{path}/{layer}")
 
     return in_parallel({test.layer: partial(store, test.layer) for test in tests})

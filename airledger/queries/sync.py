@@ -35,8 +35,12 @@ def sync_incremental(spark: SparkSession, data_dir: str, marks: Sequence[datetim
     job = sync.IncrementalSync(spark, new_folder(spark, "store"))
     for mark in marks:
         job.run(silver, mark)
-    time_ms = F.col("record_time").cast("bigint").alias("time_ms")
-    return job.store.read().select(measures.record_device(), time_ms, *measures.record_measures(), "run_no")
+    return job.store.read().select(
+        "device_id",
+        F.unix_millis("event_timestamp").alias("time_ms"),
+        *(F.col(name).cast(kind) for name, kind in measures.MEASURE_TYPES.items()),
+        "run_no",
+    )
 
 
 def sync_backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ lists the folders that retention may drop. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterable
-from datetime import date
 from typing import NamedTuple, Self
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.session import apply_required_settings
@@ -22,11 +23,13 @@ from airledger.sources.files import Folder
 from airledger.sources.inputs import no_rows
 from airledger.sources.scratch import new_folder
 
-APPEND, REPLACE, REPLACE_DATES = "append", "replace", "dates"
+APPEND, REPLACE, REPLACE_DAYS = "append", "replace", "days"
 _LAYOUT_FILE = "_layout.json"
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], None]
+# A date as days since the epoch, or None. A wild device clock can give years that `datetime.date` cannot hold.
+Day = int | None
 
 
 class TableError(RuntimeError):
@@ -95,10 +98,10 @@ class Table:
         """Whether a unit of work was written already."""
         return any(commit.token == token for commit in self.commits())
 
-    def dates(self, commits: Iterable[Commit] | None = None) -> set[date | None]:
-        """The dates that have rows, in the table or in the given commits, from the folder names."""
+    def days(self, commits: Iterable[Commit] | None = None) -> set[Day]:
+        """The days that have rows, in the table or in the given commits, from the folder names."""
         commits = self.live_commits() if commits is None else commits
-        return {_date_of(name) for commit in commits for name in self._date_folders(commit)}
+        return {_day_of(name) for commit in commits for name in self._date_folders(commit)}
 
     def superseded(self) -> list[str]:
         """The paths of the commits that no longer hold any of the table's rows."""
@@ -110,10 +113,10 @@ class Table:
         """The table's rows as of now."""
         return self._scan(self.require()._live_folders())
 
-    def read_dates(self, dates: Iterable[date | None]) -> DataFrame:
-        """The rows of some dates. The files of the other dates are not even listed."""
-        wanted = set(dates)
-        return self._scan([folder for folder in self.require()._live_folders() if _date_of(folder) in wanted])
+    def read_days(self, days: Iterable[Day]) -> DataFrame:
+        """The rows of some days. The files of the other days are not even listed."""
+        wanted = set(days)
+        return self._scan([folder for folder in self.require()._live_folders() if _day_of(folder) in wanted])
 
     def read_commits(self, commits: Iterable[Commit]) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -133,10 +136,10 @@ class Table:
         self._commit(rows, REPLACE, token, check)
         return self
 
-    def replace_dates(self, rows: DataFrame, token: str, check: Check | None = None) -> None:
-        """Replace just the dates that occur in the rows, once per token."""
+    def replace_days(self, rows: DataFrame, token: str, check: Check | None = None) -> None:
+        """Replace just the days that occur in the rows, once per token."""
         if not self.has(token):
-            self._commit(rows, REPLACE_DATES, token, check)
+            self._commit(rows, REPLACE_DAYS, token, check)
 
     def _layout(self) -> dict:
         return {"schema": self.schema.simpleString(), "by_date": self.by_date}
@@ -237,11 +240,11 @@ def staged_by_date(rows: DataFrame, day: Column) -> Table:
     return Table(spark, new_folder(spark, "batches"), dated.schema.toDDL(), by_date="batch_date").replace(dated)
 
 
-def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
-    """The dates that occur in a column. The calendar bounds their number, however many rows there are."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def distinct_days(rows: DataFrame, column: str) -> set[Day]:
+    """The days that occur in a date column. The calendar bounds their number, however many rows there are."""
+    return {day for (day,) in rows.select(F.unix_date(column)).distinct().collect()}
 
 
-def _date_of(folder: str) -> date | None:
+def _day_of(folder: str) -> Day:
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_DATE else date.fromisoformat(value)
+    return None if value == _NULL_DATE else int(np.datetime64(value, "D").astype(int))

@@ -1,13 +1,13 @@
 """Streams of change records into the layers: live gold, closed days, and the current state."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
-from airledger.functions.instants import DAY, HOUR, epoch_micros, micros, micros_between, period_start
+from airledger.functions.instants import DAY, HOUR, micros, micros_between, period_start
 from airledger.operators import changelog, envelopes, medallion
 from airledger.plans.lake import GOLD, SILVER, Lake, as_bronze
 from airledger.plans.layers import add_to_gold, catch_up
@@ -70,23 +70,24 @@ class ClosedDays:
         is_late = micros_between(period_start("event_timestamp", DAY), "kafka_ingest_at") >= self._open_for
         with cached(silver) as readings:
             latest, touched = readings.agg(
-                F.unix_micros(F.max("kafka_ingest_at")), F.collect_set(F.when(~is_late, F.col("event_date")))
+                F.unix_micros(F.max("kafka_ingest_at")), F.collect_set(F.when(~is_late, F.unix_date("event_date")))
             ).first()
             if latest is not None:
                 now = self._advance_clock(latest)
                 self.late.append(readings.where(is_late).hint("rebalance"), token)
                 self._count_in(readings.where(~is_late), set(touched), now, token)
 
-    def _count_in(self, timely: DataFrame, touched: set[date], now: int, token: str) -> None:
+    def _count_in(self, timely: DataFrame, touched: set[int], now: int, token: str) -> None:
         """Add readings to the totals of the open days, and publish the days that have closed by `now`."""
-        still_open = {day for day in touched if not self._is_closed(day, now)}
+        last_closed, day_of_reading = (now - self._open_for) // micros(DAY), F.unix_date("event_date")
+        still_open = {day for day in touched if day > last_closed}
         if still_open:
-            add_to_gold(self._open_days, timely.where(F.col("event_date").isin(still_open)), still_open, token)
-        published = self.table.dates()
-        closing = {day for day in self._open_days.dates() - published if self._is_closed(day, now)}
+            add_to_gold(self._open_days, timely.where(day_of_reading > last_closed), still_open, token)
+        published = self.table.days()
+        closing = {day for day in self._open_days.days() - published if day <= last_closed}
         if due := closing | (touched - still_open):
-            so_far = self._open_days.read_dates(closing).union(self.table.read_dates(due & published))
-            self.table.replace_dates(medallion.gold_with(so_far, timely.where(F.col("event_date").isin(due))), token)
+            so_far = self._open_days.read_days(closing).union(self.table.read_days(due & published))
+            self.table.replace_days(medallion.gold_with(so_far, timely.where(day_of_reading <= last_closed)), token)
 
     def _advance_clock(self, latest: int) -> int:
         note = self._clock.last()
@@ -94,6 +95,3 @@ class ClosedDays:
             return note["epoch_micros"]
         self._clock.add({"epoch_micros": latest})
         return latest
-
-    def _is_closed(self, day: date, now: int) -> bool:
-        return now >= epoch_micros(datetime.combine(day, time(), UTC)) + self._open_for

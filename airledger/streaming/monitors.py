@@ -17,7 +17,7 @@ from airledger.operators.sites import outside_fences
 from airledger.schemas import DELIVERY, READING_FIELDS
 from airledger.sources.inputs import spread
 from airledger.sources.scratch import cached
-from airledger.sources.tables import KeyedTable, Table, distinct_dates
+from airledger.sources.tables import KeyedTable, Table, distinct_days
 from airledger.sources.topics import Source
 from airledger.streaming.arrivals import ArrivalLog, Span
 from airledger.streaming.batches import start_batches
@@ -50,7 +50,7 @@ class DistinctReadings(Monitor):
 
     def apply(self, readings: DataFrame, token: str) -> None:
         with cached(readings.select(*READING_FIELDS, utc_date("event_timestamp").alias("event_date"))) as batch:
-            known = self.table.read_dates(distinct_dates(batch, "event_date"))
+            known = self.table.read_days(distinct_days(batch, "event_date"))
             is_same = [batch[name].eqNullSafe(known[name]) for name in READING_FIELDS]
             self.table.append(batch.distinct().join(known, is_same, "left_anti"), token)
 

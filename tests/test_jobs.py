@@ -13,11 +13,12 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from airledger import schemas
-from airledger.operators import changelog, envelopes, reconcile
+from airledger.functions.instants import DAY, HOUR, epoch_day
+from airledger.operators import changelog, envelopes, measures, reconcile
 from airledger.plans import backups, capture, dashboard, layers, replication, sync
 from airledger.plans.lake import Lake
 from airledger.queries import common, dashboard_sql, timeline
-from airledger.sources.backup import read_backup
+from airledger.sources.backup import backup_lines, read_backup
 from airledger.sources.inputs import read_input
 from airledger.sources.tables import Table, TableError, read_table
 from airledger.sources.topics import FileSource
@@ -26,8 +27,6 @@ from airledger.streaming.layers import ClosedDays
 from tests.building import NOON, add_file, envelope, frame, landed, message, payload, reading, readings_frame, utc
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
-HOUR, DAY = timedelta(hours=1), timedelta(days=1)
-
 
 @pytest.fixture(scope="module")
 def odd_lake(spark, odd_dir) -> Lake:
@@ -54,10 +53,11 @@ def test_ingestion_needs_an_existing_table_of_the_right_schema(spark, odd_dir, t
 
 
 def test_a_failing_output_fails_the_fanout(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingestion, "backup_lines", lambda rows: rows.selectExpr("*", "raise_error('full') AS year"))
+    failure = F.raise_error("the disk is full").cast("string")
+    monkeypatch.setattr(ingestion, "backup_lines", lambda rows: backup_lines(rows).withColumn("line", failure))
     target = ingestion.operational_table(spark, tmp_path / "table").create().path
     others = (tmp_path / name for name in ("quarantine", "backup", "restart"))
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="the disk is full"):
         ingestion.run_fanout(spark, common.stream_of(odd_dir, "telemetry_messages"), target, *others)
     assert not spark.streams.active
 
@@ -138,12 +138,21 @@ def test_catching_up_rewrites_only_the_gold_dates_of_new_readings(spark, tmp_pat
         lake.landed.append(frame(spark, [insert(n, time) for n, time in enumerate(times)], schemas.LANDING), token)
         layers.catch_up(lake)
         layers.catch_up(lake)
-    assert lake.gold.dates(lake.gold.commits()[1:]) == {(NOON - DAY).date(), None}
+    assert lake.gold.days(lake.gold.commits()[1:]) == {epoch_day(NOON - DAY), None}
     lake.create_views()
     totals = dict(rows_of(spark.sql("SELECT event_date, total_readings FROM gold")))
     assert totals == {(NOON - DAY).date(): 2, NOON.date(): 1, None: 2}
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_the_layers(spark, tmp_path):
+    lake, times = Lake.under(spark, tmp_path), ["0001-01-01T00:00:00+05:00", "9999-12-31T23:00:00-05:00"]
+    for token in ("first", "second"):
+        lake.landed.append(frame(spark, [insert(1, timestamp=time) for time in times], schemas.LANDING), token)
+        layers.catch_up(lake)
+    assert dict(rows_of(lake.gold.read().select(F.year("event_date"), "total_readings"))) == {0: 2, 10000: 2}
+    assert lake.silver_since(NOON).count() == 2
+
+
 def test_catching_up_rebuilds_the_layers_after_the_landing_table_was_replaced(spark, tmp_path):
     lake = Lake.under(spark, tmp_path)
     lake.landed.append(frame(spark, [insert(1)] * 3, schemas.LANDING), "copies")
@@ -206,5 +215,7 @@ def test_the_mark_advances_only_after_a_successful_write(spark, odd_lake, tmp_pa
         job.run(silver.withColumn("aqi", F.expr("int(aqi div 0)")), until)
     assert job.marks.last() is None
     assert job.run(silver, until).records == job.store.read().count() > 0
+    stored = job.store.read().select("device_id", F.unix_millis("event_timestamp").cast("string").alias("record_time"))
+    assert_same_rows(job.store.read().select(measures.record_device(), "record_time"), stored)
     assert [job.run(silver, mark).records for mark in (until, until + DAY)] == [0, 0]
     assert len(job.store.commits()) == 1 and job.marks.last()["run_no"] == 2

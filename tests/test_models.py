@@ -140,7 +140,7 @@ def test_data_tests_count_null_rows_but_distinct_offending_values(spark):
     }
     failures = dict(rows_of(quality.failure_report({"any": rows}, list(expected)).select("rule", "failures")))
     for test, outcome in expected.items():
-        failing = [value for (value,) in rows_of(quality.failing_rows(rows, test).select("value").orderBy("value"))]
+        failing = quality.failing_rows(rows, [test]).orderBy("value").toArrow()["value"].to_pylist()
         assert (failures[test.rule], failing) == outcome
 
 

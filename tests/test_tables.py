@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.functions.instants import epoch_day
 from airledger.sources.files import Journal
 from airledger.sources.scratch import checkpointed, shared_folder
 from airledger.sources.tables import KeyedTable, Table, TableError, read_rows, read_table
 from airledger.sources.topics import LOW_LATENCY, FileSource, KafkaSource, from_kafka, source_at
-from tests.building import NOON, add_file, frame
+from tests.building import NOON, add_file, frame, utc
 from tests.comparing import rows_of
 
 SCHEMA = "day date, n bigint"
@@ -37,11 +38,11 @@ def test_appending_the_same_unit_of_work_again_writes_nothing(spark, table):
 
 def test_replacing_dates_leaves_the_files_of_other_dates_alone(spark, table):
     table.replace(frame(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], SCHEMA))
-    monday_files = table.read_dates([MONDAY]).inputFiles()
-    table.replace_dates(frame(spark, [(TUESDAY, 4), (None, 5)], SCHEMA), "update")
+    monday_files = table.read_days([epoch_day(utc("2026-01-05"))]).inputFiles()
+    table.replace_days(frame(spark, [(TUESDAY, 4), (None, 5)], SCHEMA), "update")
     assert numbers(read_table(spark, table.path)) == [1, 4, 5]
-    assert numbers(table.read_dates([None])) == [5]
-    assert table.read_dates([MONDAY]).inputFiles() == monday_files
+    assert numbers(table.read_days([None])) == [5]
+    assert table.read_days([epoch_day(utc("2026-01-05"))]).inputFiles() == monday_files
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):

@@ -15,14 +15,17 @@ from airledger.sources.topics import Batching, Source, source_at
 
 
 def iso_time(text: str) -> datetime:
+    """A time such as 2026-01-03 or 2026-01-03T15:00+01:00."""
     return datetime.fromisoformat(text)
 
 
 def minutes(text: str) -> timedelta:
+    """A span given as a number of minutes."""
     return timedelta(minutes=float(text))
 
 
 def pairs(text: str) -> dict[str, str]:
+    """A mapping given as key:value,key:value."""
     return dict(pair.split(":") for pair in text.split(","))
 
 

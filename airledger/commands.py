@@ -57,9 +57,9 @@ def restore(spark: SparkSession, backup: str, since: datetime, until: datetime,
     print(f"restored {backups.restore(spark, backup, since, until, target).count()} readings")
 
 
-def archive(spark: SparkSession, backup: str, target: str) -> None:
-    """Compact the hourly backup into a daily Parquet archive."""
-    _show(backups.archive_manifest(backups.compact(spark, backup, target)).orderBy("archive_date"))
+def archive(spark: SparkSession, backup: str, target: str, since: datetime | None = None) -> None:
+    """Compact the hourly backup, or its days from a given one on, into a daily Parquet archive."""
+    print(f"the archive holds {backups.compact(spark, backup, target, since).count()} lines")
 
 
 def snapshot(

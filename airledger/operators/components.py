@@ -19,27 +19,10 @@ def components(cells: DataFrame, links: DataFrame) -> DataFrame:
     its own; what disagrees along tile borders is linked again in far larger tiles. A task thus holds
     a tile's cells or its border cells, which geometry bounds, and chains of any length need few passes.
     """
-
-    def label_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([tile["node"], tile["other"]]), sort=True)
-        one, other = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        where = tile.iloc[np.zeros(len(nodes), dtype=int)][["plane", "place"]]
-        return where.assign(node=nodes, root=nodes[root])
-
     labelled = cells.withColumn("component", F.col("node"))
     width = FIRST_TILE_WIDTH
     while True:
-        tiles = links.withColumn("place", F.expr(f"transform(place, coordinate -> coordinate div {width})"))
-        labels = checkpointed(
-            tiles.groupBy("plane", "place").applyInPandas(
-                label_tile, "plane string, place array<bigint>, node string, root string"
-            )
-        )
+        labels = checkpointed(_labelled_by_tile(links, width))
         chosen = labels.groupBy("node").agg(F.min("root").alias("chosen"))
         labelled = (
             labelled.join(chosen.withColumnRenamed("node", "component"), "component", "left")
@@ -51,3 +34,23 @@ def components(cells: DataFrame, links: DataFrame) -> DataFrame:
         if links.isEmpty():
             return labelled
         width = TILE_GROWTH
+
+
+def _labelled_by_tile(links: DataFrame, width: int) -> DataFrame:
+    """Each node of each tile with its `root`: the least node that the tile's own links lead to."""
+
+    def label_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(pd.concat([tile["node"], tile["other"]]), sort=True)
+        one, other = np.split(ends, 2)
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root != root[root]).any():
+                root = root[root]
+        where = tile.iloc[np.zeros(len(nodes), dtype=int)][["plane", "place"]]
+        return where.assign(node=nodes, root=nodes[root])
+
+    tiles = links.withColumn("place", F.expr(f"transform(place, coordinate -> coordinate div {width})"))
+    return tiles.groupBy("plane", "place").applyInPandas(
+        label_tile, "plane string, place array<bigint>, node string, root string"
+    )

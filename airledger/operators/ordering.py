@@ -16,8 +16,14 @@ from airledger.session import shuffle_partitions
 from airledger.sources.scratch import checkpointed
 
 SLICE = "_slice"
+# The most rows that one bucket of a key may hold and still serve as a slice.
 MAX_SLICE_ROWS = 200_000
 
+# Whether a row, the second argument, goes on with the run of the row before it.
+Continues = Callable[[Column, Column], Column]
+# For each figure of a run: its value for one row, and the aggregate that combines such values.
+Totals = Mapping[str, tuple[Column, Callable[[str], Column]]]
+
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
@@ -80,7 +86,11 @@ def with_adjacent(
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """Add window columns that look at most `before` rows back and `after` rows ahead within a key."""
+    """Add window columns that look at most `before` rows back and `after` rows ahead within a key.
+
+    Rows whose view a border has `_cut_off` are computed again among the `_context` rows, those near any
+    border of the key, which hold everything that they should see.
+    """
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
     def near_border(back: int, ahead: int) -> Column:
@@ -127,57 +137,55 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFra
     return placed.withColumn(name, first_of_slice + F.col(name)).drop(SLICE)
 
 
-def runs(
-    rows: DataFrame,
-    key: str,
-    fields: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    totals: Mapping[str, tuple[Column, Callable[[str], Column]]],
-) -> DataFrame:
+def runs(rows: DataFrame, key: str, fields: Sequence[str], continues: Continues, totals: Totals) -> DataFrame:
     """Reduce each key's rows to maximal runs in which every row `continues` the one before it.
 
-    Rows are ordered by `fields`, the first of which is their time; `continues` gets two rows as
-    structs of these. `totals` gives each figure's value for one row and the aggregate that combines
-    such values. A run has its `first` and `last` row, its number of distinct `instants` and the totals.
+    Rows are ordered by `fields`, the first of which is their time. A run has its `first` and `last` row
+    as structs of these fields, its number of distinct `instants` and the totals. Runs are found within
+    each slice; then those that touch a border are joined in the same way.
     """
-    time = fields[0]
-
-    def joined(pieces: DataFrame, scope: Sequence[str], may_continue: Column) -> DataFrame:
-        in_order = Window.partitionBy(*scope).orderBy(*fields)
-        previous = F.lag("last").over(in_order)
-        goes_on = F.coalesce(may_continue & continues(previous, F.col("first")), F.lit(False))
-        linked = pieces.select("*", "first.*").withColumns(
-            {
-                "_starts_run": (~goes_on).cast("int"),
-                "_opens": previous.isNull(),
-                "_closes": F.lead(time).over(in_order).isNull(),
-                "instants": F.col("instants") - (goes_on & (previous[time] == F.col(time))).cast("int"),
-            }
-        )
-        run = F.sum("_starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            linked.withColumn("_run", run)
-            .groupBy(*scope, "_run")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("instants").alias("instants"),
-                F.max("_opens").alias("_opens"),
-                F.max("_closes").alias("_closes"),
-                *(combine(name).alias(name) for name, (_, combine) in totals.items()),
-            )
-        )
-
     single_rows = rows.select(
         key,
         SLICE,
         F.struct(*fields).alias("first"),
         F.struct(*fields).alias("last"),
         F.lit(1).alias("instants"),
+        F.lit(True).alias("_opens"),
         *(value.alias(name) for name, (value, _) in totals.items()),
     )
-    local = joined(single_rows, [key, SLICE], F.lit(True))
+    local = _joined_runs(single_rows, [key, SLICE], fields, continues, totals)
     at_border = F.isnotnull(SLICE) & (F.col("_opens") | F.col("_closes"))
-    mended = joined(local.where(at_border), [key], F.col("_opens"))
+    mended = _joined_runs(local.where(at_border), [key], fields, continues, totals)
     result = [key, "first", "last", "instants", *totals]
     return local.where(~at_border).select(*result).unionByName(mended.select(*result))
+
+
+def _joined_runs(
+    pieces: DataFrame, scope: Sequence[str], fields: Sequence[str], continues: Continues, totals: Totals
+) -> DataFrame:
+    """Join the pieces of a scope into longer ones. Only a piece that `_opens` may continue another.
+
+    In the result, `_opens` and `_closes` mark the first and the last piece of the scope.
+    """
+    time, in_order = fields[0], Window.partitionBy(*scope).orderBy(*fields)
+    previous = F.lag("last").over(in_order)
+    goes_on = F.coalesce(F.col("_opens") & continues(previous, F.col("first")), F.lit(False))
+    linked = pieces.select("*", "first.*").withColumns(
+        {
+            "_starts_run": (~goes_on).cast("int"),
+            "_opens": previous.isNull(),
+            "_closes": F.lead(time).over(in_order).isNull(),
+            "instants": F.col("instants") - (goes_on & (previous[time] == F.col(time))).cast("int"),
+        }
+    )
+    run = F.sum("_starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        linked.withColumn("_run", run)
+        .groupBy(*scope, "_run")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("instants").alias("instants"),
+            *(F.max(name).alias(name) for name in ("last", "_opens", "_closes")),
+            *(combine(name).alias(name) for name, (_, combine) in totals.items()),
+        )
+    )

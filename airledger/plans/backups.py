@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.instants import epoch_day
 from airledger.operators.messages import validated
 from airledger.schemas import READING_FIELDS
 from airledger.sources.backup import read_backup
@@ -31,14 +32,16 @@ def _lines_per_day(lines: DataFrame) -> dict:
     return dict(lines.groupBy("archive_date").count().collect())
 
 
-def compact(spark: SparkSession, backup: str, archive_path: str) -> DataFrame:
+def compact(spark: SparkSession, backup: str, archive_path: str, since: datetime | None = None) -> DataFrame:
     """Copy the backup's days that are new or have grown into a Parquet archive, and return the archive.
 
     A day enters the archive only after its lines were counted again as written. The backup stays as it is.
+    Days before that of `since` are not read, which keeps a daily run from growing with the history.
     """
     archive = Table(spark, archive_path, "archive_date date, hour int, line string", by_date="archive_date").create()
     lines = read_backup(spark, backup).withColumn("archive_date", F.make_date("year", "month", "day"))
-    archived = _lines_per_day(archive.read())
+    is_wanted = F.unix_date("archive_date") >= epoch_day(since) if since else F.lit(True)
+    lines, archived = lines.where(is_wanted), _lines_per_day(archive.read().where(is_wanted))
     due = {day: count for day, count in _lines_per_day(lines).items() if count > archived.get(day, 0)}
 
     def require_all_lines(written: DataFrame) -> None:

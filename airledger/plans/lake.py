@@ -5,6 +5,7 @@ it covers, its position. A layer that has fallen behind, for whatever reason, th
 """
 
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,23 +62,19 @@ class Lake:
         self.test_report = Table(spark, f"{analytics}/data_tests_report", TEST_REPORT)
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, **options) -> "Lake":
+    def under(cls, spark: SparkSession, root: str, **options) -> Self:
         """A lake whose three layers are folders of one root."""
         return cls(spark, f"{root}/raw", f"{root}/clean", f"{root}/analytics", **options)
 
     def landing(self, through: int | None = None) -> DataFrame:
         """The landing relation, optionally as of a commit. Fails unless it exists with its two columns."""
-        if not self.history:
-            self.landed.require()
         commits = [commit for commit in self.landed.live_commits() if through is None or commit.number <= through]
         if not self.history:
-            return self.landed.read_commits(commits)
-        history = self.spark.read.parquet(self.history)
-        expected = [(name, "string") for name in self.landed.schema.names]
-        if not set(expected) <= set(history.dtypes):
+            return self.landed.require().read_commits(commits)
+        history, landed = self.spark.read.parquet(self.history), self.landed.read_commits(commits)
+        if not set(landed.dtypes) <= set(history.dtypes):
             raise TableError(f"{self.history} is no landing table: it needs the columns {schemas.LANDING}")
-        history = history.select(*self.landed.schema.names)
-        return history.union(self.landed.read_commits(commits)) if commits else history
+        return history.select(*landed.columns).union(landed)
 
     def bronze_rows(self) -> tuple[DataFrame, int]:
         """The bronze relation, and the number of the last landing commit that it covers."""
@@ -91,6 +88,7 @@ class Lake:
         return self.silver.read_days(day for day in self.silver.days() - {None} if day >= epoch_day(moment))
 
     def layers(self) -> dict[str, DataFrame]:
+        """The rows of bronze, silver and gold by name."""
         return dict(zip(LAYERS, (self.bronze_rows()[0], self.silver.read(), self.gold.read())))
 
     def create_views(self) -> None:

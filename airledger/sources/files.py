@@ -11,20 +11,26 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
+        """Whether an entry, or the folder itself, is there."""
         return self._files.exists(self._resolve(name))
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, or none if it is absent."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
+        entries = self._files.listStatus(self._resolve(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # As one text, a long listing costs one call to the JVM instead of several per entry.
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size(self, name: str = "") -> int:
         """The bytes stored under an entry."""
@@ -36,6 +42,7 @@ class Folder:
             raise OSError(f"cannot publish {self.path}/{new}; is another job writing there?")
 
     def read_json(self, name: str) -> dict:
+        """The content of a small file."""
         stream = self._files.open(self._resolve(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -62,8 +62,10 @@ class Table:
         self.by_date = by_date
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._listed: dict[Commit, list[str]] = {}
 
     def exists(self) -> bool:
+        """Whether the table was created, with or without rows."""
         return self._folder.exists(_LAYOUT_FILE)
 
     def create(self) -> Self:
@@ -145,7 +147,11 @@ class Table:
         return {"schema": self.schema.simpleString(), "by_date": self.by_date}
 
     def _date_folders(self, commit: Commit) -> list[str]:
-        return [name for name in self._folder.names(commit.folder) if name.startswith(f"{self.by_date}=")]
+        """A commit never changes, so a job that runs for long lists each one once."""
+        if commit not in self._listed:
+            names = self._folder.names(commit.folder)
+            self._listed[commit] = [name for name in names if name.startswith(f"{self.by_date}=")]
+        return self._listed[commit]
 
     def _live_folders(self) -> list[str]:
         if not self.by_date:

@@ -27,6 +27,7 @@ class Batching:
 
     @property
     def trigger(self) -> dict:
+        """The arguments for `DataStreamWriter.trigger`."""
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
@@ -42,6 +43,7 @@ class FileSource:
     batching: Batching = Batching()
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The records of all files, oldest file first."""
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         # By default Spark skips a file that is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
@@ -67,6 +69,7 @@ class KafkaSource:
     batching: Batching = Batching()
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The topics' records from their earliest offsets, or from where the job stopped."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),

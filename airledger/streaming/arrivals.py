@@ -24,13 +24,16 @@ class Span(NamedTuple):
     last: int = 2**62
 
     def widened(self, margin: timedelta) -> "Span":
+        """The span with a margin at both ends."""
         return Span(self.first - micros(margin), self.last + micros(margin))
 
     def overlaps(self, other: "Span") -> bool:
+        """Whether the two spans share an instant."""
         return self.first <= other.last and other.first <= self.last
 
-    def holds(self, column: str = "created_at") -> Column:
-        return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in self))
+    def holds(self) -> Column:
+        """Whether a row arrived within the span."""
+        return F.col("created_at").between(*(F.timestamp_micros(F.lit(end)) for end in self))
 
 
 class Arrivals(NamedTuple):

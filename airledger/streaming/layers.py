@@ -43,6 +43,7 @@ class CurrentState:
         return start_batches(changes, self.apply, restart, source.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
+        """Upsert one batch of the change topics, once per token."""
         self.table.upsert(changelog.as_upserts(envelopes.changes(envelopes.topic_records(spread(batch)))), token)
 
 
@@ -66,6 +67,7 @@ class ClosedDays:
         return start_batches(source.stream(self.table.spark, schemas.LANDING), self.apply, restart, source.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
+        """Take in one batch of landing rows, once per token."""
         silver = medallion.silver(as_bronze(batch)).dropna(subset=["event_date", "kafka_ingest_at"])
         is_late = micros_between(period_start("event_timestamp", DAY), "kafka_ingest_at") >= self._open_for
         with cached(silver) as readings:

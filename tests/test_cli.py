@@ -47,11 +47,22 @@ def test_from_the_device_topic_to_the_dashboard_and_the_store(spark, run, tmp_pa
     assert "malformed" in run("show --table {0}/bad")
 
 
+def test_fan_out_and_migrate(spark, run, tmp_path):
+    run("create-table --target {0}/table")
+    run("fan-out --source {0}/devices --target {0}/table --quarantine {0}/bad --backup {0}/backup --restart {0}/r")
+    assert read_table(spark, tmp_path / "table").count() == 2
+    assert "fail " not in run("migrate --source {0}/devices --root {0}/all")
+    assert read_table(spark, tmp_path / "all/analytics/gold_daily_aggregates").count() == 2
+    with pytest.raises(ValueError, match="interval"):
+        run("migrate --source {0}/devices --root {0}/all --interval '1 second'")
+
+
 def test_backup_restore_and_archive(run):
     run("back-up --source {0}/devices --backup {0}/backup --restart {0}/restart")
     restored = run("restore --backup {0}/backup --since 2026-01-03 --until 2026-01-04 --target {0}/restored")
     assert restored == "restored 2 readings\n"
-    assert "2026-01-03" in run("archive --backup {0}/backup --target {0}/archive")
+    assert run("archive --backup {0}/backup --target {0}/archive --since 2026-01-04") == "the archive holds 0 lines\n"
+    assert run("archive --backup {0}/backup --target {0}/archive --since 2026-01-03") == "the archive holds 3 lines\n"
 
 
 def test_capture_replicate_and_reconcile(spark, run, tmp_path):

@@ -159,6 +159,12 @@ def sync_new(lake: Lake, store: str, until: datetime) -> None:
     print(sync.IncrementalSync(lake.spark, store).run(lake.silver.read(), until))
 
 
+def sync_missed(lake: Lake, store: str, since: datetime, until: datetime) -> None:
+    """Send the points of a period that sync-recent missed, because they came late or a run failed."""
+    records = sync.record_store(lake.spark, store)
+    print(sync.sync_missed(lake.silver_since(since), records.read(), records, since, until))
+
+
 def sync_history(lake: Lake, store: str) -> None:
     """Replace the content of the time-series store with all of silver, in time-ordered batches."""
     print(f"wrote {sync.backfill(lake.silver.read(), sync.record_store(lake.spark, store)).count()} batches")

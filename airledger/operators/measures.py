@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.instants import HOUR, floor_div, instant, period_start
-from airledger.operators.ordering import ranked
+from airledger.operators.ordering import last_per_key, ranked
 
 # The store's record format: the measures with their types, and the tags that every record carries.
 MEASURE_TYPES = {"latitude": "DOUBLE", "longitude": "DOUBLE", "aqi": "BIGINT", "temperature": "DOUBLE"}
@@ -14,6 +14,10 @@ RECORD_TAGS = {"measure_name": "telemetry", "measure_value_type": "MULTI", "time
 # The most records that the store takes in one request.
 BATCH_SIZE = 100
 
+# The store keeps one record per point. Among a point's readings, the greatest by precedence is the one to keep.
+POINT = ("device_id", "event_timestamp")
+PRECEDENCE = ("kafka_ingest_at", "event_id", "aqi", "temperature", "latitude", "longitude")
+
 _DECIMAL_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 
@@ -71,6 +75,19 @@ def record_device() -> Column:
     return F.expr("get(filter(dimensions, entry -> entry.name = 'device_id'), 0).value AS device_id")
 
 
+def sent_measures(records: DataFrame) -> DataFrame:
+    """One row per record and measure, with the value read back as a number."""
+    return records.withColumn("entry", F.explode("measure_values")).select(
+        record_device(),
+        "measure_name",
+        "record_time",
+        "time_unit",
+        F.col("entry.name").alias("measure"),
+        F.col("entry.type").alias("measure_type"),
+        F.col("entry.value").try_cast("double").alias("measure_value"),
+    )
+
+
 def _located(records: DataFrame) -> DataFrame:
     """The records that name a device and a valid time, with both as columns."""
     millis = F.when(F.col("record_time").rlike(r"^\d{1,14}\z"), F.col("record_time").try_cast("bigint"))
@@ -115,3 +132,12 @@ def sync_gaps(silver: DataFrame, records: DataFrame, since: datetime, until: dat
         F.count_if(~in_silver).alias("orphaned"),
         F.count_if(times_sent > 1).alias("resent"),
     )
+
+
+def missed_readings(silver: DataFrame, records: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """The deciding reading of each point in [since, until) for which no record was sent."""
+    time = F.col("event_timestamp")
+    timed = silver.withColumn("event_timestamp", stored_time()).select(*POINT, *PRECEDENCE)
+    due = last_per_key(timed.where((time >= instant(since)) & (time < instant(until))), POINT, PRECEDENCE)
+    sent = _located(records).select("device_id", F.col("time").alias("event_timestamp")).distinct()
+    return due.join(sent, list(POINT), "left_anti")

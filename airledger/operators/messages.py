@@ -1,11 +1,11 @@
 """Device messages: reading them, and deciding which ones the operational table takes."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.instants import DAY, MINUTE, micros, micros_between, utc_date
+from airledger.functions.instants import DAY, MINUTE, instant, micros, micros_between, utc_date
 from airledger.functions.json_fields import evaluated_once, has_value, read_number, read_timestamp, with_document
 from airledger.operators.ordering import first_per_key
 from airledger.schemas import DELIVERY, MAX_DEVICE_ID_LENGTH, READING_FIELDS, TEMPERATURE_TYPE
@@ -14,6 +14,8 @@ MESSAGE = (
     "struct<device_id: string, latitude: double, longitude: double, aqi: int, "
     "temperature: variant, timestamp: string>"
 )
+# A clock that lost its power starts again at the epoch, and no real reading is as old as this.
+RESET_CLOCKS_BEFORE = datetime(2000, 1, 1, tzinfo=UTC)
 
 
 def broken_constraint(has_temperature: Column) -> Column:
@@ -122,3 +124,26 @@ def arrival_delays(
             F.count_if(delay > window).alias("very_late"),
         )
     )
+
+
+def clock_offsets(
+    messages: DataFrame, clock_slack: timedelta = MINUTE, max_transport: timedelta = 5 * MINUTE
+) -> DataFrame:
+    """Per device and arrival date: by how much the device's clock leads the topic's, and what that suggests.
+
+    Transport only ever delays a message, so the fastest one of the day gives the best estimate. A clock
+    that is `behind` cannot be told from a device that only uploaded old readings that day.
+    """
+    lead = F.max(micros_between("created_at", "device_time"))
+    verdict = (
+        F.when(F.min("device_time") < instant(RESET_CLOCKS_BEFORE), "reset")
+        .when(lead > micros(clock_slack), "ahead")
+        .when(lead < -micros(max_transport), "behind")
+        .otherwise("right")
+    )
+    return (
+        accepted(messages)
+        .where(F.isnotnull("device_time"))
+        .groupBy("device_id", utc_date("created_at").alias("arrival_date"))
+        .agg((lead / 1e6).alias("offset_seconds"), verdict.alias("clock"))
+    )

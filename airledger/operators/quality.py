@@ -1,4 +1,4 @@
-"""Declared data tests on the layers, and drift in the shape of landed envelopes."""
+"""Declared data tests on the layers, and drift in the shape of JSON records."""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -48,9 +48,8 @@ DECLARED_TESTS = (
     DataTest("gold", "total_readings", NOT_NULL),
 )
 
-# The JSON type that each path of an envelope should have.
-_IMAGE_TYPES = {
-    "id": "number",
+# The JSON type that each path of a device message, and of a change envelope, should have.
+MESSAGE_TYPES = {
     "device_id": "string",
     "latitude": "number",
     "longitude": "number",
@@ -58,8 +57,10 @@ _IMAGE_TYPES = {
     "temperature": "number",
     "timestamp": "string",
 }
-EXPECTED_TYPES = {"before": "object", "after": "object", "op": "string", "ts_ms": "number"} | {
-    f"{image}.{name}": json_type for image in ("before", "after") for name, json_type in _IMAGE_TYPES.items()
+ENVELOPE_TYPES = {"before": "object", "after": "object", "op": "string", "ts_ms": "number"} | {
+    f"{image}.{name}": json_type
+    for image in ("before", "after")
+    for name, json_type in ({"id": "number"} | MESSAGE_TYPES).items()
 }
 
 
@@ -125,10 +126,10 @@ def _fields_at(path: str, prefix: str) -> Column:
     return F.expr(f"coalesce({described}, array())")
 
 
-def schema_drift(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
-    """Every path and JSON type in the envelopes and their two images, judged against what is expected.
+def schema_drift(records: DataFrame, expected: Mapping[str, str] = ENVELOPE_TYPES) -> DataFrame:
+    """Every path and JSON type in the records and in their two images, if any, judged against what is expected.
 
-    Envelopes of the same shape are counted together first, so only one of each shape is taken apart.
+    Records of the same shape are counted together first, so only one of each shape is taken apart.
     """
     created = instant_of_millis("create_time_ms")
     shapes = (
@@ -160,3 +161,9 @@ def schema_drift(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPE
         )
         .withColumn("status", status)
     )
+
+
+def message_drift(messages: DataFrame) -> DataFrame:
+    """The schema drift of device messages. A new field is one that ingestion silently leaves out."""
+    records = messages.selectExpr("unix_millis(created_at) AS create_time_ms", "message_value AS record_content")
+    return schema_drift(records, MESSAGE_TYPES)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import groupby
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,26 @@ def record_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{schemas.MEASURE_RECORDS}, batch_no bigint").create()
 
 
+def _send_once(readings: DataFrame, store: Table, token: str) -> SyncReport:
+    points = checkpointed(measures.points(readings))
+    if points.isEmpty():
+        return SyncReport(0)
+    store.append(measures.in_parallel_batches(points), token)
+    return SyncReport(store.written(token).count())
+
+
 def sync_recent(silver: DataFrame, store: Table, as_of: datetime, lookback: timedelta = LOOKBACK) -> SyncReport:
     """Send the readings of the `lookback` before `as_of`, once per `as_of`. A failed write fails the run."""
-    window = checkpointed(measures.points(recent(silver, as_of, lookback)))
-    if window.isEmpty():
-        return SyncReport(0)
     token = f"recent-{epoch_micros(as_of - lookback)}-{epoch_micros(as_of)}"
-    store.append(measures.in_parallel_batches(window), token)
-    return SyncReport(store.written(token).count())
+    return _send_once(recent(silver, as_of, lookback), store, token)
+
+
+def sync_missed(silver: DataFrame, sent: DataFrame, store: Table, since: datetime, until: datetime) -> SyncReport:
+    """Send the points of [since, until) that the records `sent` so far lack.
+
+    With the store's own records as `sent`, a rerun sends only what has arrived in the meantime.
+    """
+    return _send_once(measures.missed_readings(silver, sent, since, until), store, f"missed-{uuid4().hex}")
 
 
 def backfill(silver: DataFrame, store: Table) -> DataFrame:
@@ -53,8 +66,10 @@ def backfill(silver: DataFrame, store: Table) -> DataFrame:
 def forward(records: DataFrame, connect: Callable[[], Callable[[list[dict]], None]]) -> None:
     """Hand batched records to a store outside Spark, from the executors.
 
-    Each task calls `connect` once and then its result with one batch at a time, in ascending time.
-    An error fails the run. A retried task sends its batches again, so the store must accept repeats.
+    Batch numbers are unique within one run, so the records should be those of one commit of a record
+    store. Each task calls `connect` once and then its result with one batch at a time, in ascending
+    time. An error fails the run. A retried task sends its batches again, so the store must
+    accept repeats.
     """
 
     def send_partition(rows: Iterator[Row]) -> None:
@@ -70,9 +85,6 @@ def forward(records: DataFrame, connect: Callable[[], Callable[[list[dict]], Non
 class IncrementalSync:
     """A sync by arrival time from a stored mark: late readings are not missed, and no point is stored twice."""
 
-    # Among the rows of one device and millisecond, the greatest by these columns is the one to keep.
-    _PRECEDENCE = ("kafka_ingest_at", "event_id", "aqi", "temperature", "latitude", "longitude")
-
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{schemas.MEASURE_RECORDS}, {schemas.IMAGE}, kafka_ingest_at timestamp, event_id bigint, run_no int"
         self.store = KeyedTable(spark, f"{path}/records", schema, self._winning_records).create()
@@ -80,9 +92,8 @@ class IncrementalSync:
 
     def _winning_records(self, rows: DataFrame) -> DataFrame:
         """Only plain readings are shuffled; the bulky record is built for the winners afterwards."""
-        point = ["device_id", "event_timestamp"]
-        winners = last_per_key(rows.select(*point, *self._PRECEDENCE, "run_no"), point, self._PRECEDENCE)
-        return measures.with_record(winners)
+        readings = rows.select(*measures.POINT, *measures.PRECEDENCE, "run_no")
+        return measures.with_record(last_per_key(readings, measures.POINT, measures.PRECEDENCE))
 
     def run(self, silver: DataFrame, until: datetime) -> SyncReport:
         """Upsert the readings that arrived after the stored mark and by `until`, then advance the mark to it."""

@@ -169,6 +169,31 @@ def gold_of(silver: str) -> str:
     FROM ({silver}) GROUP BY ALL"""
 
 
+def drift_of(records: str, expected_type: str) -> str:
+    """The paths and JSON types in some records, judged by an expression for the type expected at `path`."""
+    return f"""
+    WITH documents AS (
+        SELECT {as_object("record_content")} AS doc, {instant("create_time_ms")} AS created_at FROM ({records})),
+    objects AS (
+        SELECT created_at, unnest(['', 'before.', 'after.']) AS prefix,
+            unnest([doc, doc -> '$.before', doc -> '$.after']) AS object
+        FROM documents),
+    fields AS (
+        SELECT created_at, prefix || unnest(json_keys(object)) AS path, unnest(json_type(object, '$.*')) AS kind
+        FROM objects WHERE json_type(object) = 'OBJECT'),
+    seen AS (
+        SELECT path, CASE WHEN kind = 'VARCHAR' THEN 'string'
+                WHEN kind IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(kind)
+                ELSE 'number' END AS json_type,
+            count(*) AS records, min(created_at) AS first_seen, max(created_at) AS last_seen,
+            {expected_type} AS expected
+        FROM fields WHERE kind <> 'NULL' GROUP BY ALL)
+    SELECT * EXCLUDE expected,
+        CASE WHEN expected IS NULL THEN 'new_field' WHEN expected = json_type THEN 'expected'
+            ELSE 'type_changed' END AS status
+    FROM seen"""
+
+
 READING = "device_id, latitude, longitude, aqi, temperature, event_timestamp"
 
 LANDED_RECORDS = """

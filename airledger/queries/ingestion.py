@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators import cleanup, messages
+from airledger.operators import cleanup, messages, quality
 from airledger.plans import backups
 from airledger.queries import common, timeline
 from airledger.schemas import DELIVERY, READING_FIELDS
@@ -82,6 +82,16 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.arrival_delays(spread(common.messages(spark, data_dir)))
 
 
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each device's clock error per day, and name the clocks that are ahead, behind or reset."""
+    return messages.clock_offsets(spread(common.messages(spark, data_dir)))
+
+
+def message_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields and value types that devices send, and flag those that the operational table does not expect."""
+    return quality.message_drift(spread(common.messages(spark, data_dir)))
+
+
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that redeliveries and resends put into the operational table more than once."""
     return cleanup.duplicate_readings(common.readings(spark, data_dir))

@@ -1,6 +1,16 @@
 """The ingestion queries as DuckDB SQL."""
 
-from airledger.queries.common_sql import ACCEPTED_MESSAGES, ACCEPTED_ONCE, JUDGED_MESSAGES, READING, at, day, period
+from airledger.queries.common_sql import (
+    ACCEPTED_MESSAGES,
+    ACCEPTED_ONCE,
+    JUDGED_MESSAGES,
+    READING,
+    at,
+    day,
+    drift_of,
+    millis,
+    period,
+)
 
 # Without the id, whose values are arbitrary.
 INGESTED_READINGS = f"SELECT kafka_partition, kafka_offset, {READING} FROM ({ACCEPTED_MESSAGES})"
@@ -51,6 +61,19 @@ SELECT device_id, {day("created_at")} AS arrival_date, count(*) AS messages, cou
     count(*) FILTER (delay > 300e6 AND delay <= 86400e6) AS late, count(*) FILTER (delay > 86400e6) AS very_late
 FROM (SELECT *, epoch_us(created_at) - epoch_us(device_time) AS delay FROM ({ACCEPTED_ONCE})) GROUP BY ALL"""
 
+DEVICE_CLOCK_OFFSETS = f"""
+SELECT device_id, {day("created_at")} AS arrival_date,
+    max(epoch_us(device_time) - epoch_us(created_at)) / 1e6 AS offset_seconds,
+    CASE WHEN bool_or(device_time < {at("2000-01-01 00:00")}) THEN 'reset' WHEN offset_seconds > 60 THEN 'ahead'
+        WHEN offset_seconds < -300 THEN 'behind' ELSE 'right' END AS clock
+FROM ({ACCEPTED_MESSAGES}) WHERE device_time IS NOT NULL GROUP BY device_id, arrival_date"""
+
+MESSAGE_DRIFT_REPORT = drift_of(
+    f"SELECT {millis('created_at')} AS create_time_ms, message_value AS record_content FROM telemetry_messages",
+    """CASE WHEN path IN ('device_id', 'timestamp') THEN 'string'
+    WHEN path IN ('latitude', 'longitude', 'aqi', 'temperature') THEN 'number' END""",
+)
+
 DUPLICATE_READINGS = f"""
 SELECT {READING}, min(id) AS first_id, count(*) - 1 AS surplus_rows
 FROM sensor_readings WHERE event_timestamp IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""

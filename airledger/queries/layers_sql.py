@@ -7,12 +7,11 @@ from airledger.queries.common_sql import (
     LANDED_RECORDS,
     SILVER,
     TOPIC_RECORDS,
-    as_object,
     bronze_by_op_of,
     bronze_of,
     day,
+    drift_of,
     gold_of,
-    instant,
     silver_of,
     state_of,
 )
@@ -80,26 +79,7 @@ FROM (
     UNION ALL SELECT 'gold', 3, count(*), count(DISTINCT device_id) FROM gold
 ) JOIN ({_FAILURE_COUNTS}) USING (layer) GROUP BY ALL"""
 
-SCHEMA_DRIFT_REPORT = f"""
-WITH documents AS (
-    SELECT {as_object("record_content")} AS doc, {instant("create_time_ms")} AS created_at FROM ({LANDED_RECORDS})),
-objects AS (
-    SELECT created_at, unnest(['', 'before.', 'after.']) AS prefix,
-        unnest([doc, doc -> '$.before', doc -> '$.after']) AS object
-    FROM documents),
-fields AS (
-    SELECT created_at, prefix || unnest(json_keys(object)) AS path, unnest(json_type(object, '$.*')) AS kind
-    FROM objects WHERE json_type(object) = 'OBJECT'),
-seen AS (
-    SELECT path, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(kind)
-            ELSE 'number' END AS json_type,
-        count(*) AS records, min(created_at) AS first_seen, max(created_at) AS last_seen,
-        CASE WHEN path IN ('before', 'after') THEN 'object'
-            WHEN regexp_full_match(path, 'op|(before|after)[.](device_id|timestamp)') THEN 'string'
-            WHEN regexp_full_match(path, 'ts_ms|(before|after)[.](id|latitude|longitude|aqi|temperature)') THEN 'number'
-        END AS expected
-    FROM fields WHERE kind <> 'NULL' GROUP BY ALL)
-SELECT * EXCLUDE expected,
-    CASE WHEN expected IS NULL THEN 'new_field' WHEN expected = json_type THEN 'expected'
-        ELSE 'type_changed' END AS status
-FROM seen"""
+_ENVELOPE_TYPES = """CASE WHEN path IN ('before', 'after') THEN 'object'
+    WHEN regexp_full_match(path, 'op|(before|after)[.](device_id|timestamp)') THEN 'string'
+    WHEN regexp_full_match(path, 'ts_ms|(before|after)[.](id|latitude|longitude|aqi|temperature)') THEN 'number' END"""
+SCHEMA_DRIFT_REPORT = drift_of(LANDED_RECORDS, _ENVELOPE_TYPES)

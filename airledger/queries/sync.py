@@ -1,4 +1,4 @@
-"""The time-series store: three ways to fill it, and two reports on what it holds."""
+"""The time-series store: four ways to fill it, and two reports on what it holds."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -17,16 +17,7 @@ def timeseries_sync(spark: SparkSession, data_dir: str, as_of: datetime = timeli
     """Send the last five minutes of silver to a new store, and return each measure that it received."""
     store = sync.record_store(spark, new_folder(spark, "store"))
     sync.sync_recent(common.silver(spark, data_dir), store, as_of)
-    entries = store.read().withColumn("entry", F.explode("measure_values"))
-    return entries.select(
-        measures.record_device(),
-        "measure_name",
-        "record_time",
-        "time_unit",
-        F.col("entry.name").alias("measure"),
-        F.col("entry.type").alias("measure_type"),
-        F.col("entry.value").cast("double").alias("measure_value"),
-    )
+    return measures.sent_measures(store.read())
 
 
 def sync_incremental(spark: SparkSession, data_dir: str, marks: Sequence[datetime] = timeline.SYNC_MARKS) -> DataFrame:
@@ -61,6 +52,19 @@ def sync_gap_audit(
     return measures.sync_gaps(common.silver(spark, data_dir), sent, since, until)
 
 
+def sync_missed_points(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = timeline.SYNC_RAN_SINCE,
+    until: datetime = timeline.SYNC_RAN_UNTIL,
+) -> DataFrame:
+    """Send the points that earlier sync runs missed to a new store, and return each measure that it received."""
+    store = sync.record_store(spark, new_folder(spark, "store"))
+    sent = read_input(spark, data_dir, "measure_records")
+    sync.sync_missed(common.silver(spark, data_dir), sent, store, since, until)
+    return measures.sent_measures(store.read())
+
+
 def measure_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per device and measure from the records that were sent."""
     return measures.hourly_rollup(read_input(spark, data_dir, "measure_records"))

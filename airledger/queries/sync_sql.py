@@ -7,21 +7,30 @@ _SENT = """
 SELECT *, [entry.value FOR entry IN dimensions IF entry.name = 'device_id'][1] AS device_id,
     TRY_CAST(record_time AS BIGINT) AS time_ms
 FROM measure_records WHERE regexp_full_match(record_time, '[0-9]{1,14}') AND device_id IS NOT NULL"""
+_WHILE_SYNC_RAN = f"time_ms >= {millis(at('2025-12-31 00:00'))} AND time_ms < {millis(at('2026-01-03 12:00'))}"
+_IS_WINNER = """row_number() OVER (PARTITION BY device_id, time_ms ORDER BY kafka_ingest_at DESC,
+    event_id DESC NULLS LAST, aqi DESC NULLS LAST, temperature DESC NULLS LAST, latitude DESC, longitude DESC) = 1"""
 
-TIMESERIES_SYNC = f"""
-SELECT device_id, 'telemetry' AS measure_name, time_ms::VARCHAR AS record_time, 'MILLISECONDS' AS time_unit,
-    measure, if(measure = 'aqi', 'BIGINT', 'DOUBLE') AS measure_type, measure_value
-FROM (SELECT device_id, time_ms, latitude, longitude, aqi::DOUBLE AS aqi, temperature
-    FROM ({_POINTS}) WHERE event_timestamp >= {at("2026-01-03 14:55")})
-UNPIVOT (measure_value FOR measure IN (latitude, longitude, aqi, temperature))"""
+
+def _measures_of(points: str) -> str:
+    return f"""
+    SELECT device_id, 'telemetry' AS measure_name, time_ms::VARCHAR AS record_time, 'MILLISECONDS' AS time_unit,
+        measure, if(measure = 'aqi', 'BIGINT', 'DOUBLE') AS measure_type, measure_value
+    FROM (SELECT device_id, time_ms, latitude, longitude, aqi::DOUBLE AS aqi, temperature FROM ({points}))
+    UNPIVOT (measure_value FOR measure IN (latitude, longitude, aqi, temperature))"""
+
+
+TIMESERIES_SYNC = _measures_of(f"{_POINTS} AND event_timestamp >= {at('2026-01-03 14:55')}")
+
+SYNC_MISSED_POINTS = _measures_of(f"""
+FROM ({_POINTS}) ANTI JOIN ({_SENT}) USING (device_id, time_ms) WHERE {_WHILE_SYNC_RAN} QUALIFY {_IS_WINNER}""")
 
 SYNC_INCREMENTAL = f"""
 SELECT device_id, time_ms, latitude, longitude, aqi::BIGINT AS aqi, temperature,
     CASE WHEN kafka_ingest_at <= {at("2025-12-25 00:00")} THEN 1
         WHEN kafka_ingest_at <= {at("2025-12-30 00:00")} THEN 2 ELSE 3 END AS run_no
 FROM ({_POINTS}) WHERE kafka_ingest_at <= {at("2026-01-03 15:00")}
-QUALIFY row_number() OVER (PARTITION BY device_id, time_ms ORDER BY kafka_ingest_at DESC, event_id DESC NULLS LAST,
-    aqi DESC NULLS LAST, temperature DESC NULLS LAST, latitude DESC, longitude DESC) = 1"""
+QUALIFY {_IS_WINNER}"""
 
 SYNC_BACKFILL_BATCHES = f"""
 SELECT batch_no, count(*)::INTEGER AS records, min(time_ms) AS first_time_ms, max(time_ms) AS last_time_ms
@@ -34,8 +43,7 @@ SELECT {period("make_timestamptz(time_ms * 1000)", 3600)} AS hour_start, count(d
     count(*) FILTER (times_sent > 1) AS resent
 FROM (SELECT DISTINCT device_id, time_ms, true AS due FROM ({_POINTS}))
 FULL JOIN (SELECT device_id, time_ms, count(*) AS times_sent FROM ({_SENT}) GROUP BY ALL) USING (device_id, time_ms)
-WHERE time_ms >= {millis(at("2025-12-31 00:00"))} AND time_ms < {millis(at("2026-01-03 12:00"))}
-GROUP BY ALL"""
+WHERE {_WHILE_SYNC_RAN} GROUP BY ALL"""
 
 MEASURE_HOURLY_ROLLUP = f"""
 SELECT device_id, {period("make_timestamptz(time_ms * 1000)", 3600)} AS hour_start, entry.name AS measure,

@@ -43,6 +43,8 @@ def test_from_the_device_topic_to_the_dashboard_and_the_store(spark, run, tmp_pa
     assert run(f"sync-recent {LAKE} --store {{0}}/store --as-of 2026-01-03T13:00") == "no data\n"
     assert run(f"sync-recent {LAKE} --store {{0}}/store --as-of 2026-01-03T13:00 --lookback 60") == "sent 2 records\n"
     assert run(f"sync-new {LAKE} --store {{0}}/points --until 2026-01-03T14:00+01:00") == "sent 2 records\n"
+    resend = f"sync-missed {LAKE} --store {{0}}/gaps --since 2026-01-03 --until 2026-01-04"
+    assert [run(resend), run(resend)] == ["sent 2 records\n", "no data\n"]
     assert run(f"sync-history {LAKE} --store {{0}}/store") == "wrote 1 batches\n"
     assert "malformed" in run("show --table {0}/bad")
 

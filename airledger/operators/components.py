@@ -1,5 +1,7 @@
 """Connected components of a graph whose links join nearby cells of a grid."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,20 +39,37 @@ def components(cells: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _labelled_by_tile(links: DataFrame, width: int) -> DataFrame:
-    """Each node of each tile with its `root`: the least node that the tile's own links lead to."""
+    """The nodes of each tile with their `root`: the least node that the links at hand lead to.
+
+    Most tiles are tiny, so all the whole tiles of an Arrow batch are labelled together.
+    """
 
-    def label_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([tile["node"], tile["other"]]), sort=True)
+    def label(tiles: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(pd.concat([tiles["node"], tiles["other"]]), sort=True)
         one, other = np.split(ends, 2)
         root = np.arange(len(nodes))
         while (root[one] != root[other]).any():
             np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
             while (root != root[root]).any():
                 root = root[root]
-        where = tile.iloc[np.zeros(len(nodes), dtype=int)][["plane", "place"]]
-        return where.assign(node=nodes, root=nodes[root])
+        first_link = np.unique(ends, return_index=True)[1] % len(tiles)
+        return tiles.iloc[first_link][["plane", "place"]].assign(node=nodes, root=nodes[root])
+
+    def label_whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = []
+        for batch in batches:
+            may_go_on = batch["tile"] == batch["tile"].iloc[-1]
+            if not may_go_on.all():
+                yield label(pd.concat([*unfinished, batch[~may_go_on]]))
+                unfinished = []
+            unfinished.append(batch[may_go_on])
+        if unfinished:
+            yield label(pd.concat(unfinished))
 
-    tiles = links.withColumn("place", F.expr(f"transform(place, coordinate -> coordinate div {width})"))
-    return tiles.groupBy("plane", "place").applyInPandas(
-        label_tile, "plane string, place array<bigint>, node string, root string"
+    return (
+        links.withColumn("place", F.expr(f"transform(place, coordinate -> coordinate div {width})"))
+        .withColumn("tile", F.xxhash64("plane", "place"))
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInPandas(label_whole_tiles, "plane string, place array<bigint>, node string, root string")
     )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions import means
 from airledger.functions.instants import instant, instant_of_millis, utc_date
 from airledger.functions.json_fields import evaluated_once, read_timestamp
 from airledger.functions.severity import aqi_severity, temperature_severity
@@ -30,10 +31,7 @@ MEANS = {
     "longitude": ("center_longitude", 6),
 }
 # What a gold row keeps of each averaged field, so that later readings can be added to it.
-_PARTS_OF_MEAN = {"count": "bigint", "millionths": "bigint", "fine": "double", "scaled": "double"}
-RUNNING_TOTALS = ", ".join(f"{field}_{part} {kind}" for field in MEANS for part, kind in _PARTS_OF_MEAN.items())
-# Values too large for an exact sum are added as doubles, scaled so that their sum stays finite.
-_DOWNSCALE = 2.0**-64
+RUNNING_TOTALS = ", ".join(means.parts_schema(field) for field in MEANS)
 
 
 def run_time(moment: datetime | None) -> Column:
@@ -79,62 +77,38 @@ def silver(bronze: DataFrame, processed_at: datetime | None = None) -> DataFrame
     )
 
 
-def reading_totals(readings: DataFrame) -> DataFrame:
-    """Each silver row as the totals of a one-row group, ready for `daily_statistics`.
-
-    A value is split into whole millionths and, if it was written with more decimals, a `fine` rest in
-    units of 1e-18. Whole numbers add up exactly like decimals do, and about four times as fast.
-    """
-    totals = ["bigint(event_id IS NOT NULL) AS total_readings"]
-    for field in ("aqi", "temperature"):
-        totals += [f"{field} AS max_{field}", f"{field} AS min_{field}"]
-    for field in MEANS:
-        value = f"nvl(double({field}), 0)"
-        millionths = f"try_cast(rint({value} * 1e6) AS bigint)"
-        rest = f"try_cast({value} AS decimal(31,18)) - CAST({millionths} * 0.000001 AS decimal(31,18))"
-        totals += [
-            f"bigint({field} IS NOT NULL) AS {field}_count",
-            f"{millionths} AS {field}_millionths",
-            f"if({millionths} / 1e6 = {value}, 0, rint(double({rest}) * 1e18)) AS {field}_fine",
-            f"{value} * {_DOWNSCALE}D AS {field}_scaled",
-        ]
-    return readings.selectExpr(*DEVICE_DAY, *totals)
-
-
-def _mean(field: str, decimals: int) -> Column:
-    """Rounded with halves away from zero. Spark's decimal division would round twice, so this divides integers."""
-    total = f"({field}_millionths * {10**12}BD + try_cast({field}_fine AS decimal(30,0)))"
-    unit = f"(nullif({field}_count, 0) * {10 ** (18 - decimals)}BD)"
-    exact = f"if({total} < 0, -1, 1) * ((2 * abs({total}) + {unit}) div (2 * {unit})) / {10**decimals}"
-    rough = f"round(try_divide({field}_scaled, {field}_count) / {_DOWNSCALE}D, {decimals})"
-    return F.expr(f"coalesce({exact}, {rough})")
-
-
-def daily_statistics(totals: DataFrame, aggregated_at: datetime | None = None) -> DataFrame:
-    """Add up totals per device and date, and derive the means.
-
-    The result keeps its counts and sums, so it can be added to later totals without reading the
-    day's readings again. Means are those of the decimal values: they do not depend on the order of
-    the readings, and one of 1.005 gives 1.01.
-    """
-    sums = ["sum(total_readings) AS total_readings"]
-    for field in ("aqi", "temperature"):
-        sums += [f"max(max_{field}) AS max_{field}", f"min(min_{field}) AS min_{field}"]
-    for field in MEANS:
-        sums += [f"sum({field}_{part}) AS {field}_{part}" for part in ("count", "fine", "scaled")]
-        # One value or partial sum that overflowed voids the exact sum.
-        sums += [f"if(count({field}_millionths) = count(*), try_sum({field}_millionths), NULL) AS {field}_millionths"]
-    means = {name: _mean(field, decimals) for field, (name, decimals) in MEANS.items()}
-    added = totals.groupBy(*DEVICE_DAY).agg(*map(F.expr, sums))
-    return added.withColumns(means | {"last_aggregated_at": run_time(aggregated_at)})
-
-
 def gold(readings: DataFrame, aggregated_at: datetime | None = None) -> DataFrame:
     """Daily statistics per device over silver rows; those without a date form a group of their own."""
-    return daily_statistics(reading_totals(readings), aggregated_at)
+    return _daily_statistics(_as_totals(readings), aggregated_at)
 
 
 def gold_with(stored: DataFrame, readings: DataFrame, aggregated_at: datetime | None = None) -> DataFrame:
-    """Stored gold rows with further silver rows counted in."""
-    new = reading_totals(readings)
-    return daily_statistics(new.unionByName(stored.selectExpr(*new.columns)), aggregated_at)
+    """Stored gold rows with further silver rows counted in, without reading the earlier ones again."""
+    new = _as_totals(readings)
+    return _daily_statistics(new.unionByName(stored.selectExpr(*new.columns)), aggregated_at)
+
+
+def _as_totals(readings: DataFrame) -> DataFrame:
+    """Each silver row as the totals of a day with just that reading."""
+    return readings.select(
+        *DEVICE_DAY,
+        F.isnotnull("event_id").cast("bigint").alias("total_readings"),
+        *(F.col(field).alias(f"{end}_{field}") for field in ("aqi", "temperature") for end in ("max", "min")),
+        *(part for field in MEANS for part in means.parts_of(field)),
+    )
+
+
+def _daily_statistics(totals: DataFrame, aggregated_at: datetime | None) -> DataFrame:
+    return (
+        totals.groupBy(*DEVICE_DAY)
+        .agg(
+            F.sum("total_readings").alias("total_readings"),
+            F.max("max_aqi").alias("max_aqi"),
+            F.min("min_aqi").alias("min_aqi"),
+            F.max("max_temperature").alias("max_temperature"),
+            F.min("min_temperature").alias("min_temperature"),
+            *(total for field in MEANS for total in means.summed_parts(field)),
+        )
+        .withColumns({name: means.rounded_mean(field, decimals) for field, (name, decimals) in MEANS.items()})
+        .withColumn("last_aggregated_at", run_time(aggregated_at))
+    )

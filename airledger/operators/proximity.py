@@ -23,7 +23,8 @@ from airledger.operators.skew import salted_join, with_group_totals
 from airledger.sources.scratch import checkpointed, stored
 
 NEIGHBOUR_RADIUS_M = 500.0
-MAX_DIRECT_CANDIDATES = 4096
+# A tile at this limit takes about a second to check.
+MAX_DIRECT_CANDIDATES = 1024
 _PARTS_PER_SIDE = 4
 
 

@@ -68,8 +68,7 @@ def forward(records: DataFrame, connect: Callable[[], Callable[[list[dict]], Non
 
     Batch numbers are unique within one run, so the records should be those of one commit of a record
     store. Each task calls `connect` once and then its result with one batch at a time, in ascending
-    time. An error fails the run. A retried task sends its batches again, so the store must
-    accept repeats.
+    time. An error fails the run. A retried task sends its batches again, so the store must accept repeats.
     """
 
     def send_partition(rows: Iterator[Row]) -> None:

@@ -43,7 +43,9 @@ def test_crowds_give_the_answers_of_all_pairs(spark, crowd_dir, monkeypatch, nam
     assert_same_rows(QUERIES[name](spark, crowd_dir), run_sql(sql_of(name), crowd_dir))
 
 
-def test_a_chain_across_many_tiles_and_the_date_line_is_one_site_and_one_hotspot(spark):
+@pytest.mark.parametrize("links_per_batch", ["10000", "50"])
+def test_a_chain_across_many_tiles_and_the_date_line_is_one_site_and_one_hotspot(spark, configure, links_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     chain = [(0.001, (175 + (step + 0.5) / 256 + 180) % 360 - 180) for step in range(3000)]
     readings = readings_frame(spark, one_device_each(Random(1).sample(chain, len(chain)) + [(0.1, 175.0)]))
     sites = proximity.discovered_sites(readings).select("site_id", "site_devices").distinct()

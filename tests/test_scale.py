@@ -26,15 +26,9 @@ def skewed(spark):
 
 
 @pytest.fixture
-def plain_shuffles(spark):
+def plain_shuffles(configure):
     """Without broadcasts and adaptive repairs, the library's own division of the work shows."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture

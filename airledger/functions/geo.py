@@ -35,6 +35,11 @@ def longitude_of(vector: str) -> Column:
     return F.expr(f"coalesce(nullif(degrees(atan2({vector}.y, {vector}.x)), -180), 180)")
 
 
+def cube_of(vector: str, side: float) -> list[Column]:
+    """The three indexes of the cube that holds a unit vector, in a grid of cubes with the given side."""
+    return [F.floor(F.col(f"{vector}.{axis}") / side) for axis in AXES]
+
+
 def squared_chord(one: Column, other: Column) -> Column:
     """The squared straight-line distance between two unit vectors."""
     x, y, z = (F.pow(one[axis] - other[axis], 2) for axis in AXES)

@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.instants import DAY, HOUR, MINUTE, as_utc, instant, period_start
-from airledger.operators.medallion import DEVICE_DAY, STATISTICS
+from airledger.functions.instants import DAY, HOUR, MINUTE, as_utc, period_start
+from airledger.operators.medallion import DEVICE_DAY, STATISTICS, measured_since
 from airledger.operators.ordering import last_per_key, numbered, range_sliced, ranked
 
 PANEL_WINDOW = DAY
@@ -18,9 +18,8 @@ _RECENCY = ("event_timestamp", "event_id", "cdc_processed_at", "aqi", "temperatu
 
 
 def recent(silver: DataFrame, as_of: datetime, lookback: timedelta = PANEL_WINDOW) -> DataFrame:
-    """The silver rows from `lookback` before `as_of` on. The date condition lets the scan skip older folders."""
-    since = as_utc(as_of) - lookback
-    return silver.where((F.col("event_date") >= since.date()) & (F.col("event_timestamp") >= instant(since)))
+    """The silver rows from `lookback` before `as_of` on."""
+    return measured_since(silver, as_utc(as_of) - lookback)
 
 
 def newest_first(window: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Change envelopes: landing them whole, and unpacking them into typed rows."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.instants import DAY, as_utc
 from airledger.functions.json_fields import evaluated_once, read_hundredths, read_timestamp, with_document
 from airledger.operators.skew import broadcast_if_few
 from airledger.schemas import DELIVERY, READING_FIELDS, READINGS_TOPIC
@@ -24,6 +26,16 @@ def is_delete(op: str = "op_type") -> Column:
     return F.col(op).eqNullSafe(DELETE)
 
 
+def may_be_measured_since(moment: datetime) -> Column:
+    """A cheap test on unparsed content that every record with a reading from the moment on passes.
+
+    Such a record spells a date that no zone puts more than a day earlier, unless escapes hide it.
+    """
+    earliest_date = (as_utc(moment) - DAY).date().isoformat()
+    dates = F.regexp_extract_all("record_content", F.lit(r'"timestamp"\s*:\s*"(\d{4}-\d\d-\d\d)'))
+    return (F.array_max(dates) >= earliest_date) | F.col("record_content").contains("\\u")
+
+
 def topic_records(messages: DataFrame, topics: Sequence[str] = (READINGS_TOPIC,)) -> DataFrame:
     """The given topics' messages as records, without the empty ones that follow deletes."""
     return messages.where(F.col("topic").isin(*topics) & F.isnotnull("message_value")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import means
-from airledger.functions.instants import instant, instant_of_millis, utc_date
+from airledger.functions.instants import as_utc, instant, instant_of_millis, utc_date
 from airledger.functions.json_fields import evaluated_once, read_timestamp
 from airledger.functions.severity import aqi_severity, temperature_severity
 from airledger.operators.envelopes import is_delete
@@ -77,6 +77,12 @@ def silver(bronze: DataFrame, processed_at: datetime | None = None) -> DataFrame
     )
 
 
+def measured_since(readings: DataFrame, moment: datetime) -> DataFrame:
+    """The silver rows from the moment on. The date condition lets a scan skip older folders."""
+    since = as_utc(moment)
+    return readings.where((F.col("event_date") >= since.date()) & (F.col("event_timestamp") >= instant(since)))
+
+
 def gold(readings: DataFrame, aggregated_at: datetime | None = None) -> DataFrame:
     """Daily statistics per device over silver rows; those without a date form a group of their own."""
     return _daily_statistics(_as_totals(readings), aggregated_at)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.geo import AXES, chord_of, squared_chord, unit_vector
+from airledger.functions.geo import AXES, chord_of, cube_of, squared_chord, unit_vector
 from airledger.operators.components import components
 from airledger.operators.maps import located
 from airledger.operators.ordering import first_per_key, last_per_key, numbered, range_sliced
@@ -28,10 +28,6 @@ MAX_DIRECT_CANDIDATES = 1024
 _PARTS_PER_SIDE = 4
 
 
-def _cube(position: str, side: float) -> list[Column]:
-    return [F.floor(F.col(f"{position}.{axis}") / side) for axis in AXES]
-
-
 def _tile(side: float, cube: list[Column | str]) -> Column:
     """A tile's name, which differs from that of any tile of another size."""
     return F.concat_ws("/", "plane", F.lit(round(math.log2(side))), *cube)
@@ -79,14 +75,14 @@ def _in_uncrowded_tiles(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Points and their candidates, each with its `tile`, for one size of tile after the other."""
     side = 2 * reach
-    points = points.withColumn("tile", _tile(side, _cube("position", side)))
+    points = points.withColumn("tile", _tile(side, cube_of("position", side)))
     candidates = _in_reachable_tiles(candidates, reach, side)
     while not (crowded := _crowded_tiles(candidates)).isEmpty():
         few_points, points = _split_by_crowding(points, crowded)
         few_candidates, candidates = _split_by_crowding(candidates, crowded)
         yield few_points, few_candidates
         side /= _PARTS_PER_SIDE
-        divided = points.withColumns({"parent": F.col("tile"), "tile": _tile(side, _cube("position", side))})
+        divided = points.withColumns({"parent": F.col("tile"), "tile": _tile(side, cube_of("position", side))})
         candidates = checkpointed(thin(checkpointed(_in_parts(candidates, divided, reach))))
         points = divided.drop("parent")
     yield points, candidates
@@ -180,7 +176,7 @@ def discovered_sites(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M)
     devices = checkpointed(
         last_per_key(located(readings).drop("event_date"), ["device_id"], TIME_ORDER)
         .select("device_id", "latitude", "longitude", unit_vector().alias("position"))
-        .withColumn("node", F.concat_ws("/", *_cube("position", side)))
+        .withColumn("node", F.concat_ws("/", *cube_of("position", side)))
     )
     spots = devices.select(F.lit("").alias("plane"), "position", "node").distinct()
     candidates = spots.selectExpr("plane", "position AS other", "node AS value", "0L AS left_out")
@@ -188,7 +184,7 @@ def discovered_sites(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M)
         _with_close_values(spots, candidates, radius_m, _keep_one_witness)
         .withColumn("other", F.explode(F.array_distinct("values")))
         .where(F.col("node") < F.col("other"))
-        .select("node", "other", "plane", F.array(*_cube("position", side)).alias("place"))
+        .select("node", "other", "plane", F.array(*cube_of("position", side)).alias("place"))
         .distinct()
     )
     return with_group_totals(

@@ -1,21 +1,30 @@
 """Readings held against the hand-kept site templates.
 
 Templates grow with the fleet, so they are never forced into a broadcast. Readings are either reduced
-per device before they meet them, or joined with the busy devices salted.
+per device before they meet them, or joined with the busy devices salted. A device that many templates
+list has its limits reduced first, so that its readings are not multiplied by them.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.geo import distance_m, is_usable, unit_vector
+from airledger.functions.geo import is_usable, unit_vector
 from airledger.functions.instants import DAY, instant, utc_date
 from airledger.functions.severity import UNHEALTHY_ABOVE
+from airledger.operators import limits
 from airledger.operators.skew import salted_join
 from airledger.schemas import DELIVERY
+from airledger.sources.scratch import stored
 
 _CENTER = ("site_location.center_latitude", "site_location.center_longitude")
+_VIOLATION = ("id", "violation", "device_id")
+
+# Gives the findings for some rows from the listings of their devices.
+_Judge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def listings(templates: DataFrame, *columns: Column | str) -> DataFrame:
@@ -29,9 +38,9 @@ def first_site(templates: DataFrame) -> DataFrame:
     return listings(templates, "template_name").groupBy("device_id").agg(F.min("template_name").alias("template_name"))
 
 
-def _counted(listed: DataFrame) -> DataFrame:
-    """Add the number of `listings` that each row's device has."""
-    return listed.join(listed.groupBy("device_id").agg(F.count("*").alias("listings")), "device_id")
+def _counted(listed: DataFrame, key: str = "device_id") -> DataFrame:
+    """Add the number of `listings` that each row's key has."""
+    return listed.join(listed.groupBy(key).agg(F.count("*").alias("listings")), key)
 
 
 def _fence() -> list[Column]:
@@ -39,53 +48,89 @@ def _fence() -> list[Column]:
     return [center.alias("center"), F.col("site_location.radius_meters")]
 
 
+def _judged(rows: DataFrame, listed: DataFrame, by_few: _Judge, by_many: _Judge) -> DataFrame:
+    """Judge each row against its device's listings, in the way that suits how many of them it has."""
+    is_few = F.col("listings") <= limits.MAX_DIRECT_LIMITS
+    counted = stored(_counted(listed))
+    if counted.where(~is_few).isEmpty():
+        return by_few(rows, counted)
+    widely_listed = counted.where(~is_few).select("device_id", "listings").distinct()
+    marked = stored(salted_join(rows, widely_listed, "device_id", F.spark_partition_id(), "left"))
+    usual, others = (marked.where(is_kind("listings")).drop("listings") for is_kind in (F.isnull, F.isnotnull))
+    return by_few(usual, counted.where(is_few)).unionByName(by_many(others, counted.where(~is_few)))
+
+
 def violations(readings: DataFrame, templates: DataFrame) -> DataFrame:
     """What is wrong with each reading. A limit counts as broken only if every template of the device agrees."""
+    listed = listings(templates, *_fence(), "metric_ranges")
+    return _judged(readings.drop("event_timestamp"), listed, _violations_of_few, _violations_of_many)
 
-    def is_out_of_range(metric: str) -> Column:
-        value = F.col(metric).cast("double")
-        low, high = F.col(f"metric_ranges.{metric}.min_value"), F.col(f"metric_ranges.{metric}.max_value")
-        return ((value < low) & ~F.isnan(low)) | (value > high)
 
+def _violations_of_few(readings: DataFrame, listed: DataFrame) -> DataFrame:
+    """One join holds each reading against each listing of its device, if it has any."""
     is_listed = F.isnotnull("listings")
     checks = {
         "unlisted_device": ~is_listed,
         "bad_position": is_listed & ~is_usable(),
-        "aqi_range": is_out_of_range("aqi"),
-        "temperature_range": is_out_of_range("temperature"),
-        "outside_radius": is_usable() & (distance_m("position", "center") > F.col("radius_meters")),
-    }
+        "outside_radius": is_usable() & (limits.overshoot_m() > 0),
+    } | {f"{name}_range": ~F.col(name).cast("double").between(*limits.allowed_range(name)) for name in limits.METRICS}
     broken = F.array(*(F.when(is_broken, name) for name, is_broken in checks.items()))
-    limits = _counted(listings(templates, *_fence(), "metric_ranges"))
     return (
-        salted_join(readings, limits, "device_id", F.col("id"), "left")
+        salted_join(readings, listed, "device_id", F.col("id"), "left")
         .withColumn("position", unit_vector())
         .select("id", F.explode(broken).alias("violation"), "device_id", "listings")
         .where(F.isnotnull("violation"))
-        .groupBy("id", "violation", "device_id", "listings")
+        .groupBy(*_VIOLATION, "listings")
         .count()
         .where(~is_listed | (F.col("count") == F.col("listings")))
-        .select("id", "violation", "device_id")
+        .select(*_VIOLATION)
+    )
+
+
+def _violations_of_many(readings: DataFrame, listed: DataFrame) -> DataFrame:
+    """The readings of widely listed devices meet only their merged ranges and the fences near them."""
+    values = readings.withColumns({name: F.col(name).cast("double") for name in limits.METRICS})
+    value = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in limits.METRICS))
+    stretches = salted_join(values, limits.forbidden_stretches(listed), "device_id", F.col("id"))
+    out_of_range = stretches.where((value > F.col("above")) & (value < F.col("below")))
+    # One template without a fence lets its devices stand anywhere.
+    unfenced = listed.where("center IS NULL OR radius_meters IS NULL").select("device_id").distinct()
+    outside = _outside_many(readings.where(is_usable()), listed.join(unfenced, "device_id", "left_anti"))
+    found = (
+        readings.where(~is_usable()).withColumn("violation", F.lit("bad_position")),
+        outside.withColumn("violation", F.lit("outside_radius")),
+        out_of_range.withColumn("violation", F.concat("metric", F.lit("_range"))),
     )
+    return reduce(DataFrame.union, (rows.select(*_VIOLATION) for rows in found))
 
 
 def outside_fences(messages: DataFrame, templates: DataFrame) -> DataFrame:
     """The accepted messages taken outside every fence of their device, with the least overshoot in meters."""
     shown = [*DELIVERY, "created_at", "device_id", "event_timestamp", "latitude", "longitude"]
-    fences = _counted(listings(templates, *_fence()).dropna())
-    located = messages.where(is_usable()).select(*shown)
+    fences = listings(templates, *_fence()).dropna()
+    return _judged(messages.where(is_usable()).select(*shown), fences, _outside_few, _outside_many)
+
+
+def _outside_few(rows: DataFrame, fences: DataFrame, key: str = "device_id") -> DataFrame:
+    """The distinct rows that lie outside every fence of their key, with the least `overshoot_m`."""
     return (
-        salted_join(located, fences, "device_id", F.spark_partition_id())
+        salted_join(rows, fences, key, F.spark_partition_id())
         .withColumn("position", unit_vector())
-        .withColumn("overshoot_m", distance_m("position", "center") - F.col("radius_meters"))
+        .withColumn("overshoot_m", limits.overshoot_m())
         .where(F.col("overshoot_m") > 0)
-        .groupBy(*shown, "listings")
+        .groupBy(*rows.columns, "listings")
         .agg(F.count_distinct("center", "radius_meters").alias("left"), F.min("overshoot_m").alias("overshoot_m"))
         .where(F.col("left") == F.col("listings"))
-        .select(*shown, "overshoot_m")
+        .select(*rows.columns, "overshoot_m")
     )
 
 
+def _outside_many(rows: DataFrame, fences: DataFrame) -> DataFrame:
+    """The same for widely listed devices, whose rows meet only the fences of their zone."""
+    zoned, zone_fences = limits.in_zones(rows.withColumn("position", unit_vector()), fences)
+    return _outside_few(zoned.drop("position"), _counted(zone_fences, "zone"), "zone").drop("zone")
+
+
 def site_rollup(readings: DataFrame, templates: DataFrame) -> DataFrame:
     """Readings per site and date, per site, and over the fleet, where a device of two sites counts once."""
     device_days = (

@@ -1,10 +1,12 @@
 """The views of a data folder that several queries start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators import envelopes, medallion
 from airledger.plans import layers
-from airledger.plans.lake import Lake
+from airledger.plans.lake import Lake, as_bronze
 from airledger.sources.inputs import input_path, read_input, spread
 from airledger.sources.scratch import new_folder
 from airledger.sources.topics import FileSource
@@ -44,7 +46,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver computed straight from the landing table, for a query that reads it once."""
-    return medallion.silver(envelopes.bronze(records(spark, data_dir)))
+    return medallion.silver(as_bronze(landing(spark, data_dir)))
+
+
+def silver_since(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
+    """The rows of `silver` that were measured from the moment on. Records that are plainly older are not parsed."""
+    candidates = landing(spark, data_dir).where(envelopes.may_be_measured_since(moment))
+    return medallion.measured_since(medallion.silver(as_bronze(candidates)), moment)
 
 
 def new_lake(spark: SparkSession, data_dir: str, store_bronze: bool = False) -> Lake:

@@ -1,9 +1,10 @@
 """The dashboard: its refresh, and each panel on its own."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.functions.instants import as_utc
 from airledger.operators import dashboard
 from airledger.plans.dashboard import refresh
 from airledger.queries import common
@@ -11,6 +12,12 @@ from airledger.queries.timeline import LANDED_UNTIL
 from airledger.sources.scratch import checkpointed, new_folder
 
 
+def _window(
+    spark: SparkSession, data_dir: str, as_of: datetime, lookback: timedelta = dashboard.PANEL_WINDOW
+) -> DataFrame:
+    return common.silver_since(spark, data_dir, as_utc(as_of) - lookback)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """Build the layers, store every panel, and return the key figures of the last 24 hours."""
     return refresh(common.lake_with_gold(spark, data_dir), as_of, new_folder(spark, "panels"))["key_figures"]
@@ -29,33 +36,33 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_reading_per_device(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """Each device's newest reading of the last 24 hours."""
-    return dashboard.latest_readings(dashboard.recent(common.silver(spark, data_dir), as_of))
+    return dashboard.latest_readings(_window(spark, data_dir, as_of))
 
 
 def device_map_points(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """Each device's last known position and measures of the last 24 hours."""
-    return dashboard.map_points(dashboard.recent(common.silver(spark, data_dir), as_of))
+    return dashboard.map_points(_window(spark, data_dir, as_of))
 
 
 def device_ranking(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """The devices of the last 24 hours, ranked by worst air and by activity."""
-    return dashboard.device_ranking(dashboard.recent(common.silver(spark, data_dir), as_of))
+    return dashboard.device_ranking(_window(spark, data_dir, as_of))
 
 
 def aqi_series(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """The numbered points of each device's two-hour trend line."""
-    window = dashboard.recent(common.silver(spark, data_dir), as_of, dashboard.TREND_WINDOW)
+    window = _window(spark, data_dir, as_of, dashboard.TREND_WINDOW)
     return dashboard.aqi_points(checkpointed(window.select("device_id", "event_timestamp", "aqi")))
 
 
 def aqi_trend_by_minute(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """The two-hour trend with one point per device and minute."""
-    return dashboard.aqi_by_minute(dashboard.recent(common.silver(spark, data_dir), as_of, dashboard.TREND_WINDOW))
+    return dashboard.aqi_by_minute(_window(spark, data_dir, as_of, dashboard.TREND_WINDOW))
 
 
 def latest_event_log(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_UNTIL) -> DataFrame:
     """The ten newest readings."""
-    return dashboard.event_log(dashboard.recent(common.silver(spark, data_dir), as_of))
+    return dashboard.event_log(_window(spark, data_dir, as_of))
 
 
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

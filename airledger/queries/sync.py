@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.instants import as_utc
 from airledger.operators import measures
 from airledger.plans import sync
 from airledger.queries import common, timeline
@@ -16,7 +17,7 @@ from airledger.sources.scratch import checkpointed, new_folder
 def timeseries_sync(spark: SparkSession, data_dir: str, as_of: datetime = timeline.LANDED_UNTIL) -> DataFrame:
     """Send the last five minutes of silver to a new store, and return each measure that it received."""
     store = sync.record_store(spark, new_folder(spark, "store"))
-    sync.sync_recent(common.silver(spark, data_dir), store, as_of)
+    sync.sync_recent(common.silver_since(spark, data_dir, as_utc(as_of) - sync.LOOKBACK), store, as_of)
     return measures.sent_measures(store.read())
 
 
@@ -49,7 +50,7 @@ def sync_gap_audit(
 ) -> DataFrame:
     """Count per hour the points that earlier sync runs missed, invented or sent more than once."""
     sent = read_input(spark, data_dir, "measure_records")
-    return measures.sync_gaps(common.silver(spark, data_dir), sent, since, until)
+    return measures.sync_gaps(common.silver_since(spark, data_dir, since), sent, since, until)
 
 
 def sync_missed_points(
@@ -61,7 +62,7 @@ def sync_missed_points(
     """Send the points that earlier sync runs missed to a new store, and return each measure that it received."""
     store = sync.record_store(spark, new_folder(spark, "store"))
     sent = read_input(spark, data_dir, "measure_records")
-    sync.sync_missed(common.silver(spark, data_dir), sent, store, since, until)
+    sync.sync_missed(common.silver_since(spark, data_dir, since), sent, store, since, until)
     return measures.sent_measures(store.read())
 
 

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airledger.operators import dashboard, messages, ordering, rolling, skew
+from airledger.operators import dashboard, envelopes, medallion, messages, ordering, rolling, skew
 from airledger.operators.ordering import SLICE
 from airledger.plans.replication import change_log
 from airledger.queries import common
 from airledger.queries.catalog import QUERIES
 from airledger.queries.timeline import LANDED_UNTIL
+from tests.building import envelope, landed, payload, utc, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 ROWS = 60_000
@@ -98,6 +99,26 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, sample_dir, pla
         assert plan_of(rows.dropna().where("aqi > temperature")).count('{"found":[') == 1
 
 
+def test_only_records_that_are_surely_too_old_go_unparsed(spark, tmp_path):
+    since = utc("2026-01-03 01:00")
+    old, new = payload(id=1, timestamp="2025-12-01T00:00:00Z"), payload(id=2, timestamp="2026-01-03 01:00:00")
+    # The unusual spellings are made up for the test.
+    recent = [
+        envelope("c", new),
+        envelope("c", payload(id=3, timestamp="2026-01-02T07:00:00-18:00")),
+        envelope("c", payload(id=4, timestamp="9999-01-01T00:00:00Z")),
+        envelope("u", new, before=old),
+        envelope("u", payload(id=5, timestamp=None), before=new),
+        envelope("c", new).replace("2026", r"202\u0036"),
+    ]
+    contents = [*recent, envelope("u", old, before=new), envelope("c", old), "cut", None]
+    data_dir = write_tables(tmp_path, {"change_landing": [landed(*record) for record in enumerate(contents)]})
+    assert common.landing(spark, data_dir).where(envelopes.may_be_measured_since(since)).count() == len(recent) + 1
+    expected = medallion.measured_since(common.silver(spark, data_dir), since).drop("processed_at").toArrow()
+    assert expected.num_rows == len(recent)
+    assert_same_rows(common.silver_since(spark, data_dir, since).drop("processed_at"), expected)
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

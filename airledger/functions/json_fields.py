@@ -18,10 +18,10 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # that closes with this marker, which the parser reaches only if nothing is left over.
 _END_MARKER = "end_of_wrapped_text"
 
-# With more digits before the point, a number would not fit a double.
-_PLAIN_DECIMAL = r"^-?\d{1,308}(\.\d+)?\z"
+# Patterns for a field's JSON text. With more than 308 digits before the point, a number would not fit a double.
 _UNQUOTED_NUMBER = r"^-?\d"
-_FOUR_BASE64_CHARACTERS = r"^(?!\d{4})[A-Za-z0-9+/]{2}([A-Za-z0-9+/][A-Za-z0-9+/=]|==)\z"
+_QUOTED_DECIMAL = r'^"-?\d{1,308}(\.\d+)?"\z'
+_QUOTED_BASE64 = r'^"(?!\d{4})[A-Za-z0-9+/]{2}([A-Za-z0-9+/][A-Za-z0-9+/=]|==)"\z'
 
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONED_TIME = _DATE_AND_TIME + r"(Z|[+-]\d\d:\d\d)\z"
@@ -85,8 +85,8 @@ def read_number(path: str, data_type: str = "double") -> Column:
 
 def read_hundredths(path: str) -> Column:
     """A variant field as a number, which change capture may also send as four base64 characters of hundredths."""
-    is_encoded = F.expr(f"string({path}) RLIKE r'{_FOUR_BASE64_CHARACTERS}' AND schema_of_variant({path}) = 'STRING'")
-    return F.when(is_encoded, decode_decimal(f"string({path})", scale=2)).otherwise(read_number(path))
+    decoded = F.when(F.to_json(path).rlike(_QUOTED_BASE64), decode_decimal(f"string({path})", scale=2))
+    return F.coalesce(read_number(path), decoded)
 
 
 def decode_decimal(encoded: str, scale: int) -> Column:
@@ -157,6 +157,9 @@ def _converted(path: str, data_type: DataType) -> str:
 
 
 def _number(path: str, data_type: str) -> str:
-    # The second test is the dearer one, and only numbers with an exponent need it.
-    is_number = f"string({path}) RLIKE r'{_PLAIN_DECIMAL}' OR to_json({path}) RLIKE r'{_UNQUOTED_NUMBER}'"
-    return f"if({is_number}, try_cast(string({path}) AS {data_type}), NULL)"
+    # Casting a variant is dearer than printing it as JSON, so only the rare quoted number is cast.
+    text = f"to_json({path})"
+    return (
+        f"try_cast(CASE WHEN {text} RLIKE r'{_UNQUOTED_NUMBER}' THEN {text} "
+        f"WHEN {text} RLIKE r'{_QUOTED_DECIMAL}' THEN string({path}) END AS {data_type})"
+    )

@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from airledger.functions.instants import HOUR, epoch_micros, floor_div, instant_of_millis, period_start
 from airledger.functions.json_fields import with_document
-from airledger.operators.envelopes import (
-    DELETE,
-    INSERT,
-    SNAPSHOT,
-    UPDATE,
-    is_delete,
-    landed_records,
-    not_yet_landed,
-    with_reading_id,
-)
+from airledger.operators import envelopes
+from airledger.operators.envelopes import DELETE, INSERT, SNAPSHOT, UPDATE, is_delete
 from airledger.operators.messages import broken_constraint
-from airledger.operators.ordering import SLICE, last_per_key, numbered, sliced, with_adjacent
-from airledger.operators.skew import broadcast_if_few
+from airledger.operators.ordering import SLICE, last_per_key, numbered, sliced, unsliced, with_adjacent
+from airledger.operators.skew import broadcast_if_few, has_large_key
 from airledger.schemas import DELIVERY, LOG_ORDER, READING_FIELDS, TEMPERATURE_TYPE
 from airledger.sources.scratch import checkpointed
 
@@ -71,9 +63,20 @@ def checked_for_table(changes: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.when(~is_delete(), broken_constraint(F.isnotnull("sent_temperature"))))
 
 
-def history(changes: DataFrame) -> DataFrame:
+def _by_reading(changes: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct changes, ready for ordered work per reading. `records` are what they are parsed from.
+
+    As a rule every reading has few changes, and one shuffle both removes the redeliveries and brings
+    them together. Otherwise copies are reduced before the shuffle, and the large readings are sliced.
+    """
+    if has_large_key(records, lambda probe: envelopes.with_reading_id(probe).select("event_id")):
+        return sliced(checkpointed(changes.distinct()), "event_id", LOG_ORDER, _offset_slice())
+    return unsliced(changes.repartition("event_id").distinct())
+
+
+def history(records: DataFrame) -> DataFrame:
     """Every version of every reading, valid from its change until the reading's next one."""
-    log = sliced(checkpointed(changes.distinct()), "event_id", LOG_ORDER, _offset_slice())
+    log = _by_reading(envelopes.changes(records), records)
     versions = numbered(log, ["event_id"], LOG_ORDER, "version", counts=~is_delete())
     followed = with_adjacent(
         versions,
@@ -92,19 +95,18 @@ def history(changes: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Each distinct row, with the `previous` value of a column within its key in log order."""
-    log = rows.distinct().withColumn(SLICE, _offset_slice())
-    return with_adjacent(log, [key], LOG_ORDER, lambda in_order: {"previous": F.lag(column).over(in_order)}, before=1)
+def _with_previous(log: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Add to distinct, sliced rows the `previous` value of a column within their key in log order."""
+    return with_adjacent(log, keys, LOG_ORDER, lambda in_order: {"previous": F.lag(column).over(in_order)}, before=1)
 
 
-def field_changes(changes: DataFrame) -> DataFrame:
+def field_changes(records: DataFrame) -> DataFrame:
     """The fields that each change altered, found by comparing it with the reading's previous change."""
     image = F.struct("op_type", *READING_FIELDS).alias("image")
-    images = changes.select(*DELIVERY, "event_id", "create_time_ms", image)
+    images = envelopes.changes(records).select(*DELIVERY, "event_id", "create_time_ms", image)
     labels = (*READING_FIELDS[:-1], "timestamp")
     return (
-        _with_previous(images, "event_id", "image")
+        _with_previous(_by_reading(images, records), ["event_id"], "image")
         .where(F.isnotnull("previous") & ~is_delete("previous.op_type") & ~is_delete("image.op_type"))
         .select(
             *DELIVERY,
@@ -120,13 +122,13 @@ def field_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def sequence_problems(changes: DataFrame) -> DataFrame:
+def sequence_problems(records: DataFrame) -> DataFrame:
     """Changes that cannot follow their predecessor. One with an unknown op is nobody's predecessor."""
     op, previous = F.col("op_type"), F.col("previous")
     is_known = F.coalesce(op.isin(SNAPSHOT, INSERT, UPDATE, DELETE), F.lit(False))
+    ops = envelopes.with_reading_id(records).where(F.isnotnull("event_id")).select(*DELIVERY, "event_id", "op_type")
     # Unknown ops form a chain of their own, which keeps them out of the reading's real sequence.
-    chain = F.struct("event_id", is_known.alias("is_known")).alias("chain")
-    ops = changes.where(F.isnotnull("event_id")).select(*DELIVERY, "op_type", chain)
+    chains = _by_reading(ops, records).withColumn("is_known", is_known)
     needs_row = op.isin(UPDATE, DELETE)
     problem = (
         F.when(~is_known, "unknown_op")
@@ -135,10 +137,10 @@ def sequence_problems(changes: DataFrame) -> DataFrame:
         .when(~needs_row & (previous != DELETE), "double_insert")
     )
     return (
-        _with_previous(ops, "chain", "op_type")
+        _with_previous(chains, ["event_id", "is_known"], "op_type")
         .select(
             *DELIVERY,
-            "chain.event_id",
+            "event_id",
             "op_type",
             F.when(is_known, previous).alias("previous_op"),
             problem.alias("problem"),
@@ -152,7 +154,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     places = records.select(*DELIVERY, F.struct("kafka_offset", "create_time_ms").alias("record"))
     offset, below = F.col("kafka_offset"), F.col("previous.kafka_offset")
     return (
-        _with_previous(places, "kafka_partition", "record")
+        _with_previous(places.distinct().withColumn(SLICE, _offset_slice()), ["kafka_partition"], "record")
         .where(offset - 1 > below)
         .select(
             "kafka_partition",
@@ -172,11 +174,11 @@ def landing_lag(records: DataFrame, landing: DataFrame) -> DataFrame:
     """
     created = instant_of_millis("create_time_ms")
     landed = broadcast_if_few(
-        landed_records(landing)
+        envelopes.landed_records(landing)
         .groupBy("kafka_partition")
         .agg(F.max("kafka_offset").alias("last_landed_offset"), F.max(created).alias("last_landed_at"))
     )
-    waiting = not_yet_landed(records.select(*DELIVERY, "create_time_ms").distinct(), landing)
+    waiting = envelopes.not_yet_landed(records.select(*DELIVERY, "create_time_ms").distinct(), landing)
     return (
         waiting.join(landed, "kafka_partition", "left")
         .unionByName(landed, allowMissingColumns=True)
@@ -191,7 +193,7 @@ def landing_lag(records: DataFrame, landing: DataFrame) -> DataFrame:
 
 def compacted(records: DataFrame, cutoff: datetime) -> DataFrame:
     """Each record once, less those from before the cutoff that a later change of their reading supersedes."""
-    log = checkpointed(with_reading_id(records))
+    log = checkpointed(envelopes.with_reading_id(records))
     is_old, has_id = created_before(cutoff), F.isnotnull("event_id")
     still_deciding = last_changes(log.where(has_id)).where(is_old)
     return log.where(~is_old | ~has_id).distinct().unionByName(still_deciding)

@@ -61,6 +61,11 @@ def range_sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpointed(_in_ranges(rows, order).withColumn(SLICE, F.spark_partition_id().cast("bigint")))
 
 
+def unsliced(rows: DataFrame) -> DataFrame:
+    """Rows whose keys are all small. The constant slice lets Catalyst remove all work on borders."""
+    return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
+
+
 def sliced(rows: DataFrame, key: str, order: Sequence[str], bucket: Column) -> DataFrame:
     """Cut the largest keys into slices; any other key holds at most one task's share of the rows.
 
@@ -69,8 +74,7 @@ def sliced(rows: DataFrame, key: str, order: Sequence[str], bucket: Column) -> D
     """
     fullest = busiest_buckets(rows, key, bucket)
     if not fullest:
-        # A constant lets Catalyst remove all work on borders.
-        return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
+        return unsliced(rows)
     is_large = F.col(key).isin(*fullest)
     if max(fullest.values()) <= MAX_SLICE_ROWS:
         return rows.withColumn(SLICE, F.when(is_large, bucket))

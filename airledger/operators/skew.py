@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def busiest_buckets(rows: DataFrame, key: str, bucket: Column) -> dict[object, f
     return {row[key]: row.fullest for row in _largest(keys, shuffle_partitions(rows.sparkSession)).collect()}
 
 
+def has_large_key(rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame]) -> bool:
+    """Whether any key is large enough to be worth splitting. Only the probe's keys are computed by `keys_of`."""
+    keys = keys_of(_probe(rows)).dropna()
+    return not _largest(keys.groupBy(*keys.columns).agg(_estimated_rows()), 1).isEmpty()
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

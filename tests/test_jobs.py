@@ -103,7 +103,7 @@ def test_replaying_captured_changes_gives_the_new_dump(spark, odd_dir, tmp_path)
     assert topic.read().count() == records.count() == old.count() + changes.count()
     assert reconcile.row_differences(new, changelog.current_state(envelopes.changes(records))).isEmpty()
     assert changelog.offset_gaps(records).isEmpty()
-    assert changelog.sequence_problems(envelopes.changes(records)).isEmpty()
+    assert changelog.sequence_problems(records).isEmpty()
 
 
 def test_compaction_keeps_the_state_and_may_replace_its_own_input(spark, odd_dir, tmp_path):

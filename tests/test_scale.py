@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airledger.operators import dashboard, envelopes, medallion, messages, ordering, rolling, skew
+from airledger.operators import changelog, dashboard, envelopes, medallion, messages, ordering, rolling, skew
 from airledger.operators.ordering import SLICE
 from airledger.plans.replication import change_log
 from airledger.queries import common
@@ -99,6 +99,12 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, sample_dir, pla
         assert plan_of(rows.dropna().where("aqi > temperature")).count('{"found":[') == 1
 
 
+@pytest.mark.parametrize("operator", [changelog.history, changelog.field_changes, changelog.sequence_problems])
+def test_ordered_work_on_small_readings_takes_one_shuffle(spark, sample_dir, plan_of, operator):
+    records = envelopes.landed_records(common.landing(spark, sample_dir))
+    assert plan_of(operator(records), "simple").count("Exchange") == 1
+
+
 def test_only_records_that_are_surely_too_old_go_unparsed(spark, tmp_path):
     since = utc("2026-01-03 01:00")
     old, new = payload(id=1, timestamp="2025-12-01T00:00:00Z"), payload(id=2, timestamp="2026-01-03 01:00:00")

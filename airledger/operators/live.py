@@ -10,7 +10,7 @@ from airledger.functions.json_fields import evaluated_once, read_timestamp, with
 from airledger.functions.severity import ACCEPTABLE_UP_TO, UNHEALTHY_ABOVE
 from airledger.operators.envelopes import INSERT
 from airledger.operators.ordering import SLICE, sliced, with_adjacent
-from airledger.operators.skew import salted_join
+from airledger.operators.skew import broadcast_if_few, salted_join
 from airledger.schemas import DELIVERY, READING_FIELDS
 
 RAISED, CLEARED = "raised", "cleared"
@@ -18,6 +18,18 @@ ARRIVAL_ORDER = ("created_at", *DELIVERY)
 SIGHTING = (*DELIVERY, "created_at", "device_id", "event_timestamp")
 
 
+def unseen_readings(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct readings of a batch that are not among the known ones. Null equals null.
+
+    Known readings are first sifted by the batch's fingerprints, so a small batch does not shuffle them.
+    """
+    fingerprint = F.xxhash64(*READING_FIELDS)
+    wanted = broadcast_if_few(batch.select(fingerprint.alias("fingerprint")).distinct())
+    alike = known.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
+    is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in READING_FIELDS]
+    return batch.distinct().alias("new").join(alike.alias("old"), is_same, "left_anti")
+
+
 def as_statuses(readings: DataFrame) -> DataFrame:
     """Each accepted message as the status of a device that sent nothing else."""
     return readings.withColumns({"first_heard_at": F.col("created_at"), "last_heard_at": F.col("created_at")})

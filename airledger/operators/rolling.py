@@ -26,37 +26,43 @@ def rolling_aqi(readings: DataFrame, hours: int = 24) -> DataFrame:
     hours_fit_a_task = max(fullest_hours.values(), default=0) <= ordering.MAX_SLICE_ROWS
     span, width = hours * HOUR, HOUR if hours_fit_a_task and hours > 1 else MINUTE
 
-    def added(total: str) -> Column:
-        return F.expr(f"nvl(tail_{total}, 0) + nvl(middle_{total}, 0) + nvl(head_{total}, 0)")
-
-    parts = _heads_and_tails(rows, span, width).join(_middles(rows, span, width), ["device_id", "block"])
-    windows = parts.select(
-        "device_id",
-        F.timestamp_micros("time").alias("event_timestamp"),
-        added("count").alias("window_readings"),
-        F.try_divide(added("sum"), added("count")).alias(f"avg_aqi_{hours}h"),
-        F.greatest("tail_peak", "middle_peak", "head_peak").alias(f"max_aqi_{hours}h"),
-    )
+    def with_windows(points: DataFrame) -> DataFrame:
+        parts = _heads_and_tails(points, span, width).join(_middles(rows, span, width), ["device_id", "block"])
+        return parts.select(
+            *points.drop(*_TOTALS).columns,
+            _added("count").alias("window_readings"),
+            F.try_divide(_added("sum"), _added("count")).alias(f"avg_aqi_{hours}h"),
+            F.greatest("tail_peak", "middle_peak", "head_peak").alias(f"max_aqi_{hours}h"),
+        )
+
+    if hours_fit_a_task:
+        own_totals = ("int(aqi IS NOT NULL) AS count", "aqi AS sum", "aqi AS peak")
+        return with_windows(rows.selectExpr("* EXCEPT (aqi)", *own_totals))
+    # A stopped clock can put any number of readings at one instant, so they share one point.
+    windows = with_windows(_totals_per(rows, F.col("event_timestamp")))
     return rows.join(windows, ["device_id", "event_timestamp"]).select("id", *windows.columns)
 
 
+def _added(total: str) -> Column:
+    return F.expr(f"nvl(tail_{total}, 0) + nvl(middle_{total}, 0) + nvl(head_{total}, 0)")
+
+
 def _totals_per(rows: DataFrame, stretch: Column) -> DataFrame:
     return rows.groupBy("device_id", stretch).agg(
         F.count("aqi").alias("count"), F.sum("aqi").alias("sum"), F.max("aqi").alias("peak")
     )
 
 
-def _heads_and_tails(rows: DataFrame, span: timedelta, width: timedelta) -> DataFrame:
-    """For each device and instant: the totals of the two blocks that its window covers in part.
+def _heads_and_tails(points: DataFrame, span: timedelta, width: timedelta) -> DataFrame:
+    """Add to each point its `block`, and the totals of the two blocks that its window covers in part.
 
-    Every instant has an echo one span later. The tail of a window is then the echoes that follow
+    Every point has an echo one span later. The tail of a window is then the echoes that follow
     the window's end within its block.
     """
     is_echo = F.col("is_echo")
-    points = (
-        _totals_per(rows, F.unix_micros("event_timestamp").alias("time"))
-        .withColumn("is_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("time", F.col("time") + F.when(is_echo, micros(span)).otherwise(0))
+    echoed = (
+        points.withColumn("is_echo", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("time", F.unix_micros("event_timestamp") + F.when(is_echo, micros(span)).otherwise(0))
         .withColumn("block", floor_div(F.col("time"), micros(width)))
     )
     in_block = Window.partitionBy("device_id", "block")
@@ -65,7 +71,7 @@ def _heads_and_tails(rows: DataFrame, span: timedelta, width: timedelta) -> Data
     for total, combine in _TOTALS.items():
         ends[f"head_{total}"] = combine(F.when(~is_echo, F.col(total))).over(up_to_here)
         ends[f"tail_{total}"] = combine(F.when(is_echo, F.col(total))).over(from_here_on)
-    return points.withColumns(ends).where(~is_echo).select("device_id", "time", "block", *ends)
+    return echoed.withColumns(ends).where(~is_echo).select(*points.columns, "block", *ends)
 
 
 def _middles(rows: DataFrame, span: timedelta, width: timedelta) -> DataFrame:

@@ -50,9 +50,9 @@ class DistinctReadings(Monitor):
 
     def apply(self, readings: DataFrame, token: str) -> None:
         with cached(readings.select(*READING_FIELDS, utc_date("event_timestamp").alias("event_date"))) as batch:
-            known = self.table.read_days(distinct_days(batch, "event_date"))
-            is_same = [batch[name].eqNullSafe(known[name]) for name in READING_FIELDS]
-            self.table.append(batch.distinct().join(known, is_same, "left_anti"), token)
+            shared_days = distinct_days(batch, "event_date") & self.table.days()
+            new = live.unseen_readings(batch, self.table.read_days(shared_days)) if shared_days else batch.distinct()
+            self.table.append(new, token)
 
 
 class DeviceStatus(Monitor):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airledger.operators import changelog, dashboard, envelopes, medallion, messages, ordering, rolling, skew
+from airledger.operators import changelog, dashboard, envelopes, live, medallion, messages, ordering, rolling, skew
 from airledger.operators.ordering import SLICE
 from airledger.plans.replication import change_log
 from airledger.queries import common
@@ -105,6 +105,13 @@ def test_ordered_work_on_small_readings_takes_one_shuffle(spark, sample_dir, pla
     assert plan_of(operator(records), "simple").count("Exchange") == 1
 
 
+def test_a_small_batch_sifts_the_known_readings_before_they_are_shuffled(spark, odd_dir, plain_shuffles, plan_of):
+    batch, known = (common.readings(spark, odd_dir).where(f"id % {step} = 0").drop("id") for step in (3, 2))
+    unseen = live.unseen_readings(batch, known)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(unseen)
+    assert_same_rows(unseen, batch.subtract(known))
+
+
 def test_only_records_that_are_surely_too_old_go_unparsed(spark, tmp_path):
     since = utc("2026-01-03 01:00")
     old, new = payload(id=1, timestamp="2025-12-01T00:00:00Z"), payload(id=2, timestamp="2026-01-03 01:00:00")

@@ -10,6 +10,7 @@ lists the folders that retention may drop. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -200,6 +201,7 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
         self._merge = merge
+        self._size_of = lru_cache(2 * self.MAX_OPEN_UPSERTS)(self._folder.size)
 
     def _layout(self) -> dict:
         return super()._layout() | {"keyed": True}
@@ -215,7 +217,7 @@ class KeyedTable(Table):
         if self.has(token):
             return
         rows, commits = rows.selectExpr(*self.schema.names), self.live_commits()
-        sizes = [self._folder.size(commit.folder) for commit in commits]
+        sizes = [self._size_of(commit.folder) for commit in commits]
         if sizes and len(sizes) <= self.MAX_OPEN_UPSERTS and sum(sizes[1:]) < sizes[0]:
             self.append(self._merge(rows), token)
         else:
@@ -235,6 +237,15 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.select(*StructType.fromDDL(schema).names)
 
 
+def files_to_follow(spark: SparkSession, path: str) -> str:
+    """What a stream should read at `path`: plain files as they are, or a table's first commit and its appends.
+
+    Any other commit, such as a compaction, rewrites rows that the stream already gets from those.
+    """
+    folder, first_commit, appends = Folder(spark, path), Commit(1, "*", "*").folder, f"commit=*.{APPEND}.*"
+    return f"{folder.path}/{{{first_commit},{appends}}}" if folder.exists(_LAYOUT_FILE) else folder.path
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole table at `path`, and return them as stored."""
     return Table(rows.sparkSession, path, rows.schema.toDDL()).replace(rows).read()

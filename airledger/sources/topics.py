@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.sources.inputs import is_narrow
+from airledger.sources.tables import files_to_follow
 
 _DEFAULT_BYTES_PER_CORE = 256 * 2**20
 
@@ -37,7 +38,7 @@ LOW_LATENCY = Batching(max_records=10_000, max_bytes=5_000_000, interval="10 sec
 
 @dataclass(frozen=True)
 class FileSource:
-    """Records that arrive as Parquet files: one file, or a folder that may keep growing."""
+    """Records that arrive as Parquet files: one file, or a folder or table that may keep growing."""
 
     path: str
     batching: Batching = Batching()
@@ -52,7 +53,7 @@ class FileSource:
         else:
             default_bytes = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", self.batching.max_bytes or default_bytes)
-        return reader.parquet(str(self.path))
+        return reader.parquet(files_to_follow(spark, self.path))
 
     def is_small_backlog(self, spark: SparkSession, schema: str) -> bool:
         """Whether the job will end after input that is too small to occupy the cores."""

@@ -93,6 +93,23 @@ def test_rows_are_read_from_tables_and_from_plain_files_alike(spark, table, tmp_
         assert rows_of(read_rows(spark, path, "n bigint")) == [(1,)]
 
 
+@pytest.mark.parametrize("first_write", [Table.append, Table.replace])
+def test_a_stream_sees_each_row_of_a_table_once_however_often_it_is_rewritten(spark, tmp_path, first_write):
+    def streamed_so_far() -> list[int]:
+        writer = FileSource(log.path).stream(spark, SCHEMA).writeStream.trigger(availableNow=True)
+        writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "restart")).awaitTermination()
+        return numbers(spark.read.schema(SCHEMA).parquet(str(tmp_path / "copy")))
+
+    log = Table(spark, tmp_path / "log", SCHEMA).create()
+    assert streamed_so_far() == []
+    first_write(log, frame(spark, [(MONDAY, 1)], SCHEMA), "first")
+    assert streamed_so_far() == [1]
+    log.append(frame(spark, [(MONDAY, 2)], SCHEMA), "second")
+    log.replace(log.read())
+    log.append(frame(spark, [(MONDAY, 3)], SCHEMA), "third")
+    assert streamed_so_far() == [1, 2, 3]
+
+
 def test_the_last_note_of_a_journal_counts(spark, tmp_path):
     assert Journal(spark, tmp_path).last() is None
     for number in range(11):

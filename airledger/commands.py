@@ -9,7 +9,7 @@ from airledger import schemas
 from airledger.plans import backups, capture, dashboard, layers, migration, replication, sync
 from airledger.plans.lake import Lake
 from airledger.queries.catalog import QUERIES
-from airledger.sources.tables import read_rows, read_table, replace_table
+from airledger.sources.tables import open_table, read_rows, read_table, replace_table
 from airledger.sources.topics import Source
 from airledger.streaming import ingestion, landing, monitors
 from airledger.streaming.layers import ClosedDays, CurrentState, start_medallion
@@ -143,6 +143,11 @@ def compact_log(spark: SparkSession, landed: str, cutoff: datetime, target: str)
     replication.write_compacted(read_rows(spark, landed, schemas.LANDING), target, cutoff)
 
 
+def fold(spark: SparkSession, table: str) -> None:
+    """Rewrite the many small commits of a table as one, between two runs of the job that writes it."""
+    print(f"folded {open_table(spark, table).fold()} commits")
+
+
 def refresh_dashboard(lake: Lake, serving: str, as_of: datetime | None = None) -> None:
     """Replace the table behind each dashboard panel, as of now or of a given time."""
     _show(dashboard.refresh(lake, as_of or datetime.now(UTC), serving)["key_figures"])

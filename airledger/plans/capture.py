@@ -47,7 +47,7 @@ def publish_inserts(readings: Table, topic: Table, partitions: int = TOPIC_PARTI
     prefix = "inserts-"
     tokens = [commit.token for commit in topic.commits() if commit.token.startswith(prefix)]
     last_published = int(tokens[-1].removeprefix(prefix)) if tokens else 0
-    commits = [commit for commit in readings.commits() if commit.number > last_published]
+    commits = [commit for commit in readings.commits() if commit.adds_rows and commit.number > last_published]
     if commits:
         inserts = capture.new_rows(readings.read_commits(commits), INSERT)
         _publish(inserts, topic, datetime.now(UTC), partitions, f"{prefix}{commits[-1].number}")

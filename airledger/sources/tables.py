@@ -48,6 +48,11 @@ class Commit(NamedTuple):
     def folder(self) -> str:
         return f"commit={self.number:010d}.{self.mode}.{self.token}"
 
+    @property
+    def adds_rows(self) -> bool:
+        """Whether the commit's rows are new, rather than a rewrite of earlier ones."""
+        return self.number == 1 or self.mode == APPEND
+
     @classmethod
     def of_folder(cls, name: str) -> Self:
         number, mode, token = name.removeprefix("commit=").split(".", 2)
@@ -127,7 +132,7 @@ class Table:
 
     def written(self, token: str) -> DataFrame:
         """The rows that one unit of work wrote."""
-        return self.read_commits([commit for commit in self.commits() if commit.token == token][-1:])
+        return self.read_commits([commit for commit in self.commits() if commit.token == token][:1])
 
     def append(self, rows: DataFrame, token: str) -> None:
         """Add rows, once per token."""
@@ -144,6 +149,17 @@ class Table:
         if not self.has(token):
             self._commit(rows, REPLACE_DAYS, token, check)
 
+    def fold(self) -> int:
+        """Rewrite the rows as one commit of large files, and return how many commits that supersedes.
+
+        The new commit repeats the last token, which is where some jobs keep their position.
+        """
+        commits = self.require().live_commits()
+        if len(commits) <= 1:
+            return 0
+        self.replace(self.read() if self.by_date else self.read().hint("rebalance"), commits[-1].token)
+        return len(commits)
+
     def _layout(self) -> dict:
         return {"schema": self.schema.simpleString(), "by_date": self.by_date}
 
@@ -224,10 +240,18 @@ class KeyedTable(Table):
             self.replace(self._merge(rows.unionByName(self.read_commits(commits))), token)
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at `path`, whatever its schema. A keyed table is opened through the job that keeps it."""
+    folder = Folder(spark, path)
+    if not folder.exists(_LAYOUT_FILE):
+        raise TableError(f"there is no table at {path}")
+    layout = folder.read_json(_LAYOUT_FILE)
+    return Table(spark, path, layout["schema"], layout["by_date"]).require()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the table at `path`, whatever its schema. A keyed table is read through the job that keeps it."""
-    layout = Folder(spark, path).read_json(_LAYOUT_FILE)
-    return Table(spark, path, layout["schema"], layout["by_date"]).read()
+    """The rows of the table at `path`, as of now."""
+    return open_table(spark, path).read()
 
 
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:

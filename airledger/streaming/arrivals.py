@@ -55,7 +55,7 @@ class ArrivalLog:
         commits = []
         for commit in self.table.commits():
             batch, first, last = commit.token.split("_")
-            if batch != token and span.overlaps(Span(int(first), int(last))):
+            if commit.adds_rows and batch != token and span.overlaps(Span(int(first), int(last))):
                 commits.append(commit)
         return self.table.read_commits(commits).where(span.holds())
 

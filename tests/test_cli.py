@@ -59,6 +59,23 @@ def test_fan_out_and_migrate(spark, run, tmp_path):
         run("migrate --source {0}/devices --root {0}/all --interval '1 second'")
 
 
+def test_folding_tables_between_runs_counts_no_reading_twice(spark, run, tmp_path):
+    def migrate_with_message(offset: int) -> None:
+        add_file(tmp_path / "devices", [message(offset, payload())], schemas.TELEMETRY_MESSAGES)
+        run("migrate --source {0}/devices --root {0}/all")
+
+    migrate_with_message(3)
+    migrate_with_message(4)
+    for table in ("operational/sensor_readings", "operational/quarantine", "change_topic", "clean/silver_events"):
+        fold = f"fold --table {{0}}/all/{table}"
+        assert [run(fold), run(fold)] == ["folded 2 commits\n", "folded 0 commits\n"]
+    migrate_with_message(5)
+    gold = read_table(spark, tmp_path / "all/analytics/gold_daily_aggregates")
+    assert dict(rows_of(gold.select("device_id", "total_readings"))) == {"a": 4, "b": 1}
+    assert read_table(spark, tmp_path / "all/clean/silver_events").select("event_id").distinct().count() == 5
+    assert read_table(spark, tmp_path / "all/operational/quarantine").count() == 1
+
+
 def test_backup_restore_and_archive(run):
     run("back-up --source {0}/devices --backup {0}/backup --restart {0}/restart")
     restored = run("restore --backup {0}/backup --since 2026-01-03 --until 2026-01-04 --target {0}/restored")

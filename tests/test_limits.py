@@ -58,7 +58,8 @@ def test_ranges_merge_into_the_stretches_that_none_allows(spark):
 
 
 def test_a_reading_meets_few_of_its_devices_fences(spark):
-    grid = spark.range(900).selectExpr("'a' AS device_id", "id % 30 / 100D AS latitude", "id div 30 / 100D AS longitude")
+    places = ("id % 30 / 100D AS latitude", "id div 30 / 100D AS longitude")
+    grid = spark.range(900).selectExpr("'a' AS device_id", *places)
     fences = grid.select("device_id", unit_vector().alias("center"), F.lit(300).alias("radius_meters"))
     zoned, zone_fences = limits.in_zones(grid.withColumn("position", unit_vector()), fences)
     met = [count for (count,) in rows_of(zoned.join(zone_fences, "zone").groupBy("position").count().select("count"))]

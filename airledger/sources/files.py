@@ -18,6 +18,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The folder's full address, which means the same on every machine of a cluster."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether an entry, or the folder itself, is there."""
         return self._files.exists(self._resolve(name))
@@ -60,6 +64,14 @@ class Folder:
         self.rename(draft, name)
 
 
+def unused_folder(spark: SparkSession, path: str) -> str:
+    """The full address of a folder for new output. One that already holds something is refused."""
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty")
+    return folder.address()
+
+
 class Journal:
     """A job's progress as numbered JSON notes, of which the last one counts."""
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a slice to stay in the processor's cache.
@@ -38,6 +38,11 @@ def long_id(name: str) -> Column:
     return F.col(name).cast("bigint").alias(name)
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, so that they pass through an operator whatever their names."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns))
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive runs of the given lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -94,17 +99,22 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(first, end - first)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch per value of a numeric key by which the rows are sorted. Groups must be of bounded size."""
-    parts, current = [], None
-    for batch in batches:
+def unbroken_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a numeric key, in batches that divide no key. Groups must be of bounded size."""
+    held = []
+    for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        borders = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
-        for first, end in zip(borders, borders[1:]):
-            if parts and keys[first] != current:
-                yield pa.concat_batches(parts)
-                parts = []
-            current = keys[first]
-            parts.append(batch.slice(first, end - first))
-    if parts:
-        yield pa.concat_batches(parts)
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Like `unbroken_groups`, but with exactly one key per batch."""
+    for batch in unbroken_groups(batches, key):
+        _, starts, sizes = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)

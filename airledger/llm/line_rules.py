@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.batches import whole_row
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 # What ends a sentence or introduces a list, in Latin, CJK, Arabic and Indic scripts, before any closing quotes.
@@ -64,9 +66,9 @@ def clean_lines(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def keep_clean(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The kept documents with all their columns, `text` being cleaned and `n_chars`, if there is one, its length."""
-    row = F.struct(*(documents[f"`{name.replace('`', '``')}`"] for name in documents.columns))
     # Through a generator the assessment is computed once; a plain column would be repeated in the filter.
-    judged = documents.select(row.alias("row"), F.explode(F.array(_assessment(F.col("text"), limits))).alias("result"))
+    result = F.explode(F.array(_assessment(F.col("text"), limits)))
+    judged = documents.select(whole_row(documents).alias("row"), result.alias("result"))
     cleaned = F.col("row").withField("text", F.col("result.clean_text"))
     if "n_chars" in documents.columns:
         length = F.length("result.clean_text").cast(documents.schema["n_chars"].dataType)

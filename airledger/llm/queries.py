@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import line_rules, packing, token_shards, warc
-from airledger.llm.tables import read_table
+from airledger.llm import decontamination, line_rules, near_duplicates, packing, token_shards, toxicity, warc
+from airledger.llm.minhash import Similarity
+from airledger.llm.tables import label_is_held_out, read_table, training_labels
 from airledger.llm.tokens import tokenizer_file
 from airledger.sources.inputs import spread
 from airledger.sources.scratch import new_folder
@@ -27,6 +28,12 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumns(removed | {"clean_chars": F.length("clean_text")}).drop("removed", "clean_text")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by a similarity of at least 0.85 over 3-word shingles."""
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicate_groups(documents, Similarity(shingle_words=3, percent=85))
+
+
 def token_shard_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as wavelet-matrix shards, and report each one's place and checksum from the files."""
     documents, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "token-shards")
@@ -34,6 +41,20 @@ def token_shard_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, verbatim or with other numbers, names and units."""
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return decontamination.contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the documents are held out: their labels are not learned from."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
+    scores = toxicity.toxicity_scores(spread(documents), model)
+    return scores.select("doc_id", label_is_held_out().alias("held_out"), "score", "predicted")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as deduplicated WARC archives, and report each record as the salvage reader finds it."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), new_folder(spark, "archives"))

@@ -11,7 +11,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def in_fold(remainder: int, folds: int) -> Column:
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~label_is_held_out())
+
+
+def label_is_held_out() -> Column:
+    """True for the third of the documents on which classifiers are measured."""
+    return _in_fold(1, 3)
+
+
+def text_is_held_out() -> Column:
+    """True for the tenth of the documents on which language models are measured."""
+    return _in_fold(0, 10)
+
+
+def _in_fold(remainder: int, folds: int) -> Column:
     """Whether the checksum of `doc_id` as text leaves this remainder. A null id is in no fold."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return F.coalesce(checksum % folds == remainder, F.lit(False))

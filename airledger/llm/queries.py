@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import decontamination, line_rules, near_duplicates, packing, token_shards, toxicity, warc
+from airledger.llm import (
+    class_model,
+    decontamination,
+    extraction,
+    line_rules,
+    near_duplicates,
+    packing,
+    token_shards,
+    toxicity,
+    warc,
+)
 from airledger.llm.minhash import Similarity
-from airledger.llm.tables import label_is_held_out, read_table, training_labels
+from airledger.llm.tables import label_is_held_out, read_table, text_is_held_out, training_labels
 from airledger.llm.tokens import tokenizer_file
 from airledger.sources.inputs import spread
 from airledger.sources.scratch import new_folder
@@ -14,6 +24,12 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 SHARD_TOKENIZER = "word_bpe_49k.json"
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by a block labeller that is trained on a sample of the pages."""
+    pages = read_table(spark, data_dir, "pages")
+    return extraction.extract_main_text(spread(pages), extraction.fit_labeller(pages))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens, with a checksum of its ids."""
     documents = spread(read_table(spark, data_dir, "documents"))
@@ -28,6 +44,22 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumns(removed | {"clean_chars": F.length("clean_text")}).drop("removed", "clean_text")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class trigram model of nine tenths of them; the others are held out."""
+    documents = spread(read_table(spark, data_dir, "documents"))
+    model = class_model.fit_class_model(documents.where(~text_is_held_out()))
+    return class_model.score_documents(documents, model).select(
+        "doc_id",
+        text_is_held_out().alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those linked by a similarity of at least 0.85 over 3-word shingles."""
     documents = spread(read_table(spark, data_dir, "documents"))

@@ -59,9 +59,10 @@ def move_to_best_class(unit: int, context: dict, classes: np.ndarray, pairs: np.
     # The diagonal cell is in both the row and the column, but grows only once, by the sum.
     crossing = _growth(diagonal, after + before + loops) - _growth(diagonal, after) - _growth(diagonal, before)
     gains = crossing[:movable]
-    for lines, added in ((rows, after), (columns, before)):
+    for lines, added, opposite in ((rows, after, before), (columns, before, after)):
         gains += _growth(lines[:, added > 0], added[added > 0]).sum(axis=1)
-        gains -= _growth(lines.sum(axis=1), added.sum() + loops)
+        # A class's total includes its pairs with the unit, wherever the unit goes.
+        gains -= _growth(lines.sum(axis=1) + opposite[:movable], added.sum() + loops)
     classes[unit] = gains.argmax() if gains.max() > gains[own] else own
     add(classes[unit], 1)
 

@@ -74,7 +74,8 @@ def test_odd_documents_get_exact_counts_whether_their_words_are_broadcast_or_joi
 
     # Every history's classes, and every class's words, have probabilities that add up to 1.
     units, counts = model.lexicon.look_up(model.lexicon.tokens.to_numpy())
-    mass = np.bincount(model.unit_classes[units], counts - class_model.DISCOUNT * (units >= model.lexicon.clustered))
+    discounted = counts - class_model.DISCOUNT * (units >= model.lexicon.clustered)
+    mass = np.bincount(model.unit_classes[units], discounted, len(model.class_totals))
     mass[-class_model.POOLS :] += model.unknown_counts
     assert np.maximum(mass, 1) == pytest.approx(model.class_totals)
     assert (10**model.transitions).sum(axis=-1) == pytest.approx(1)

@@ -19,6 +19,8 @@ from airledger.sources.scratch import stored
 MIN_SIMILARITY = 0.55
 # Every statement about a licence contains one of these, in lower case.
 CUES = ("licen", "rights", "public domain", "permission", "redistribut", "warrant", "released under", "cc by", "gpl")
+# A line break and comment signs may stand between the words of a cue.
+ANY_CUE = "|".join(CUES).replace(" ", r"\W+")
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
 # So many lines without a cue may lie within one notice.
 MAX_LINES_BETWEEN_CUES = 8
@@ -119,7 +121,7 @@ def _passages(text: str) -> Iterator[str]:
     for number in cued:
         yield from filter(_has_cue, SENTENCE_BREAK.split(lines[number]))
     paragraphs = "\n".join(line if TERM.search(line) else "" for line in lines).split("\n\n")
-    yield from filter(_has_cue, paragraphs)
+    yield from (part for part in paragraphs if _has_cue(part) or re.search(ANY_CUE, part.lower()))
     for stretch in np.split(cued, np.flatnonzero(np.diff(cued) > MAX_LINES_BETWEEN_CUES + 1) + 1) if cued else ():
         yield "\n".join(lines[stretch[0] : stretch[-1] + 1])
 
@@ -130,7 +132,7 @@ def _declarations(files: DataFrame, index: TemplateIndex, min_similarity: float)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            has_cue = pc.match_substring_regex(batch["text"], "|".join(CUES), ignore_case=True)
+            has_cue = pc.match_substring_regex(batch["text"], ANY_CUE, ignore_case=True)
             texts = pc.if_else(pc.or_(has_cue, batch["is_licence_file"]), batch["text"], "")
             rows = zip(texts.to_pylist(), batch["is_licence_file"].to_pylist())
             similarities, licences = zip(*(templates.value.declared(*row, min_similarity) for row in rows))

@@ -11,6 +11,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
+FIELD_NAME = re.compile(r"[a-z0-9!#$%&'*+.^_`|~-]+")
 START_BYTES = len(b"WARC/1.1\r\n")
 BLANK_LINE = b"\r\n\r\n"
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -168,7 +169,8 @@ def _header(data: _Source | bytes, place: int) -> tuple[dict[str, str], int]:
     names = [name.lower() for name, _, _ in lines]
     fields = dict(zip(names, (value.strip(" \t") for _, _, value in lines)))
     # A header that was cut off runs into the next record's, which repeats a field or breaks a line.
-    is_whole = blank_line and all(colon for _, colon, _ in lines) and all(names.count(n) == 1 for n in REQUIRED_FIELDS)
+    are_fields = all(colon for _, colon, _ in lines) and all(map(FIELD_NAME.fullmatch, names))
+    is_whole = blank_line and are_fields and all(names.count(n) == 1 for n in REQUIRED_FIELDS)
     if not is_whole or not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed header")
     return fields, place + len(head) + len(BLANK_LINE)

@@ -65,16 +65,17 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
+def sum_of_squares(lengths: np.ndarray, capacity: int, closing: bool = False) -> np.ndarray:
     """The bin of each item, when each in turn goes where the sum over gaps of (open bins with that gap)^2 is least.
 
-    Ties go to the tightest gap. A new bin and a filled one are not open, so neither counts.
+    Ties go to the tightest gap. A new bin and a filled one are not open, so neither counts. When `closing`, the rule
+    chooses among the open bins only, as long as the item fits any.
     """
     impossible = np.iinfo(np.int32).max
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     # By gap: how the sum changes when a bin stops having that gap, and when one comes to have it.
     leaving, entering = np.full(capacity + 1, impossible), np.ones(capacity + 1, int)
-    leaving[capacity] = entering[0] = 0
+    leaving[capacity], entering[0] = impossible // 2 if closing else 0, 0
     chosen, opened = [], 0
     for length in lengths.tolist():
         rest = int((leaving[length:] + entering[: capacity + 1 - length]).argmin())
@@ -92,16 +93,18 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each item: longest first, then the items of unfilled bins again for as long as that saves a bin.
 
-    The rule keeps bins of many gaps open for items yet to come, which is waste once the items end.
+    The rule keeps bins of many gaps open for items yet to come, which is waste once the items end. The bins that
+    stay unfilled therefore get closing passes.
     """
     bins = np.arange(len(lengths))
     loose = np.argsort(-lengths, kind="stable")
-    while len(loose):
-        trial = sum_of_squares(lengths[loose], capacity)
-        if trial.max() + 1 >= len(np.unique(bins[loose])):
-            break
-        bins[loose] = bins.max() + 1 + trial
-        loose = loose[np.bincount(trial, lengths[loose])[trial] < capacity]
+    for closing in (False, True):
+        while len(loose):
+            trial = sum_of_squares(lengths[loose], capacity, closing)
+            if trial.max() + 1 >= len(np.unique(bins[loose])):
+                break
+            bins[loose] = bins.max() + 1 + trial
+            loose = loose[np.bincount(trial, lengths[loose])[trial] < capacity]
     return bins
 
 

@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 
+import pytest
+
 from airledger.llm import line_rules, queries
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, sample_table, words_of
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-ARTICLE = prose(1, 96)
+# Long enough for one repeated line to stay below the limit on repeated words.
+ARTICLE = prose(1, 192)
 MENU = "Home | World news | Sport | About us"
 
 
@@ -57,11 +60,12 @@ def test_a_document_goes_if_it_loses_too_much_and_otherwise_keeps_its_columns(sp
     assert line_rules.keep_clean(documents(spark, [])).isEmpty()
 
 
-def test_the_filter_is_one_native_scan_that_judges_each_text_once(spark, sample_dir):
-    plan = line_rules.keep_clean(queries.read_table(spark, sample_dir, "documents"))._jdf.queryExecution()
+@pytest.mark.parametrize("operator", [line_rules.keep_clean, line_rules.clean_lines])
+def test_the_filter_is_one_native_scan_that_judges_each_text_once(spark, sample_dir, operator):
+    plan = operator(queries.read_table(spark, sample_dir, "documents"))._jdf.queryExecution()
     steps = plan.executedPlan().toString()
     assert not any(word in steps for word in ("Exchange", "Python", "Arrow"))
-    assert sum("lambdafunction" in step for step in steps.splitlines()) == 1
+    assert sum("lambdafunction" in step for step in steps.split("+- ")) == 1
 
 
 def test_the_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, sample_dir):

@@ -9,7 +9,7 @@ from airledger.functions.instants import epoch_micros
 from airledger.operators import capture
 from airledger.operators.envelopes import INSERT, SNAPSHOT
 from airledger.sources.scratch import checkpointed
-from airledger.sources.tables import Table
+from airledger.sources.tables import APPEND, Table
 
 # Changing this moves readings to other partitions and breaks their log order, as on any keyed topic.
 TOPIC_PARTITIONS = 6
@@ -43,11 +43,19 @@ def publish_differences(
 
 
 def publish_inserts(readings: Table, topic: Table, partitions: int = TOPIC_PARTITIONS) -> None:
-    """Publish as inserts the rows that were appended to the operational table since the last call."""
+    """Publish as inserts the rows that were appended to the operational table since the last call.
+
+    If retention has dropped some of those appends, they are the rows whose ids the topic has not seen.
+    """
     prefix = "inserts-"
     tokens = [commit.token for commit in topic.commits() if commit.token.startswith(prefix)]
     last_published = int(tokens[-1].removeprefix(prefix)) if tokens else 0
-    commits = [commit for commit in readings.commits() if commit.adds_rows and commit.number > last_published]
-    if commits:
-        inserts = capture.new_rows(readings.read_commits(commits), INSERT)
-        _publish(inserts, topic, datetime.now(UTC), partitions, f"{prefix}{commits[-1].number}")
+    later = readings.commits_after(last_published)
+    if later is None:
+        later, seen = readings.live_commits(), capture.published_rows(topic.read()).select("id").distinct()
+        rows = readings.read_commits(later).join(seen, "id", "left_anti")
+    elif appends := [commit for commit in later if commit.mode == APPEND or commit.number == 1]:
+        rows = readings.read_commits(appends)
+    else:
+        return
+    _publish(capture.new_rows(rows, INSERT), topic, datetime.now(UTC), partitions, f"{prefix}{later[-1].number}")

@@ -8,6 +8,7 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airledger import schemas
 from airledger.functions.instants import epoch_day
@@ -92,9 +93,10 @@ class Lake:
         return dict(zip(LAYERS, (self.bronze_rows()[0], self.silver.read(), self.gold.read())))
 
     def create_views(self) -> None:
-        """Make the layers available to Spark SQL as `bronze`, `silver` and `gold`."""
+        """Make the layers available to Spark SQL as `bronze`, `silver` and `gold`, less gold's running totals."""
+        running_totals = StructType.fromDDL(medallion.RUNNING_TOTALS).names
         for name, rows in self.layers().items():
-            rows.createOrReplaceTempView(name)
+            rows.drop(*running_totals).createOrReplaceTempView(name)
 
 
 def as_bronze(landing: DataFrame) -> DataFrame:

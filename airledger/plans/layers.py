@@ -16,7 +16,7 @@ from airledger.plans.lake import GOLD, TAGGED_READING, Lake, as_bronze, position
 from airledger.plans.parallel import in_parallel
 from airledger.plans.replication import change_log
 from airledger.sources.inputs import spread
-from airledger.sources.tables import REPLACE, Commit, Day, Table, TableError, replace_table, staged_by_date
+from airledger.sources.tables import FOLD, REPLACE, Commit, Day, Table, TableError, replace_table, staged_by_date
 
 
 def publish_bronze(lake: Lake) -> None:
@@ -83,8 +83,11 @@ def _backlog(lake: Lake, source: Table, layer: Table) -> _Backlog:
         return commit.number if source is lake.landed else int(commit.token)
 
     position = position_of(layer)
-    commits = [commit for commit in source.live_commits() if covered_by(commit) > (position or 0)]
-    needs_rebuild = position is None or any(commit.mode == REPLACE for commit in commits)
+    lacking = [commit for commit in source.commits() if covered_by(commit) > (position or 0)]
+    # A fold brings nothing new, unless it has become the only copy of rows that the layer lacks.
+    has_every_append = source is lake.landed and source.commits_after(position or 0) is not None
+    commits = [commit for commit in lacking if commit.mode != FOLD or not has_every_append]
+    needs_rebuild = position is None or any(commit.mode in (REPLACE, FOLD) for commit in commits)
     return _Backlog(commits, str(max(map(covered_by, commits), default=position)), needs_rebuild)
 
 

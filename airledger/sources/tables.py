@@ -12,7 +12,7 @@ lists the folders that retention may drop. A table has one writer at a time.
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import NamedTuple, Self
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.session import apply_required_settings
-from airledger.sources.files import Folder
+from airledger.sources.files import Folder, Journal
 from airledger.sources.inputs import no_rows
 from airledger.sources.scratch import new_folder
 
-APPEND, REPLACE, REPLACE_DAYS = "append", "replace", "days"
+APPEND, REPLACE, REPLACE_DAYS, FOLD = "append", "replace", "days", "fold"
 _LAYOUT_FILE = "_layout.json"
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,11 +48,6 @@ class Commit(NamedTuple):
     def folder(self) -> str:
         return f"commit={self.number:010d}.{self.mode}.{self.token}"
 
-    @property
-    def adds_rows(self) -> bool:
-        """Whether the commit's rows are new, rather than a rewrite of earlier ones."""
-        return self.number == 1 or self.mode == APPEND
-
     @classmethod
     def of_folder(cls, name: str) -> Self:
         number, mode, token = name.removeprefix("commit=").split(".", 2)
@@ -94,9 +89,14 @@ class Table:
         return [Commit.of_folder(name) for name in self._folder.names() if name.startswith("commit=")]
 
     def live_commits(self) -> list[Commit]:
-        """The last commit that replaced the whole table, and those after it."""
+        """The last commit that replaced or folded the whole table, and those after it."""
         commits = self.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.mode == REPLACE), default=0) :]
+        return commits[max((i for i, commit in enumerate(commits) if commit.mode in (REPLACE, FOLD)), default=0) :]
+
+    def commits_after(self, number: int) -> list[Commit] | None:
+        """The commits that follow the one with this number, or None if retention has dropped any of them."""
+        later = [commit for commit in self.commits() if commit.number > number]
+        return later if not later or later[-1].number == number + len(later) else None
 
     def last_commit_number(self) -> int:
         """Commits count from 1, so this is 0 for a table that was never written."""
@@ -112,10 +112,14 @@ class Table:
         return {_day_of(name) for commit in commits for name in self._date_folders(commit)}
 
     def superseded(self) -> list[str]:
-        """The paths of the commits that no longer hold any of the table's rows."""
+        """The paths of the commits that no longer hold any of the table's rows.
+
+        The last unit of work stays even after a fold, because a stopped job repeats it and asks what it wrote.
+        """
+        commits = self.commits()
+        last_work = max((i for i, commit in enumerate(commits) if commit.mode != FOLD), default=0)
         in_use = {folder.split("/")[0] for folder in self._live_folders()}
-        older = (commit.folder for commit in self.commits()[:-1])
-        return [f"{self.path}/{folder}" for folder in older if folder not in in_use]
+        return [f"{self.path}/{commit.folder}" for commit in commits[:last_work] if commit.folder not in in_use]
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
@@ -157,7 +161,7 @@ class Table:
         commits = self.require().live_commits()
         if len(commits) <= 1:
             return 0
-        self.replace(self.read() if self.by_date else self.read().hint("rebalance"), commits[-1].token)
+        self._commit(self.read() if self.by_date else self.read().hint("rebalance"), FOLD, commits[-1].token)
         return len(commits)
 
     def _layout(self) -> dict:
@@ -208,8 +212,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, where `merge` reduces several rows of a key to one.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table, and reading
-    merges them in. They are folded into the table once they outweigh it or become too many.
+    An upsert always appends just its own rows, so followers see each of them, and reading merges them in.
+    Once the open upserts outweigh the table or become too many, a commit of its own folds them.
     """
 
     MAX_OPEN_UPSERTS = 256
@@ -232,12 +236,10 @@ class KeyedTable(Table):
         """Merge rows into the table, once per token."""
         if self.has(token):
             return
-        rows, commits = rows.selectExpr(*self.schema.names), self.live_commits()
-        sizes = [self._size_of(commit.folder) for commit in commits]
-        if sizes and len(sizes) <= self.MAX_OPEN_UPSERTS and sum(sizes[1:]) < sizes[0]:
-            self.append(self._merge(rows), token)
-        else:
-            self.replace(self._merge(rows.unionByName(self.read_commits(commits))), token)
+        sizes = [self._size_of(commit.folder) for commit in self.live_commits()]
+        if len(sizes) > self.MAX_OPEN_UPSERTS or (len(sizes) > 2 and sum(sizes[1:]) >= sizes[0]):
+            self.fold()
+        self.append(self._merge(rows.selectExpr(*self.schema.names)), token)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -261,13 +263,24 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.select(*StructType.fromDDL(schema).names)
 
 
-def files_to_follow(spark: SparkSession, path: str) -> str:
-    """What a stream should read at `path`: plain files as they are, or a table's first commit and its appends.
+def files_to_follow(spark: SparkSession, path: str, restart: str) -> str:
+    """What a stream should read at `path`: plain files as they are, or a snapshot of a table and its later appends.
 
-    Any other commit, such as a compaction, rewrites rows that the stream already gets from those.
+    A new stream starts from the table as it stands and notes that commit under `restart`. Any later commit that
+    is no append, such as a fold, rewrites rows that the stream gets anyway.
     """
-    folder, first_commit, appends = Folder(spark, path), Commit(1, "*", "*").folder, f"commit=*.{APPEND}.*"
-    return f"{folder.path}/{{{first_commit},{appends}}}" if folder.exists(_LAYOUT_FILE) else folder.path
+    folder = Folder(spark, path)
+    if not folder.exists(_LAYOUT_FILE):
+        return folder.path
+    start = Journal(spark, f"{restart}/followed/{uuid5(NAMESPACE_URL, folder.address()).hex}")
+    if not start.last():
+        live = Table(spark, path, folder.read_json(_LAYOUT_FILE)["schema"]).live_commits()
+        is_new = not Folder(spark, restart).names("offsets")
+        start.add({"commit": live[0].number if live and is_new else 1})
+    digits = f"{start.last()['commit']:010d}"
+    greater = (f"{digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9")
+    patterns = [f"commit={digits}.*", *(f"commit={number}.{APPEND}.*" for number in greater)]
+    return f"{folder.path}/{{{','.join(patterns)}}}"
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from airledger.sources.inputs import is_narrow
 from airledger.sources.tables import files_to_follow
 
 _DEFAULT_BYTES_PER_CORE = 256 * 2**20
+_DEFAULT_RECORDS = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class Batching:
     off what has arrived and ends.
     """
 
-    max_records: int = 100_000_000
+    max_records: int | None = None
     max_bytes: int | None = None
     max_files: int | None = None
     interval: str | None = None
@@ -43,8 +44,12 @@ class FileSource:
     path: str
     batching: Batching = Batching()
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The records of all files, oldest file first."""
+    def __post_init__(self) -> None:
+        if self.batching.max_records and not (self.batching.max_bytes or self.batching.max_files):
+            raise ValueError("files are never split, so bound their batches by bytes or files instead of records")
+
+    def stream(self, spark: SparkSession, schema: str, restart: str) -> DataFrame:
+        """The records of all files, oldest file first, for the job that keeps its progress under `restart`."""
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         # By default Spark skips a file that is a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
@@ -53,7 +58,7 @@ class FileSource:
         else:
             default_bytes = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", self.batching.max_bytes or default_bytes)
-        return reader.parquet(files_to_follow(spark, self.path))
+        return reader.parquet(files_to_follow(spark, self.path, restart))
 
     def is_small_backlog(self, spark: SparkSession, schema: str) -> bool:
         """Whether the job will end after input that is too small to occupy the cores."""
@@ -69,13 +74,13 @@ class KafkaSource:
     topics: tuple[str, ...]
     batching: Batching = Batching()
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, restart: str) -> DataFrame:
         """The topics' records from their earliest offsets, or from where the job stopped."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": self.batching.max_records,
+            "maxOffsetsPerTrigger": self.batching.max_records or _DEFAULT_RECORDS,
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
         return from_kafka(spark.readStream.format("kafka").options(**options).load(), schema)

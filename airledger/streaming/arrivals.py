@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger.functions.instants import micros
 from airledger.schemas import ARRIVAL, DELIVERY
 from airledger.sources.scratch import cached
-from airledger.sources.tables import Table
+from airledger.sources.tables import FOLD, Table
 
 
 class Span(NamedTuple):
@@ -51,13 +51,16 @@ class ArrivalLog:
         self._identity = list(identity)
 
     def earlier(self, span: Span, token: str) -> DataFrame:
-        """The rows within a span that batches other than `token` logged."""
-        commits = []
-        for commit in self.table.commits():
+        """The rows within a span that batches other than `token` logged. A folded commit may hold any span."""
+        commits, folded_own = [], None
+        for commit in self.table.live_commits():
             batch, first, last = commit.token.split("_")
-            if commit.adds_rows and batch != token and span.overlaps(Span(int(first), int(last))):
+            if commit.mode == FOLD or (batch != token and span.overlaps(Span(int(first), int(last)))):
                 commits.append(commit)
-        return self.table.read_commits(commits).where(span.holds())
+            if commit.mode == FOLD and batch == token:
+                folded_own = self.table.written(commit.token)
+        rows = self.table.read_commits(commits).where(span.holds())
+        return rows if folded_own is None else rows.join(folded_own, self._identity, "left_anti")
 
     def admit(self, rows: DataFrame, token: str) -> Arrivals | None:
         """Log and return a batch's first deliveries, or None if it is empty. A repeated batch gets the same."""

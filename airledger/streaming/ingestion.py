@@ -58,12 +58,12 @@ def start_ingest(spark: SparkSession, source: Source, target: str, quarantine: s
             readings.append(_with_ids(judged.where(~is_bad), _last_id(readings)), token)
             rejects.append(judged.where(is_bad).hint("rebalance"), token)
 
-    return start_batches(source.stream(spark, schemas.TELEMETRY_MESSAGES), ingest, restart, source.batching)
+    return start_batches(source.stream(spark, schemas.TELEMETRY_MESSAGES, restart), ingest, restart, source.batching)
 
 
 def start_backup(spark: SparkSession, source: Source, backup: str, restart: str) -> StreamingQuery:
     """Write every message value to the folder of its arrival hour. Spark's file sink makes that exactly once."""
-    lines = backup_lines(source.stream(spark, schemas.TELEMETRY_MESSAGES))
+    lines = backup_lines(source.stream(spark, schemas.TELEMETRY_MESSAGES, restart))
     if source.is_small_backlog(spark, schemas.TELEMETRY_MESSAGES):
         # Creating the files is then the main cost, so the hours are shared out over the cores.
         lines = lines.repartition(spark.sparkContext.defaultParallelism, *HOUR_FOLDERS)

@@ -30,7 +30,7 @@ def start_landing(
                 topics = [topic for topic, target in routes.items() if target == name]
                 table.append(landing_rows(topic_records(batch, topics)), token)
 
-    return start_batches(source.stream(spark, schemas.CHANGE_MESSAGES), land, restart, source.batching)
+    return start_batches(source.stream(spark, schemas.CHANGE_MESSAGES, restart), land, restart, source.batching)
 
 
 def routing_account(messages: DataFrame, raw: str, routes: Mapping[str, str]) -> DataFrame:

@@ -27,7 +27,8 @@ def start_medallion(source: Source, lake: Lake, restart: str) -> StreamingQuery:
         catch_up(lake)
 
     lake.gold.create()
-    return start_batches(source.stream(lake.spark, schemas.CHANGE_MESSAGES), apply, restart, source.batching)
+    changes = source.stream(lake.spark, schemas.CHANGE_MESSAGES, restart)
+    return start_batches(changes, apply, restart, source.batching)
 
 
 class CurrentState:
@@ -39,7 +40,7 @@ class CurrentState:
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
         """Follow the change topic."""
-        changes = source.stream(self.table.spark, schemas.CHANGE_MESSAGES)
+        changes = source.stream(self.table.spark, schemas.CHANGE_MESSAGES, restart)
         return start_batches(changes, self.apply, restart, source.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
@@ -64,7 +65,8 @@ class ClosedDays:
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
         """Follow the landing table."""
-        return start_batches(source.stream(self.table.spark, schemas.LANDING), self.apply, restart, source.batching)
+        landing = source.stream(self.table.spark, schemas.LANDING, restart)
+        return start_batches(landing, self.apply, restart, source.batching)
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Take in one batch of landing rows, once per token."""

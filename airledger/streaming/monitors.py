@@ -34,7 +34,7 @@ class Monitor(ABC):
         def apply_accepted(batch: DataFrame, token: str) -> None:
             self.apply(accepted(spread(batch)), token)
 
-        messages = source.stream(self.table.spark, schemas.TELEMETRY_MESSAGES)
+        messages = source.stream(self.table.spark, schemas.TELEMETRY_MESSAGES, restart)
         return start_batches(messages, apply_accepted, restart, source.batching)
 
     @abstractmethod
@@ -184,8 +184,9 @@ class CaptureLatency:
     def start(self, messages: Source, changes: Source, restart: str) -> StreamingQuery:
         """Follow both topics as one stream, at the pace of the first."""
         spark = self.table.spark
-        of_readings = changes.stream(spark, schemas.CHANGE_MESSAGES).where(F.col("topic") == schemas.READINGS_TOPIC)
-        both = messages.stream(spark, schemas.TELEMETRY_MESSAGES).unionByName(of_readings, allowMissingColumns=True)
+        sent = messages.stream(spark, schemas.TELEMETRY_MESSAGES, restart)
+        captured = changes.stream(spark, schemas.CHANGE_MESSAGES, restart)
+        both = sent.unionByName(captured.where(F.col("topic") == schemas.READINGS_TOPIC), allowMissingColumns=True)
         watched = both.where(F.col("created_at") >= instant(self._since))
         return start_batches(watched, self.apply, restart, messages.batching)
 

@@ -81,7 +81,9 @@ def test_a_keyed_table_merges_upserts_and_folds_them_in(spark, tmp_path, monkeyp
     for token in ["a", "b", "c", "c", "a"]:
         totals.upsert(frame(spark, [(MONDAY, 1)], SCHEMA), token)
         open_commits.append(len(totals.live_commits()))
-    assert open_commits == [2, 3, 1, 1, 1]
+    assert open_commits == [2, 3, 2, 2, 2]
+    assert [commit.mode for commit in totals.commits()] == ["append", "append", "append", "fold", "append"]
+    assert rows_of(totals.written("c")) == [(MONDAY, 1)]
     assert rows_of(totals.read().where("n > 0")) == [(MONDAY, 3)]
     with pytest.raises(TableError, match="keyed"):
         read_table(spark, totals.path)
@@ -96,7 +98,7 @@ def test_rows_are_read_from_tables_and_from_plain_files_alike(spark, table, tmp_
 @pytest.mark.parametrize("first_write", [Table.append, Table.replace])
 def test_a_stream_sees_each_row_of_a_table_once_however_often_it_is_rewritten(spark, tmp_path, first_write):
     def streamed_so_far() -> list[int]:
-        writer = FileSource(log.path).stream(spark, SCHEMA).writeStream.trigger(availableNow=True)
+        writer = FileSource(log.path).stream(spark, SCHEMA, tmp_path / "restart").writeStream.trigger(availableNow=True)
         writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "restart")).awaitTermination()
         return numbers(spark.read.schema(SCHEMA).parquet(str(tmp_path / "copy")))
 

@@ -1,18 +1,26 @@
 """Exact means of decimal values that are held as doubles, from sums that can be stored and added to.
 
 A mean of doubles depends on the order of its values, and may round 1.005 down. Decimal sums are exact
-but about four times as slow as whole numbers, so a field is summed in four parts:
+but about four times as slow as whole numbers, so a field is summed in parts:
 
 - `count`: the values that are not null.
-- `millionths`: their whole millionths; null once a value or the sum is too large for a bigint.
+- `trillions`, `thousands` and `millionths`: their digits in groups of nine, so that nine billion values fit a bigint.
 - `fine`: what is left of values with more than six decimals, in units of 1e-18.
-- `scaled`: their plain sum, scaled down to stay finite. It stands in where `millionths` is null.
+- `vast`: the values from 1e20 on, as a sum of doubles that is scaled down to stay finite. They are the only ones
+  that are added with a double's precision, and they never blur the others.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PART_TYPES = {"count": "bigint", "millionths": "bigint", "fine": "double", "scaled": "double"}
+_PART_TYPES = {
+    "count": "bigint",
+    "trillions": "bigint",
+    "thousands": "bigint",
+    "millionths": "bigint",
+    "fine": "double",
+    "vast": "double",
+}
 _DOWNSCALE = 2.0**-64
 
 
@@ -22,32 +30,36 @@ def parts_schema(field: str) -> str:
 
 
 def parts_of(field: str) -> list[Column]:
-    """The parts of one value."""
+    """The parts of one value. Only a large or a very precise one takes the slow way through a decimal."""
     value = f"nvl(double({field}), 0)"
-    millionths = f"try_cast(rint({value} * 1e6) AS bigint)"
-    rest = f"try_cast({value} AS decimal(31,18)) - CAST({millionths} * 0.000001 AS decimal(31,18))"
-    return [
-        F.expr(f"bigint({field} IS NOT NULL) AS {field}_count"),
-        F.expr(f"{millionths} AS {field}_millionths"),
-        F.expr(f"if({millionths} / 1e6 = {value}, 0, rint(double({rest}) * 1e18)) AS {field}_fine"),
-        F.expr(f"{value} * {_DOWNSCALE}D AS {field}_scaled"),
-    ]
+    is_plain = f"abs({value}) < 1e3 AND rint({value} * 1e6) / 1e6 = {value}"
+    written = f"CAST(if(abs({value}) < 1e20, {value}, 0) AS decimal(38,18))"
+    millionths = f"({written} % 1000BD * 1000000BD)"
+    parts = {
+        "count": f"bigint({field} IS NOT NULL)",
+        "trillions": f"if(abs({value}) < 1e12, 0, {written} div {10**12}BD)",
+        "thousands": f"if(abs({value}) < 1e3, 0, ({written} div 1000BD) % {10**9})",
+        "millionths": f"if({is_plain}, bigint(rint({value} * 1e6)), bigint(round({millionths})))",
+        "fine": f"if({is_plain}, 0, rint(double({millionths} - round({millionths})) * 1e12))",
+        "vast": f"if(abs({value}) < 1e20, 0, {value} * {_DOWNSCALE}D)",
+    }
+    return [F.expr(part).alias(f"{field}_{name}") for name, part in parts.items()]
 
 
 def summed_parts(field: str) -> list[Column]:
     """Aggregates that add up parts, of single values or of earlier sums, under the same names."""
-    millionths = f"{field}_millionths"
-    return [
-        F.expr(f"if(count({millionths}) = count(*), try_sum({millionths}), NULL) AS {millionths}"),
-        *(F.expr(f"sum({field}_{part}) AS {field}_{part}") for part in ("count", "fine", "scaled")),
-    ]
+    return [F.expr(f"sum({field}_{part}) AS {field}_{part}") for part in _PART_TYPES]
 
 
 def rounded_mean(field: str, decimals: int) -> Column:
     """The mean of summed parts, to at most six decimals, with halves away from zero; null without values."""
-    total = f"({field}_millionths * {10**12}BD + try_cast({field}_fine AS decimal(30,0)))"
-    unit = f"(nullif({field}_count, 0) * {10 ** (18 - decimals)}BD)"
+    count = f"nullif({field}_count, 0)"
+    total = f"({field}_trillions * {10**18}BD + {field}_thousands * {10**9}BD + {field}_millionths)"
+    unit = f"({count} * {10 ** (6 - decimals)})"
+    sign = f"if(double({total}) * 1e12 + {field}_fine < 0, -1BD, 1BD)"
     # Spark's decimal division would round once before the rounding that is wanted, so this divides integers.
-    exact = f"if({total} < 0, -1, 1) * ((2 * abs({total}) + {unit}) div (2 * {unit})) / {10**decimals}"
-    rough = f"round(try_divide({field}_scaled, {field}_count) / {_DOWNSCALE}D, {decimals})"
-    return F.expr(f"coalesce({exact}, {rough})")
+    whole = f"({total} - {total} % {unit}) / {unit}"
+    rest = f"({total} % {unit} * {10**12}BD + CAST({field}_fine AS decimal(30,0)))"
+    rounded_rest = f"{sign} * ((2 * {sign} * {rest} + {unit} * {10**12}BD) div ({unit} * {2 * 10**12}BD))"
+    vast = f"round({field}_vast / {count} / {_DOWNSCALE}D, {decimals})"
+    return F.expr(f"double({whole} + {rounded_rest}) / {10**decimals} + if({field}_vast = 0, 0, {vast})")

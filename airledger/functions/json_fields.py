@@ -6,6 +6,7 @@ JSON text.
 """
 
 from collections.abc import Iterator
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pyspark.sql.types import DataType, DoubleType, NumericType, StructType
 from airledger.session import apply_required_settings
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Spark's parser ignores whatever follows the first value. Texts are therefore parsed inside a wrapper
-# that closes with this marker, which the parser reaches only if nothing is left over.
-_END_MARKER = "end_of_wrapped_text"
+# Spark's parser ignores whatever follows the first value. A text is therefore parsed as the head of an array whose
+# second element must be this marker. It is secret, so a text can neither imitate it nor reopen the wrapper.
+_END_MARKER = f"end_{token_hex(8)}"
 
 # Patterns for a field's JSON text. With more than 308 digits before the point, a number would not fit a double.
 _UNQUOTED_NUMBER = r"^-?\d"
@@ -40,17 +41,18 @@ def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
     """
     apply_required_settings(rows.sparkSession)
     declared = StructType.fromDDL(layout)
-    typed = "get(_typed.found, 0)"
+    typed, is_whole = f"get(_typed.{_END_MARKER}, 0)", f"get(_typed.{_END_MARKER}, 1).{_END_MARKER}"
     # The typed parse turns a number that is too large for a double into infinity without complaint.
     are_finite = (f"abs({path}) IS DISTINCT FROM double('inf')" for path in _double_fields(typed, declared))
-    fits = " AND ".join(["_typed.flaw IS NULL", f"_typed.{_END_MARKER}", "size(_typed.found) = 1", *are_finite])
+    fits = " AND ".join(["_typed.flaw IS NULL", is_whole, f"{typed} IS NOT NULL", *are_finite])
+    fields = ", ".join(f"{typed}.{name} AS {name}" for name in declared.names)
     misfit = F.when(F.expr(fits), None).when(_is_one_object(text), _parsed(F.col(text), _with_variants(declared)))
     # Inside a lambda the rare conversion stays out of the generated code, which would grow too long for the JIT.
     converted = f"transform(array(misfit), untyped -> {_converted('untyped', declared)})[0]"
     return (
-        rows.withColumn("_typed", _typed_parse(text, layout))
+        rows.withColumn("_typed", _typed_parse(text, declared))
         .withColumn("misfit", misfit)
-        .selectExpr("* EXCEPT (_typed)", f"if({fits}, {typed}, {converted}) AS document")
+        .selectExpr("* EXCEPT (_typed)", f"if({fits}, struct({fields}), {converted}) AS document")
     )
 
 
@@ -108,10 +110,11 @@ def _parsed(text: Column, layout: str, **options: str) -> Column:
     return F.from_json(text, layout, _STANDARD_JSON | options)
 
 
-def _typed_parse(text: str, layout: str) -> Column:
-    """A struct of the values `found` in the text, the end marker, and a `flaw` if any field failed."""
-    wrapped = F.expr(f"""'{{"found":[' || {text} || '],"{_END_MARKER}":true}}'""")
-    wrapper = f"found array<{layout}>, {_END_MARKER} boolean, flaw string"
+def _typed_parse(text: str, declared: StructType) -> Column:
+    """A struct of the array of the text's values and the marker, and of a `flaw` if any field failed."""
+    wrapped = F.concat(F.lit(f'{{"{_END_MARKER}":['), text, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    element = StructType(list(declared)).add(_END_MARKER, "boolean")
+    wrapper = f"{_END_MARKER} array<{element.simpleString()}>, flaw string"
     return _parsed(wrapped, wrapper, columnNameOfCorruptRecord="flaw")
 
 

@@ -21,6 +21,10 @@ _ENVELOPE_FORMAT = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_ZONES_AT_THE_EDGES = {
+    "-18:00": "> TIMESTAMP '9999-12-31 23:59:59.999999Z'",
+    "+18:00": "< TIMESTAMP '0001-01-01 00:00:00Z'",
+}
 
 
 def _as_image(readings: DataFrame, name: str) -> DataFrame:
@@ -63,6 +67,16 @@ def _wire_image(image: str) -> Column:
     return F.when(F.isnotnull(image), row)
 
 
+def _as_json(envelope: Column) -> Column:
+    """An envelope's text. Its times are in UTC, unless only another zone gives them a year of four digits."""
+    at_the_edges = (
+        F.when(F.expr(f"{image}.event_timestamp {beyond}"), F.to_json(envelope, _ENVELOPE_FORMAT | {"timeZone": zone}))
+        for image in ("after", "before")
+        for zone, beyond in _ZONES_AT_THE_EDGES.items()
+    )
+    return F.coalesce(*at_the_edges, F.to_json(envelope, _ENVELOPE_FORMAT))
+
+
 def change_records(changes: DataFrame, published: DataFrame, captured_at: datetime, partitions: int) -> DataFrame:
     """One keyed JSON envelope per row change, to follow the records that are `published` already.
 
@@ -92,7 +106,7 @@ def change_records(changes: DataFrame, published: DataFrame, captured_at: dateti
         "kafka_partition",
         F.lit(READINGS_TOPIC).alias("topic"),
         F.to_json(F.struct("id")).alias("message_key"),
-        F.to_json(envelope, _ENVELOPE_FORMAT).alias("message_value"),
+        _as_json(envelope).alias("message_value"),
         captured.alias("created_at"),
     )
 

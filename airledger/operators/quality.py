@@ -117,8 +117,8 @@ def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
 def _fields_at(path: str, prefix: str) -> Column:
     """The names in an object of the variant `document`, each with its JSON type, which is null for a JSON null."""
     json_type = (
-        "CASE left(to_json(field.value), 1) WHEN '\"' THEN 'string' WHEN '{' THEN 'object' "
-        "WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN NULL "
+        "CASE substring_index(schema_of_variant(field.value), '<', 1) WHEN 'STRING' THEN 'string' "
+        "WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN NULL "
         "ELSE 'number' END"
     )
     entries = f"map_entries(try_variant_get(document, '{path}', 'map<string, variant>'))"

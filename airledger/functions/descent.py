@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The mean distance may exceed the least possible by this share plus this angle, which is about 9 cm.
 RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 0.0009, 1.4e-8
+# No place is farther than this angle from the nearest of so many lattice points.
+LATTICE_POINTS, LATTICE_REACH = 400, 0.14
 SUMS = ("fixes", "distance", "hits", "hit_distance", "weight", "nearness")
 DIRECTED_SUMS = ("pull", "twist", "to_nearest")
 SUM_COLUMNS = (*SUMS, *(f"{name}_{axis}" for name in DIRECTED_SUMS for axis in ("east", "north")))
@@ -76,18 +78,44 @@ def advance(trials: np.ndarray, sums: np.ndarray, best_so_far: float) -> tuple[n
     return np.vstack([point, _on_sphere(moved)]), distance, False
 
 
+def _lattice() -> np.ndarray:
+    """Points that cover the globe evenly, along a spiral that turns by the golden angle."""
+    steps = np.arange(LATTICE_POINTS)
+    z, around = 1 - (2 * steps + 1) / LATTICE_POINTS, steps * np.pi * (3 - np.sqrt(5))
+    return np.stack([np.sqrt(1 - z * z) * np.cos(around), np.sqrt(1 - z * z) * np.sin(around), z], axis=1)
+
+
+def cells(points: np.ndarray) -> np.ndarray:
+    """The number of the lattice point that is nearest to each point."""
+    return (points @ _lattice().T).argmax(axis=-1)
+
+
 def medians(fixes: np.ndarray) -> list[tuple[np.ndarray, float]]:
     """The local medians of some fixes with their mean distances, best first.
 
-    Distance on a sphere is not convex, so a search starts in each of 26 regions of the globe that has
-    fixes. A region with three quarters of them is enough on its own.
+    Distance on a sphere is convex only up to a quarter circle, so one search is enough only for fixes that lie close
+    together. Otherwise the lattice is measured. A cell is ruled out if even its whole reach cannot make up for its
+    mean distance. Searches start amid the fixes of each other cell, and at the best other cell of each of 26 regions.
     """
-    regions = (np.rint(fixes) + 1).astype(int) @ [9, 3, 1]
-    sizes = np.bincount(regions)
-    found = []
-    for region in [sizes.argmax()] if 4 * sizes.max() >= 3 * len(fixes) else np.flatnonzero(sizes):
-        trials, distance, is_over = _on_sphere(np.median(fixes[regions == region], axis=0))[None], np.inf, False
-        while not is_over:
-            trials, distance, is_over = advance(trials, measure(fixes, trials, distance), distance)
-        found.append((trials[0], distance))
+    found = [_descend(fixes, _middle(fixes))]
+    point, distance = found[0]
+    if (fixes @ point).min() < np.cos(np.pi / 4):
+        lattice, cell_of_fix = _lattice(), cells(fixes)
+        means = np.arccos(np.clip(lattice @ fixes.T, -1, 1)).mean(axis=1)
+        possible = np.argsort(means)[: np.count_nonzero(means - LATTICE_REACH < distance)]
+        best_of_region = np.unique(np.rint(lattice[possible]) @ [9, 3, 1], return_index=True)[1]
+        starts = [_middle(fixes[cell_of_fix == cell]) for cell in np.intersect1d(possible, cell_of_fix)]
+        found += [_descend(fixes, start) for start in (*starts, *lattice[possible[best_of_region]])]
     return sorted(found, key=lambda median: median[1])
+
+
+def _middle(fixes: np.ndarray) -> np.ndarray:
+    """The fix that is nearest to the medians of the coordinates."""
+    return fixes[np.square(fixes - np.median(fixes, axis=0)).sum(axis=1).argmin()]
+
+
+def _descend(fixes: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
+    trials, distance, is_over = start[None], np.inf, False
+    while not is_over:
+        trials, distance, is_over = advance(trials, measure(fixes, trials, distance), distance)
+    return trials[0], distance

@@ -1,7 +1,7 @@
 """Where each device really stands: the geometric median of its position fixes.
 
 Spark deals each device's fixes into blocks of bounded size. A device that fits one block is solved by
-the task that holds it. A busier one starts from the medians of one of its blocks and descends over all
+the task that holds it. A busier one starts from the medians of its blocks and descends over all
 of them: each pass measures a few trial points against every block, and Spark adds up the results.
 """
 
@@ -34,13 +34,13 @@ _SUMS = [f"sum_{name}" for name in descent.SUM_COLUMNS]
 def home_positions(readings: DataFrame) -> DataFrame:
     """For each device, the point with the least mean great-circle distance to its usable positions."""
     blocks = checkpointed(_in_blocks(readings.where(is_usable())))
-    trials = checkpointed(_medians_of_first_blocks(blocks))
+    trials = checkpointed(_medians_of_blocks(blocks))
     ended = [trials.where("is_over")]
     while not (open_trials := trials.where("NOT is_over")).isEmpty():
         trials = checkpointed(_advanced(_measured(open_trials, blocks)))
         ended.append(trials.where("is_over"))
     return (
-        first_per_key(reduce(DataFrame.union, ended), ["device_id"], ["best"])
+        first_per_key(reduce(DataFrame.unionByName, ended), ["device_id"], ["best"])
         .withColumn("home", F.struct(*AXES))
         .select(
             "device_id",
@@ -54,10 +54,8 @@ def home_positions(readings: DataFrame) -> DataFrame:
 
 def _in_blocks(fixes: DataFrame) -> DataFrame:
     """One row per device and block, with the x, y and z of about FIXES_PER_BLOCK fixes at most in one array."""
-    lot = F.hash("id").cast("bigint")
-    devices = fixes.groupBy("device_id").agg(F.count("*").alias("fixes"), F.min(lot).alias("least_lot"))
-    # Counting from the device's least lot makes sure that it has a block 0.
-    block = F.pmod(lot - F.col("least_lot"), "blocks")
+    devices = fixes.groupBy("device_id").agg(F.count("*").alias("fixes"))
+    block = F.pmod(F.hash("id"), "blocks")
     return (
         salted_join(fixes, devices, "device_id", F.col("id"))
         .withColumn("blocks", F.ceil(F.col("fixes") / FIXES_PER_BLOCK))
@@ -67,18 +65,18 @@ def _in_blocks(fixes: DataFrame) -> DataFrame:
     )
 
 
-def _medians_of_first_blocks(blocks: DataFrame) -> DataFrame:
-    """The result for each device of one block, and the points from which the others start."""
+def _medians_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The result for each device of one block, and for the others one start per lattice cell with a median."""
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(
-                (row.device_id, row.fixes, row.blocks, search, *point, distance, row.blocks == 1)
+                (row.device_id, row.fixes, row.blocks, descent.cells(point), *point, distance, row.blocks == 1)
                 for row in batch.itertuples()
-                for search, (point, distance) in enumerate(descent.medians(row.coordinates.reshape(-1, 3)))
+                for point, distance in descent.medians(row.coordinates.reshape(-1, 3))
             )
 
-    starts = blocks.where(F.col("block") == 0).mapInPandas(solve, _TRIAL)
+    starts = first_per_key(blocks.mapInPandas(solve, _TRIAL), _SEARCH, ["best", *AXES])
     return starts.withColumn("best", F.when(F.col("is_over"), F.col("best")).otherwise(np.inf))
 
 

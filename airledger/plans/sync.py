@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger import schemas
 from airledger.functions.instants import MINUTE, as_utc, epoch_micros, instant
@@ -20,6 +21,9 @@ from airledger.sources.tables import KeyedTable, Table
 
 LOOKBACK = 5 * MINUTE
 
+# Opens a connection to a store outside Spark, and returns the function that sends it one batch of records.
+Connect = Callable[[], Callable[[list[dict]], None]]
+
 
 @dataclass(frozen=True)
 class SyncReport:
@@ -36,18 +40,25 @@ def record_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{schemas.MEASURE_RECORDS}, batch_no bigint").create()
 
 
-def _send_once(readings: DataFrame, store: Table, token: str) -> SyncReport:
+def _send_once(readings: DataFrame, store: Table, token: str, connect: Connect | None) -> SyncReport:
     points = checkpointed(measures.points(readings))
     if points.isEmpty():
         return SyncReport(0)
     store.append(measures.in_parallel_batches(points), token)
+    if connect:
+        forward(store.written(token), connect)
     return SyncReport(store.written(token).count())
 
 
-def sync_recent(silver: DataFrame, store: Table, as_of: datetime, lookback: timedelta = LOOKBACK) -> SyncReport:
-    """Send the readings of the `lookback` before `as_of`, once per `as_of`. A failed write fails the run."""
+def sync_recent(
+    silver: DataFrame, store: Table, as_of: datetime, lookback: timedelta = LOOKBACK, connect: Connect | None = None
+) -> SyncReport:
+    """Store the readings of the `lookback` before `as_of`, once per `as_of`, and `forward` them through `connect`.
+
+    A failed write fails the run, and the next attempt forwards the same records again.
+    """
     token = f"recent-{epoch_micros(as_of - lookback)}-{epoch_micros(as_of)}"
-    return _send_once(recent(silver, as_of, lookback), store, token)
+    return _send_once(recent(silver, as_of, lookback), store, token, connect)
 
 
 def sync_missed(silver: DataFrame, sent: DataFrame, store: Table, since: datetime, until: datetime) -> SyncReport:
@@ -55,7 +66,7 @@ def sync_missed(silver: DataFrame, sent: DataFrame, store: Table, since: datetim
 
     With the store's own records as `sent`, a rerun sends only what has arrived in the meantime.
     """
-    return _send_once(measures.missed_readings(silver, sent, since, until), store, f"missed-{uuid4().hex}")
+    return _send_once(measures.missed_readings(silver, sent, since, until), store, f"missed-{uuid4().hex}", None)
 
 
 def backfill(silver: DataFrame, store: Table) -> DataFrame:
@@ -63,7 +74,7 @@ def backfill(silver: DataFrame, store: Table) -> DataFrame:
     return measures.batch_manifest(store.replace(measures.in_consecutive_batches(silver), "backfill").read())
 
 
-def forward(records: DataFrame, connect: Callable[[], Callable[[list[dict]], None]]) -> None:
+def forward(records: DataFrame, connect: Connect) -> None:
     """Hand batched records to a store outside Spark, from the executors.
 
     Batch numbers are unique within one run, so the records should be those of one commit of a record
@@ -82,9 +93,13 @@ def forward(records: DataFrame, connect: Callable[[], Callable[[list[dict]], Non
 
 
 class IncrementalSync:
-    """A sync by arrival time from a stored mark: late readings are not missed, and no point is stored twice."""
+    """A sync by arrival time from a stored mark: late readings are not missed, and no point is stored twice.
+
+    With `connect`, each run also forwards its points to an outside store, and the mark waits until that has them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, connect: Connect | None = None):
+        self._connect = connect
         schema = f"{schemas.MEASURE_RECORDS}, {schemas.IMAGE}, kafka_ingest_at timestamp, event_id bigint, run_no int"
         self.store = KeyedTable(spark, f"{path}/records", schema, self._winning_records).create()
         self.marks = Journal(spark, f"{path}/marks")
@@ -111,4 +126,8 @@ class IncrementalSync:
     def _send(self, readings: DataFrame, run_no: int, token: str) -> int:
         points = readings.withColumns({"event_timestamp": measures.stored_time(), "run_no": F.lit(run_no)})
         self.store.upsert(measures.with_record(points), token)
-        return self.store.written(token).where(F.col("run_no") == run_no).count()
+        written = self.store.written(token)
+        if self._connect:
+            batches = measures.in_parallel_batches(written)
+            forward(batches.select(*StructType.fromDDL(schemas.MEASURE_RECORDS).names, "batch_no"), self._connect)
+        return written.count()

@@ -118,7 +118,7 @@ def daily_summary(gold: DataFrame) -> DataFrame:
     """The gold table in display order: undated rows, then the latest day first, each by device."""
     columns = [*DEVICE_DAY, *STATISTICS]
     summary = ranked(gold.select(*columns), [F.desc_nulls_first("event_date"), "device_id"], "display_order")
-    return summary.select("display_order", *columns).orderBy("display_order")
+    return summary.select("display_order", *columns)
 
 
 def severity_counts(silver: DataFrame) -> DataFrame:

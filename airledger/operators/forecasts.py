@@ -30,9 +30,9 @@ _ADJACENT_READINGS = 4
 def _fitted_score(estimator, examples: DataFrame, fallback: Column) -> Column:
     """The linear score that the estimator learns from `features` and `label`, as a plain expression.
 
-    Examples that are too few, or that all have the same label, teach nothing; then it is `fallback`.
+    The estimators are regularised, so any two different labels suffice. Without them it is `fallback`.
     """
-    (can_teach,) = examples.selectExpr("count(*) >= 3 * max(size(features)) AND min(label) < max(label)").first()
+    (can_teach,) = examples.selectExpr("min(label) < max(label)").first()
     if not can_teach:
         return fallback
     model = estimator.fit(examples.select(array_to_vector(F.col("features")).alias("features"), "label"))

@@ -132,11 +132,12 @@ def clock_offsets(
     """Per device and arrival date: by how much the device's clock leads the topic's, and what that suggests.
 
     Transport only ever delays a message, so the fastest one of the day gives the best estimate. A clock
-    that is `behind` cannot be told from a device that only uploaded old readings that day.
+    that is `behind` cannot be told from a device that only uploaded old readings that day. It is `reset`
+    if it was so for every message; `reset_messages` also shows a clock that was reset for a part of the day.
     """
     lead = F.max(micros_between("created_at", "device_time"))
     verdict = (
-        F.when(F.min("device_time") < instant(RESET_CLOCKS_BEFORE), "reset")
+        F.when(F.max("device_time") < instant(RESET_CLOCKS_BEFORE), "reset")
         .when(lead > micros(clock_slack), "ahead")
         .when(lead < -micros(max_transport), "behind")
         .otherwise("right")
@@ -145,5 +146,9 @@ def clock_offsets(
         accepted(messages)
         .where(F.isnotnull("device_time"))
         .groupBy("device_id", utc_date("created_at").alias("arrival_date"))
-        .agg((lead / 1e6).alias("offset_seconds"), verdict.alias("clock"))
+        .agg(
+            (lead / 1e6).alias("offset_seconds"),
+            verdict.alias("clock"),
+            F.count_if(F.col("device_time") < instant(RESET_CLOCKS_BEFORE)).alias("reset_messages"),
+        )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger.functions.instants import HOUR, MINUTE, floor_div, micros, period_number
 from airledger.operators import ordering
 from airledger.operators.series import timed
-from airledger.operators.skew import busiest_buckets
+from airledger.operators.skew import busiest_buckets, salted_join
 
 # The totals of a stretch of time, each with the aggregate that combines those of several stretches.
 _TOTALS = {"count": F.sum, "sum": F.sum, "peak": F.max}
@@ -40,7 +40,9 @@ def rolling_aqi(readings: DataFrame, hours: int = 24) -> DataFrame:
         return with_windows(rows.selectExpr("* EXCEPT (aqi)", *own_totals))
     # A stopped clock can put any number of readings at one instant, so they share one point.
     windows = with_windows(_totals_per(rows, F.col("event_timestamp")))
-    return rows.join(windows, ["device_id", "event_timestamp"]).select("id", *windows.columns)
+    point = F.expr("unix_micros(event_timestamp) || ' ' || device_id AS point")
+    joined = salted_join(rows.select("id", point), windows.select("*", point), "point", F.col("id"))
+    return joined.select("id", *windows.columns)
 
 
 def _added(total: str) -> Column:

@@ -64,8 +64,9 @@ FROM (SELECT *, epoch_us(created_at) - epoch_us(device_time) AS delay FROM ({ACC
 DEVICE_CLOCK_OFFSETS = f"""
 SELECT device_id, {day("created_at")} AS arrival_date,
     max(epoch_us(device_time) - epoch_us(created_at)) / 1e6 AS offset_seconds,
-    CASE WHEN bool_or(device_time < {at("2000-01-01 00:00")}) THEN 'reset' WHEN offset_seconds > 60 THEN 'ahead'
-        WHEN offset_seconds < -300 THEN 'behind' ELSE 'right' END AS clock
+    CASE WHEN bool_and(device_time < {at("2000-01-01 00:00")}) THEN 'reset' WHEN offset_seconds > 60 THEN 'ahead'
+        WHEN offset_seconds < -300 THEN 'behind' ELSE 'right' END AS clock,
+    count(*) FILTER (device_time < {at("2000-01-01 00:00")}) AS reset_messages
 FROM ({ACCEPTED_MESSAGES}) WHERE device_time IS NOT NULL GROUP BY device_id, arrival_date"""
 
 MESSAGE_DRIFT_REPORT = drift_of(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airledger.functions.json_fields import _END_MARKER
 from airledger.operators import changelog, dashboard, envelopes, live, medallion, messages, ordering, rolling, skew
 from airledger.operators.ordering import SLICE
 from airledger.plans.replication import change_log
@@ -96,7 +97,7 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, sample_dir, pla
         change_log(common.landing(spark, sample_dir)),
     ]
     for rows in parsed:
-        assert plan_of(rows.dropna().where("aqi > temperature")).count('{"found":[') == 1
+        assert plan_of(rows.dropna().where("aqi > temperature")).count(f'{{"{_END_MARKER}":[') == 1
 
 
 @pytest.mark.parametrize("operator", [changelog.history, changelog.field_changes, changelog.sequence_problems])

@@ -23,6 +23,9 @@ _LEAST_SCATTER = {"level": 0.15, "temperature": 2.0}
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 _MIN_DAYS = 4
+_ODD_READINGS = ("stuck", "missing", "impossible")
+# In a device's usual share of odd readings, the fleet's share weighs as much as so many readings of its own.
+_FLEET_WEIGHT = 100
 
 
 def _device_days(readings: DataFrame) -> DataFrame:
@@ -49,8 +52,16 @@ def _device_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _excess(count: str, usual_share: float) -> Column:
-    """By how many binomial standard deviations a count of odd readings exceeds a healthy device's share."""
+def _fleet_shares(days: DataFrame) -> dict[str, float]:
+    shares = (F.zeroifnull(F.sum(count) / F.sum("readings")).alias(count) for count in _ODD_READINGS)
+    return days.agg(*shares).first().asDict()
+
+
+def _excess(count: str, fleet_share: float) -> Column:
+    """By how many binomial standard deviations a count of odd readings exceeds the device's share on its other days."""
+    of_device = Window.partitionBy("device_id")
+    odd, readings = (F.sum(name).over(of_device) - F.col(name) for name in (count, "readings"))
+    usual_share = (odd + _FLEET_WEIGHT * fleet_share) / (readings + _FLEET_WEIGHT)
     expected = F.col("readings") * usual_share
     return F.greatest((F.col(count) - expected) / F.sqrt(expected * (1 - usual_share) + 0.5), F.lit(0.0))
 
@@ -85,17 +96,15 @@ def _surprise(name: str) -> Column:
 
 def fault_scores(readings: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per device and date, with five fault signals, the greatest of them and, if it is suspect, its name."""
+    days = _with_shifts(_device_days(readings), templates)
     signals = {
         "aqi_shift": _surprise("level"),
         "temperature_shift": _surprise("temperature"),
-        "stuck_values": _excess("stuck", usual_share=0.02),
-        "missing_values": _excess("missing", usual_share=0.08),
-        "impossible_values": _excess("impossible", usual_share=0.005),
+        **{f"{count}_values": _excess(count, share) for count, share in _fleet_shares(days).items()},
     }
     strongest = F.greatest(*(F.struct(F.col(label).alias("score"), F.lit(label).alias("label")) for label in signals))
     return (
-        _with_shifts(_device_days(readings), templates)
-        .withColumns({f"{name}_residual": _residual(name) for name in _LEAST_SCATTER})
+        days.withColumns({f"{name}_residual": _residual(name) for name in _LEAST_SCATTER})
         .withColumns(signals)
         .select(
             "device_id",

@@ -164,6 +164,16 @@ def test_equal_profiles_share_a_cluster(spark):
     assert [row[-1] for row in rows_of(profiles.exposure_clusters(readings))] == [0, 0, 0]
 
 
+def test_gaps_are_a_fault_only_in_a_device_that_does_not_usually_have_them(spark):
+    start, rows = utc("2026-01-01"), []
+    for hour in range(10 * 24):
+        for device, has_gap in {"patchy": hour % 2, "sound": hour % 2 and hour // 24 == 6}.items():
+            rows.append(reading(len(rows), device, start + timedelta(hours=hour), None if has_gap else 40 + hour % 24))
+    scores = faults.fault_scores(readings_frame(spark, rows), frame(spark, [], DEVICE_TEMPLATES))
+    suspects = scores.where(F.isnotnull("likely_fault")).select("device_id", F.day("event_date"), "likely_fault")
+    assert rows_of(suspects) == [("sound", 7, "missing_values")]
+
+
 def test_planted_faults_are_found_and_site_wide_smog_is_no_fault(spark):
     random, start, smoggy_day = Random(1), utc("2026-01-01"), 5
     planted = {

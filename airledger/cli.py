@@ -60,6 +60,8 @@ def _add_options(parser: ArgumentParser, command: Callable) -> None:
             _add_lake_options(parser)
         elif kind is Source:
             parser.add_argument(flag, required=True, help="Parquet files, or kafka://servers/topic,topic")
+        elif kind is bool:
+            parser.add_argument(flag, action="store_true")
         elif kind is not SparkSession:
             reader = _READERS.get(kind)
             parser.add_argument(

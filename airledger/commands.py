@@ -13,6 +13,7 @@ from airledger.sources.tables import open_table, read_rows, read_table, replace_
 from airledger.sources.topics import Source
 from airledger.streaming import ingestion, landing, monitors
 from airledger.streaming.layers import ClosedDays, CurrentState, start_medallion
+from airledger.streaming.write_once import WriteOnce
 
 # The live tables that need nothing but a source and a location.
 MONITORS = {
@@ -175,9 +176,15 @@ def sync_history(lake: Lake, store: str) -> None:
     print(f"wrote {sync.backfill(lake.silver.read(), sync.record_store(lake.spark, store)).count()} batches")
 
 
-def monitor(spark: SparkSession, kind: str, source: Source, target: str, restart: str) -> None:
+def monitor(spark: SparkSession, kind: str, source: Source, target: str, restart: str, final: bool = False) -> None:
     """Keep a live table. current-state reads the change topic, closed-days a landing table, the others devices."""
-    MONITORS[kind](spark, target).start(source, restart).awaitTermination()
+    job = MONITORS[kind](spark, target)
+    if isinstance(job, WriteOnce):
+        job.run(source, restart, final)
+    elif isinstance(job, ClosedDays):
+        job.run(source, restart)
+    else:
+        job.start(source, restart).awaitTermination()
 
 
 def watch_fences(spark: SparkSession, source: Source, templates: str, target: str, restart: str) -> None:
@@ -186,10 +193,16 @@ def watch_fences(spark: SparkSession, source: Source, templates: str, target: st
 
 
 def watch_latency(
-    spark: SparkSession, source: Source, changes: Source, since: datetime, target: str, restart: str
+    spark: SparkSession,
+    source: Source,
+    changes: Source,
+    since: datetime,
+    target: str,
+    restart: str,
+    final: bool = False,
 ) -> None:
     """Measure how long each device message takes to appear on the change topic."""
-    monitors.CaptureLatency(spark, target, since).start(source, changes, restart).awaitTermination()
+    monitors.CaptureLatency(spark, target, since).run(source, changes, restart, final)
 
 
 def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:

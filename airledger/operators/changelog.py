@@ -34,6 +34,11 @@ def deliveries(records: DataFrame) -> DataFrame:
     return records.groupBy(*records.columns).agg(F.count("*").alias("deliveries"))
 
 
+def id_range(column: str, bits: int = 24) -> Column:
+    """The number of an id's stretch of consecutive ids. Ids grow with time, so new changes fall into few of them."""
+    return F.shiftright(column, bits)
+
+
 def last_changes(changes: DataFrame, key: str = "event_id") -> DataFrame:
     """The change that decides each reading's state, deletes included."""
     return last_per_key(changes, [key], LOG_ORDER)

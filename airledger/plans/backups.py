@@ -38,7 +38,8 @@ def compact(spark: SparkSession, backup: str, archive_path: str, since: datetime
     A day enters the archive only after its lines were counted again as written. The backup stays as it is.
     Days before that of `since` are not read, which keeps a daily run from growing with the history.
     """
-    archive = Table(spark, archive_path, "archive_date date, hour int, line string", by_date="archive_date").create()
+    schema = "archive_date date, hour int, line string"
+    archive = Table(spark, archive_path, schema, partition_by="archive_date").create()
     lines = read_backup(spark, backup).withColumn("archive_date", F.make_date("year", "month", "day"))
     is_wanted = F.unix_date("archive_date") >= epoch_day(since) if since else F.lit(True)
     lines, archived = lines.where(is_wanted), _lines_per_day(archive.read().where(is_wanted))

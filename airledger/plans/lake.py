@@ -58,8 +58,8 @@ class Lake:
         self.landing_name, self.history = landing_name, history
         self.landed = Table(spark, f"{raw}/{landing_name}", schemas.LANDING)
         self.bronze = Table(spark, f"{raw}/bronze_changes", BRONZE) if store_bronze else None
-        self.silver = Table(spark, f"{clean}/silver_events", SILVER, by_date="event_date")
-        self.gold = Table(spark, f"{analytics}/gold_daily_aggregates", GOLD, by_date="event_date")
+        self.silver = Table(spark, f"{clean}/silver_events", SILVER, partition_by="event_date")
+        self.gold = Table(spark, f"{analytics}/gold_daily_aggregates", GOLD, partition_by="event_date")
         self.test_report = Table(spark, f"{analytics}/data_tests_report", TEST_REPORT)
 
     @classmethod

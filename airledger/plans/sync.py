@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import schemas
-from airledger.functions.instants import MINUTE, as_utc, epoch_micros, instant
+from airledger.functions.instants import DAY, MINUTE, as_utc, epoch_micros, instant, period_number
 from airledger.operators import measures
 from airledger.operators.dashboard import recent
 from airledger.operators.ordering import last_per_key
 from airledger.sources.files import Journal
 from airledger.sources.scratch import checkpointed
-from airledger.sources.tables import KeyedTable, Table
+from airledger.sources.tables import Table, UpsertTable
 
 LOOKBACK = 5 * MINUTE
 
@@ -101,7 +101,8 @@ class IncrementalSync:
     def __init__(self, spark: SparkSession, path: str, connect: Connect | None = None):
         self._connect = connect
         schema = f"{schemas.MEASURE_RECORDS}, {schemas.IMAGE}, kafka_ingest_at timestamp, event_id bigint, run_no int"
-        self.store = KeyedTable(spark, f"{path}/records", schema, self._winning_records).create()
+        day = period_number("event_timestamp", DAY)
+        self.store = UpsertTable(spark, f"{path}/records", schema, self._winning_records, day).create()
         self.marks = Journal(spark, f"{path}/marks")
 
     def _winning_records(self, rows: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ class IncrementalSync:
     def _send(self, readings: DataFrame, run_no: int, token: str) -> int:
         points = readings.withColumns({"event_timestamp": measures.stored_time(), "run_no": F.lit(run_no)})
         self.store.upsert(measures.with_record(points), token)
-        written = self.store.written(token)
+        written = self.store.written(token).where(F.col("run_no") == run_no)
         if self._connect:
             batches = measures.in_parallel_batches(written)
             forward(batches.select(*StructType.fromDDL(schemas.MEASURE_RECORDS).names, "batch_no"), self._connect)

@@ -72,7 +72,7 @@ def stream_gold_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing table and publish each day's statistics when it closes, without late readings."""
     folder = new_folder(spark, "closed-days")
     job = ClosedDays(spark, folder)
-    job.start(common.stream_of(data_dir, "change_landing"), f"{folder}/restart").awaitTermination()
+    job.run(common.stream_of(data_dir, "change_landing"), f"{folder}/restart")
     return job.table.read().select(*GOLD_COLUMNS)
 
 

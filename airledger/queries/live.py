@@ -18,6 +18,11 @@ def _worked_off(monitor: monitors.Monitor, data_dir: str) -> DataFrame:
     return monitor.table.read()
 
 
+def _settled(job: monitors.DeviceSessions | monitors.SeverityAlerts, data_dir: str) -> DataFrame:
+    job.run(common.stream_of(data_dir, "telemetry_messages"), new_folder(job.table.spark, "restart"), final=True)
+    return job.table.read()
+
+
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device topic's readings without redeliveries and resends."""
     monitor = monitors.DistinctReadings(spark, new_folder(spark, "distinct"))
@@ -37,12 +42,12 @@ def stream_sliding_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each device was online."""
-    return _worked_off(monitors.DeviceSessions(spark, new_folder(spark, "sessions")), data_dir)
+    return _settled(monitors.DeviceSessions(spark, new_folder(spark, "sessions")), data_dir)
 
 
 def stream_severity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that raised or cleared a device's air-quality alert."""
-    alerts = _worked_off(monitors.SeverityAlerts(spark, new_folder(spark, "alerts")), data_dir)
+    alerts = _settled(monitors.SeverityAlerts(spark, new_folder(spark, "alerts")), data_dir)
     return alerts.select(*DELIVERY, "device_id", "created_at", "aqi", "alert_state")
 
 
@@ -58,7 +63,7 @@ def stream_capture_latency(
     """How long each device message took to appear on the change topic; null if not within ten minutes."""
     job = monitors.CaptureLatency(spark, new_folder(spark, "latency"), since)
     topics = common.stream_of(data_dir, "telemetry_messages"), common.stream_of(data_dir, "change_messages")
-    job.start(*topics, new_folder(spark, "restart")).awaitTermination()
+    job.run(*topics, new_folder(spark, "restart"), final=True)
     return job.table.read()
 
 

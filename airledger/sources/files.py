@@ -36,10 +36,6 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
-    def size(self, name: str = "") -> int:
-        """The bytes stored under an entry."""
-        return self._files.getContentSummary(self._resolve(name)).getLength()
-
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.exists(new) or not self._files.rename(self._resolve(old), self._resolve(new)):

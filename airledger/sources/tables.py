@@ -2,7 +2,7 @@
 
 Spark writes each change to a staging folder, which one rename then turns into a commit:
 
-    <table>/commit=<number>.<mode>.<token>/[<date column>=<date>/]part-*.parquet
+    <table>/commit=<number>.<mode>.<token>/[<partition column>=<value>/]part-*.parquet
 
 The token names the unit of work, such as a micro-batch, so that repeating it writes nothing. Commits
 are never altered or removed: readers keep a consistent view while a job writes, and `superseded`
@@ -10,7 +10,6 @@ lists the folders that retention may drop. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from typing import NamedTuple, Self
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -22,9 +21,10 @@ from pyspark.sql.types import StructType
 from airledger.session import apply_required_settings
 from airledger.sources.files import Folder, Journal
 from airledger.sources.inputs import no_rows
-from airledger.sources.scratch import new_folder
+from airledger.sources.scratch import cached, new_folder
 
-APPEND, REPLACE, REPLACE_DAYS, FOLD = "append", "replace", "days", "fold"
+APPEND, REPLACE, REPLACE_PARTITIONS, FOLD = "append", "replace", "partitions", "fold"
+KEY_RANGE = "key_range"
 _LAYOUT_FILE = "_layout.json"
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -55,12 +55,12 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A table with a fixed schema, optionally divided into one folder per value of a date column."""
+    """A table with a fixed schema, optionally divided into one folder per value of a date or integer column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_date: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self.by_date = by_date
+        self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._listed: dict[Commit, list[str]] = {}
@@ -80,7 +80,7 @@ class Table:
         if not self.exists():
             raise TableError(f"there is no table at {self.path}")
         found = self._folder.read_json(_LAYOUT_FILE)
-        if found != self._layout():
+        if not self._layout().items() <= found.items():
             raise TableError(f"{self.path} should be {self._layout()}, but is {found}")
         return self
 
@@ -109,7 +109,7 @@ class Table:
     def days(self, commits: Iterable[Commit] | None = None) -> set[Day]:
         """The days that have rows, in the table or in the given commits, from the folder names."""
         commits = self.live_commits() if commits is None else commits
-        return {_day_of(name) for commit in commits for name in self._date_folders(commit)}
+        return {_partition_of(name) for commit in commits for name in self._partition_folders(commit)}
 
     def superseded(self) -> list[str]:
         """The paths of the commits that no longer hold any of the table's rows.
@@ -128,7 +128,7 @@ class Table:
     def read_days(self, days: Iterable[Day]) -> DataFrame:
         """The rows of some days. The files of the other days are not even listed."""
         wanted = set(days)
-        return self._scan([folder for folder in self.require()._live_folders() if _day_of(folder) in wanted])
+        return self._scan([folder for folder in self.require()._live_folders() if _partition_of(folder) in wanted])
 
     def read_commits(self, commits: Iterable[Commit]) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -151,7 +151,7 @@ class Table:
     def replace_days(self, rows: DataFrame, token: str, check: Check | None = None) -> None:
         """Replace just the days that occur in the rows, once per token."""
         if not self.has(token):
-            self._commit(rows, REPLACE_DAYS, token, check)
+            self._commit(rows, REPLACE_PARTITIONS, token, check)
 
     def fold(self) -> int:
         """Rewrite the rows as one commit of large files, and return how many commits that supersedes.
@@ -161,29 +161,29 @@ class Table:
         commits = self.require().live_commits()
         if len(commits) <= 1:
             return 0
-        self._commit(self.read() if self.by_date else self.read().hint("rebalance"), FOLD, commits[-1].token)
+        self._commit(self.read() if self.partition_by else self.read().hint("rebalance"), FOLD, commits[-1].token)
         return len(commits)
 
     def _layout(self) -> dict:
-        return {"schema": self.schema.simpleString(), "by_date": self.by_date}
+        return {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
 
-    def _date_folders(self, commit: Commit) -> list[str]:
+    def _partition_folders(self, commit: Commit) -> list[str]:
         """A commit never changes, so a job that runs for long lists each one once."""
         if commit not in self._listed:
             names = self._folder.names(commit.folder)
-            self._listed[commit] = [name for name in names if name.startswith(f"{self.by_date}=")]
+            self._listed[commit] = [name for name in names if name.startswith(f"{self.partition_by}=")]
         return self._listed[commit]
 
     def _live_folders(self) -> list[str]:
-        if not self.by_date:
+        if not self.partition_by:
             return [commit.folder for commit in self.live_commits()]
         folders: dict[str, list[str]] = {}
         for commit in self.live_commits():
-            for name in self._date_folders(commit):
+            for name in self._partition_folders(commit):
                 if commit.mode != APPEND:
                     folders.pop(name, None)
                 folders.setdefault(name, []).append(f"{commit.folder}/{name}")
-        return [folder for of_date in folders.values() for folder in of_date]
+        return [folder for of_value in folders.values() for folder in of_value]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -198,9 +198,9 @@ class Table:
         self.create()
         apply_required_settings(rows.sparkSession)
         staging = f"_staging/{uuid4().hex}"
-        if self.by_date:
+        if self.partition_by:
             # Rebalancing gives a small date one file and splits a large date over many tasks.
-            writer = rows.hint("rebalance", self.by_date).write.partitionBy(self.by_date)
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{staging}")
@@ -209,46 +209,53 @@ class Table:
         self._folder.rename(staging, Commit(self.last_commit_number() + 1, mode, token).folder)
 
 
-class KeyedTable(Table):
-    """A table with one row per key, where `merge` reduces several rows of a key to one.
+class UpsertTable(Table):
+    """A table with one row per key, divided into ranges of keys. An upsert rewrites only the ranges that it touches.
 
-    An upsert always appends just its own rows, so followers see each of them, and reading merges them in.
-    Once the open upserts outweigh the table or become too many, a commit of its own folds them.
+    `merge` reduces the rows of a key to one, and `key_range` numbers the range of a row's key. The numbers wrap around,
+    which bounds the folders however far the keys scatter.
     """
 
-    MAX_OPEN_UPSERTS = 256
+    MAX_RANGES = 4096
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], key_range: Column
+    ):
+        super().__init__(spark, path, f"{schema}, {KEY_RANGE} int", partition_by=KEY_RANGE)
         self._merge = merge
-        self._size_of = lru_cache(2 * self.MAX_OPEN_UPSERTS)(self._folder.size)
-
-    def _layout(self) -> dict:
-        return super()._layout() | {"keyed": True}
-
-    def read(self) -> DataFrame:
-        """One row per key, as of now."""
-        commits = self.require().live_commits()
-        stored = self.read_commits(commits)
-        return stored if len(commits) <= 1 else self._merge(stored).selectExpr(*self.schema.names)
+        self._key_range = F.pmod(key_range, F.lit(self.MAX_RANGES)).cast("int")
 
     def upsert(self, rows: DataFrame, token: str) -> None:
         """Merge rows into the table, once per token."""
         if self.has(token):
             return
-        sizes = [self._size_of(commit.folder) for commit in self.live_commits()]
-        if len(sizes) > self.MAX_OPEN_UPSERTS or (len(sizes) > 2 and sum(sizes[1:]) >= sizes[0]):
-            self.fold()
-        self.append(self._merge(rows.selectExpr(*self.schema.names)), token)
+        names = self.schema.names[:-1]
+        new = self._merge(rows.selectExpr(*names)).selectExpr(*names)
+        if not (folders := self._live_folders()):
+            self._commit(new, REPLACE_PARTITIONS, token)
+            return
+        with cached(new):
+            touched = {number for (number,) in new.select(self._key_range).distinct().collect()}
+            old = self._scan([folder for folder in folders if _partition_of(folder) in touched])
+            self._commit(self._merge(old.union(new)), REPLACE_PARTITIONS, token)
+
+    def _layout(self) -> dict:
+        return super()._layout() | {"upserted": True}
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return super()._scan(folders).drop(KEY_RANGE)
+
+    def _commit(self, rows: DataFrame, mode: str, token: str, check: Check | None = None) -> None:
+        super()._commit(rows.withColumn(KEY_RANGE, self._key_range), mode, token, check)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
-    """The table at `path`, whatever its schema. A keyed table is opened through the job that keeps it."""
+    """The table at `path`, whatever its schema."""
     folder = Folder(spark, path)
     if not folder.exists(_LAYOUT_FILE):
         raise TableError(f"there is no table at {path}")
     layout = folder.read_json(_LAYOUT_FILE)
-    return Table(spark, path, layout["schema"], layout["by_date"]).require()
+    return Table(spark, path, layout["schema"], layout["partition_by"]).require()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -272,9 +279,12 @@ def files_to_follow(spark: SparkSession, path: str, restart: str) -> str:
     folder = Folder(spark, path)
     if not folder.exists(_LAYOUT_FILE):
         return folder.path
+    layout = folder.read_json(_LAYOUT_FILE)
+    if layout.get("upserted"):
+        raise TableError(f"the rows of {path} are overwritten, so a stream cannot follow them")
     start = Journal(spark, f"{restart}/followed/{uuid5(NAMESPACE_URL, folder.address()).hex}")
     if not start.last():
-        live = Table(spark, path, folder.read_json(_LAYOUT_FILE)["schema"]).live_commits()
+        live = Table(spark, path, layout["schema"]).live_commits()
         is_new = not Folder(spark, restart).names("offsets")
         start.add({"commit": live[0].number if live and is_new else 1})
     digits = f"{start.last()['commit']:010d}"
@@ -291,7 +301,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def staged_by_date(rows: DataFrame, day: Column) -> Table:
     """Store rows in the shared working folder, so that a job can take them one date at a time."""
     spark, dated = rows.sparkSession, rows.withColumn("batch_date", day)
-    return Table(spark, new_folder(spark, "batches"), dated.schema.toDDL(), by_date="batch_date").replace(dated)
+    return Table(spark, new_folder(spark, "batches"), dated.schema.toDDL(), partition_by="batch_date").replace(dated)
 
 
 def distinct_days(rows: DataFrame, column: str) -> set[Day]:
@@ -299,6 +309,8 @@ def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     return {day for (day,) in rows.select(F.unix_date(column)).distinct().collect()}
 
 
-def _day_of(folder: str) -> Day:
+def _partition_of(folder: str) -> int | None:
     value = folder.rpartition("=")[2]
+    if value.isdigit():
+        return int(value)
     return None if value == _NULL_DATE else int(np.datetime64(value, "D").astype(int))

@@ -1,10 +1,13 @@
 """Micro-batches that take effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from time import monotonic, sleep
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.sources.scratch import cached
 from airledger.sources.topics import Batching
 
 
@@ -24,3 +27,33 @@ def start_batches(
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", str(restart))
     return writer.trigger(**batching.trigger).start()
+
+
+def start_distinct(
+    stream: DataFrame,
+    identity: Sequence[str],
+    handle: Callable[[DataFrame, str], None],
+    restart: str,
+    batching: Batching,
+) -> StreamingQuery:
+    """Like `start_batches`, but of the rows that agree in the columns of `identity`, if any, only the first passes."""
+    if not identity:
+        return start_batches(stream, handle, restart, batching)
+
+    def handle_whole(batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            # The state advances only if every partition is read, also when a repeated batch writes nothing.
+            if batch.count():
+                handle(batch, token)
+
+    return start_batches(stream.dropDuplicates(list(identity)), handle_whole, restart, batching)
+
+
+def passes(batching: Batching) -> Iterator[None]:
+    """The turns of a job that reads whole backlogs: one without an interval, else one per interval without end."""
+    while True:
+        began = monotonic()
+        yield
+        if not batching.interval:
+            return
+        sleep(max(0.0, began + pd.Timedelta(batching.interval).total_seconds() - monotonic()))

@@ -14,9 +14,9 @@ from airledger.plans.layers import add_to_gold, catch_up
 from airledger.sources.files import Journal
 from airledger.sources.inputs import spread
 from airledger.sources.scratch import cached
-from airledger.sources.tables import KeyedTable, Table
-from airledger.sources.topics import Source
-from airledger.streaming.batches import start_batches
+from airledger.sources.tables import Table, UpsertTable
+from airledger.sources.topics import Batching, Source
+from airledger.streaming.batches import passes, start_batches
 
 
 def start_medallion(source: Source, lake: Lake, restart: str) -> StreamingQuery:
@@ -36,7 +36,7 @@ class CurrentState:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"event_id bigint, is_deleted boolean, {schemas.IMAGE}, {schemas.PLACE}"
-        self.table = KeyedTable(spark, path, schema, changelog.last_changes).create()
+        self.table = UpsertTable(spark, path, schema, changelog.last_changes, changelog.id_range("event_id")).create()
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
         """Follow the change topic."""
@@ -52,21 +52,24 @@ class ClosedDays:
     """Daily statistics that are published when their day closes, from the landing table read as a stream.
 
     A day closes when the topic's clock, the latest arrival so far, reaches `grace` after the day's end;
-    the devices' clocks close nothing. Readings that arrived after that go to the table `late`. If the
-    stream is read out of order and a timely reading turns up for a published day, that day is corrected.
+    the devices' clocks close nothing. Readings that arrived after that go to the table `late`. Days are
+    published only when the backlog is read, so its order does not matter. A published day never changes:
+    a reading that a later backlog brings for it is late too.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace: timedelta = 2 * HOUR):
-        self.table = Table(spark, f"{path}/closed_days", GOLD, by_date="event_date").create()
+        self.table = Table(spark, f"{path}/closed_days", GOLD, partition_by="event_date").create()
         self.late = Table(spark, f"{path}/late_readings", SILVER).create()
-        self._open_days = Table(spark, f"{path}/open_days", GOLD, by_date="event_date").create()
+        self._open_days = Table(spark, f"{path}/open_days", GOLD, partition_by="event_date").create()
         self._clock = Journal(spark, f"{path}/clock")
         self._open_for = micros(DAY + grace)
 
-    def start(self, source: Source, restart: str) -> StreamingQuery:
+    def run(self, source: Source, restart: str) -> None:
         """Follow the landing table."""
         landing = source.stream(self.table.spark, schemas.LANDING, restart)
-        return start_batches(landing, self.apply, restart, source.batching)
+        for _ in passes(source.batching):
+            start_batches(landing, self.apply, restart, Batching()).awaitTermination()
+            self.publish()
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Take in one batch of landing rows, once per token."""
@@ -76,26 +79,20 @@ class ClosedDays:
             latest, touched = readings.agg(
                 F.unix_micros(F.max("kafka_ingest_at")), F.collect_set(F.when(~is_late, F.unix_date("event_date")))
             ).first()
-            if latest is not None:
-                now = self._advance_clock(latest)
-                self.late.append(readings.where(is_late).hint("rebalance"), token)
-                self._count_in(readings.where(~is_late), set(touched), now, token)
-
-    def _count_in(self, timely: DataFrame, touched: set[int], now: int, token: str) -> None:
-        """Add readings to the totals of the open days, and publish the days that have closed by `now`."""
-        last_closed, day_of_reading = (now - self._open_for) // micros(DAY), F.unix_date("event_date")
-        still_open = {day for day in touched if day > last_closed}
-        if still_open:
-            add_to_gold(self._open_days, timely.where(day_of_reading > last_closed), still_open, token)
-        published = self.table.days()
-        closing = {day for day in self._open_days.days() - published if day <= last_closed}
-        if due := closing | (touched - still_open):
-            so_far = self._open_days.read_days(closing).union(self.table.read_days(due & published))
-            self.table.replace_days(medallion.gold_with(so_far, timely.where(day_of_reading <= last_closed)), token)
-
-    def _advance_clock(self, latest: int) -> int:
+            if latest is None:
+                return
+            published = self.table.days() & set(touched)
+            is_late |= F.unix_date("event_date").isin(sorted(published))
+            self.late.append(readings.where(is_late).hint("rebalance"), token)
+            if still_open := set(touched) - published:
+                add_to_gold(self._open_days, readings.where(~is_late), still_open, token)
         note = self._clock.last()
-        if note and note["epoch_micros"] >= latest:
-            return note["epoch_micros"]
-        self._clock.add({"epoch_micros": latest})
-        return latest
+        if not note or note["epoch_micros"] < latest:
+            self._clock.add({"epoch_micros": latest})
+
+    def publish(self) -> None:
+        """Append the days that the topic's clock has closed since the last call."""
+        if note := self._clock.last():
+            last_closed = (note["epoch_micros"] - self._open_for) // micros(DAY)
+            if closing := {day for day in self._open_days.days() - self.table.days() if day <= last_closed}:
+                self.table.append(self._open_days.read_days(closing), f"day-{max(closing)}")

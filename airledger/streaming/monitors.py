@@ -1,41 +1,57 @@
-"""Live tables that follow the device topic. Each monitor keeps its output, `table`, and its state under one path."""
+"""Live tables that follow the device topic. Each monitor keeps its output, `table`, under one path.
+
+Spark's state store removes redeliveries. It has no watermark, so no record is dropped for being read late.
+"""
 
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger import schemas
-from airledger.functions.instants import HOUR, MINUTE, instant, micros, micros_between, utc_date
+from airledger.functions.instants import DAY, HOUR, MINUTE, instant, micros, micros_between, period_number, utc_date
 from airledger.operators import live
 from airledger.operators.messages import accepted
-from airledger.operators.ordering import first_per_key, last_per_key
+from airledger.operators.ordering import last_per_key
 from airledger.operators.sites import outside_fences
 from airledger.schemas import DELIVERY, READING_FIELDS
-from airledger.sources.inputs import spread
-from airledger.sources.scratch import cached
-from airledger.sources.tables import KeyedTable, Table, distinct_days
+from airledger.sources.tables import Table, UpsertTable
 from airledger.sources.topics import Source
-from airledger.streaming.arrivals import ArrivalLog, Span
-from airledger.streaming.batches import start_batches
+from airledger.streaming.batches import start_distinct
+from airledger.streaming.write_once import IsOver, WriteOnce
+
+DEVICE_BUCKETS = 8
+NO_SLACK = timedelta(0)
+
+
+def _records(spark: SparkSession, source: Source, schema: str, restart: str) -> DataFrame:
+    """A topic as a stream. A small backlog is dealt out first, so that every core parses a share."""
+    records = source.stream(spark, schema, restart)
+    is_small = source.is_small_backlog(spark, schema)
+    return records.repartition(spark.sparkContext.defaultParallelism) if is_small else records
+
+
+def _readings(spark: SparkSession, source: Source, restart: str) -> DataFrame:
+    return accepted(_records(spark, source, schemas.TELEMETRY_MESSAGES, restart))
 
 
 class Monitor(ABC):
-    """A job that applies the accepted readings of each micro-batch to its tables."""
+    """A job that applies the accepted readings of each micro-batch to its table."""
 
     table: Table
+    # The columns in which copies agree. Only the first of them reaches `apply`.
+    identity: tuple[str, ...] = DELIVERY
 
     def start(self, source: Source, restart: str) -> StreamingQuery:
         """Follow the device topic."""
+        readings = self.relevant(_readings(self.table.spark, source, restart))
+        return start_distinct(readings, self.identity, self.apply, restart, source.batching)
 
-        def apply_accepted(batch: DataFrame, token: str) -> None:
-            self.apply(accepted(spread(batch)), token)
-
-        messages = source.stream(self.table.spark, schemas.TELEMETRY_MESSAGES, restart)
-        return start_batches(messages, apply_accepted, restart, source.batching)
+    def relevant(self, readings: DataFrame) -> DataFrame:
+        """What the job needs of the stream, so that the rest takes no room in the state store."""
+        return readings
 
     @abstractmethod
     def apply(self, readings: DataFrame, token: str) -> None:
@@ -43,24 +59,30 @@ class Monitor(ABC):
 
 
 class DistinctReadings(Monitor):
-    """Every reading once, however far apart its copies arrive. The output is its own memory, read by date."""
+    """Every reading once, however far apart its copies arrive."""
+
+    identity = READING_FIELDS
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"{schemas.READING}, event_date date", by_date="event_date").create()
+        self.table = Table(spark, path, f"{schemas.READING}, event_date date", partition_by="event_date").create()
+
+    def relevant(self, readings: DataFrame) -> DataFrame:
+        # The state store compares bytes, and adding zero turns -0.0 into 0.0.
+        return readings.select(*READING_FIELDS).withColumns({x: F.col(x) + 0.0 for x in ("latitude", "longitude")})
 
     def apply(self, readings: DataFrame, token: str) -> None:
-        with cached(readings.select(*READING_FIELDS, utc_date("event_timestamp").alias("event_date"))) as batch:
-            shared_days = distinct_days(batch, "event_date") & self.table.days()
-            new = live.unseen_readings(batch, self.table.read_days(shared_days)) if shared_days else batch.distinct()
-            self.table.append(new, token)
+        self.table.append(readings.withColumn("event_date", utc_date("event_timestamp")), token)
 
 
 class DeviceStatus(Monitor):
     """Each device's newest reading and its first and last contact. Redeliveries cannot change either."""
 
+    identity = ()
+
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{schemas.READING}, first_heard_at timestamp, last_heard_at timestamp, {schemas.ARRIVAL}"
-        self.table = KeyedTable(spark, path, schema, live.merged_statuses).create()
+        bucket = F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS))
+        self.table = UpsertTable(spark, path, schema, live.merged_statuses, bucket).create()
 
     def apply(self, readings: DataFrame, token: str) -> None:
         self.table.upsert(live.as_statuses(readings), token)
@@ -82,29 +104,16 @@ class SlidingAqi(Monitor):
             "device_id string, window_start timestamp, window_end timestamp, readings bigint, "
             "avg_aqi double, max_aqi int, aqi_sum bigint"
         )
-        self.table = KeyedTable(spark, f"{path}/windows", schema, live.merged_windows).create()
-        self._seen = ArrivalLog(spark, f"{path}/seen", "device_id string, event_timestamp timestamp, aqi int")
+        day = period_number("window_start", DAY)
+        self.table = UpsertTable(spark, f"{path}/windows", schema, live.merged_windows, day).create()
         self._length, self._step, self._ages = length, step, (-micros(clock_slack), micros(max_age))
 
-    def apply(self, readings: DataFrame, token: str) -> None:
+    def relevant(self, readings: DataFrame) -> DataFrame:
         is_timely = micros_between("event_timestamp", "created_at").between(*self._ages)
-        if new := self._seen.admit(readings.where(F.isnotnull("aqi") & is_timely), token):
-            self.table.upsert(live.window_totals(new.rows, self._length, self._step), token)
-
-
-class DeviceSessions(Monitor):
-    """The periods in which each device's messages arrive at most `max_gap` apart, the open ones included."""
-
-    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = 15 * MINUTE):
-        schema = "device_id string, started_at timestamp, ended_at timestamp, messages bigint, max_aqi int"
-        merge = partial(live.merged_sessions, max_gap=max_gap)
-        self.table = KeyedTable(spark, f"{path}/sessions", schema, merge).create()
-        self._seen = ArrivalLog(spark, f"{path}/seen", "device_id string, aqi int")
-        self._max_gap = max_gap
+        return readings.where(F.isnotnull("aqi") & is_timely).select(*DELIVERY, "device_id", "event_timestamp", "aqi")
 
     def apply(self, readings: DataFrame, token: str) -> None:
-        if new := self._seen.admit(readings, token):
-            self.table.upsert(live.session_pieces(new.rows, self._max_gap), token)
+        self.table.upsert(live.window_totals(readings, self._length, self._step), token)
 
 
 class GeofenceAlerts(Monitor):
@@ -112,90 +121,94 @@ class GeofenceAlerts(Monitor):
 
     def __init__(self, spark: SparkSession, path: str, templates: str):
         fields = "device_id string, event_timestamp timestamp, latitude double, longitude double, overshoot_m double"
-        self._alerts = ArrivalLog(spark, path, fields)
-        self.table = self._alerts.table
+        self.table = Table(spark, path, f"{schemas.ARRIVAL}, {fields}").create()
         self._templates = str(templates)
 
     def apply(self, readings: DataFrame, token: str) -> None:
         templates = readings.sparkSession.read.schema(schemas.DEVICE_TEMPLATES).parquet(self._templates)
-        with cached(readings):
-            self._alerts.admit(outside_fences(readings, templates), token)
+        self.table.append(outside_fences(readings, templates), token)
+
 
+class DeviceSessions(WriteOnce):
+    """The periods in which each device's messages arrive at most `max_gap` apart, each appended when it has ended."""
 
-class SeverityAlerts(Monitor):
+    arrival_column = "ended_at"
+
+    def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = 15 * MINUTE, slack: timedelta = NO_SLACK):
+        schema = "device_id string, started_at timestamp, ended_at timestamp, messages bigint, max_aqi int"
+        super().__init__(Table(spark, f"{path}/sessions", schema), Table(spark, f"{path}/pending", schema), slack)
+        self._max_gap = max_gap
+
+    def run(self, source: Source, restart: str, final: bool = False) -> None:
+        """Follow the device topic. If it is `final`, the sessions that are open at its end are written too."""
+        readings = _readings(self.table.spark, source, restart).select(*live.ARRIVAL_ORDER, "device_id", "aqi")
+        self._follow(readings, DELIVERY, restart, source.batching, final)
+
+    def apply(self, rows: DataFrame, token: str) -> None:
+        super().apply(live.session_pieces(rows, self._max_gap), token)
+
+    def _settle(self, pending: DataFrame, is_over: IsOver) -> tuple[DataFrame, DataFrame]:
+        sessions, has_ended = live.merged_sessions(pending, self._max_gap), is_over("ended_at", self._max_gap)
+        return sessions.where(has_ended), sessions.where(~has_ended)
+
+
+class SeverityAlerts(WriteOnce):
     """An alert when a device's air turns unhealthy, and its clearing when the air is acceptable again.
 
-    Read in order, a batch only appends alerts. One that reaches back before signals that were already
-    seen replays them from its own start, and writes just the difference to the alerts issued since.
+    For a device whose alert stands, the last signal stays pending as a reminder.
     """
 
-    _SIGNAL = "device_id string, aqi int, alert_state string"
+    def __init__(self, spark: SparkSession, path: str, slack: timedelta = NO_SLACK):
+        signal = f"{schemas.ARRIVAL}, device_id string, aqi int, alert_state string"
+        pending = Table(spark, f"{path}/pending", f"{signal}, is_reminder boolean")
+        super().__init__(Table(spark, f"{path}/alerts", signal), pending, slack)
 
-    def __init__(self, spark: SparkSession, path: str):
-        signal = f"{schemas.ARRIVAL}, {self._SIGNAL}"
-        self.table = KeyedTable(spark, f"{path}/alerts", f"{signal}, standing bigint", self._net).create()
-        self._signals = ArrivalLog(spark, f"{path}/signals", self._SIGNAL)
-        self._last_signals = KeyedTable(
-            spark, f"{path}/states", signal, lambda rows: last_per_key(rows, ["device_id"], live.ARRIVAL_ORDER)
-        ).create()
-
-    @staticmethod
-    def _net(alerts: DataFrame) -> DataFrame:
-        """Issuing an alert counts 1 and withdrawing it -1; what cancels out is gone."""
-        netted = alerts.groupBy(*alerts.drop("standing").columns).agg(F.sum("standing").alias("standing"))
-        return netted.where(F.col("standing") != 0)
-
-    def _raised_before(self, replayed: Span, issued: DataFrame) -> DataFrame:
-        """A stand-in signal, just before the span, for each device whose alert was raised by then."""
-        first_issued = first_per_key(issued, ["device_id"], live.ARRIVAL_ORDER)
-        next_states = first_issued.select("device_id", F.col("alert_state").alias("next"))
-        # Alerts alternate, so the first one in the span tells the state before it. Without one, nothing changed since.
-        was_raised = F.coalesce(F.col("next") == live.CLEARED, F.col("alert_state") == live.RAISED)
-        raised = self._last_signals.read().join(next_states, "device_id", "left").where(was_raised)
-        just_before = F.timestamp_micros(F.lit(replayed.first - 1))
-        return raised.drop("next").withColumns({"created_at": just_before, "alert_state": F.lit(live.RAISED)})
+    def run(self, source: Source, restart: str, final: bool = False) -> None:
+        """Follow the device topic. If it is `final`, its last signals do not wait for the slack to pass."""
+        signals = live.alert_signals(_readings(self.table.spark, source, restart))
+        self._follow(signals.withColumn("is_reminder", F.lit(False)), DELIVERY, restart, source.batching, final)
 
-    def apply(self, readings: DataFrame, token: str) -> None:
-        new = self._signals.admit(live.alert_signals(readings), token)
-        if not new:
-            return
-        replayed = Span(new.span.first)
-        issued = self.table.read().where(replayed.holds())
-        signals = new.rows.unionByName(self._signals.earlier(replayed, token))
-        signals = signals.unionByName(self._raised_before(replayed, issued))
-        due = live.alert_changes(signals).where(replayed.holds()).withColumn("standing", F.lit(1))
-        self.table.upsert(due.unionByName(issued.withColumn("standing", F.lit(-1))), token)
-        self._last_signals.upsert(new.rows, token)
-
-
-class CaptureLatency:
+    def _settle(self, pending: DataFrame, is_over: IsOver) -> tuple[DataFrame, DataFrame]:
+        is_reminder = F.col("is_reminder")
+        is_due = is_reminder | is_over("created_at", -timedelta.resolution)
+        earliest = pending.agg(F.unix_micros(F.min("created_at"))).first()[0] or 0
+        arrival = F.when(is_reminder, F.timestamp_micros(F.lit(earliest - 1))).otherwise(F.col("created_at"))
+        signals = pending.where(is_due).withColumn("created_at", arrival)
+        standing = last_per_key(signals, ["device_id"], live.ARRIVAL_ORDER).where(F.col("alert_state") == live.RAISED)
+        still_pending = pending.where(~is_due).unionByName(standing.withColumn("is_reminder", F.lit(True)))
+        return live.alert_changes(signals).where(~is_reminder), still_pending
+
+
+class CaptureLatency(WriteOnce):
     """How long each message from `since` on took to show up as an insert on the change topic.
 
-    A message's latency is null until its insert is seen, and stays so if none comes within `max_wait`.
+    A message is pending until `max_wait` is over, so a null latency always means that no insert came in time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, since: datetime, max_wait: timedelta = 10 * MINUTE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        since: datetime,
+        max_wait: timedelta = 10 * MINUTE,
+        slack: timedelta = NO_SLACK,
+    ):
         reading = "device_id string, event_timestamp timestamp"
-        schema = f"{schemas.PLACE}, {reading}, latency_ms bigint"
-        self.table = KeyedTable(spark, f"{path}/latencies", schema, live.merged_latencies).create()
-        self._seen = ArrivalLog(spark, f"{path}/seen", f"{reading}, is_insert boolean", ("is_insert", *DELIVERY))
+        outcomes = Table(spark, f"{path}/latencies", f"{schemas.PLACE}, {reading}, latency_ms bigint")
+        sightings = Table(spark, f"{path}/pending", f"{schemas.ARRIVAL}, {reading}, is_insert boolean")
+        super().__init__(outcomes, sightings, slack)
         self._since, self._max_wait = since, max_wait
 
-    def start(self, messages: Source, changes: Source, restart: str) -> StreamingQuery:
-        """Follow both topics as one stream, at the pace of the first."""
-        spark = self.table.spark
-        sent = messages.stream(spark, schemas.TELEMETRY_MESSAGES, restart)
-        captured = changes.stream(spark, schemas.CHANGE_MESSAGES, restart)
-        both = sent.unionByName(captured.where(F.col("topic") == schemas.READINGS_TOPIC), allowMissingColumns=True)
-        watched = both.where(F.col("created_at") >= instant(self._since))
-        return start_batches(watched, self.apply, restart, messages.batching)
-
-    def apply(self, batch: DataFrame, token: str) -> None:
-        records = spread(batch)
-        sent = live.sent_readings(accepted(records.where(F.isnull("topic"))))
-        new = self._seen.admit(sent.unionByName(live.captured_inserts(records.where(F.isnotnull("topic")))), token)
-        if new:
-            reading = ["device_id", "event_timestamp"]
-            nearby = self._seen.earlier(new.span.widened(self._max_wait), token)
-            related = nearby.join(new.rows.select(*reading).distinct(), reading, "left_semi")
-            self.table.upsert(live.capture_latencies(new.rows.unionByName(related), self._max_wait), token)
+    def run(self, messages: Source, changes: Source, restart: str, final: bool = False) -> None:
+        """Follow both topics as one stream, at the pace of the first. If they are `final`, no message stays pending."""
+        spark, is_watched = self.table.spark, F.col("created_at") >= instant(self._since)
+        sent = _records(spark, messages, schemas.TELEMETRY_MESSAGES, restart).where(is_watched)
+        captured = _records(spark, changes, schemas.CHANGE_MESSAGES, restart).where(is_watched)
+        inserts = live.captured_inserts(captured.where(F.col("topic") == schemas.READINGS_TOPIC))
+        sightings = live.sent_readings(accepted(sent)).unionByName(inserts)
+        self._follow(sightings, ("is_insert", *DELIVERY), restart, messages.batching, final)
+
+    def _settle(self, pending: DataFrame, is_over: IsOver) -> tuple[DataFrame, DataFrame]:
+        has_waited = is_over("created_at", self._max_wait)
+        outcomes = live.capture_latencies(pending.where(has_waited | F.col("is_insert")), self._max_wait)
+        return outcomes, pending.where(~has_waited)

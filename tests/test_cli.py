@@ -105,7 +105,8 @@ def test_monitors(spark, run, tmp_path):
     add_file(tmp_path / "changes", [change_message(0, envelope("c", payload(id=1)))], schemas.CHANGE_MESSAGES)
     run("monitor --kind severity-alerts --source {0}/devices --target {0}/alerts --restart {0}/a")
     run("watch-fences --source {0}/devices --templates {0}/sites --target {0}/fences --restart {0}/b")
-    run("watch-latency --source {0}/devices --changes {0}/changes --since 2026-01-01 --target {0}/lag --restart {0}/c")
+    topics = "--source {0}/devices --changes {0}/changes --final"
+    run(f"watch-latency {topics} --since 2026-01-01 --target {{0}}/lag --restart {{0}}/c")
     assert rows_of(monitors.SeverityAlerts(spark, tmp_path / "alerts").table.read().select("device_id")) == [("b",)]
     assert rows_of(read_table(spark, tmp_path / "fences").select("device_id")) == [("b",)]
     latencies = monitors.CaptureLatency(spark, tmp_path / "lag", NOON).table.read()

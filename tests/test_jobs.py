@@ -167,6 +167,7 @@ def test_a_day_is_published_once_at_its_deadline_and_later_readings_go_aside(spa
     published = []
     for offset, arrival in enumerate([NOON, deadline - timedelta(milliseconds=1), deadline, deadline + DAY]):
         job.apply(frame(spark, [insert(offset, NOON, arrival)], schemas.LANDING), str(offset))
+        job.publish()
         published.append(rows_of(job.table.read().select("total_readings")))
     assert published == [[], [], [(2,)], [(2,)]] and len(job.table.commits()) == 1
     assert sorted(rows_of(job.late.read().select("event_id"))) == [(2,), (3,)]

@@ -9,8 +9,8 @@ from airledger.plans import capture, layers
 from airledger.plans.lake import Lake
 from airledger.sources.tables import Table
 from airledger.sources.topics import FileSource
-from airledger.streaming.arrivals import ArrivalLog, Span
-from tests.building import envelope, frame, landed, message, payload, reading, readings_frame
+from airledger.streaming.monitors import DistinctReadings
+from tests.building import add_file, envelope, frame, landed, message, payload, reading, readings_frame
 from tests.comparing import rows_of
 
 
@@ -40,16 +40,20 @@ def test_old_and_new_followers_get_every_row_once(spark, tmp_path, skipping):
 
 
 def test_deliveries_are_remembered_and_the_last_batch_can_be_repeated(spark, tmp_path):
-    def admitted(offsets: list[int], token: str) -> list[tuple]:
-        batch = frame(spark, [message(offset, None) for offset in offsets], schemas.TELEMETRY_MESSAGES)
-        return rows_of(log.admit(batch, token).rows.select("kafka_offset"))
-
-    log = ArrivalLog(spark, tmp_path, "message_key string")
-    assert (admitted([1], "a"), admitted([1, 2], "b")) == ([(1,)], [(2,)])
-    fold_and_drop(log.table)
-    assert admitted([1, 2], "b") == [(2,)]
-    assert rows_of(log.earlier(Span(0), "b").select("kafka_offset")) == [(1,)]
-    assert admitted([1, 2, 3], "c") == [(3,)]
+    def delivered(values: list[int]) -> list[int]:
+        messages = [message(aqi, payload(aqi=aqi)) for aqi in values]
+        topic = FileSource(add_file(tmp_path / "topic", messages, schemas.TELEMETRY_MESSAGES))
+        job.start(topic, tmp_path / "restart").awaitTermination()
+        return sorted(aqi for (aqi,) in rows_of(job.table.read().select("aqi")))
+
+    job = DistinctReadings(spark, tmp_path / "readings")
+    assert (delivered([1]), delivered([1, 2])) == ([1], [1, 2])
+    fold_and_drop(job.table)
+    # Without its entry in Spark's commit log, the second batch runs again.
+    for entry in (tmp_path / "restart/commits").glob("*1*"):
+        entry.unlink()
+    assert delivered([1]) == [1, 2]
+    assert delivered([1, 2, 3]) == [1, 2, 3]
 
 
 def test_inserts_are_published_after_their_commits_are_gone(spark, tmp_path):

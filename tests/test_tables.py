@@ -12,7 +12,7 @@ from airledger import schemas
 from airledger.functions.instants import epoch_day
 from airledger.sources.files import Journal
 from airledger.sources.scratch import checkpointed, shared_folder
-from airledger.sources.tables import KeyedTable, Table, TableError, read_rows, read_table
+from airledger.sources.tables import Table, TableError, UpsertTable, files_to_follow, read_rows, read_table
 from airledger.sources.topics import LOW_LATENCY, FileSource, KafkaSource, from_kafka, source_at
 from tests.building import NOON, add_file, frame, utc
 from tests.comparing import rows_of
@@ -23,7 +23,7 @@ MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, tmp_path / "table", SCHEMA, by_date="day")
+    return Table(spark, tmp_path / "table", SCHEMA, partition_by="day")
 
 
 def numbers(rows) -> list[int]:
@@ -73,20 +73,20 @@ def test_other_schemas_are_refused(spark, table):
         Table(spark, table.path, "n bigint").require()
 
 
-def test_a_keyed_table_merges_upserts_and_folds_them_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_OPEN_UPSERTS", 2)
-    totals = KeyedTable(spark, tmp_path, SCHEMA, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
+def test_an_upsert_counts_once_and_rewrites_only_the_ranges_that_it_touches(spark, tmp_path):
+    totals = UpsertTable(
+        spark, tmp_path / "totals", SCHEMA, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")), F.year("day")
+    )
     totals.upsert(frame(spark, [(date.fromordinal(730_000 + n), 0) for n in range(2000)], SCHEMA), "load")
-    open_commits = []
+    loaded_files = set(totals.read().inputFiles())
     for token in ["a", "b", "c", "c", "a"]:
         totals.upsert(frame(spark, [(MONDAY, 1)], SCHEMA), token)
-        open_commits.append(len(totals.live_commits()))
-    assert open_commits == [2, 3, 2, 2, 2]
-    assert [commit.mode for commit in totals.commits()] == ["append", "append", "append", "fold", "append"]
-    assert rows_of(totals.written("c")) == [(MONDAY, 1)]
-    assert rows_of(totals.read().where("n > 0")) == [(MONDAY, 3)]
-    with pytest.raises(TableError, match="keyed"):
-        read_table(spark, totals.path)
+    assert rows_of(totals.written("c")) == rows_of(totals.read().where("n > 0")) == [(MONDAY, 3)]
+    assert loaded_files < set(totals.read().inputFiles())
+    assert len(totals.superseded()) == 2
+    assert read_table(spark, totals.path).count() == 2001
+    with pytest.raises(TableError, match="overwritten"):
+        files_to_follow(spark, totals.path, tmp_path / "restart")
 
 
 def test_rows_are_read_from_tables_and_from_plain_files_alike(spark, table, tmp_path):

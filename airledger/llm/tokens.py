@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,12 @@ ENCODING_SLICE_BYTES = 1 << 21
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 32
 WORDS_PER_CALL = 256
+# The cased letters of two bytes: accented Latin, Greek, Cyrillic and Armenian. One that lower-casing turns into a
+# letter and a mark is left out, because the mark would join the punctuation after it.
+WIDE_LETTERS = [x for x in map(chr, range(0x80, 0x800)) if category(x) in ("Ll", "Lu") and x.lower().isalpha()]
+IS_WIDE_LETTER = np.isin(np.arange(1 << 16), [int.from_bytes(letter.encode()) for letter in WIDE_LETTERS])
 # Every kind of place at which `_word_borders` cuts, beside the things that a tokenizer might join across it.
-PROBE = "It's  a test, of 3.14,5 e.g. words.\n\n  New line\nété à  b...\t'll x,y (z).\r\n\n end.com \n"
+PROBE = "It's  a test, of 3.14,5 e.g. words.\n\n  New line\nété à  b...\t'll x,y (z).\r\n\n end.com да, é. \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,14 +83,25 @@ class Encoder:
 def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     """Cut between texts, before a space or line break that ends a word, and before a point or comma after a letter.
 
-    Only ASCII neighbours are trusted, because any other byte may belong to a kind of white space.
+    A lone line break is also cut from the next word. Only ASCII and cased letters are trusted as neighbours, because
+    any other character may be a kind of white space.
     """
-    visible = data - np.uint8(ord("!")) < 94
-    letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
-    space = data == ord(" ")
+    letter = _letters(data)
+    visible = letter | (data - np.uint8(ord("!")) < 94)
+    space, line_break = data == ord(" "), data == ord("\n")
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
+    cut[1:-1] = visible[:-1] & (space | line_break)[1:]
     cut[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    cut[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
     cut[:-2] |= space[:-1] & visible[1:]
     cut[text_borders] = True
     return np.flatnonzero(cut)
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a cased letter of one or two bytes."""
+    letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
+    leads = np.flatnonzero(data[:-1] >= 0xC0)
+    leads = leads[IS_WIDE_LETTER[data[leads].astype(np.uint16) << 8 | data[leads + 1]]]
+    letter[leads] = letter[leads + 1] = True
+    return letter

@@ -14,7 +14,7 @@ from airledger.llm.tokens import Encoder, tokenizer_file
 from airledger.llm.words import Alphabet, spaced_words
 from tests.llm.corpus import words_of
 
-PIECES = [*" \n\t\r.,'aZs1é ́ \x00\x1c\x85漢Σ🙂", "  ", "'ll", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r.,'aZs1é ́ \x00\x1c\x85漢Σ🙂×жİµ", "  ", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=5)
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -56,6 +56,14 @@ def test_cached_words_give_the_ids_of_the_whole_text(tokenizer_pair, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("words", [["plain", "prose"], ["égaré", "ça"], ["два", "слова"]])
+def test_a_word_is_tokenised_once_wherever_it_stands(words, monkeypatch):
+    encoder, asked = Encoder(tokenizer_file(PACKING_TOKENIZER)), []
+    monkeypatch.setattr(encoder, "_tokenize", lambda some: asked.extend(some) or [b""] * len(some))
+    encoder.encode(pa.array(["{0} {1}, {1} {0}.\n{0} {0} {1}".format(*words)]))
+    assert sorted(asked) == sorted([words[0], f" {words[0]}", f" {words[1]}"])
+
+
 def test_slices_are_bounded_and_groups_are_whole():
     batch = pa.record_batch({"key": [1, 1, 2, 2, 2, 3], "text": ["ab", "c", "defgh", "", "i", "jk"]})
     assert [len(part) for part in slices([batch], "text", limit=3)] == [2, 1, 3]

@@ -1,7 +1,8 @@
 """A class-based n-gram language model: P(word | history) = P(class | earlier classes) * P(word | class).
 
-Tokens are the runs between ASCII white space with A-Z in lower case, and then one end token. Exchange clustering
-gives the common words their classes. The others have too few contexts to be placed by them, so they are pooled in
+Tokens are the runs between ASCII white space with A-Z in lower case, and then one end token. Every word that occurs
+often enough gets a class from its own contexts: exchange clustering of the commonest words, the *head*, forms the
+classes, and one more exchange step places all the rest. Words with too few contexts to be placed by them are pooled in
 classes by their endings, where unknown words go too. Every word of the corpus keeps its own exact count.
 """
 
@@ -16,7 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm import exchange
-from airledger.llm.batches import long_id, offsets_of, owners, shared, slices, text_or_empty
+from airledger.llm.batches import (
+    binary_runs,
+    long_id,
+    offsets_of,
+    owners,
+    shared,
+    slices,
+    text_or_empty,
+    unbroken_groups,
+    utf8,
+)
 from airledger.llm.words import SpanHasher, spaced_words
 from airledger.operators.skew import salted_join
 from airledger.sources.scratch import stored
@@ -37,7 +48,10 @@ HISTORY_PRIOR = 200
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the model: `clustered_words` of at least `min_count` occurrences are sorted into `classes`."""
+    """The size of the model: all words of at least `min_count` occurrences are sorted into `classes`.
+
+    The commonest `clustered_words` of them form the classes in `sweeps`, and the others then join those classes.
+    """
 
     order: int = 3
     classes: int = 48
@@ -73,6 +87,7 @@ class ClassModel(NamedTuple):
     unknown_counts: np.ndarray
     n_tokens: int
     n_types: int
+    # The `token`, count `n` and `word_class` of every word that the lexicon lacks. A pooled word's class is null.
     rare_words: DataFrame
 
 
@@ -80,33 +95,39 @@ def fit_class_model(documents: DataFrame, settings: Settings = Settings()) -> Cl
     """Learn from every whole `text`. A null text is an empty one, and a repeated row counts again.
 
     Words, word pairs and class n-grams are counted by Spark over all rows. Only tables whose size the settings bound
-    are collected; the counts of all other words stay in a table.
+    are collected; the counts and classes of all other words stay in a table.
     """
     texts = documents.select(text_or_empty("text"))
-    vocabulary = stored(_count(texts, lambda tokens, _: tokens).withColumnRenamed("key", "token"))
+    vocabulary = stored(_count(texts, "text", lambda batch: tokens_of(batch["text"])[0]).toDF("token", "n"))
     words = vocabulary.where(F.col("token") != END)
     pool = F.when(F.col("token") != END, F.col("token").bitwiseAND(POOLS - 1)).otherwise(POOLS)
-    sizes = np.zeros((POOLS + 1, 2), np.int64)
-    for number, *size in vocabulary.groupBy(pool).agg(F.sum("n"), F.count("*")).collect():
+    sizes, is_pooled = np.zeros((POOLS + 1, 3), np.int64), F.col("n") < settings.min_count
+    for number, *size in vocabulary.groupBy(pool).agg(F.sum("n"), F.count("*"), F.count_if(is_pooled)).collect():
         sizes[number] = size
-    n_tokens, n_types = sizes.sum(axis=0).tolist()
+    n_tokens, n_types, _ = sizes.sum(axis=0).tolist()
+    unknown_counts = 1 + DISCOUNT * sizes[:POOLS, 2]
 
     is_frequent = F.col("n") > n_tokens // settings.frequent_one_in
     lexicon = _lexicon(words.where(is_frequent).toArrow(), sizes[POOLS, 0], settings)
-    classes = _classes(texts, lexicon, settings)
-    n_grams = _class_n_grams(texts, lexicon, classes, settings.order)
+    head = lexicon._replace(clustered=min(lexicon.clustered, 1 + settings.clustered_words))
+    head_classes, pairs = _head_classes(texts, head, settings)
+    tail = stored(_placed(_tail_contexts(texts, head, head_classes, settings), pairs, settings))
+    classes = np.insert(head_classes, head.clustered, _ranked(tail.where(is_frequent).toArrow())["word_class"])
+    rare_words = tail.where(~is_frequent)
+
+    read = _looked_up(texts.withColumn("doc_id", F.lit(None)), lexicon, classes, rare_words, unknown_counts)
+    n_grams = _class_n_grams(read, len(pairs), settings.order)
     totals = n_grams.reshape(-1, n_grams.shape[-1]).sum(axis=0)
     totals[-POOLS:] += 1
-    clustered_types = np.bincount(lexicon.tokens.to_numpy()[1 : lexicon.clustered] & POOLS - 1, minlength=POOLS)
     return ClassModel(
         lexicon=lexicon,
         unit_classes=classes,
         transitions=np.log10(_smoothed(n_grams)),
         class_totals=np.maximum(totals, 1),
-        unknown_counts=1 + DISCOUNT * (sizes[:POOLS, 1] - clustered_types),
+        unknown_counts=unknown_counts,
         n_tokens=n_tokens,
         n_types=n_types,
-        rare_words=words.where(~is_frequent),
+        rare_words=rare_words,
     )
 
 
@@ -118,27 +139,25 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     repeated rows and null ids pass through, other columns are ignored, and no rows give no rows. A model of no
     documents knows no token and still gives finite scores.
     """
-    partial = stored(_score_frequent(documents, model).withColumn("key", F.monotonically_increasing_id()))
-    occurrences = partial.select("key", F.explode("rare").alias("token"))
-    unknown_count = F.lit(model.unknown_counts)[F.col("token").bitwiseAND(POOLS - 1).cast("int")]
-    rare = (
-        salted_join(occurrences, model.rare_words.hint("shuffle_hash"), "token", F.col("key"), "left")
-        .groupBy("key")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + BASE_PSEUDO_COUNT)).alias("rare_base"),
-            F.sum(F.log10(F.coalesce(F.col("n") - DISCOUNT, unknown_count))).alias("rare_score"),
-        )
-    )
+    tables = shared(documents.sparkSession, model.transitions - np.log10(model.class_totals))
     base_total = float(np.log10(model.n_tokens + BASE_PSEUDO_COUNT * (model.n_types + 1)))
-    score = F.col("score") + F.zeroifnull("rare_score")
-    return partial.join(rare, "key", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        (F.col("base") + F.zeroifnull("rare_base") - F.col("n_tokens") * base_total).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "classes"):
+            classes, offsets = _classes_of(batch, len(tables.value))
+            steps = tables.value.take(_n_grams(classes, offsets, tables.value.ndim, len(tables.value)))
+            yield pa.record_batch(
+                {name: batch[name] for name in ("doc_id", "n_tokens", "n_known")}
+                | {
+                    "base_score": batch["base"].to_numpy() - np.diff(offsets) * base_total,
+                    "score": batch["emitted"].to_numpy() + np.add.reduceat(steps, offsets[:-1]),
+                }
+            )
+
+    return (
+        _looked_up(documents, model.lexicon, model.unit_classes, model.rare_words, model.unknown_counts)
+        .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+        .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
 
 
@@ -152,47 +171,115 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.offsets + np.arange(len(words.offsets))
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each `key` that a function derives from tokens occurs, as `n`. Tasks add up before the shuffle."""
-    derive = shared(texts.sparkSession, keys_of)
+def _count(rows: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """How often each `key` that a function derives from rows occurs, as `n`. Tasks add up before the shuffle.
+
+    The function gets the rows in slices that hold a bounded share of `column`.
+    """
+    derive = shared(rows.sparkSession, keys_of)
 
     def tally(keys: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in slices(batches, "text"):
-            held.append(derive.value(*tokens_of(batch["text"])))
+        for batch in slices(batches, column):
+            held.append(derive.value(batch))
             if sum(map(len, held)) >= KEYS_AT_ONCE:
                 yield tally(held)
                 held = []
         if held:
             yield tally(held)
 
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _ranked(words: pa.Table) -> pa.Table:
+    return words.sort_by([("n", "descending"), ("token", "ascending")])
 
 
 def _lexicon(frequent: pa.Table, n_ends: int, settings: Settings) -> Lexicon:
-    ranked = frequent.sort_by([("n", "descending"), ("token", "ascending")])
+    ranked = _ranked(frequent)
     tokens, counts = np.append(END, ranked["token"].to_numpy()), np.append(n_ends, ranked["n"].to_numpy())
-    clustered = min(settings.clustered_words, int((counts[1:] >= settings.min_count).sum()))
-    return Lexicon(pd.Index(tokens), counts, 1 + clustered)
+    return Lexicon(pd.Index(tokens), counts, 1 + int((counts[1:] >= settings.min_count).sum()))
 
 
-def _classes(texts: DataFrame, lexicon: Lexicon, settings: Settings) -> np.ndarray:
-    """The class of each unit. At the start the words are dealt out in turn."""
-    n_units = lexicon.clustered + POOLS
-    pairs = _count(texts, lambda tokens, offsets: _n_grams(lexicon.look_up(tokens)[0], offsets, 2, n_units))
+def _head_classes(texts: DataFrame, head: Lexicon, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the counts of class pairs. At the start the words are dealt out in turn."""
+    n_units = head.clustered + POOLS
+
+    def unit_pairs(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, offsets = tokens_of(batch["text"])
+        return _n_grams(head.look_up(tokens)[0], offsets, 2, n_units)
+
+    pairs = _count(texts, "text", unit_pairs)
     bigrams = pairs.selectExpr(f"int(key div {n_units}) AS first", f"int(key % {n_units}) AS second", "n")
-    dealt, fixed = np.arange(lexicon.clustered - 1) % settings.classes, settings.classes + np.arange(1 + POOLS)
+    dealt, fixed = np.arange(head.clustered - 1) % settings.classes, settings.classes + np.arange(1 + POOLS)
     start = np.concatenate([fixed[:1], dealt, fixed[1:]])
-    return exchange.cluster(bigrams, start, settings.classes, settings.sweeps) if len(dealt) else start
+    return exchange.cluster(bigrams, start, settings.classes, settings.sweeps if len(dealt) else 0)
 
 
-def _class_n_grams(texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, order: int) -> np.ndarray:
-    size = int(classes.max()) + 1
-    counts = _count(texts, lambda tokens, offsets: _n_grams(classes[lexicon.look_up(tokens)[0]], offsets, order, size))
-    table = counts.toArrow()
+def _tail_contexts(texts: DataFrame, head: Lexicon, head_classes: np.ndarray, settings: Settings) -> DataFrame:
+    """The neighbours of each `token` outside the head, unless the lexicon shows that it stays in its pool.
+
+    `cells` holds raw pairs of a column of `exchange.best_classes` and a count. Tasks add up before the shuffle.
+    """
+    tables, size = shared(texts.sparkSession, (head, head_classes)), int(head_classes.max()) + 1
+    width = 2 * size + 1
+
+    def neighbours(tokens: np.ndarray) -> np.ndarray:
+        lexicon, classes = tables.value
+        units, counts = lexicon.look_up(tokens)
+        places = np.flatnonzero((units >= lexicon.clustered) & ((counts < 0) | (counts >= settings.min_count)))
+        # Every text closes with END, so that is also what precedes each text, the first by wrapping round.
+        beside = np.stack([places + 1, places - 1])
+        cells = np.where(tokens[beside] == tokens[places], width - 1, classes[units[beside]] + [[0], [size]])
+        return np.vstack([tokens[places], cells])
+
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        seen = np.hstack(held)
+        numbers, tokens = pd.factorize(seen[0])
+        keys, counts = np.unique(numbers * width + seen[1:], return_counts=True)
+        cells = np.column_stack([keys % width, counts]).astype(np.int32).ravel()
+        offsets = 2 * offsets_of(np.bincount(keys // width))
+        return pa.record_batch({"token": tokens, "cells": binary_runs(cells, offsets)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in slices(batches, "text"):
+            held.append(neighbours(tokens_of(batch["text"])[0]))
+            if sum(part.size for part in held) >= KEYS_AT_ONCE:
+                yield tally(held)
+                held = []
+        if held:
+            yield tally(held)
+
+    return texts.mapInArrow(count, "token bigint, cells binary")
+
+
+def _placed(contexts: DataFrame, pairs: np.ndarray, settings: Settings) -> DataFrame:
+    """Each `token` with its count `n` and the `word_class` that suits its contexts best, or null if it has too few."""
+    width = 2 * len(pairs) + 1
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in unbroken_groups(batches, "token"):
+            tokens, numbers = np.unique(batch["token"].to_numpy(), return_inverse=True)
+            raw, offsets = utf8(batch["cells"])
+            cells, counts = raw.view(np.int32).reshape(-1, 2).T
+            keys = numbers[owners(offsets // (2 * cells.itemsize))] * width + cells
+            seen = np.bincount(keys, counts, len(tokens) * width).reshape(-1, width)
+            n = seen.sum(axis=1).astype(np.int64) // 2
+            classes, is_due = len(pairs) - POOLS + (tokens & POOLS - 1), n >= settings.min_count
+            classes[is_due] = exchange.best_classes(seen[is_due], classes[is_due], pairs, settings.classes)
+            yield pa.record_batch({"token": tokens, "n": n, "word_class": pa.array(classes, mask=~is_due)})
+
+    by_token = contexts.repartition("token").sortWithinPartitions("token")
+    return by_token.mapInArrow(place, "token bigint, n bigint, word_class bigint")
+
+
+def _class_n_grams(read: DataFrame, size: int, order: int) -> np.ndarray:
+    sequences = read.select("classes", "placed")
+    table = _count(sequences, "classes", lambda batch: _n_grams(*_classes_of(batch, size), order, size)).toArrow()
     return np.bincount(table["key"].to_numpy(), table["n"].to_numpy(), size**order).reshape([size] * order)
 
 
@@ -212,29 +299,76 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return (counts + HISTORY_PRIOR * shorter) / (counts.sum(axis=-1, keepdims=True) + HISTORY_PRIOR)
 
 
-def _score_frequent(documents: DataFrame, model: ClassModel) -> DataFrame:
-    """Each text's scores except for the counts of its `rare` tokens, which a join must bring."""
-    tables = shared(documents.sparkSession, model._replace(rare_words=None))
+def _looked_up(
+    documents: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray, rare_words: DataFrame, unknown_counts: np.ndarray
+) -> DataFrame:
+    """Each text's sums of log10 word counts, `base` and `emitted`, and the columns that `_classes_of` reads."""
+    partial = _look_up_frequent(documents, lexicon, unit_classes)
+    partial = stored(partial.withColumn("key", F.monotonically_increasing_id()))
+    occurrences = partial.select("key", F.inline("rare"))
+    unknown_count = F.lit(unknown_counts)[F.col("token").bitwiseAND(POOLS - 1).cast("int")]
+    is_placed = F.isnotnull("word_class")
+    count = F.when(is_placed, F.col("n")).otherwise(F.col("n") - DISCOUNT)
+    rare = (
+        salted_join(occurrences, rare_words.hint("shuffle_hash"), "token", F.col("key"), "left")
+        .groupBy("key")
+        .agg(
+            F.count("n").alias("rare_known"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + BASE_PSEUDO_COUNT)).alias("rare_base"),
+            F.sum(F.log10(F.coalesce(count, unknown_count))).alias("rare_emitted"),
+            F.collect_list(F.when(is_placed, F.struct("place", "word_class"))).alias("placed"),
+        )
+    )
+    return partial.join(rare, "key", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("base") + F.zeroifnull("rare_base")).alias("base"),
+        (F.col("emitted") + F.zeroifnull("rare_emitted")).alias("emitted"),
+        "classes",
+        "placed",
+    )
+
+
+def _classes_of(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token, with the `placed` rare words filled in, and the offsets of the texts among them."""
+    raw, offsets = utf8(batch["classes"])
+    packed = raw.view(np.min_scalar_type(size - 1))
+    classes, offsets = packed.astype(np.int64), offsets // packed.itemsize
+    places, word_classes = (field.to_numpy() for field in batch["placed"].flatten().flatten())
+    starts = np.repeat(offsets[:-1], batch["placed"].value_lengths().fill_null(0).to_numpy())
+    classes[starts + places] = word_classes
+    return classes, offsets
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _look_up_frequent(documents: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray) -> DataFrame:
+    """Each text's sums and raw `classes`. Its `rare` tokens stand in their pools; a join must bring what they add."""
+    tables = shared(documents.sparkSession, (lexicon, unit_classes.astype(np.min_scalar_type(unit_classes.max()))))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            lexicon, unit_classes, transitions, class_totals, *_ = tables.value
+            known, classes = tables.value
             tokens, offsets = tokens_of(batch["text"])
-            units, counts = lexicon.look_up(tokens)
-            classes, is_rare = unit_classes[units], counts < 0
-            emitted = np.where(counts > 0, counts - DISCOUNT * (units >= lexicon.clustered), 1) / class_totals[classes]
-            steps = transitions.take(_n_grams(classes, offsets, transitions.ndim, len(transitions)))
-            rare_offsets = offsets_of(np.bincount(owners(offsets)[is_rare], minlength=len(batch)))
+            units, counts = known.look_up(tokens)
+            emitted = np.where(counts > 0, counts - DISCOUNT * (units >= known.clustered), 1)
+            is_rare = counts < 0
+            texts = owners(offsets)[is_rare]
+            places = np.flatnonzero(is_rare) - offsets[texts]
+            rare = pa.StructArray.from_arrays([tokens[is_rare], places], ["token", "place"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
                     "n_known": np.add.reduceat(counts > 0, offsets[:-1], dtype=np.int64),
                     "base": np.add.reduceat(np.log10(np.where(is_rare, 1, counts + BASE_PSEUDO_COUNT)), offsets[:-1]),
-                    "score": np.add.reduceat(steps + np.log10(emitted), offsets[:-1]),
-                    "rare": pa.ListArray.from_arrays(rare_offsets, tokens[is_rare]),
+                    "emitted": np.add.reduceat(np.log10(emitted), offsets[:-1]),
+                    "classes": binary_runs(classes[units], offsets),
+                    "rare": pa.ListArray.from_arrays(offsets_of(np.bincount(texts, minlength=len(batch))), rare),
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-    return documents.select(long_id("doc_id"), text_or_empty("text")).mapInArrow(score, schema)
+    schema = (
+        "doc_id bigint, n_tokens bigint, n_known bigint, base double, emitted double, classes binary, "
+        "rare array<struct<token bigint, place bigint>>"
+    )
+    return documents.select(long_id("doc_id"), text_or_empty("text")).mapInArrow(look_up, schema)

@@ -19,11 +19,12 @@ BLOCK_UNITS = 64
 CONTEXT_COLUMNS = {"unit": np.int32, "side": np.int8, "neighbour": np.int32, "n": np.int64}
 
 
-def cluster(bigrams: DataFrame, classes: np.ndarray, movable: int, sweeps: int) -> np.ndarray:
+def cluster(bigrams: DataFrame, classes: np.ndarray, movable: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
     """Improve the classes of the units, given the count `n` of each pair of units `first` and `second`.
 
     In a sweep every block of units moves half of its members, one after the other, without seeing the moves of other
     blocks. If together they make the likelihood worse, the sweep is undone and later ones move fewer.
+    The result is the class of each unit, and how often each class is followed by each.
     """
     contexts, rng, share = stored(_contexts(bigrams)), np.random.default_rng(0), 0.5
     pairs = _class_pairs(contexts, classes)
@@ -34,7 +35,7 @@ def cluster(bigrams: DataFrame, classes: np.ndarray, movable: int, sweeps: int)
             classes, pairs = trial, trial_pairs
         else:
             share /= 2
-    return classes
+    return classes, pairs
 
 
 def likelihood(pairs: np.ndarray) -> float:
@@ -67,6 +68,25 @@ def move_to_best_class(unit: int, context: dict, classes: np.ndarray, pairs: np.
     add(classes[unit], 1)
 
 
+def best_classes(contexts: np.ndarray, own: np.ndarray, pairs: np.ndarray, movable: int) -> np.ndarray:
+    """For many words at once, the movable class where the likelihood gains most if that word alone moves there.
+
+    `pairs` counts each word in its `own` class, which is a fixed one. A row of `contexts` holds how often each class
+    follows the word, how often each precedes it, and apart from those how often it is its own neighbour on either side.
+    """
+    (after, before), loops = np.hsplit(contexts[:, :-1], 2), contexts[:, -1:] / 2
+    diagonal, ahead, behind = pairs.diagonal()[:movable], after[:, :movable], before[:, :movable]
+    gains = _growth(diagonal, ahead + behind + loops) - _growth(diagonal, ahead) - _growth(diagonal, behind)
+    for lines, added, opposite in ((pairs[:movable], after, behind), (pairs.T[:movable], before, ahead)):
+        gains -= _growth(lines.sum(axis=1), added.sum(axis=1, keepdims=True) + loops)
+        for neighbour, counts in enumerate(added.T):
+            words = np.flatnonzero(counts)
+            # A word takes its pairs with it out of the class that it leaves.
+            cells = lines[:, neighbour] - opposite[words] * (own[words, None] == neighbour)
+            gains[words] += _growth(cells, counts[words, None])
+    return gains.argmax(axis=1)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 

@@ -62,6 +62,46 @@ def test_exchange_finds_the_kinds_of_words_and_word_order_then_matters(spark):
     assert natural < 10 and reverse > 5 * natural
 
 
+def test_words_leave_a_fixed_class_for_the_class_with_the_greatest_likelihood():
+    bigrams, classes = np.random.default_rng(0).poisson(1, (40, 40)) ** 3, np.arange(40) % 5
+    words, members = np.flatnonzero(classes >= 3), np.eye(5)[classes]
+
+    def likelihood(word: int, target: int) -> float:
+        moved = np.eye(5)[np.where(np.arange(40) == word, target, classes)]
+        return exchange.likelihood(moved.T @ bigrams @ moved)
+
+    others = bigrams - np.diag(bigrams.diagonal())
+    contexts = np.column_stack([others @ members, others.T @ members, 2 * bigrams.diagonal()])
+    found = exchange.best_classes(contexts[words], classes[words], members.T @ bigrams @ members, movable=3)
+    assert found.tolist() == [np.argmax([likelihood(word, target) for target in range(3)]) for word in words]
+
+
+def test_words_beyond_the_head_get_the_class_of_their_kind_whether_broadcast_or_joined(spark):
+    rng, scores = random.Random(0), []
+    texts = [" ".join(rng.choice(kind) for kind in KINDS * 10) for _ in range(100)]
+    # Each of these occurs exactly `min_count` times, and "scarce" once less.
+    uncommon = [[f"{kind[0]}x{n}" for n in range(6)] for kind in KINDS]
+    for slot, word in [(slot, word) for slot in range(3) for word in uncommon[slot]] * 10 + [(1, "scarce")] * 9:
+        texts.append(" ".join(word if n == 3 + slot else rng.choice(kind) for n, kind in enumerate(KINDS * 3)))
+    sentences = [word for sentence in zip(*uncommon) for word in sentence]
+    held_out = documents(spark, [(0, " ".join(sentences)), (1, " ".join(reversed(sentences)))])
+
+    for frequent_one_in, n_joined in ((10**9, 0), (100, 19)):
+        settings = Settings(classes=3, clustered_words=24, frequent_one_in=frequent_one_in)
+        model = fit_class_model(documents(spark, list(enumerate(texts))), settings)
+        natural, reverse = (row.perplexity for row in sorted(score_documents(held_out, model).collect()))
+        assert reverse > 5 * natural
+        scores.append((natural, reverse))
+
+        joined = {row.token: row.word_class for row in model.rare_words.collect()}
+        assert len(joined) == n_joined
+        for common, others in zip(KINDS, uncommon):
+            tokens = class_model.tokens_of(pa.array([" ".join(common + others)]))[0][:-1]
+            assert len(set(map(joined.get, tokens, model.unit_classes[model.lexicon.look_up(tokens)[0]]))) == 1
+        assert model.class_totals[-class_model.POOLS :].sum() == class_model.POOLS + 9
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_odd_documents_get_exact_counts_whether_their_words_are_broadcast_or_joined(spark):
     rows, scores = odd_rows() + [(20, "never seen, BA de")], []
     for frequent_one_in in (300, 10**9):

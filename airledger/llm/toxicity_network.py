@@ -3,6 +3,7 @@
 A word enters twice: as itself and as its leading and trailing character n-grams, which tie inflected and unseen
 forms to known ones. Each has a learned vector and its *evidence*: how much more often toxic examples contain it.
 Evidence lets a few hundred labels suffice. While an example is learned from, it is left out of its own evidence.
+A text is as toxic as its worst window, so no amount of clean text around a passage dilutes it.
 """
 
 from collections.abc import Callable
@@ -31,6 +32,7 @@ TELLING_RATE = 0.9
 PRIOR_TEXTS = 6
 TOXIC_PER_STEP, CLEAN_PER_STEP = 6, 12
 LEARNING_RATE = 0.02
+CALIBRATION_STEPS = 25
 
 
 class Reading(NamedTuple):
@@ -52,9 +54,10 @@ class ToxicityModel:
         self._layer = Bidirectional(GruCell, 4 + 2 * VECTOR_SIZE, HIDDEN_SIZE, 2, self._rng)
         self.weights = self._layer.weights
         self.weights["vectors"] = np.zeros((VECTOR_SIZE, VECTOR_BUCKETS), np.float32)
+        self._slope, self._shift = 1.0, 0.0
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int) -> "ToxicityModel":
-        """Count the evidence of all examples, then train on random batches of them. Near copies count once."""
+        """Count the evidence of all examples, train on random batches, and calibrate. Near copies count once."""
         usable = self._first_of_their_kind(texts)
         classes = [texts.filter(usable & (labels == label)) for label in (0, 1)]
         self._examples = np.array([len(examples) for examples in classes])
@@ -68,25 +71,22 @@ class ToxicityModel:
             drawn = zip(classes, (CLEAN_PER_STEP, TOXIC_PER_STEP))
             batch = [examples.take(self._rng.integers(len(examples), size=count)) for examples, count in drawn]
             optimiser.update(self.loss_and_gradients(*batch)[1])
+        self._calibrate(*classes)
         return self
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic, from all its windows. A text without words scores 0."""
+        """The probability that each text is toxic, from the worst of all its windows. A text without words scores 0."""
         scores, reading = np.zeros(len(texts)), self._read(texts)
         if not len(reading.words) or not self._examples.all():
             return scores
-        inputs = self._inputs(reading.features, own=0)
-        starts, lengths, by_text = _windows(reading.offsets)
-        logits = []
-        for first in range(0, len(starts), WINDOWS_AT_ONCE):
-            some = slice(first, first + WINDOWS_AT_ONCE)
-            words = reading.words[ranges(starts[some], lengths[some])]
-            logits.append(self._window_logits(inputs.take(words, axis=1), offsets_of(lengths[some]))[0])
-        scores[np.diff(by_text) > 0] = sigmoid(_soft_maximum(np.concatenate(logits), np.unique(by_text))[0])
+        scores[np.diff(reading.offsets) > 0] = sigmoid(self._slope * self._worst_logits(reading, own=0) + self._shift)
         return scores
 
     def loss_and_gradients(self, clean: pa.Array, toxic: pa.Array) -> tuple[float, Weights]:
-        """The mean cross-entropy of counted examples, and its gradient by each weight."""
+        """The mean cross-entropy of counted examples, and its gradient by each weight.
+
+        That of the worst window teaches only one window per text, so that of a soft maximum over all is added.
+        """
         first, second = self._read(clean), self._read(toxic)
         features = np.hstack([first.features, second.features])
         inputs = np.hstack([self._inputs(first.features, own=(1, 0)), self._inputs(second.features, own=(0, 1))])
@@ -96,8 +96,11 @@ class ToxicityModel:
         labels = np.repeat([0, 1], [len(clean), len(toxic)])
 
         window_logits, back = self._window_logits(inputs.take(words, axis=1), offsets_of(lengths), learn=True)
-        logits, shares = _soft_maximum(window_logits, by_text)
-        gradients, d_inputs = back(shares * ((sigmoid(logits) - labels) / len(labels))[owners(by_text)])
+        loss, d_logits = 0.0, np.zeros(len(window_logits))
+        for logits, shares in (_maximum(window_logits, by_text), _soft_maximum(window_logits, by_text)):
+            loss += float(np.mean(np.logaddexp(0, logits) - labels * logits))
+            d_logits += shares * ((sigmoid(logits) - labels) / len(labels))[owners(by_text)]
+        gradients, d_inputs = back(d_logits)
         d_vectors = np.stack([np.bincount(words, row, features.shape[1]) for row in d_inputs[4:]]) * VECTOR_SCALE
         buckets, n_grams = (features % VECTOR_BUCKETS).ravel(), len(features) - 1
         gradients["vectors"] = np.stack(
@@ -106,7 +109,36 @@ class ToxicityModel:
                 for d_word, d_grams in zip(*np.split(d_vectors, 2))
             ]
         )
-        return float(np.mean(np.logaddexp(0, logits) - labels * logits)), gradients
+        return loss, gradients
+
+    def _calibrate(self, clean: pa.Array, toxic: pa.Array) -> None:
+        """Fit the line from a worst window's logit to its text's log-odds (Platt, 1999), by Newton's method.
+
+        The worst of many windows looks suspicious in clean texts too. Few examples leave the line near the identity.
+        """
+        logits = [
+            self._worst_logits(self._read(texts[first:end]), own)
+            for texts, own in ((clean, (1, 0)), (toxic, (0, 1)))
+            for first, end in cuts(utf8(texts)[1], SLICE_BYTES)
+        ]
+        labels = np.repeat([0, 1], [len(clean), len(toxic)])
+        terms, line = np.stack([np.concatenate(logits), np.ones(len(labels))]), np.zeros(2)
+        for _ in range(CALIBRATION_STEPS):
+            scores = sigmoid(line @ terms)
+            curvature = (terms * scores * (1 - scores)) @ terms.T + np.eye(2)
+            line -= np.linalg.solve(curvature, terms @ (scores - labels) + line - [1, 0])
+        self._slope, self._shift = line
+
+    def _worst_logits(self, reading: Reading, own: int | tuple[int, int]) -> np.ndarray:
+        """The greatest logit among the windows of each text that has words."""
+        inputs = self._inputs(reading.features, own)
+        starts, lengths, by_text = _windows(reading.offsets)
+        logits = []
+        for first in range(0, len(starts), WINDOWS_AT_ONCE):
+            some = slice(first, first + WINDOWS_AT_ONCE)
+            words = reading.words[ranges(starts[some], lengths[some])]
+            logits.append(self._window_logits(inputs.take(words, axis=1), offsets_of(lengths[some]))[0])
+        return _maximum(np.concatenate(logits), np.unique(by_text))[0]
 
     def _window_logits(
         self, inputs: np.ndarray, offsets: np.ndarray, learn: bool = False
@@ -178,6 +210,13 @@ def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return offsets[text] + starts, np.minimum(sizes, WINDOW_WORDS)[text], by_text
 
 
+def _maximum(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest value of each run that is not empty, and each value's share in it. Equal ones share evenly."""
+    run, greatest = owners(offsets), np.maximum.reduceat(values, offsets[:-1])
+    is_greatest = values == greatest[run]
+    return greatest, is_greatest / np.bincount(run, is_greatest)[run]
+
+
 def _soft_maximum(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log of the mean exponential of each run that is not empty, and each value's softmax share of its run."""
     run, greatest = owners(offsets), np.maximum.reduceat(values, offsets[:-1])

@@ -48,6 +48,13 @@ def test_insults_are_found_in_any_case_in_unseen_forms_and_at_the_end_of_a_long_
     assert Counter(row[:2] for row in rows_of(kept)) == Counter(odd_rows())
 
 
+def test_a_short_toxic_passage_is_found_however_much_clean_text_surrounds_it(model):
+    passage = f"{prose(1, 20)} {INSULTS[0]} {prose(2, 5)} {INSULTS[1]} {prose(3, 20)}"
+    before, after = prose(4, 60_000), prose(5, 180_000)
+    texts = [passage, f"{passage} {after}", f"{before} {passage} {after}", f"{after} {passage}", f"{before} {after}"]
+    assert (model.score(pa.array(texts)) >= toxicity.THRESHOLD).tolist() == [True, True, True, True, False]
+
+
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     texts = [insulting(1), "", prose(2, 300), "one"]
     assert model.score(pa.array(texts)) == pytest.approx([model.score(pa.array([t]))[0] for t in texts], abs=1e-5)
